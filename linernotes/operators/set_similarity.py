@@ -1,0 +1,189 @@
+"""Jaccard similarity between sets, without comparing all sets that share an element."""
+
+from math import comb
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linernotes.operators.joins import balanced_join
+from linernotes.operators.pairs import member_pairs
+from linernotes.operators.rows import top_per_group
+from linernotes.sources.scratch import materialize, materialize_counted
+
+SKETCH_SIZE = 4
+SKETCH_COUNT = 32
+LONGEST_ARRAY = 2000
+SUBSET_BUDGET = 256
+
+
+def jaccard(left: Column | str, right: Column | str) -> Column:
+    """The Jaccard similarity of two arrays without repeats."""
+    shared = F.size(F.array_intersect(left, right))
+    return shared / (F.size(left) + F.size(right) - shared)
+
+
+def similar_set_pairs(
+    elements: DataFrame, threshold: float, longest_array: int = LONGEST_ARRAY
+) -> DataFrame:
+    """``(first, second, jaccard)`` for the owners of ``(owner, element)`` rows with similar sets.
+
+    Only sets of at least ``SKETCH_SIZE`` elements take part. Every pair returned is verified, and
+    equal sets are always found. At a threshold of 0.7, any other pair is missed with a probability
+    below 1%. Sets longer than ``longest_array`` are never gathered; they are compared row by row.
+    """
+    hashed = elements.select("owner", F.xxhash64("element").alias("element"))
+    row_counts = hashed.groupBy("owner").count()
+    suspects, found = materialize_counted(
+        row_counts.where(F.col("count") > longest_array * threshold).select("owner")
+    )
+    if not found:
+        return _pairs_of_short_sets(hashed, threshold)
+
+    rows = materialize(balanced_join(hashed, suspects, ["owner"], "left_semi").distinct())
+    sizes = rows.groupBy("owner").agg(F.count("*").alias("size"))
+    long_sets = sizes.where(F.col("size") > longest_array)
+    short = balanced_join(hashed, long_sets, ["owner"], "left_anti")
+    shared = F.col("count")
+    long_pairs = (
+        member_pairs(rows.toDF("member", "group"))
+        .groupBy("first", "second")
+        .count()
+        .join(sizes.toDF("first", "first_size"), "first")
+        .join(sizes.toDF("second", "second_size"), "second")
+        .where(F.greatest("first_size", "second_size") > longest_array)
+        .withColumn("jaccard", shared / (F.col("first_size") + F.col("second_size") - shared))
+        .where(F.col("jaccard") >= threshold)
+        .select("first", "second", "jaccard")
+    )
+    return _pairs_of_short_sets(short, threshold).union(long_pairs)
+
+
+def _pairs_of_short_sets(hashed: DataFrame, threshold: float) -> DataFrame:
+    """Compare each distinct set once, then hand the matches on to all of its owners."""
+    fingerprint = F.struct(*(F.xxhash64(F.lit(seed), "elements") for seed in (1, 2)))
+    owned = materialize(
+        hashed.groupBy("owner")
+        .agg(F.sort_array(F.collect_set("element")).alias("elements"))
+        .where(F.size("elements") >= SKETCH_SIZE)
+        .withColumn("set", fingerprint)
+    )
+    sets = owned.groupBy("elements").agg(F.min("owner").alias("member"))
+    candidates = member_pairs(materialize(_sketches(sets))).select("first", "second").distinct()
+    matches = materialize(
+        candidates.join(owned.toDF("first", "first_elements", "first_set"), "first")
+        .join(owned.toDF("second", "second_elements", "second_set"), "second")
+        .withColumn("jaccard", jaccard("first_elements", "second_elements"))
+        .where(F.col("jaccard") >= threshold)
+        .select("first_set", "second_set", "jaccard")
+    )
+
+    owners = owned.select("set", "owner")
+    firsts = balanced_join(owners.toDF("first_set", "one"), matches, ["first_set"])
+    near = balanced_join(owners.toDF("second_set", "other"), firsts, ["second_set"]).select(
+        F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"), "jaccard"
+    )
+    equal = member_pairs(owners.toDF("group", "member")).select("first", "second", F.lit(1.0))
+    return near.union(equal)
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``(member, group)``: under each of many hash functions, the set's smallest few elements.
+
+    Two sets fall into one group only if they share ``SKETCH_SIZE`` different elements. So, unlike
+    with banded MinHash, a single very common element cannot create a huge group.
+    """
+    rehashed = F.transform("elements", lambda element: F.xxhash64("seed", element))
+    smallest = F.slice(F.sort_array(rehashed), 1, SKETCH_SIZE)
+    seeded = sets.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SKETCH_COUNT))))
+    return seeded.select("member", F.xxhash64(smallest).alias("group"))
+
+
+def nearest_owners(owned: DataFrame, count: int) -> DataFrame:
+    """``(owner, rank, other, jaccard)``: the ``count`` owners whose sets are most like each one's.
+
+    ``owned`` has one ``(owner, elements)`` row per owner, with sorted, distinct elements. Among
+    all sets that contain a given part of mine, the smallest are the most similar to it. So it is
+    enough to keep a few smallest holders per subset, and the work is linear in the distinct sets.
+    That is exact for sets with at most ``SUBSET_BUDGET`` subsets. A larger set is matched on its
+    small subsets only, and may get neighbours that are not the best. Similarities are always true.
+    """
+    keep = count + 1
+    owned = materialize(owned)
+    sets = materialize(
+        top_per_group(owned, ["elements"], ["owner"], keep)
+        .groupBy("elements")
+        .agg(F.min("owner").alias("set"), F.collect_list("owner").alias("owners"))
+    )
+    neighbours = (
+        _promising_sets(sets, keep)
+        .join(sets.toDF("other_elements", "other_set", "others"), "other_set")
+        .join(sets, "set")
+        .select(
+            "elements",
+            jaccard("elements", "other_elements").alias("jaccard"),
+            F.explode("others").alias("other"),
+        )
+    )
+    shortlists = (
+        top_per_group(neighbours, ["elements"], [F.desc("jaccard"), "other"], keep)
+        .groupBy("elements")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "other", "jaccard"))).alias("shortlist"))
+    )
+    others = F.slice(F.filter("shortlist", lambda entry: entry["other"] != F.col("owner")), 1, count)
+    return (
+        balanced_join(owned, shortlists, ["elements"])
+        .select("owner", F.posexplode(others).alias("index", "entry"))
+        .select("owner", (F.col("index") + 1).alias("rank"), "entry.other", "entry.jaccard")
+    )
+
+
+def _promising_sets(sets: DataFrame, keep: int) -> DataFrame:
+    """``(set, other_set)``: the sets that a common subset proves to be the most similar."""
+    subsets = sets.select("set", F.size("elements").alias("size"), F.inline(_subsets("elements")))
+    holder = F.struct(F.col("set").alias("other_set"), F.col("size").alias("other_size"))
+    holders = (
+        top_per_group(subsets, ["subset"], ["size", "set"], keep)
+        .groupBy("subset")
+        .agg(F.collect_list(holder).alias("holders"))
+    )
+    at_least = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    bounds = (
+        balanced_join(subsets, holders, ["subset"])
+        .select("set", "size", "shared", F.inline("holders"))
+        .groupBy("set", "other_set")
+        .agg(F.max(at_least).alias("bound"))
+    )
+    best = top_per_group(bounds, ["set"], [F.desc("bound"), "other_set"], keep)
+    return best.select("set", "other_set")
+
+
+def _subsets(elements: str) -> Column:
+    """``struct<subset, shared>``: hash and size of the whole set and of each affordable subset."""
+    depths = [_affordable_depth(size) for size in range(SUBSET_BUDGET)]
+    deep = depths[: depths.index(1, 2)]
+    depth = F.coalesce(F.get(F.lit(deep), F.size(elements)), F.lit(1))
+    empty = F.struct(F.lit(0).cast("long").alias("subset"), F.lit(0).alias("shared"))
+
+    def extend(subset: Column, element: Column) -> Column:
+        return F.struct(
+            F.xxhash64(subset["subset"], element).alias("subset"),
+            (subset["shared"] + 1).alias("shared"),
+        )
+
+    def grow(subsets: Column, element: Column) -> Column:
+        growing = F.filter(subsets, lambda subset: subset["shared"] < depth)
+        return F.concat(subsets, F.transform(growing, lambda subset: extend(subset, element)))
+
+    proper = F.filter(
+        F.aggregate(elements, F.array(empty), grow),
+        lambda subset: subset["shared"].between(1, F.size(elements) - 1),
+    )
+    return F.concat(proper, F.array(F.aggregate(elements, empty, extend)))
+
+
+def _affordable_depth(size: int) -> int:
+    """The largest subset size up to which all subsets of a set fit the budget; at least 1."""
+    depth = 1
+    while depth < size and sum(comb(size, k) for k in range(1, depth + 2)) <= SUBSET_BUDGET:
+        depth += 1
+    return depth
