@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.genres import PHASES
 from linernotes.operators.communities import find_communities
-from linernotes.operators.graphs import both_directions, pagerank
+from linernotes.operators.graphs import WeightedGraph, both_directions, pagerank
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.pairs import count_item_pairs
 from linernotes.operators.rows import first_per_group, top_per_group
@@ -159,14 +159,8 @@ def spelling_suspects(
 
 def centrality(tags: DataFrame, iterations: int = 30) -> DataFrame:
     """The PageRank of each genre in the graph whose weights are numbers of shared bands."""
-    edges = materialize(GenreSets(genres_by_band(tags)).edges())
-
-    def weighted_sums(values: DataFrame) -> DataFrame:
-        sent = balanced_join(edges, values.toDF("neighbour", "value"), ["neighbour"])
-        return sent.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-
-    strengths = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return pagerank(strengths, weighted_sums, iterations).toDF("genre_name", "strength", "score")
+    graph = WeightedGraph(GenreSets(genres_by_band(tags)).edges())
+    return pagerank(graph, iterations).toDF("genre_name", "strength", "score")
 
 
 def families(tags: DataFrame) -> DataFrame:

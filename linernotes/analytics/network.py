@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linernotes.operators import graphs
 from linernotes.operators.joins import balanced_join
-from linernotes.operators.membership import Membership, NeighbourSums
+from linernotes.operators.membership import Membership, NeighbourGraph
 from linernotes.operators.pairs import member_pairs
 from linernotes.sources.scratch import materialize
 
@@ -49,21 +49,20 @@ def components(albums: DataFrame) -> DataFrame:
 
 def rank(albums: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of every band that has a partner."""
-    sums = NeighbourSums(Membership(_credits(albums)))
-    scores = graphs.pagerank(sums.degrees(), sums, iterations)
+    scores = graphs.pagerank(NeighbourGraph(Membership(_credits(albums))), iterations)
     return scores.toDF("source_band_id", "partners", "score")
 
 
 def hops(albums: DataFrame) -> DataFrame:
     """The shortest chain of partners from the band with the most partners to every other."""
     membership = Membership(_credits(albums))
-    hub = NeighbourSums(membership).degrees().orderBy(F.desc("degree"), "node").limit(1)
+    hub = NeighbourGraph(membership).degrees().orderBy(F.desc("degree"), "node").limit(1)
     return membership.shortest_paths(hub).toDF("source_band_id", "hops", "via_band_id")
 
 
 def cores(albums: DataFrame) -> DataFrame:
     """For every band with a partner, the largest k for which it is in a k-core."""
-    numbers = graphs.core_numbers(NeighbourSums(Membership(_credits(albums))))
+    numbers = graphs.core_numbers(NeighbourGraph(Membership(_credits(albums))))
     return numbers.select(
         F.col("node").alias("source_band_id"),
         F.col("degree").alias("partners"),

@@ -8,12 +8,13 @@ from linernotes.analytics.tracks import titled, with_seconds
 from linernotes.functions.fields import song_title
 from linernotes.operators.joins import balanced_join
 from linernotes.plans.warehouse import BAND_KEY
+from linernotes.sources.scratch import materialize_measured
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
-MERGE_GROUPS = 256
+SKETCH_GROUPS = 1024
 
 
 def titles_by_genre(tracks: DataFrame, bands: DataFrame, tags: DataFrame) -> DataFrame:
@@ -51,23 +52,24 @@ def length_quantiles(tracks: DataFrame, albums: DataFrame) -> DataFrame:
 
 
 def frequent_titles(tracks: DataFrame, one_track_in: int = 1000) -> DataFrame:
-    """The titles of at least one track in ``one_track_in``, from a frequent-items sketch.
+    """The titles of at least one track in ``one_track_in``, from frequent-items sketches.
 
-    Counts are off by less than a quarter of that threshold. The cut is made at three quarters of
-    it, so every title at the threshold appears and none below half of it. The tasks' sketches are
-    merged in two steps, so that no task has to read them all.
+    Groups of input partitions each report their commonest titles, and the reports are added up.
+    Counts are off by less than a quarter of the threshold. The cut is made at three quarters of
+    it, so every title at the threshold appears and none below half of it.
     """
-    tracked = F.lit(16 * one_track_in)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("title"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_track_in))
-    return (
+    reported, tracked = F.lit(8 * one_track_in), F.lit(16 * one_track_in)
+    commonest = F.call_function("approx_top_k", F.col("title"), reported, tracked)
+    reports, total = materialize_measured(
         titled(tracks)
-        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("tracks"))
-        .agg(top.alias("top"), F.sum("tracks").alias("tracks"))
-        .select("tracks", F.inline("top").alias("title", "approx_count"))
-        .where(F.col("approx_count") >= 0.75 * F.col("tracks") / one_track_in)
-        .drop("tracks")
+        .agg(commonest.alias("commonest"), F.count("*").alias("tracks")),
+        F.sum("tracks"),
+    )
+    return (
+        reports.select(F.inline("commonest").alias("title", "tracks"))
+        .groupBy("title")
+        .agg(F.sum("tracks").alias("approx_count"))
+        .where(F.col("approx_count") >= 0.75 * (total or 0) / one_track_in)
     )

@@ -1,6 +1,6 @@
 """Lengths, titles and repeats among the saved tracks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.fields import song_title, track_seconds
@@ -50,16 +50,23 @@ def rerecorded_tracks(tracks: DataFrame) -> DataFrame:
 
 
 def longest_tracks(tracks: DataFrame, count: int = 3) -> DataFrame:
-    """Each band's longest distinct tracks."""
+    """Each band's longest distinct tracks.
+
+    Every input partition first drops the tracks that cannot win, so few are left to deduplicate.
+    """
     identity = ["source_album_id", "track_number", "track_name"]
-    timed = (
+    order = [F.desc("seconds"), *map(F.asc_nulls_last, identity)]
+    local_rank = F.dense_rank().over(Window.partitionBy("source_band_id", "origin").orderBy(*order))
+    contenders = (
         with_seconds(tracks)
+        .withColumn("origin", F.spark_partition_id())
         .where(F.col("seconds").isNotNull())
+        .withColumn("local_rank", local_rank)
+        .where(F.col("local_rank") <= count)
         .select("source_band_id", *identity, "seconds")
         .distinct()
     )
-    order = [F.desc("seconds"), *map(F.asc_nulls_last, identity)]
-    ranked = top_per_group(timed, ["source_band_id"], order, count)
+    ranked = top_per_group(contenders, ["source_band_id"], order, count)
     return ranked.select("source_band_id", "rank", *identity, "seconds")
 
 

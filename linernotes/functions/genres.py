@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linernotes.functions.text import let, strip
+from linernotes.functions.text import strip
 
 PHASES = ("early", "mid", "later")
 

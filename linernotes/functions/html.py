@@ -12,12 +12,14 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linernotes.functions.text import let
+from linernotes.functions.expressions import let
 
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
 _ANY_TAG = rf"<(?:/?[A-Za-z]{_REST_OF_TAG}|[!?][^>]*+>)"
-_NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
+_NOT_CONTENT = (
+    r"<(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script\s*+>|\z)|style\b.*?(?:</style\s*+>|\z))"
+)
 _TABLE_END = r"</(?i:table)\s*+>"
 _TABLE_NESTING = 3
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z][A-Za-z0-9]*+;?)"
@@ -46,10 +48,10 @@ def _up_to_value(tag: str, attribute: str) -> str:
 
 def _table_content(depth: int) -> str:
     """The content and end tag of a table that holds others up to ``depth`` levels deep."""
-    if depth == 0:
-        return _until("table") + _TABLE_END
-    inner = f"<{_name('table')}{_REST_OF_TAG}{_table_content(depth - 1)}"
-    return f"{_until('table')}(?:{inner}{_until('table')})*+{_TABLE_END}"
+    parts = ["[^<]++", _NOT_CONTENT, f"<(?!/?{_name('table')})"]
+    if depth:
+        parts.append(f"<{_name('table')}{_REST_OF_TAG}{_table_content(depth - 1)}")
+    return f"(?:{'|'.join(parts)})*+{_TABLE_END}"
 
 
 def markup(page: Column) -> Column:
@@ -62,12 +64,13 @@ def has_table_end(html: Column) -> Column:
     return html.rlike(_TABLE_END)
 
 
-def first_table(html: Column, css_class: str) -> Column:
+def first_table(page: Column, css_class: str) -> Column:
     """The inside of the first table with exactly this class; empty if missing or unclosed."""
     classes = r"\s++".join(css_class.split())
     value = rf"""(?:"\s*+{classes}\s*+"|'\s*+{classes}\s*+')"""
-    start = f"<(?={_up_to_value('table', 'class')}{value}){_REST_OF_TAG}"
-    return F.regexp_extract(html, f"{start}({_table_content(_TABLE_NESTING)})?", 1)
+    before = rf"\A(?:[^<]++|{_NOT_CONTENT}|<(?!{_up_to_value('table', 'class')}{value}))*+"
+    table = F.regexp_extract(page, f"{before}<{_REST_OF_TAG}({_table_content(_TABLE_NESTING)})", 1)
+    return F.when(page.contains(css_class.split()[-1]), table).otherwise("")
 
 
 def rows(html: Column, any_class: tuple[str, ...] = ()) -> Column:

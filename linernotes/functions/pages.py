@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linernotes.functions import html
+from linernotes.functions.expressions import let, struct_of
 from linernotes.functions.fields import id_from_url, parse_id, parse_track_number
-from linernotes.functions.text import let, null_if_empty, strip
+from linernotes.functions.text import null_if_empty, strip
 
 OK = "ok"
 
@@ -36,7 +37,7 @@ def listing_envelope(body: Column) -> Column:
     def envelope(parsed: Column) -> Column:
         total = parse_id(parsed["page"]["iTotalRecords"])
         entries = parsed["page"]["aaData"]
-        return F.when(parsed["complete"], F.struct(total.alias("total"), entries.alias("entries")))
+        return F.when(parsed["complete"], struct_of(total=total, entries=entries))
 
     return let(wrapped, envelope)
 
@@ -52,7 +53,7 @@ def listing_entries(body: Column) -> Column:
             bad_id=let(band_url(named["band"]), id_from_url).isNotNull(),
             bad_status=named["status"].rlike(BAND_STATUS),
         )
-        return _struct(**named, verdict=verdict)
+        return struct_of(**named, verdict=verdict)
 
     return F.transform(
         listing_envelope(body)["entries"],
@@ -96,18 +97,18 @@ def discography_entries(body: Column) -> Column:
 
 def track_table(body: Column) -> Column:
     """The track table of an album page, which is unreadable unless that table is complete."""
-    return let(html.first_table(html.markup(body), TRACK_TABLE_CLASS), null_if_empty)
+    return let(html.first_table(body, TRACK_TABLE_CLASS), null_if_empty)
 
 
 def track_entries(table: Column) -> Column:
     """The tracks in a ``track_table``. Its other rows hold lyrics, disc titles and totals."""
-    return F.transform(html.rows(table, TRACK_ROW_CLASSES), _track)
+    return F.transform(html.rows(html.markup(table), TRACK_ROW_CLASSES), _track)
 
 
 def _release(cells: Column) -> Column:
     def release(url: Column, texts: Column) -> Column:
         album_id = id_from_url(url)
-        return _struct(
+        return struct_of(
             source_album_id=album_id,
             album_name=F.get(texts, 0),
             album_type=F.get(texts, 1),
@@ -118,14 +119,14 @@ def _release(cells: Column) -> Column:
         )
 
     shown = F.array_prepend(F.slice(cells, 2, 3), html.link_content(cells[0]))
-    parsed = _struct(url=html.link_target(cells[0]), texts=F.transform(shown, html.text))
+    parsed = struct_of(url=html.link_target(cells[0]), texts=F.transform(shown, html.text))
     return let(parsed, lambda row: release(row["url"], row["texts"]))
 
 
 def _track(row: Column) -> Column:
     def track(texts: Column) -> Column:
         undotted = F.regexp_replace(F.get(texts, 0), r"\.\z", "")
-        return _struct(
+        return struct_of(
             track_name=F.replace(F.get(texts, 1), F.lit("\n"), F.lit(" ")),
             track_number=let(undotted, parse_track_number),
             track_length=F.get(texts, 2),
@@ -136,10 +137,6 @@ def _track(row: Column) -> Column:
     return let(F.transform(stripped, null_if_empty), track)
 
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def _first_failure(**checks: Column) -> Column:
     """The name of the first check that is false or null, or ``ok``."""
     failures = (F.when(~check.eqNullSafe(True), name) for name, check in checks.items())

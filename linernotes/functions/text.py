@@ -1,22 +1,11 @@
 """General text expressions."""
 
-from collections.abc import Callable
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often ``body`` uses it.
-
-    Spark does not share repeated subexpressions inside array functions, so a costly value would
-    otherwise be computed again at every use.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def strip(text: Column) -> Column:
     """Remove surrounding Unicode white space. Spark's ``trim`` removes only plain spaces."""
     return F.regexp_replace(text, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from linernotes.analytics.genres import GenreSets, genres_by_band
 from linernotes.models.holdout import is_held_out
 from linernotes.operators.joins import balanced_join
-from linernotes.operators.numbering import number_rows
-from linernotes.operators.rows import top_per_group
+from linernotes.operators.numbering import number_in_order
+from linernotes.operators.rows import spread, top_per_group
 from linernotes.sources.scratch import materialize
 
 FEATURE_SLOTS = 2**14
@@ -58,19 +58,16 @@ def suggest_genres(bands: DataFrame, count: int = 5) -> DataFrame:
     """
     bands = materialize(bands)
     catalogue = GenreSets(bands)
-    popularity = number_rows(
-        catalogue.genre_sizes().withColumn("rarity", -F.col("bands")), "place", 1, ["rarity", "node"]
-    )
+    popularity = number_in_order(catalogue.genre_sizes(), "place", [F.desc("bands"), "node"], 1)
+    sets = spread(catalogue.sets.select("genres"), "genres")
     depth = F.size("genres") + count
     popular = balanced_join(
-        catalogue.sets.select("genres", F.explode(F.sequence(F.lit(1), depth.cast("long"))).alias("place")),
+        sets.withColumn("place", F.explode(F.sequence(F.lit(1), depth.cast("long")))),
         popularity.select("place", F.col("node").alias("genre_name"), F.lit(0.0).alias("score")),
         ["place"],
     )
     companions = balanced_join(
-        catalogue.sets.select("genres", F.explode("genres").alias("node")),
-        _companions(catalogue, popularity),
-        ["node"],
+        sets.withColumn("node", F.explode("genres")), _companions(catalogue, popularity), ["node"]
     ).select("genres", F.inline(F.slice("companions", 1, depth)))
     scored = (
         companions.unionByName(popular)
@@ -87,7 +84,7 @@ def _companions(catalogue: GenreSets, popularity: DataFrame) -> DataFrame:
     score = F.col("weight") / (F.col("bands") + SMOOTHING_BANDS)
     companion = F.struct(F.col("neighbour").alias("genre_name"), "place", score.alias("score"))
     ordered = F.struct(-F.col("weight"), "place", companion.alias("companion"))
-    return (
+    return materialize(
         catalogue.edges()
         .join(popularity.select(F.col("node").alias("neighbour"), "place"), "neighbour")
         .join(popularity.select("node", "bands"), "node")

@@ -4,16 +4,40 @@ State between iterations is stored in the shared folder, so plans stay short and
 costs only the iteration in progress.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import balanced_join
-from linernotes.operators.membership import NeighbourSums
+from linernotes.operators.joins import balanced_join, repeated_join
+from linernotes.operators.membership import NeighbourGraph
 from linernotes.sources.scratch import materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
+ITERATIONS_PER_PLAN = 5
+
+
+class WeightedGraph:
+    """A graph of ``(node, neighbour, weight)`` edges, given in both directions."""
+
+    def __init__(self, edges: DataFrame):
+        self._edges = materialize(edges)
+
+    def degrees(self) -> DataFrame:
+        """``(node, degree)``: the total weight of each node's edges."""
+        return self._edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+
+    @contextmanager
+    def neighbour_sums(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield a function that gives each ``node`` the weighted sum of its neighbours' ``value``."""
+
+        def add_up(values: DataFrame) -> DataFrame:
+            sent = along_edges(values.withColumnRenamed("node", "neighbour"))
+            return sent.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+
+        with repeated_join(self._edges, ["neighbour"]) as along_edges:
+            yield add_up
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -43,8 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while True:
         links = both_directions(edges.where(F.col("node") != F.col("neighbour"))).distinct()
-        edges, remaining = materialize_counted(links)
-        if steps and not remaining:
+        edges = materialize(links)
+        if steps and edges.isEmpty():
             break
         steps.append(_lowest_hash_around(edges, seed=len(steps)))
         edges = relabel(edges, steps[-1])
@@ -63,31 +87,23 @@ def _lowest_hash_around(edges: DataFrame, seed: int) -> DataFrame:
     return around.groupBy("node").agg(lowest.alias("label"))
 
 
-def pagerank(
-    degrees: DataFrame,
-    neighbour_sums: Callable[[DataFrame], DataFrame],
-    iterations: int,
-    store_every: int = 5,
-) -> DataFrame:
-    """``(node, degree, score)`` after exactly ``iterations`` steps on an undirected graph.
-
-    ``degrees`` holds each node's total edge weight, which must be positive. ``neighbour_sums``
-    turns ``(node, value)`` into the weighted sum of the values of each node's neighbours.
-    """
-    degrees, nodes = materialize_counted(degrees)
+def pagerank(graph: WeightedGraph | NeighbourGraph, iterations: int) -> DataFrame:
+    """``(node, degree, score)`` after exactly ``iterations`` steps from equal scores."""
+    degrees, nodes = materialize_counted(graph.degrees())
     even_share = 1 / max(nodes, 1)
     scores = degrees.withColumn("score", F.lit(even_share))
-    for done in range(1, iterations + 1):
-        sent = scores.select("node", (F.col("score") / F.col("degree")).alias("value"))
-        score = (1 - DAMPING) * even_share + DAMPING * F.col("value")
-        received = neighbour_sums(sent).join(degrees, "node")
-        scores = received.select("node", "degree", score.alias("score"))
-        if done % store_every == 0 and done < iterations:
-            scores = materialize(scores)
+    share = (F.col("score") / F.col("degree")).alias("value")
+    score = ((1 - DAMPING) * even_share + DAMPING * F.col("value")).alias("score")
+    with graph.neighbour_sums() as neighbour_sums:
+        for left in reversed(range(iterations)):
+            received = neighbour_sums(scores.select("node", share))
+            scores = received.join(degrees, "node").select("node", "degree", score)
+            if left % ITERATIONS_PER_PLAN == 0:
+                scores = materialize(scores)
     return scores
 
 
-def core_numbers(neighbour_sums: NeighbourSums) -> DataFrame:
+def core_numbers(graph: NeighbourGraph) -> DataFrame:
     """``(node, degree, core)``: the deepest k-core that each node belongs to.
 
     Starting from the degrees, each estimate is lowered to the largest k for which k neighbours
@@ -95,17 +111,18 @@ def core_numbers(neighbour_sums: NeighbourSums) -> DataFrame:
     "Distributed k-core decomposition"). Neighbours are tallied per estimate first, so a hub
     weighs no more than the number of different estimates around it.
     """
-    degrees, total = materialize_measured(neighbour_sums.degrees(), F.sum("degree"))
-    estimates = degrees.withColumnRenamed("degree", "core")
+    degrees = materialize(graph.degrees())
+    estimates, total = degrees.withColumnRenamed("degree", "core"), None
     at_least = F.sum("value").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    while True:
-        lowered = (
-            neighbour_sums(estimates.withColumn("value", F.lit(1)), by=["core"])
-            .select("node", F.least("core", at_least).alias("core"))
-            .groupBy("node")
-            .agg(F.max("core").alias("core"))
-        )
-        previous_total = total
-        estimates, total = materialize_measured(lowered, F.sum("core"))
-        if total == previous_total:
-            return degrees.join(estimates, "node")
+    with graph.neighbour_sums(by=["core"]) as neighbour_sums:
+        while True:
+            lowered = (
+                neighbour_sums(estimates.withColumn("value", F.lit(1)))
+                .select("node", F.least("core", at_least).alias("core"))
+                .groupBy("node")
+                .agg(F.max("core").alias("core"))
+            )
+            previous_total = total
+            estimates, total = materialize_measured(lowered, F.sum("core"))
+            if total == previous_total:
+                return degrees.join(estimates, "node")

@@ -1,15 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.expressions import long_array
 from linernotes.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 
+_SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -28,7 +30,7 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for ``rows`` that may crowd on a few keys.
 
-    A ``table`` within the broadcast threshold is broadcast by Spark, and nothing is shuffled.
+    A ``table`` within the broadcast threshold is broadcast, and nothing is shuffled.
     Beyond it, the hot keys of ``rows`` are spread over all tasks and only their partners in
     ``table`` are copied. Adaptive execution alone is not enough: it does not split a join that
     follows an aggregation on the same key, or whose partitioning a later step reuses.
@@ -38,21 +40,34 @@ def balanced_join(
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"how must be one of {_ONE_SIDED_JOINS}, not {how!r}")
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    if fits_broadcast(rows):
         return rows.join(table, list(on), how)
+    salt, every_salt = _salts(rows if keys_like is None else keys_like, on)
+    return _salted_join(rows.withColumn(_SALT, salt), table, on, how, every_salt)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    hashes = _hot_key_hashes(rows if keys_like is None else keys_like, on, tasks)
-    hot = F.array_contains(F.from_json(F.lit(json.dumps(hashes)), "array<bigint>"), F.xxhash64(*on))
-    # Unlike a random number, the partition id is the same when a lost task is run again, and
-    # unlike a hash of the row it also separates identical copies.
-    salt = F.when(hot, F.spark_partition_id() % tasks).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how)
-        .drop("_salt")
+
+@contextmanager
+def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins ``rows`` to a table, for loops that do so many times.
+
+    Large ``rows`` are balanced, partitioned and cached once, and each join shuffles only its table.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: rows.join(table, list(on))
+        return
+    salt, every_salt = _salts(rows, on)
+    prepared = (
+        rows.withColumn(_SALT, salt)
+        .repartition(shuffle_partitions(rows.sparkSession), *on, _SALT)
+        .sortWithinPartitions(*on, _SALT)
+        .persist()
     )
+    try:
+        yield lambda table: _salted_join(prepared, table, on, "inner", every_salt)
+    finally:
+        prepared.unpersist()
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -62,7 +77,24 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
-    """At most ``MAX_HOT_KEYS`` hashes, among them those of all keys that would overload a task."""
+def _salts(rows: DataFrame, on: Sequence[str]) -> tuple[Column, Column]:
+    """A row's salt, and the list of all salts of its key. Only hot keys have more than one.
+
+    A frequent-items sketch names at most ``MAX_HOT_KEYS`` keys, among them all that are hot.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    key = F.xxhash64(*on)
     share = 1 / min(4 * tasks, MAX_HOT_KEYS)
-    return rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], share).first()[0]
+    frequent = rows.select(key.alias("key")).freqItems(["key"], share).first()[0]
+    hot = F.array_contains(long_array(frequent), key)
+    # Unlike a random number, the partition id is the same when a lost task is run again, and
+    # unlike a hash of the row it also separates identical copies.
+    salt = F.when(hot, F.spark_partition_id() % tasks).otherwise(0)
+    return salt, F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))
+
+
+def _salted_join(
+    salted: DataFrame, table: DataFrame, on: Sequence[str], how: str, every_salt: Column
+) -> DataFrame:
+    copies = table.withColumn(_SALT, F.explode(every_salt))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)

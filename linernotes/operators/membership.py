@@ -2,18 +2,19 @@
 
 A group of n members stands for n² links, so a crowded group must never be turned into edges.
 Paths and components work on the membership rows themselves. Measures that count each distinct
-neighbour once go through ``NeighbourSums``.
+neighbour once go through ``NeighbourGraph``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, repeated_join
 from linernotes.operators.pairs import member_pairs
 from linernotes.operators.rows import union_all
-from linernotes.sources.scratch import materialize, materialize_counted, materialize_measured
+from linernotes.sources.scratch import materialize, materialize_measured
 
 CROWD_SIZE = 64
 
@@ -46,29 +47,24 @@ class Membership:
         ``via`` is the smallest neighbour that is one hop nearer. Each step of the search shuffles
         only its frontier, and needs to remember only the last two.
         """
-        start = sources.select("node", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via"))
-        frontier, found = materialize_counted(start)
-        levels = [frontier]
+        no_node = F.lit(None).cast("long")
+        levels = [materialize(sources.select("node", F.lit(0).alias("hops"), no_node.alias("via")))]
         rows = self.rows.select("group", F.col("member").alias("node"))
-        while found:
-            entered = (
-                balanced_join(rows, frontier.select("node"), ["node"])
-                .groupBy("group")
-                .agg(F.min("node").alias("via"))
-            )
-            reached = (
-                balanced_join(rows, entered, ["group"])
-                .groupBy("node")
-                .agg(F.lit(len(levels)).alias("hops"), F.min("via").alias("via"))
-                .join(union_all(levels[-2:]).select("node"), "node", "left_anti")
-            )
-            frontier, found = materialize_counted(reached)
-            levels.append(frontier)
+        with repeated_join(rows, ["node"]) as groups_of, repeated_join(rows, ["group"]) as nodes_of:
+            while not levels[-1].isEmpty():
+                entered = groups_of(levels[-1]).groupBy("group").agg(F.min("node").alias("via"))
+                reached = (
+                    nodes_of(entered)
+                    .groupBy("node")
+                    .agg(F.lit(len(levels)).alias("hops"), F.min("via").alias("via"))
+                    .join(union_all(levels[-2:]), "node", "left_anti")
+                )
+                levels.append(materialize(reached))
         return union_all(levels)
 
 
-class NeighbourSums:
-    """Exact sums over each node's distinct neighbours, in time linear in the membership rows.
+class NeighbourGraph:
+    """Exact sums over each node's distinct neighbours, without the pairs of any crowded group.
 
     Groups of up to ``crowd_size`` members become edges. Larger ones are crowds: nodes that belong
     to the same crowds form a cohort, and a value travels node, cohort, overlapping cohorts, node.
@@ -77,42 +73,63 @@ class NeighbourSums:
 
     def __init__(self, membership: Membership, crowd_size: int = CROWD_SIZE):
         crowded = F.col("size") > crowd_size
-        edges = _edges_within_groups(membership.rows.where(~crowded))
-        self._cohorts = self._overlaps = None
+        self._edges = materialize(_edges_within_groups(membership.rows.where(~crowded)))
+        self._crowds = None
         if membership.largest_group > crowd_size:
-            self._cohorts, self._overlaps = _cohorts_and_overlaps(membership.rows.where(crowded))
-            edges = self._without_crowd_mates(materialize(edges))
-        self._edges = materialize(edges)
-        self._nodes = membership.rows.select(F.col("member").alias("node")).distinct()
-
-    def __call__(self, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """For each ``node``, and each value of ``by``, the sum of its neighbours' ``value``."""
-        parts = []
-        if self._cohorts is not None:
-            values = materialize(values)
-            parts = self._through_crowds(values, by)
-        senders = values.withColumnRenamed("node", "neighbour")
-        parts.append(balanced_join(self._edges, senders, ["neighbour"]).drop("neighbour"))
-        return union_all(parts).groupBy("node", *by).agg(F.sum("value").alias("value"))
+            self._crowds = _Crowds(membership.rows.where(crowded))
+            self._edges = materialize(self._crowds.between_strangers(self._edges))
 
     def degrees(self) -> DataFrame:
         """``(node, degree)``: the number of distinct neighbours."""
-        if self._cohorts is None:
-            return self._edges.groupBy("node").agg(F.count("*").alias("degree"))
-        return self(self._nodes.withColumn("value", F.lit(1))).withColumnRenamed("value", "degree")
-
-    def _through_crowds(self, values: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-        placed = self._cohorts.join(values, "node")
-        sent = placed.groupBy(F.col("cohort").alias("other"), *by).agg(F.sum("value").alias("value"))
-        received = (
-            balanced_join(self._overlaps, sent, ["other"])
-            .groupBy("cohort", *by)
-            .agg(F.sum("value").alias("value"))
+        parts = [self._edges.select("node", F.lit(1).alias("value"))]
+        if self._crowds:
+            parts += self._crowds.deliver(self._crowds.nodes.withColumn("value", F.lit(1)), by=())
+        return union_all(parts).groupBy("node").agg(F.sum("value").alias("degree"))
+
+    @contextmanager
+    def neighbour_sums(self, by: Sequence[str] = ()) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield a function that sums the neighbours' ``value`` per ``node`` and value of ``by``."""
+
+        def add_up(values: DataFrame) -> DataFrame:
+            parts = []
+            if self._crowds:
+                values = materialize(values)
+                parts = self._crowds.deliver(values, by)
+            parts.append(along_edges(values.withColumnRenamed("node", "neighbour")))
+            return union_all(parts).groupBy("node", *by).agg(F.sum("value").alias("value"))
+
+        with repeated_join(self._edges, ["neighbour"]) as along_edges:
+            yield add_up
+
+
+class _Crowds:
+    """The cohort of each node in a crowd, and which cohorts have a crowd in common."""
+
+    def __init__(self, rows: DataFrame):
+        rows = rows.select("group", F.col("member").alias("node"))
+        self._cohorts = materialize(rows.groupBy("node").agg(_fingerprint("group").alias("cohort")))
+        self.nodes = self._cohorts.select("node")
+        placed = balanced_join(rows, self._cohorts, ["node"])
+        crowds = materialize(placed.select("group", F.col("cohort").alias("member")).distinct())
+        pairs = member_pairs(crowds)
+        overlaps = (
+            pairs.select("first", "second")
+            .union(pairs.select("second", "first"))
+            .union(crowds.select("member", "member"))
         )
-        with_own_value = balanced_join(self._cohorts, received, ["cohort"]).drop("cohort")
-        return [with_own_value, placed.select("node", *by, (-F.col("value")).alias("value"))]
+        self._overlaps = materialize(overlaps.toDF("cohort", "other").distinct())
 
-    def _without_crowd_mates(self, edges: DataFrame) -> DataFrame:
+    def deliver(self, values: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+        """Two terms per node: the sum over all who share a crowd with it, and minus its own."""
+        placed = self._cohorts.join(values, "node")
+        total = F.sum("value").alias("value")
+        sent = placed.groupBy(F.col("cohort").alias("other"), *by).agg(total)
+        received = balanced_join(self._overlaps, sent, ["other"]).groupBy("cohort", *by).agg(total)
+        own = placed.withColumn("value", -F.col("value"))
+        return [balanced_join(self._cohorts, received, ["cohort"]), own]
+
+    def between_strangers(self, edges: DataFrame) -> DataFrame:
+        """The edges whose ends share no crowd."""
         near = balanced_join(edges, self._cohorts, ["node"], "left")
         far = self._cohorts.toDF("neighbour", "other")
         both = materialize(balanced_join(near, far, ["neighbour"], "left", keys_like=edges))
@@ -132,22 +149,7 @@ def _edges_within_groups(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cohorts_and_overlaps(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(node, cohort)``, and ``(cohort, other)`` for cohorts that have a crowd in common."""
-    rows = rows.select("group", F.col("member").alias("node"))
-    cohorts = materialize(rows.groupBy("node").agg(_set_fingerprint("group").alias("cohort")))
-    crowds = balanced_join(rows, cohorts, ["node"]).select("group", F.col("cohort").alias("member"))
-    crowds = materialize(crowds.distinct())
-    pairs = member_pairs(crowds)
-    overlaps = (
-        pairs.select("first", "second")
-        .union(pairs.select("second", "first"))
-        .union(crowds.select("member", "member"))
-    )
-    return cohorts, materialize(overlaps.toDF("cohort", "other").distinct())
-
-
-def _set_fingerprint(column: str) -> Column:
+def _fingerprint(column: str) -> Column:
     """An aggregate that names a set of distinct values in 128 bits without collecting it."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (1, 2))
     return F.concat_ws(":", *map(F.hex, halves))

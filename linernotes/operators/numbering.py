@@ -1,21 +1,24 @@
 """Surrogate ids for tables of any size. No method sorts a table in a single task."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.session import shuffle_partitions
+from linernotes.functions.expressions import long_array
+from linernotes.operators.rows import spread
 from linernotes.sources.scratch import materialize
 
 RANGE_CHUNK = 100_000
 
-# monotonically_increasing_id keeps a row's position in the low bits and its partition above them.
-_POSITION_BITS = 33
 _HASH_BITS = 46
 _TIE_BITS = 16
+# The low bits of monotonically_increasing_id are a row's position within its partition.
+_POSITION_BITS = 33
+_OVERRUN = "a partition has more rows than were counted"
 
 
 def distinct_with_id(frame: DataFrame, id_column: str) -> DataFrame:
@@ -33,17 +36,43 @@ def distinct_with_id(frame: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def number_rows(
-    frame: DataFrame, id_column: str, start: int = 0, order: Sequence[str] = ()
+def number_in_order(
+    frame: DataFrame, id_column: str, order: Sequence[Column | str], start: int = 0
 ) -> DataFrame:
-    """Number the rows from ``start`` without gaps, following ``order`` if one is given.
+    """Number the rows from ``start`` without gaps, following ``order``.
+
+    The rows are sorted across tasks and stored, so ids cannot change when a task is run again.
+    """
+    stored = materialize(_with_position(frame.orderBy(*order)))
+    starts = _partition_starts(stored, F.lit(1), start)
+    return stored.select(_row_number(starts).alias(id_column), *frame.columns)
+
+
+def write_numbered(
+    frame: DataFrame, id_column: str, start: int, write: Callable[[DataFrame], None]
+) -> int:
+    """Give ``write`` the rows numbered from ``start`` without gaps, and return the next free id.
 
-    Without an order there is no shuffle. The rows are stored first, so ids cannot change when a
-    task is run again.
+    One pass counts the rows of each partition and the next numbers them, so nothing is shuffled or
+    copied. Spark may divide the input differently the second time, say after losing executors.
+    Some partition then overruns its ids, and the write is repeated from a stored copy. So
+    ``write`` must leave nothing visible when it fails.
     """
-    stored = _store_with_position(frame.orderBy(*order) if order else frame)
-    number = _partition_offset(stored, F.lit(1), start) + F.col("_position")
-    return stored.select(number.alias(id_column), *frame.columns)
+
+    def write_from(placed: DataFrame) -> int:
+        starts = _partition_starts(placed, F.lit(1), start)
+        number = _row_number(starts)
+        fits = number < F.get(long_array(starts), F.col("_partition") + 1)
+        checked = F.when(fits, number).otherwise(F.raise_error(_OVERRUN))
+        write(placed.select(checked.alias(id_column), *frame.columns))
+        return starts[-1]
+
+    try:
+        return write_from(_with_position(frame))
+    except (PySparkException, Py4JJavaError) as error:
+        if _OVERRUN not in str(error):
+            raise
+        return write_from(materialize(_with_position(frame)))
 
 
 def repeat_numbered(frame: DataFrame, times: str, id_column: str) -> DataFrame:
@@ -52,9 +81,10 @@ def repeat_numbered(frame: DataFrame, times: str, id_column: str) -> DataFrame:
     Ids are reserved in ranges before the rows are multiplied, so the large result is neither
     shuffled nor stored twice.
     """
-    stored = _store_with_position(frame.where(F.col(times) > 0))
+    stored = materialize(_with_position(frame.where(F.col(times) > 0)))
+    first = long_array(_partition_starts(stored, F.col(times), 0))[F.col("_partition")]
     so_far = F.sum(times).over(Window.partitionBy("_partition").orderBy("_position"))
-    ranges = stored.withColumn("_end", _partition_offset(stored, F.col(times), 0) + so_far)
+    ranges = stored.withColumn("_end", first + so_far)
     repeated = expand_range(ranges, F.col("_end") - F.col(times), F.col("_end") - 1, id_column)
     return repeated.select(id_column, *frame.drop(times).columns)
 
@@ -64,24 +94,23 @@ def expand_range(frame: DataFrame, first: Column, last: Column, column: str) ->
     chunk = F.col("_chunk")
     return (
         frame.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
-        .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "_chunk")
+        .transform(spread, *frame.columns, "_chunk")
         .withColumn(column, F.explode(F.sequence(chunk, F.least(chunk + RANGE_CHUNK - 1, last))))
         .drop("_chunk")
     )
 
 
-def _store_with_position(frame: DataFrame) -> DataFrame:
-    stored = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
-    return stored.select(
-        *frame.columns,
-        F.shiftright("_serial", _POSITION_BITS).cast("int").alias("_partition"),
-        F.col("_serial").bitwiseAND(2**_POSITION_BITS - 1).alias("_position"),
-    )
+def _with_position(frame: DataFrame) -> DataFrame:
+    position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
+    return frame.withColumns({"_partition": F.spark_partition_id(), "_position": position})
+
+
+def _partition_starts(placed: DataFrame, weight: Column, start: int) -> list[int]:
+    """The first id of each partition, then the next free one. Collects a number per partition."""
+    totals = dict(placed.groupBy("_partition").agg(F.sum(weight)).collect())
+    in_order = (totals.get(partition, 0) for partition in range(max(totals, default=0) + 1))
+    return list(accumulate(in_order, initial=start))
 
 
-def _partition_offset(stored: DataFrame, weight: Column, start: int) -> Column:
-    """``start`` plus the weight of all earlier partitions. Collects one number per partition."""
-    totals = dict(stored.groupBy("_partition").agg(F.sum(weight)).collect())
-    earlier = (totals.get(partition, 0) for partition in range(max(totals, default=0)))
-    offsets = list(accumulate(earlier, initial=start))
-    return F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_partition")]
+def _row_number(starts: list[int]) -> Column:
+    return F.get(long_array(starts), F.col("_partition")) + F.col("_position")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import balanced_join
+from linernotes.operators.rows import spread
+from linernotes.sources.scratch import materialize
 
 HEADS_PER_PIECE = 64
 TILE_SIZE = 1000
@@ -42,13 +44,14 @@ def member_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     A group is cut into blocks of about ``tile_size`` members and each two blocks meet under a
     join key of their own, which bounds the work per key however large the group is.
     """
-    blocks = (
+    blocks = materialize(
         members.groupBy("group")
         .count()
         .where(F.col("count") > 1)
         .select("group", F.ceil(F.col("count") / tile_size).alias("blocks"))
     )
-    placed = balanced_join(members, blocks, ["group"]).select(
+    accompanied = balanced_join(members.select("group", "member"), blocks, ["group"])
+    placed = materialize(accompanied).select(
         "group",
         "member",
         F.pmod(F.xxhash64("member"), "blocks").alias("own_block"),
@@ -56,8 +59,11 @@ def member_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     )
     firsts = placed.toDF("group", "first", "first_block", "second_block")
     seconds = placed.toDF("group", "second", "second_block", "first_block")
+    tile = ["group", "first_block", "second_block"]
+    # Size estimates do not see the copies that explode makes, so a broadcast is ruled out.
     return (
-        firsts.join(seconds, ["group", "first_block", "second_block"])
+        spread(firsts, *tile)
+        .join(seconds.hint("merge"), tile)
         .where(F.col("first") < F.col("second"))
         .select("group", "first", "second")
     )

@@ -1,6 +1,7 @@
 """Small steps that many jobs share: choosing, combining, cleaning and setting aside rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linernotes.functions.text import null_if_empty
+from linernotes.session import shuffle_partitions
+
+
+@dataclass(frozen=True)
+class Screened:
+    """The rows that passed a check, and the others in the quarantine layout."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Divide rows among all tasks before a step that multiplies them or is costly per row.
+
+    Spark sizes tasks by the bytes that they read, and would give a small input to a single one.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
 def top_per_group(

@@ -1,19 +1,20 @@
 """Jaccard similarity between sets, without comparing all sets that share an element."""
 
-from math import comb
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linernotes.functions.expressions import let
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.pairs import member_pairs
-from linernotes.operators.rows import top_per_group
+from linernotes.operators.rows import spread, top_per_group
 from linernotes.sources.scratch import materialize, materialize_counted
 
-SKETCH_SIZE = 4
-SKETCH_COUNT = 32
+SIGNATURE_SIZE = 4
+SHARED_PER_CLASS = 7
 LONGEST_ARRAY = 2000
-SUBSET_BUDGET = 256
+
+LARGEST_SUBSET = 8
+SAMPLED_ORDERS = 32
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
@@ -27,9 +28,8 @@ def similar_set_pairs(
 ) -> DataFrame:
     """``(first, second, jaccard)`` for the owners of ``(owner, element)`` rows with similar sets.
 
-    Only sets of at least ``SKETCH_SIZE`` elements take part. Every pair returned is verified, and
-    equal sets are always found. At a threshold of 0.7, any other pair is missed with a probability
-    below 1%. Sets longer than ``longest_array`` are never gathered; they are compared row by row.
+    Every pair that reaches the threshold and shares ``SIGNATURE_SIZE`` elements is found. Sets
+    longer than ``longest_array`` are never gathered into a row; they are compared row by row.
     """
     hashed = elements.select("owner", F.xxhash64("element").alias("element"))
     row_counts = hashed.groupBy("owner").count()
@@ -64,11 +64,11 @@ def _pairs_of_short_sets(hashed: DataFrame, threshold: float) -> DataFrame:
     owned = materialize(
         hashed.groupBy("owner")
         .agg(F.sort_array(F.collect_set("element")).alias("elements"))
-        .where(F.size("elements") >= SKETCH_SIZE)
+        .where(F.size("elements") >= SIGNATURE_SIZE)
         .withColumn("set", fingerprint)
     )
     sets = owned.groupBy("elements").agg(F.min("owner").alias("member"))
-    candidates = member_pairs(materialize(_sketches(sets))).select("first", "second").distinct()
+    candidates = member_pairs(_signatures(sets, threshold)).select("first", "second").distinct()
     matches = materialize(
         candidates.join(owned.toDF("first", "first_elements", "first_set"), "first")
         .join(owned.toDF("second", "second_elements", "second_set"), "second")
@@ -86,29 +86,56 @@ def _pairs_of_short_sets(hashed: DataFrame, threshold: float) -> DataFrame:
     return near.union(equal)
 
 
-def _sketches(sets: DataFrame) -> DataFrame:
-    """``(member, group)``: under each of many hash functions, the set's smallest few elements.
+def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(member, group)``: hashes of four elements each, of which similar sets must share one.
 
-    Two sets fall into one group only if they share ``SKETCH_SIZE`` different elements. So, unlike
-    with banded MinHash, a single very common element cannot create a huge group.
+    Elements are sorted and fall into m classes. Two sets with o common elements have the first
+    3m + 1 of them among their own first size - o + 3m + 1, and four of those are in one class
+    (Wang et al., "Local similarity search for unstructured text"). m doubles as o does, which keeps
+    the signatures linear in the size. No group can grow large through one very common element.
     """
-    rehashed = F.transform("elements", lambda element: F.xxhash64("seed", element))
-    smallest = F.slice(F.sort_array(rehashed), 1, SKETCH_SIZE)
-    seeded = sets.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SKETCH_COUNT))))
-    return seeded.select("member", F.xxhash64(smallest).alias("group"))
+    size, classes = F.size("elements"), F.col("classes")
+    least_shared = F.ceil(size * threshold - 1e-9)
+
+    def doublings(shared: Column) -> Column:
+        return F.length(F.bin(F.floor(shared / SHARED_PER_CLASS))) - 1
+
+    class_minimum = F.when(classes > 1, classes * SHARED_PER_CLASS).otherwise(SIGNATURE_SIZE)
+    enough = size - F.greatest(least_shared, class_minimum) + (SIGNATURE_SIZE - 1) * classes + 1
+    leading = F.slice("elements", 1, enough.cast("int"))
+    chosen = (
+        spread(sets, "elements")
+        .withColumn("doublings", F.explode(F.sequence(doublings(least_shared), doublings(size))))
+        .withColumn("classes", F.pow(2, "doublings").cast("int"))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
+        .select(
+            "member",
+            classes.alias("group"),
+            F.filter(leading, lambda one: F.pmod(one, classes) == F.col("class")).alias("rest"),
+        )
+    )
+    for to_come in reversed(range(SIGNATURE_SIZE)):
+        options = F.slice("rest", 1, F.greatest(F.size("rest") - to_come, F.lit(0)))
+        chosen = chosen.select("*", F.posexplode(options).alias("index", "element")).select(
+            "member",
+            F.xxhash64("group", "element").alias("group"),
+            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        )
+    return chosen.drop("rest")
 
 
 def nearest_owners(owned: DataFrame, count: int) -> DataFrame:
     """``(owner, rank, other, jaccard)``: the ``count`` owners whose sets are most like each one's.
 
-    ``owned`` has one ``(owner, elements)`` row per owner, with sorted, distinct elements. Among
-    all sets that contain a given part of mine, the smallest are the most similar to it. So it is
+    ``owned`` has one ``(owner, elements)`` row per owner, without repeated elements. Among all
+    sets that share a given part of one set, the smallest are the most similar to it. So it is
     enough to keep a few smallest holders per subset, and the work is linear in the distinct sets.
-    That is exact for sets with at most ``SUBSET_BUDGET`` subsets. A larger set is matched on its
-    small subsets only, and may get neighbours that are not the best. Similarities are always true.
+    That is exact among sets of up to ``LARGEST_SUBSET`` elements. Larger ones have too many
+    subsets, and are matched on a consistent sample of them. The similarities are always true.
     """
     keep = count + 1
-    owned = materialize(owned)
+    hashes = F.sort_array(F.transform("elements", lambda element: F.xxhash64(element)))
+    owned = materialize(owned.withColumn("elements", hashes))
     sets = materialize(
         top_per_group(owned, ["elements"], ["owner"], keep)
         .groupBy("elements")
@@ -138,52 +165,68 @@ def nearest_owners(owned: DataFrame, count: int) -> DataFrame:
 
 
 def _promising_sets(sets: DataFrame, keep: int) -> DataFrame:
-    """``(set, other_set)``: the sets that a common subset proves to be the most similar."""
-    subsets = sets.select("set", F.size("elements").alias("size"), F.inline(_subsets("elements")))
+    """``(set, other_set)``: the candidates that are worth comparing in full.
+
+    The largest common subset gives the true similarity of two small sets, so their best candidates
+    are known here. For a large set it is only a lower bound, and all candidates go on.
+    """
+    subsets = _subsets(sets)
     holder = F.struct(F.col("set").alias("other_set"), F.col("size").alias("other_size"))
     holders = (
         top_per_group(subsets, ["subset"], ["size", "set"], keep)
         .groupBy("subset")
         .agg(F.collect_list(holder).alias("holders"))
     )
-    at_least = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    bounds = (
-        balanced_join(subsets, holders, ["subset"])
-        .select("set", "size", "shared", F.inline("holders"))
-        .groupBy("set", "other_set")
-        .agg(F.max(at_least).alias("bound"))
-    )
-    best = top_per_group(bounds, ["set"], [F.desc("bound"), "other_set"], keep)
-    return best.select("set", "other_set")
 
+    def bound(other_size: Column) -> Column:
+        return F.col("shared") / (F.col("size") + other_size - F.col("shared"))
 
-def _subsets(elements: str) -> Column:
-    """``struct<subset, shared>``: hash and size of the whole set and of each affordable subset."""
-    depths = [_affordable_depth(size) for size in range(SUBSET_BUDGET)]
-    deep = depths[: depths.index(1, 2)]
-    depth = F.coalesce(F.get(F.lit(deep), F.size(elements)), F.lit(1))
-    empty = F.struct(F.lit(0).cast("long").alias("subset"), F.lit(0).alias("shared"))
+    # A subset with a full list of holders shows that enough candidates reach its lowest bound.
+    assured = F.when(F.size("holders") == keep, bound(F.array_max("holders.other_size")))
+    per_set, large = Window.partitionBy("set"), F.col("size") > LARGEST_SUBSET
+    return (
+        spread(balanced_join(subsets, holders, ["subset"]), "set")
+        .withColumn("assured", F.max(assured.otherwise(0)).over(per_set))
+        .select("set", "size", "shared", "assured", F.inline("holders"))
+        .withColumn("bound", bound(F.col("other_size")))
+        .where((F.col("bound") >= F.col("assured")) | large)
+        .groupBy("set", "size", "other_set")
+        .agg(F.max("bound").alias("bound"))
+        .withColumn("rank", F.row_number().over(per_set.orderBy(F.desc("bound"), "other_set")))
+        .where((F.col("rank") <= keep) | large)
+        .select("set", "other_set")
+    )
 
-    def extend(subset: Column, element: Column) -> Column:
-        return F.struct(
-            F.xxhash64(subset["subset"], element).alias("subset"),
-            (subset["shared"] + 1).alias("shared"),
-        )
 
-    def grow(subsets: Column, element: Column) -> Column:
-        growing = F.filter(subsets, lambda subset: subset["shared"] < depth)
-        return F.concat(subsets, F.transform(growing, lambda subset: extend(subset, element)))
+def _subsets(sets: DataFrame) -> DataFrame:
+    """``(set, size, subset, shared)``: the hash and size of the subsets on which sets meet.
 
-    proper = F.filter(
-        F.aggregate(elements, F.array(empty), grow),
-        lambda subset: subset["shared"].between(1, F.size(elements) - 1),
-    )
-    return F.concat(proper, F.array(F.aggregate(elements, empty, extend)))
+    A large set offers itself, its single elements, and its first few elements in many hashed
+    orders. Similar sets are likely to pick the same ones.
+    """
+    elements, size = F.col("elements"), F.size("elements")
 
+    def by_mask(mask: Column) -> Column:
+        return F.filter(elements, lambda _, index: F.getbit(mask, index) == 1)
 
-def _affordable_depth(size: int) -> int:
-    """The largest subset size up to which all subsets of a set fit the budget; at least 1."""
-    depth = 1
-    while depth < size and sum(comb(size, k) for k in range(1, depth + 2)) <= SUBSET_BUDGET:
-        depth += 1
-    return depth
+    def leading(seed: Column) -> Column:
+        keyed = F.transform(elements, lambda one: F.struct(F.xxhash64(seed, one), one.alias("one")))
+        lengths = F.sequence(F.lit(2), F.lit(LARGEST_SUBSET))
+        return let(
+            F.sort_array(keyed)["one"],
+            lambda order: F.transform(lengths, lambda length: F.sort_array(F.slice(order, 1, length))),
+        )
+
+    every = F.transform(F.sequence(F.lit(1), F.pow(2, size).cast("int") - 1), by_mask)
+    seeds = F.sequence(F.lit(1), F.lit(SAMPLED_ORDERS))
+    sampled = F.concat(
+        F.array(elements),
+        F.transform(elements, lambda one: F.array(one)),
+        F.array_distinct(F.flatten(F.transform(seeds, leading))),
+    )
+    chosen = F.when(size <= LARGEST_SUBSET, every).otherwise(sampled)
+    return materialize(
+        spread(sets, "set")
+        .select("set", size.alias("size"), F.explode(chosen).alias("part"))
+        .select("set", "size", F.xxhash64("part").alias("subset"), F.size("part").alias("shared"))
+    )

@@ -1,6 +1,7 @@
 """Staging: from the three extracts to eight typed, numbered and checked tables."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from linernotes import schemas
 from linernotes.functions.fields import parse_year
 from linernotes.functions.genres import DEFAULT_RULES, GenreRules, genre_tags
-from linernotes.operators.numbering import distinct_with_id, number_rows
-from linernotes.operators.rows import empty_text_to_null, quarantine, row_counts, union_all
+from linernotes.operators.joins import balanced_join
+from linernotes.operators.numbering import distinct_with_id, number_in_order, write_numbered
+from linernotes.operators.rows import Screened, empty_text_to_null, quarantine, row_counts, spread
 from linernotes.plans import audits, genre_pairs
 from linernotes.session import run_together
 from linernotes.sources import csv
@@ -39,15 +41,15 @@ def stage_catalog(
     bands = csv.read_extract(spark, bands_csv, csv.BANDS_CSV)
     albums = csv.read_extract(spark, albums_csv, csv.ALBUMS_CSV)
     tracks = csv.read_extract(spark, tracks_csv, csv.TRACKS_CSV)
-    rejected = union_all(records.rejected for records in (bands, albums, tracks))
     with scratch_scope(), store.publish() as draft:
         run_together(
             spark,
             lambda: _load_bands_and_genres(bands.accepted, draft, rules),
             lambda: draft.replace("stg_albums", stage_albums(albums.accepted)),
-            lambda: load_tracks([tracks.accepted], draft),
+            lambda: load_tracks([tracks], draft),
             lambda: draft.replace("stg_countries", stage_countries(bands.accepted)),
-            lambda: draft.replace("files_quarantine", rejected),
+            lambda: draft.replace("bands_quarantine", bands.rejected),
+            lambda: draft.replace("albums_quarantine", albums.rejected),
         )
         draft.replace("key_violations", audits.staging_key_violations(draft))
     band_genres_view(draft.read("stg_band_genres"), draft.read("stg_genres"))
@@ -74,24 +76,29 @@ def stage_albums(albums: DataFrame) -> DataFrame:
     return distinct.withColumn("year", parse_year(F.col("year")))
 
 
-def load_tracks(pieces: Iterable[DataFrame], draft: Draft) -> None:
+def screen_tracks(tracks: DataFrame) -> Screened:
+    """Set aside the tracks without a number, as reading them from CSV does."""
+    tracks = empty_text_to_null(tracks)
+    unnumbered = F.col("track_number").isNull()
+    origin, reason = F.col("album_url"), F.lit("no_track_number")
+    rejected = quarantine(tracks.where(unnumbered), origin, reason, tracks.columns)
+    return Screened(tracks.where(~unnumbered), rejected)
+
+
+def load_tracks(pieces: Iterable[Screened], draft: Draft) -> None:
     """Replace ``stg_tracks`` by the first piece and append the others, with ids that run on.
 
-    Repeated rows stay. Tracks without a number go to ``tracks_quarantine``.
+    Repeated rows stay. The rejected rows of each piece go to ``tracks_quarantine``.
     """
     draft.clear("stg_tracks", "tracks_quarantine")
-    unnumbered = F.col("track_number").isNull()
+    append = partial(draft.append, "stg_tracks")
     next_id = 0
     for piece in pieces:
-        tracks = empty_text_to_null(piece)
-        rejects = quarantine(
-            tracks.where(unnumbered), F.col("album_url"), F.lit("no_track_number"), tracks.columns
+        next_id, _ = run_together(
+            draft.store.spark,
+            partial(write_numbered, piece.accepted, "stg_track_id", next_id, append),
+            partial(draft.append, "tracks_quarantine", piece.rejected),
         )
-        draft.append("tracks_quarantine", rejects)
-        with scratch_scope():
-            numbered = number_rows(tracks.where(~unnumbered), "stg_track_id", next_id)
-            draft.append("stg_tracks", numbered)
-            next_id += numbered.count()
 
 
 def country_names(bands: DataFrame) -> DataFrame:
@@ -102,17 +109,27 @@ def country_names(bands: DataFrame) -> DataFrame:
 
 def stage_countries(bands: DataFrame) -> DataFrame:
     """The country dimension, numbered from 0 in code point order."""
-    return number_rows(country_names(bands), "stg_country_id", order=["country_name"])
+    return number_in_order(country_names(bands), "stg_country_id", ["country_name"])
+
+
+def description_tags(bands: DataFrame, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
+    """``(genre, genre_name, phase_name)``: the distinct tags of each distinct description."""
+    descriptions = spread(bands.select("genre").distinct(), "genre")
+    return descriptions.select("genre", F.inline(genre_tags(F.col("genre"), rules)))
 
 
 def band_tags(bands: DataFrame, *keys: str, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
-    """``(*keys, genre_name, phase_name)``: the distinct tags of each row's genre description."""
-    return bands.select(*keys, F.inline(genre_tags(F.col("genre"), rules)))
+    """``(*keys, genre_name, phase_name)``: the distinct tags of each row's genre description.
+
+    Descriptions repeat a great deal, and the rules cost more per row than a join does.
+    """
+    tagged = balanced_join(bands.select(*keys, "genre"), description_tags(bands, rules), ["genre"])
+    return tagged.drop("genre")
 
 
 def stage_genres(tags: DataFrame) -> DataFrame:
     """The genre dimension, numbered from 0 in code point order."""
-    return number_rows(tags.select("genre_name").distinct(), "stg_genre_id", order=["genre_name"])
+    return number_in_order(tags.select("genre_name").distinct(), "stg_genre_id", ["genre_name"])
 
 
 def band_genres_view(stg_band_genres: DataFrame, stg_genres: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from linernotes.functions.fields import decade, track_seconds
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import first_per_group
-from linernotes.plans.reports import with_band
 from linernotes.plans.warehouse import BAND_KEY, with_country_name
 from linernotes.sources.store import replace_table
 
@@ -48,8 +47,9 @@ def track_facts(
     releases = first_per_group(albums, album_key, ["album_id"]).select(
         *album_key, "album_type", "year"
     )
-    with_bands = with_band(tracks, located, "band_id", "country_name", how="left")
-    return balanced_join(with_bands, releases, album_key, "left", keys_like=tracks).select(
+    # Albums come first, so that the long URL is shuffled only once.
+    with_albums = balanced_join(tracks, releases, album_key, "left")
+    return balanced_join(with_albums, located, BAND_KEY, "left", keys_like=tracks).select(
         *_RELEASE,
         "track_number",
         "track_name",

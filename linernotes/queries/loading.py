@@ -1,8 +1,10 @@
 """From the extracts to the staging tables and on into the warehouse."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from linernotes.operators.rows import Screened
 from linernotes.plans import database, end_to_end, extract, genre_pairs, staging, tracks, warehouse
 from linernotes.site import DEFAULT_SITE
 from linernotes.sources.jdbc import configured_database
@@ -26,7 +28,7 @@ def stage_albums(spark: SparkSession, data_dir: str, output: str | None = None)
 def stage_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace ``stg_tracks``, loading the extract piece by piece under ids without gaps."""
     with _staging(spark, output).publish() as draft:
-        staging.load_tracks(read_table_in_pieces(spark, data_dir, "track_rows"), draft)
+        staging.load_tracks(_track_pieces(spark, data_dir), draft)
     return draft.read("stg_tracks")
 
 
@@ -38,9 +40,8 @@ def dim_countries(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def dim_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace ``stg_genres`` with the sorted, numbered genres of the bands' descriptions."""
-    descriptions = read_table(spark, data_dir, "band_rows").select("genre").distinct()
-    genres = staging.stage_genres(staging.band_tags(descriptions))
-    return _replace_staged("stg_genres", genres, output)
+    tags = staging.description_tags(read_table(spark, data_dir, "band_rows"))
+    return _replace_staged("stg_genres", staging.stage_genres(tags), output)
 
 
 def genre_combinations(
@@ -89,7 +90,7 @@ def database_round_trip(spark: SparkSession, data_dir: str, output: str | None =
         draft.replace_all(
             stg_bands=staging.stage_bands(bands), stg_albums=staging.stage_albums(albums)
         )
-        staging.load_tracks(read_table_in_pieces(spark, data_dir, "track_rows"), draft)
+        staging.load_tracks(_track_pieces(spark, data_dir), draft)
     names = ["stg_bands", "stg_albums", "stg_tracks"]
     database.export_tables(target, draft, names)
     return database.reconcile(target, draft, names)
@@ -107,12 +108,11 @@ def countries_merge(spark: SparkSession, data_dir: str, output: str | None = Non
 def band_genres_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the genre bridge with the tags of a new extract, under the existing band ids."""
     rows, bands = read_tables(spark, data_dir, "band_rows", "wh_bands")
-    screened = warehouse.screen_bands(materialize(staging.stage_bands(rows)))
-    matched = screened.where(F.col("reason").isNull()).join(
-        bands.select(*warehouse.BAND_KEY, "band_id"), warehouse.BAND_KEY
-    )
+    stg_bands = materialize(staging.stage_bands(rows))
+    tags = staging.band_tags(stg_bands, "stg_band_id")
+    loadable = warehouse.screen_bands(stg_bands).accepted
     with _warehouse(spark, output).publish() as draft:
-        draft.replace("band_genres", staging.band_tags(matched, "band_id"))
+        draft.replace("band_genres", warehouse.bridge_rows(tags, loadable, bands))
     return draft.read("band_genres")
 
 
@@ -166,6 +166,10 @@ def _replace_staged(name: str, frame: DataFrame, output: str | None) -> DataFram
     return draft.read(name)
 
 
+def _track_pieces(spark: SparkSession, data_dir: str) -> Iterable[Screened]:
+    return map(staging.screen_tracks, read_table_in_pieces(spark, data_dir, "track_rows"))
+
+
 def _staged_extracts(spark: SparkSession, data_dir: str) -> warehouse.Staged:
     return warehouse.Staged.from_extracts(*read_tables(spark, data_dir, "band_rows", "album_rows"))
 

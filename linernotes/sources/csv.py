@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from linernotes import schemas
 from linernotes.functions.fields import parse_id, parse_track_number
-from linernotes.operators.rows import quarantine
+from linernotes.operators.rows import Screened, quarantine
 from linernotes.sources.store import FileFormat
 from linernotes.sources.tables import empty_table
 
@@ -50,22 +50,14 @@ ALBUMS_CSV = CsvLayout("albums", schemas.ALBUM_ROWS)
 TRACKS_CSV = CsvLayout("tracks", schemas.TRACK_ROWS, by_header=True)
 
 
-@dataclass(frozen=True)
-class CsvRecords:
-    """The typed records that passed, and the others in the quarantine layout."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -> CsvRecords:
+def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -> Screened:
     """Read an extract from CSV files of any size. Spark reads each file in one task.
 
-    A record is rejected if it has the wrong number of fields, lacks an id, or has something else
-    where an integer belongs. Files that are bound by header must all have the same header.
+    A record is rejected if it has the wrong number of fields, or no integer where one belongs.
+    Files that are bound by header must all have the same header.
     """
     if not paths:
-        return CsvRecords(empty_table(spark, layout.schema), empty_table(spark, schemas.QUARANTINE))
+        return Screened(empty_table(spark, layout.schema), empty_table(spark, schemas.QUARANTINE))
     names = layout.schema.names
     if layout.by_header:
         names = spark.read.options(**CSV.options).csv(list(paths)).columns
@@ -77,9 +69,8 @@ def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in layout.schema}
     reason = F.when(F.col(_MISSHAPEN).isNotNull(), "field_count")
     for name in layout.integer_columns:
-        expected = F.col(name).isNotNull() | F.lit(layout.schema[name].dataType == schemas.LONG)
-        reason = reason.when(expected & typed[name].isNull(), f"bad_{name}")
-    return CsvRecords(
+        reason = reason.when(F.isnull(name), f"no_{name}").when(typed[name].isNull(), f"bad_{name}")
+    return Screened(
         records.where(reason.isNull()).withColumns(typed).select(*layout.schema.names),
         quarantine(
             records.where(reason.isNotNull()),
@@ -134,11 +125,11 @@ def parse_deliveries(csv_files: DataFrame, layout: CsvLayout) -> DataFrame:
     return typed.select("file_id", *names, reason.alias("reason"), record.alias("record"))
 
 
-def sort_deliveries(parsed: DataFrame) -> CsvRecords:
+def sort_deliveries(parsed: DataFrame) -> Screened:
     """Divide the result of ``parse_deliveries`` into good and bad records."""
     reason = F.col("reason")
     origin = F.col("file_id").cast("string").alias("origin")
-    return CsvRecords(
+    return Screened(
         parsed.where(reason.isNull()).drop("reason", "record"),
         parsed.where(reason.isNotNull()).select(origin, "reason", "record"),
     )

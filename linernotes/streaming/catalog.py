@@ -6,10 +6,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from linernotes import schemas, site
 from linernotes.functions import pages
-from linernotes.functions.genres import DEFAULT_RULES, GenreRules
+from linernotes.functions.genres import DEFAULT_RULES, GenreRules, genre_tags
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import first_per_group
-from linernotes.plans import crawl, extract, staging
+from linernotes.plans import crawl, extract
 from linernotes.schemas import INT, LONG, TEXT, TIME, table
 from linernotes.sources.scratch import materialize
 from linernotes.sources.store import Draft, TableStore
@@ -92,7 +92,8 @@ def failed_albums(job: StreamJob) -> DataFrame:
 def genre_counts(bands: DataFrame, root: str, rules: GenreRules = DEFAULT_RULES) -> StreamJob:
     """Keep the exact number of distinct bands per country and genre as band rows arrive."""
     located = bands.where(F.col("country") != "")
-    tags = staging.band_tags(located, "country", "source_band_id", rules=rules).drop("phase_name")
+    names = F.explode(genre_tags(F.col("genre"), rules)["genre_name"])
+    tags = located.select("country", "source_band_id", names.alias("genre_name"))
 
     def merge(changes: DataFrame) -> DataFrame:
         return changes.groupBy("country", "genre_name").agg(F.sum("band_count").alias("band_count"))

@@ -5,20 +5,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from linernotes.analytics import sketches
 from linernotes.operators.set_similarity import similar_set_pairs
 from linernotes.queries import releases
 from tests.support import brute_force
-
-
-def assert_most_pairs_found(rows, exact):
-    found = {(first, second): jaccard for first, second, jaccard in rows}
-    assert len(found) == len(rows)
-    assert found.items() <= exact.items()
-    assert len(found) >= 0.95 * len(exact) > 0
-    assert all(pair in found for pair, jaccard in exact.items() if jaccard == 1)
+from tests.support.frames import assert_rows
 
 
 def test_distinct_titles_and_releases(spark, catalogue):
@@ -68,17 +62,21 @@ def test_frequent_titles_among_far_more_than_the_sketch_holds(spark):
 
 
 def test_duplicate_releases(spark, catalogue):
-    exact = {row[:2]: row[2] for row in catalogue.expected("exact_duplicate_releases").fetchall()}
-    rows = releases.approx_duplicate_releases(spark, catalogue.folder).collect()
-    assert_most_pairs_found(rows, exact)
+    exact = catalogue.expected("exact_duplicate_releases").fetchall()
+    assert exact
+    assert_rows(releases.approx_duplicate_releases(spark, catalogue.folder), exact)
 
 
-def test_sets_too_long_to_gather_are_compared_row_by_row(spark):
+@pytest.mark.parametrize("longest_array", [30, 2000])
+def test_similar_sets_of_every_size_are_all_found(spark, longest_array):
     chance = random.Random(2)
-    sets = [set(chance.sample(range(14), chance.randrange(6, 14))) for _ in range(40)]
+    sets = [
+        set(chance.sample(range(pool * 1000, pool * 1001), chance.randint(pool * 2 // 3, pool)))
+        for pool in (6, 10, 20, 24, 40, 50, 80, 170)
+        for _ in range(25)
+    ]
     rows = [(owner, element) for owner, elements in enumerate(sets) for element in elements]
-    pairs = {(a, b): brute_force.jaccard(sets[a], sets[b]) for a, b in combinations(range(40), 2)}
-    found = similar_set_pairs(
-        spark.createDataFrame(rows + rows[:50], "owner long, element long"), 0.7, longest_array=10
-    )
-    assert_most_pairs_found(found.collect(), {pair: j for pair, j in pairs.items() if j >= 0.7})
+    elements = spark.createDataFrame(rows + rows[:50], "owner long, element long")
+    pairs = [(a, b, brute_force.jaccard(sets[a], sets[b])) for a, b in combinations(range(200), 2)]
+    found = similar_set_pairs(elements, 0.7, longest_array)
+    assert_rows(found, [pair for pair in pairs if pair[2] >= 0.7])

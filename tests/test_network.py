@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.operators import graphs
-from linernotes.operators.membership import Membership, NeighbourSums
+from linernotes.operators.membership import Membership, NeighbourGraph
 from linernotes.queries import network
 from tests.support import brute_force
 from tests.support.frames import assert_rows
@@ -59,14 +59,14 @@ def test_overlapping_crowds_count_each_neighbour_once(spark):
     credits = [(n, band) for n, size in enumerate(sizes) for band in chance.sample(range(45), size)]
     graph = partner_graph(credits)
     members = spark.createDataFrame(credits * 2, "group long, member long")
-    sums = NeighbourSums(Membership(members), crowd_size=4)
-    assert_rows(graphs.pagerank(sums.degrees(), sums, 3), brute_force.pagerank(graph, 3))
-    assert_rows(graphs.core_numbers(sums), expected_cores(graph))
+    crowded = NeighbourGraph(Membership(members), crowd_size=4)
+    assert_rows(graphs.pagerank(crowded, 3), brute_force.pagerank(graph, 3))
+    assert_rows(graphs.core_numbers(crowded), expected_cores(graph))
 
 
 def test_a_huge_group_is_not_turned_into_pairs(spark):
     members = spark.range(200_000).select(F.lit(1).alias("group"), F.col("id").alias("member"))
-    degrees = NeighbourSums(Membership(members)).degrees()
+    degrees = NeighbourGraph(Membership(members)).degrees()
     assert_rows(degrees.groupBy("degree").count(), [(199_999, 200_000)])
 
 
