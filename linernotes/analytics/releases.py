@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import genres_by_band
 from linernotes.functions.fields import decade, review_count, review_score
+from linernotes.operators.cubes import distinct_count_cube
 from linernotes.operators.rows import first_per_group, top_per_group
 from linernotes.plans.reports import with_band
 from linernotes.plans.warehouse import BAND_KEY, with_country_name
@@ -116,17 +117,11 @@ def release_cube(albums: DataFrame, bands: DataFrame, countries: DataFrame) -> D
     ``level`` adds 4, 2 and 1 for the dimensions left out, which tells subtotals from true nulls.
     """
     located = with_country_name(bands.select(*BAND_KEY, "band_id", "country_id"), countries)
-    dimensions = ["country_name", "album_type", "decade"]
-    return (
-        with_band(albums, located, "band_id", "country_name")
-        .withColumn("decade", decade(F.col("year")))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count_distinct("album_url").alias("releases"),
-            F.count_distinct("band_id").alias("bands"),
-        )
-        .select("level", *dimensions, "releases", "bands")
+    placed = with_band(albums, located, "band_id", "country_name")
+    return distinct_count_cube(
+        placed.withColumn("decade", decade(F.col("year"))),
+        dimensions=["country_name", "album_type", "decade"],
+        counted={"releases": "album_url", "bands": "band_id"},
     )
 
 

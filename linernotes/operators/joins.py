@@ -2,14 +2,17 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from linernotes.functions.expressions import long_array
 from linernotes.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
+MIN_SALTS = 64
 
 _SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -30,10 +33,10 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for ``rows`` that may crowd on a few keys.
 
-    A ``table`` within the broadcast threshold is broadcast, and nothing is shuffled.
-    Beyond it, the hot keys of ``rows`` are spread over all tasks and only their partners in
-    ``table`` are copied. Adaptive execution alone is not enough: it does not split a join that
-    follows an aggregation on the same key, or whose partitioning a later step reuses.
+    A ``table`` within the broadcast threshold is broadcast, and nothing is shuffled. Beyond it,
+    the hot keys of ``rows`` are spread over all tasks and only their partners in ``table`` are
+    copied. Adaptive execution alone is not enough: it does not split a join that follows an
+    aggregation on the same key, or whose partitioning a later step reuses.
 
     Finding the hot keys reads the key columns once. Where ``rows`` is costly to compute, pass a
     cheaper frame with the same hot keys as ``keys_like``.
@@ -42,10 +45,10 @@ def balanced_join(
         raise ValueError(f"how must be one of {_ONE_SIDED_JOINS}, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    if fits_broadcast(rows):
+    hot = _HotKeys.find(rows if keys_like is None else keys_like, on)
+    if not hot.hashes:
         return rows.join(table, list(on), how)
-    salt, every_salt = _salts(rows if keys_like is None else keys_like, on)
-    return _salted_join(rows.withColumn(_SALT, salt), table, on, how, every_salt)
+    return hot.join(hot.salt(rows), table, how)
 
 
 @contextmanager
@@ -55,17 +58,17 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
     Large ``rows`` are balanced, partitioned and cached once, and each join shuffles only its table.
     """
     if fits_broadcast(rows):
-        yield lambda table: rows.join(table, list(on))
+        yield lambda table: F.broadcast(rows).join(table, list(on))
         return
-    salt, every_salt = _salts(rows, on)
+    hot = _HotKeys.find(rows, on)
     prepared = (
-        rows.withColumn(_SALT, salt)
+        hot.salt(rows)
         .repartition(shuffle_partitions(rows.sparkSession), *on, _SALT)
         .sortWithinPartitions(*on, _SALT)
         .persist()
     )
     try:
-        yield lambda table: _salted_join(prepared, table, on, "inner", every_salt)
+        yield lambda table: hot.join(prepared, table, "inner")
     finally:
         prepared.unpersist()
 
@@ -77,24 +80,42 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _salts(rows: DataFrame, on: Sequence[str]) -> tuple[Column, Column]:
-    """A row's salt, and the list of all salts of its key. Only hot keys have more than one.
-
-    A frequent-items sketch names at most ``MAX_HOT_KEYS`` keys, among them all that are hot.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
-    key = F.xxhash64(*on)
-    share = 1 / min(4 * tasks, MAX_HOT_KEYS)
-    frequent = rows.select(key.alias("key")).freqItems(["key"], share).first()[0]
-    hot = F.array_contains(long_array(frequent), key)
-    # Unlike a random number, the partition id is the same when a lost task is run again, and
-    # unlike a hash of the row it also separates identical copies.
-    salt = F.when(hot, F.spark_partition_id() % tasks).otherwise(0)
-    return salt, F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))
-
-
-def _salted_join(
-    salted: DataFrame, table: DataFrame, on: Sequence[str], how: str, every_salt: Column
-) -> DataFrame:
-    copies = table.withColumn(_SALT, F.explode(every_salt))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+@dataclass(frozen=True)
+class _HotKeys:
+    """The hashes of the keys that would overload a task, and into how many parts each is split."""
+
+    on: Sequence[str]
+    hashes: list[int]
+    salts: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, on: Sequence[str]) -> "_HotKeys":
+        """Sketch the keys without a shuffle. A key is hot from a quarter of an average task on."""
+        tasks = shuffle_partitions(rows.sparkSession)
+        salts = max(tasks, MIN_SALTS)
+        if fits_broadcast(rows):
+            return cls(on, [], salts)
+        limit = min(4 * tasks, MAX_HOT_KEYS)
+        sketch = F.call_function("approx_top_k", F.col("key"), F.lit(limit), F.lit(8 * limit))
+        keys = rows.select(F.xxhash64(*on).alias("key")).coalesce(tasks)
+        commonest, total = keys.agg(sketch, F.count("*")).first()
+        return cls(on, [key for key, count in commonest if count * limit >= total], salts)
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key one of the salts.
+
+        Unlike a random number, this salt is the same when a lost task is run again. The partition
+        id separates identical copies, and the integer columns the rows within a partition.
+        """
+        integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(self.salts))
+        return rows.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
+
+    def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join salted rows to ``table``, whose rows with a hot key are copied for every salt."""
+        every_salt = F.sequence(F.lit(0), F.when(self._is_hot(), self.salts - 1).otherwise(0))
+        copies = table.withColumn(_SALT, F.explode(every_salt))
+        return salted.join(copies, [*self.on, _SALT], how).drop(_SALT)
+
+    def _is_hot(self) -> Column:
+        return F.array_contains(long_array(self.hashes), F.xxhash64(*self.on))

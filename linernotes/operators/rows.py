@@ -52,6 +52,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def one_sided_rows(columns: Sequence[str], label: str, **sides: DataFrame) -> DataFrame:
+    """The distinct values of ``columns`` that only one side has, with its name as ``label``."""
+    marked = union_all(
+        side.select(*columns, F.lit(index).alias("_side"))
+        for index, side in enumerate(sides.values())
+    )
+    only = F.when(F.min("_side") == F.max("_side"), F.lit(list(sides))[F.min("_side")])
+    return marked.groupBy(*columns).agg(only.alias(label)).where(F.col(label).isNotNull())
+
+
 def empty_text_to_null(frame: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column. Words such as ``N/A`` stay text."""
     texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]

@@ -1,10 +1,12 @@
-"""A preview of what a new bands extract would change in the warehouse."""
+"""Previews of what a new bands extract, or new genre rules, would change in the warehouse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.genres import DEFAULT_RULES, GenreRules
 from linernotes.operators.joins import balanced_join
-from linernotes.operators.rows import union_all
+from linernotes.operators.rows import one_sided_rows, union_all
+from linernotes.plans.staging import band_tags
 from linernotes.plans.warehouse import BAND_KEY, with_country_name
 
 # Each compared column of the extract, with its counterpart in the warehouse.
@@ -22,19 +24,17 @@ def band_changes(extract: DataFrame, bands: DataFrame, countries: DataFrame) ->
     )
     compared = balanced_join(rows, stored, BAND_KEY, "left")
     changes = [
-        _new_and_gone(extract, bands),
+        one_sided_rows(["source_band_id"], "change", new=extract, gone=bands),
         _renames(compared.where(F.col("stored").isNull()), bands),
         _edits(compared.where(F.col("stored").isNotNull())),
     ]
     return union_all(changes).select("source_band_id", "change", "old_value", "new_value")
 
 
-def _new_and_gone(extract: DataFrame, bands: DataFrame) -> DataFrame:
-    sides = extract.select("source_band_id", F.lit(True).alias("extracted")).union(
-        bands.select("source_band_id", F.lit(False))
-    )
-    change = F.when(F.bool_and("extracted"), "new").when(~F.bool_or("extracted"), "gone")
-    return sides.groupBy("source_band_id").agg(change.alias("change")).dropna()
+def tag_drift(bands: DataFrame, tags: DataFrame, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
+    """The tags that would be ``added`` or ``removed`` if the stored descriptions were tagged now."""
+    fresh = band_tags(bands, "band_id", rules=rules)
+    return one_sided_rows(tags.columns, "change", added=fresh, removed=tags)
 
 
 def _renames(unmatched: DataFrame, bands: DataFrame) -> DataFrame:

@@ -137,7 +137,18 @@ def unfinished_albums(albums: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def pending_albums(albums: DataFrame, tracks: DataFrame, failures: DataFrame) -> DataFrame:
     """The unfinished albums, with a flag on those whose page has ``failed_before``."""
-    return flag_matches(unfinished_albums(albums, tracks), failures, ["album_url"], "failed_before")
+    history = (
+        tracks.select("album_url", F.lit(True).alias("done"))
+        .union(failures.select("album_url", F.lit(False)))
+        .groupBy("album_url")
+        .agg(F.bool_or("done").alias("done"))
+    )
+    return (
+        balanced_join(albums, history, ["album_url"], "left")
+        .where(~F.col("done").eqNullSafe(True))
+        .select(*ALBUM_COLUMNS, F.col("done").isNotNull().alias("failed_before"))
+        .distinct()
+    )
 
 
 def ingest_progress(albums: DataFrame, tracks: DataFrame) -> DataFrame:

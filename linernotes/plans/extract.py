@@ -21,6 +21,8 @@ from linernotes.sources.csv import CSV
 from linernotes.sources.scratch import materialize, materialize_counted, scratch_scope
 from linernotes.sources.store import Draft, Snapshot, TableStore
 
+UNREADABLE = "unreadable_page"
+
 
 def extract_store(spark: SparkSession, root: str) -> TableStore:
     """The CSV outputs of the extraction under ``root``."""
@@ -97,7 +99,7 @@ def band_columns() -> list[Column]:
 def page_rejects(parsed: DataFrame) -> DataFrame:
     """The quarantine rows for ``(url, entries)``: unreadable pages and rejected entries."""
     entry = F.col("entry")
-    reason = F.when(F.col("unreadable"), "unreadable_page").otherwise(entry["verdict"])
+    reason = F.when(F.col("unreadable"), UNREADABLE).otherwise(entry["verdict"])
     return (
         parsed.withColumn("unreadable", F.col("entries").isNull())
         .select("url", "unreadable", F.posexplode_outer("entries").alias("position", "entry"))
@@ -106,6 +108,27 @@ def page_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def parse_report(responses: DataFrame) -> DataFrame:
+    """Per kind of page, how many entries have each verdict and how many pages are unreadable.
+
+    A sudden rise in one verdict is the first sign that the site has changed its markup.
+    """
+    body = F.col("body")
+    entries = {
+        site.LISTING: pages.listing_entries(body),
+        site.DISCOGRAPHY: pages.discography_entries(body),
+        site.ALBUM: pages.track_entries(pages.track_table(body)),
+    }
+    verdicts = union_all(
+        crawl.latest_pages(responses, kind).select(
+            F.lit(kind.name).alias("kind"),
+            F.explode(F.coalesce(parsed["verdict"], F.lit([UNREADABLE]))).alias("verdict"),
+        )
+        for kind, parsed in entries.items()
+    )
+    return verdicts.groupBy("kind", "verdict").agg(F.count("*").alias("row_count"))
+
+
 def ingest_bands(responses: DataFrame, store: TableStore) -> DataFrame:
     """Replace the raw and the cleaned bands extract, and return the cleaned rows."""
     listings = materialize(listing_pages(responses))

@@ -134,7 +134,7 @@ def stage_genres(tags: DataFrame) -> DataFrame:
 
 def band_genres_view(stg_band_genres: DataFrame, stg_genres: DataFrame) -> DataFrame:
     """Each staged tag with its genre id, also made available to SQL as ``band_genres_vw``."""
-    view = stg_band_genres.join(stg_genres, "genre_name").select(
+    view = balanced_join(stg_band_genres, stg_genres, ["genre_name"]).select(
         "stg_band_id", "stg_genre_id", "genre_name", "phase_name"
     )
     view.createOrReplaceTempView("band_genres_vw")

@@ -44,6 +44,13 @@ def dim_genres(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return _replace_staged("stg_genres", staging.stage_genres(tags), output)
 
 
+def band_genres_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged band's tags with their genre ids; also defines ``band_genres_vw``."""
+    stg_bands = materialize(staging.stage_bands(read_table(spark, data_dir, "band_rows")))
+    tags = materialize(staging.band_tags(stg_bands, "stg_band_id"))
+    return staging.band_genres_view(tags, staging.stage_genres(tags))
+
+
 def genre_combinations(
     spark: SparkSession, data_dir: str, output: str | None = None, distinct_genres: bool = False
 ) -> DataFrame:

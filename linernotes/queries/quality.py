@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.analytics.bands import homonyms
 from linernotes.analytics.genres import spelling_suspects
-from linernotes.plans import audits, changes, staging
+from linernotes.plans import audits, changes, extract, staging
+from linernotes.sources.csv import delivery_report
 from linernotes.sources.scratch import materialize
 from linernotes.sources.tables import read_table, read_tables
 
@@ -23,6 +24,21 @@ def audit_prefix_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.colliding_prefixes(staging.country_names(bands), tags)
 
 
+def audit_country_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country names that are only another way to write a more common one."""
+    return audits.country_variants(read_table(spark, data_dir, "band_rows"))
+
+
+def audit_page_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each kind of landed page can be parsed, and why the rest cannot."""
+    return extract.parse_report(read_table(spark, data_dir, "responses"))
+
+
+def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each delivered CSV file are rejected, and why."""
+    return delivery_report(read_table(spark, data_dir, "csv_files"))
+
+
 def audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums without a band, tracks without an album and bands without an album."""
     return audits.orphans(*read_tables(spark, data_dir, *_EXTRACTS))
@@ -44,6 +60,11 @@ def band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.band_changes(*tables)
 
 
+def genre_tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the warehouse's tags differ from what today's rules make of its descriptions."""
+    return changes.tag_drift(*read_tables(spark, data_dir, "wh_bands", "wh_band_genres"))
+
+
 def band_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different bands that have one name, apart from case and accents."""
     return homonyms(read_table(spark, data_dir, "wh_bands"))

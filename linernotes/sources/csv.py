@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from linernotes import schemas
 from linernotes.functions.fields import parse_id, parse_track_number
-from linernotes.operators.rows import Screened, quarantine
+from linernotes.operators.rows import Screened, quarantine, union_all
 from linernotes.sources.store import FileFormat
 from linernotes.sources.tables import empty_table
 
@@ -135,6 +135,22 @@ def sort_deliveries(parsed: DataFrame) -> Screened:
     )
 
 
+def delivery_report(csv_files: DataFrame) -> DataFrame:
+    """Per delivered file, its records and how many were rejected, with the distinct reasons."""
+    layouts = (BANDS_CSV, ALBUMS_CSV, TRACKS_CSV)
+    counts = (
+        union_all(parse_deliveries(csv_files, layout) for layout in layouts)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count("reason").alias("rejected"),
+            F.array_join(F.sort_array(F.collect_set("reason")), ", ").alias("reasons"),
+        )
+    )
+    files = csv_files.select("file_id", "kind").join(counts, "file_id", "left")
+    return files.fillna({"records": 0, "rejected": 0, "reasons": ""})
+
+
 def _as_text(names: Sequence[str]) -> StructType:
     return schemas.table(**dict.fromkeys([*names, _MISSHAPEN], schemas.TEXT))
 

@@ -59,9 +59,12 @@ class TableStore:
         return Snapshot(self, version, **json.loads(self._manifest(version).read_text()))
 
     @contextmanager
-    def publish(self) -> Iterator["Draft"]:
-        """Yield a draft of the next version, and publish it if the block ends without error."""
-        base = self.current()
+    def publish(self, base: "Snapshot | None" = None) -> Iterator["Draft"]:
+        """Yield a draft of the next version, and publish it if the block ends without error.
+
+        A writer that already holds the current version may pass it as ``base``.
+        """
+        base = base or self.current()
         draft = Draft(self, base.version + 1, dict(base.folders), base.last_batch)
         yield draft
         manifest = {"folders": draft.folders, "last_batch": draft.last_batch}

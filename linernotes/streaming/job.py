@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from linernotes.sources.filesystem import SharedPath
 from linernotes.sources.scratch import scratch_scope
-from linernotes.sources.store import Draft, TableStore
+from linernotes.sources.store import Draft, Snapshot, TableStore
 
 BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
@@ -67,12 +67,18 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without an ``interval``, stop when the input runs out."""
+        stored = self.store.current()
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            nonlocal stored
+            stored = self._store_batch(stored, batch, batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._store_batch)
+            .foreachBatch(on_batch)
             .start()
         )
 
@@ -90,13 +96,14 @@ class StreamJob:
         """The job's result as of the last stored micro-batch. Safe to read while it runs."""
         return self.present(self.merged()) if self.present else self.merged()
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.current().last_batch:
+    def _store_batch(self, stored: Snapshot, batch: DataFrame, batch_id: int) -> Snapshot:
+        if batch_id <= stored.last_batch:
             # The output of this replay is already stored, but its state still has to be built.
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(), self.store.publish() as draft:
+            return stored
+        with scratch_scope(), self.store.publish(stored) as draft:
             self.add_batch(batch, draft)
             if self.merge and len(draft.paths(self.table)) > self.compact_after:
                 draft.replace(self.table, self.merge(draft.read(self.table)))
             draft.last_batch = batch_id
+        return draft

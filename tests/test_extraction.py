@@ -86,6 +86,16 @@ def test_stages_run_separately_quarantine_and_resume(spark, tmp_path):
     assert column(resumed.read("tracks_quarantine"), "reason") == ["short_row"]
 
 
+def test_parse_report_counts_verdicts_once_per_page(spark):
+    expected = {
+        "listing": ["ok", "bad_cells", "unreadable_page"],
+        "discography": ["ok", "ok", "bad_id"],
+        "album": ["ok", "short_row"],
+    }
+    rows = [(kind, *item) for kind in expected for item in Counter(expected[kind]).items()]
+    assert_rows(extract.parse_report(landed(spark, CRAWL * 2)), rows)
+
+
 def test_stopped_track_run_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     store = extract.extract_store(spark, str(tmp_path))
     rows = [(1, "One", album, "A", "EP", None, None, pages.album_url(album)) for album in (10, 11)]
