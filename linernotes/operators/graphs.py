@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from linernotes.operators.joins import balanced_join, repeated_join
 from linernotes.operators.membership import NeighbourGraph
-from linernotes.sources.scratch import materialize, materialize_counted, materialize_measured
+from linernotes.sources.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
-ITERATIONS_PER_PLAN = 5
+ITERATIONS_PER_PLAN = 10
 
 
 class WeightedGraph:
@@ -30,11 +30,14 @@ class WeightedGraph:
 
     @contextmanager
     def neighbour_sums(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """Yield a function that gives each ``node`` the weighted sum of its neighbours' ``value``."""
+        """Yield a function that gives each ``node`` the weighted sums of its neighbours' columns."""
 
         def add_up(values: DataFrame) -> DataFrame:
             sent = along_edges(values.withColumnRenamed("node", "neighbour"))
-            return sent.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+            names = values.drop("node").columns
+            return sent.groupBy("node").agg(
+                *(F.sum(F.col("weight") * F.col(name)).alias(name) for name in names)
+            )
 
         with repeated_join(self._edges, ["neighbour"]) as along_edges:
             yield add_up
@@ -89,15 +92,14 @@ def _lowest_hash_around(edges: DataFrame, seed: int) -> DataFrame:
 
 def pagerank(graph: WeightedGraph | NeighbourGraph, iterations: int) -> DataFrame:
     """``(node, degree, score)`` after exactly ``iterations`` steps from equal scores."""
-    degrees, nodes = materialize_counted(graph.degrees())
-    even_share = 1 / max(nodes, 1)
-    scores = degrees.withColumn("score", F.lit(even_share))
-    share = (F.col("score") / F.col("degree")).alias("value")
-    score = ((1 - DAMPING) * even_share + DAMPING * F.col("value")).alias("score")
+    even_share = 1 / max(graph.degrees().count(), 1)
+    scores = graph.degrees().withColumn("score", F.lit(even_share))
+    # Sending a 1 along with each share brings the degree back without a join.
+    sent = [(F.col("score") / F.col("degree")).alias("share"), F.lit(1).alias("degree")]
+    score = ((1 - DAMPING) * even_share + DAMPING * F.col("share")).alias("score")
     with graph.neighbour_sums() as neighbour_sums:
         for left in reversed(range(iterations)):
-            received = neighbour_sums(scores.select("node", share))
-            scores = received.join(degrees, "node").select("node", "degree", score)
+            scores = neighbour_sums(scores.select("node", *sent)).select("node", "degree", score)
             if left % ITERATIONS_PER_PLAN == 0:
                 scores = materialize(scores)
     return scores

@@ -81,22 +81,26 @@ class NeighbourGraph:
 
     def degrees(self) -> DataFrame:
         """``(node, degree)``: the number of distinct neighbours."""
-        parts = [self._edges.select("node", F.lit(1).alias("value"))]
+        one = F.lit(1).alias("degree")
+        parts = [self._edges.select("node", one)]
         if self._crowds:
-            parts += self._crowds.deliver(self._crowds.nodes.withColumn("value", F.lit(1)), by=())
-        return union_all(parts).groupBy("node").agg(F.sum("value").alias("degree"))
+            parts += self._crowds.deliver(self._crowds.nodes.select("node", one), by=())
+        return _sum_by(union_all(parts), "node")
 
     @contextmanager
     def neighbour_sums(self, by: Sequence[str] = ()) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """Yield a function that sums the neighbours' ``value`` per ``node`` and value of ``by``."""
+        """Yield a function that gives each ``node`` the sums of its neighbours' columns.
+
+        Columns named in ``by`` are not summed; neighbours are grouped by them.
+        """
 
         def add_up(values: DataFrame) -> DataFrame:
             parts = []
             if self._crowds:
                 values = materialize(values)
                 parts = self._crowds.deliver(values, by)
-            parts.append(along_edges(values.withColumnRenamed("node", "neighbour")))
-            return union_all(parts).groupBy("node", *by).agg(F.sum("value").alias("value"))
+            direct = along_edges(values.withColumnRenamed("node", "neighbour")).drop("neighbour")
+            return _sum_by(union_all([direct, *parts]), "node", *by)
 
         with repeated_join(self._edges, ["neighbour"]) as along_edges:
             yield add_up
@@ -122,11 +126,11 @@ class _Crowds:
     def deliver(self, values: DataFrame, by: Sequence[str]) -> list[DataFrame]:
         """Two terms per node: the sum over all who share a crowd with it, and minus its own."""
         placed = self._cohorts.join(values, "node")
-        total = F.sum("value").alias("value")
-        sent = placed.groupBy(F.col("cohort").alias("other"), *by).agg(total)
-        received = balanced_join(self._overlaps, sent, ["other"]).groupBy("cohort", *by).agg(total)
-        own = placed.withColumn("value", -F.col("value"))
-        return [balanced_join(self._cohorts, received, ["cohort"]), own]
+        sent = _sum_by(placed.drop("node").withColumnRenamed("cohort", "other"), "other", *by)
+        arrived = balanced_join(self._overlaps, sent, ["other"]).drop("other")
+        shared = balanced_join(self._cohorts, _sum_by(arrived, "cohort", *by), ["cohort"])
+        own = placed.withColumns({name: -F.col(name) for name in values.drop("node", *by).columns})
+        return [shared.drop("cohort"), own.drop("cohort")]
 
     def between_strangers(self, edges: DataFrame) -> DataFrame:
         """The edges whose ends share no crowd."""
@@ -137,6 +141,10 @@ class _Crowds:
         return apart.select("node", "neighbour")
 
 
+def _sum_by(frame: DataFrame, *keys: str) -> DataFrame:
+    return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in frame.drop(*keys).columns))
+
+
 def _edges_within_groups(rows: DataFrame) -> DataFrame:
     """Distinct edges in both directions, for groups that are known to be small."""
     return (

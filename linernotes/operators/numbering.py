@@ -44,8 +44,8 @@ def number_in_order(
     The rows are sorted across tasks and stored, so ids cannot change when a task is run again.
     """
     stored = materialize(_with_position(frame.orderBy(*order)))
-    starts = _partition_starts(stored, F.lit(1), start)
-    return stored.select(_row_number(starts).alias(id_column), *frame.columns)
+    number = _stored_start(stored, F.lit(1), start) + F.col("_position")
+    return stored.select(number.alias(id_column), *frame.columns)
 
 
 def write_numbered(
@@ -61,7 +61,7 @@ def write_numbered(
 
     def write_from(placed: DataFrame) -> int:
         starts = _partition_starts(placed, F.lit(1), start)
-        number = _row_number(starts)
+        number = F.get(long_array(starts), "_partition") + F.col("_position")
         fits = number < F.get(long_array(starts), F.col("_partition") + 1)
         checked = F.when(fits, number).otherwise(F.raise_error(_OVERRUN))
         write(placed.select(checked.alias(id_column), *frame.columns))
@@ -82,9 +82,8 @@ def repeat_numbered(frame: DataFrame, times: str, id_column: str) -> DataFrame:
     shuffled nor stored twice.
     """
     stored = materialize(_with_position(frame.where(F.col(times) > 0)))
-    first = long_array(_partition_starts(stored, F.col(times), 0))[F.col("_partition")]
     so_far = F.sum(times).over(Window.partitionBy("_partition").orderBy("_position"))
-    ranges = stored.withColumn("_end", first + so_far)
+    ranges = stored.withColumn("_end", _stored_start(stored, F.col(times), 0) + so_far)
     repeated = expand_range(ranges, F.col("_end") - F.col(times), F.col("_end") - 1, id_column)
     return repeated.select(id_column, *frame.drop(times).columns)
 
@@ -112,5 +111,8 @@ def _partition_starts(placed: DataFrame, weight: Column, start: int) -> list[int
     return list(accumulate(in_order, initial=start))
 
 
-def _row_number(starts: list[int]) -> Column:
-    return F.get(long_array(starts), F.col("_partition")) + F.col("_position")
+def _stored_start(stored: DataFrame, weight: Column, start: int) -> Column:
+    """The first id of each row's partition. A table of one file needs no counting."""
+    if len(stored.inputFiles()) == 1:
+        return F.lit(start).cast("long")
+    return F.get(long_array(_partition_starts(stored, weight, start)), "_partition")
