@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linernotes.analytics.genres import genres_by_band
 from linernotes.functions.text import fold_name
 from linernotes.operators.joins import balanced_join
-from linernotes.operators.set_similarity import nearest_owners
+from linernotes.operators.nearest_sets import nearest_owners
 from linernotes.sources.scratch import materialize
 
 

@@ -24,7 +24,7 @@ def genres_by_band(tags: DataFrame) -> DataFrame:
 
 
 class GenreSets:
-    """The distinct ``genres`` lists of the bands, stored with the number of ``bands`` that hold each.
+    """The distinct ``genres`` lists, stored with the number of ``bands`` that hold each.
 
     Most bands share their list with many others, so this is a small stand-in for the tags.
     """
@@ -130,7 +130,7 @@ def frequent_sets(tags: DataFrame, min_bands: int = 3, one_band_in: int = 500) -
     """Every set of two or more genres that ``min_bands``, and one band in ``one_band_in``, hold."""
     baskets, bands = materialize_counted(genres_by_band(tags).select("genres"))
     needed = max(min_bands, -(-bands // one_band_in))
-    # FP-growth rounds its support up to a count; half a band less keeps that safe from rounding.
+    # FP-growth takes the ceiling of support times bands; half a band less makes that exact.
     support = (needed - 0.5) / max(bands, needed)
     found = FPGrowth(itemsCol="genres", minSupport=support).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
@@ -175,7 +175,7 @@ def families(tags: DataFrame) -> DataFrame:
     members = materialize(
         catalogue.genre_sizes()
         .join(find_communities(edges), "node", "left")
-        .withColumn("label", F.coalesce(F.concat(F.lit("+"), "label"), F.concat(F.lit("="), "node")))
+        .withColumn("label", F.coalesce("label", "node"))
     )
     summaries = members.groupBy("label").agg(
         F.min_by("node", F.struct(-F.col("bands"), "node")).alias("family"),

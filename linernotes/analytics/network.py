@@ -15,7 +15,7 @@ from linernotes.sources.scratch import materialize
 
 
 def partners(albums: DataFrame) -> DataFrame:
-    """Every pair of partners, with their shared releases and the share these are of both outputs."""
+    """Every pair of partners, with their shared releases and these as a share of both bands'."""
     credits = _credits(albums)
     shared = Membership(credits).rows
     outputs = credits.groupBy("member").agg(F.count_distinct("group"))

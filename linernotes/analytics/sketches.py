@@ -26,9 +26,10 @@ def titles_by_genre(tracks: DataFrame, bands: DataFrame, tags: DataFrame) -> Dat
         "approx_titles": song_title(F.col("track_name")),
         "approx_releases": F.col("source_album_id"),
     }
+    sketches = (F.hll_sketch_agg(counted[name], HLL_PRECISION).alias(name) for name in counted)
     return (
         tracks.groupBy(*BAND_KEY)
-        .agg(*(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in counted.items()))
+        .agg(*sketches)
         .join(bands.join(genres_by_band(tags), "band_id"), BAND_KEY)
         .withColumn("genre_name", F.explode("genres"))
         .groupBy("genre_name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.fields import song_title, track_seconds
 from linernotes.operators.rows import top_per_group
-from linernotes.operators.set_similarity import similar_set_pairs
+from linernotes.operators.similar_sets import similar_set_pairs
 
 
 def with_seconds(tracks: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from linernotes.functions.text import strip
 
 PHASES = ("early", "mid", "later")
 
+# The punctuation of a description: what separates its parts, and how a phase is noted.
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _COMMA_OUTSIDE_PARENTHESES = rf",(?![^(]*\)(?!{_WORD_CHARACTER}))"
 _PHASE_NOTE = r"(?d) \((.+)\)$"

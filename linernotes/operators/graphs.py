@@ -30,7 +30,7 @@ class WeightedGraph:
 
     @contextmanager
     def neighbour_sums(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """Yield a function that gives each ``node`` the weighted sums of its neighbours' columns."""
+        """Yield a function that gives each ``node`` weighted sums of its neighbours' columns."""
 
         def add_up(values: DataFrame) -> DataFrame:
             sent = along_edges(values.withColumnRenamed("node", "neighbour"))

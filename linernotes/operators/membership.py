@@ -142,7 +142,8 @@ class _Crowds:
 
 
 def _sum_by(frame: DataFrame, *keys: str) -> DataFrame:
-    return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in frame.drop(*keys).columns))
+    sums = (F.sum(name).alias(name) for name in frame.columns if name not in keys)
+    return frame.groupBy(*keys).agg(*sums)
 
 
 def _edges_within_groups(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def band_changes(extract: DataFrame, bands: DataFrame, countries: DataFrame) ->
 
 
 def tag_drift(bands: DataFrame, tags: DataFrame, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
-    """The tags that would be ``added`` or ``removed`` if the stored descriptions were tagged now."""
+    """The tags that would be ``added`` or ``removed`` by tagging the descriptions again."""
     fresh = band_tags(bands, "band_id", rules=rules)
     return one_sided_rows(tags.columns, "change", added=fresh, removed=tags)
 

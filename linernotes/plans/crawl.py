@@ -171,7 +171,8 @@ def ingest_progress(albums: DataFrame, tracks: DataFrame) -> DataFrame:
 def _listing_sizes(listings: DataFrame) -> DataFrame:
     """``(host, letter, page, total, entries)`` of the landed pages that a plan could contain."""
     url = F.col("url")
-    host, letter, offset = site.listing_host(url), site.listing_letter(url), site.listing_offset(url)
+    host, letter = site.listing_host(url), site.listing_letter(url)
+    offset = site.listing_offset(url)
     regular = (url == site.listing_url(host, letter, offset)) & (offset % site.PAGE_SIZE == 0)
     sizes = (
         listings.where(succeeded() & regular)

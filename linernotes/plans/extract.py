@@ -172,53 +172,49 @@ class TrackProgress:
 
 
 def ingest_tracks(
-    albums: DataFrame, responses: DataFrame, store: TableStore, adopt: TrackProgress | None = None
+    albums: DataFrame, responses: DataFrame, store: TableStore, seed: TrackProgress | None = None
 ) -> TrackProgress:
     """Add the tracks of albums that have none yet, and bring the failure ledger up to date.
 
-    The run resumes from the store and appends only what is new. To continue work that was saved
-    elsewhere, pass it as ``adopt``; it then takes the place of what the store holds.
+    The run resumes from the store and appends only what is new. A first run can start from
+    progress that was saved elsewhere, the ``seed``, which it copies into the store.
     """
     with store.publish() as draft:
-        saved = adopt or TrackProgress(draft.read("tracks"), draft.read("failed_albums"))
+        saved = _saved_progress(draft, seed)
         open_albums = materialize(_open_albums(albums, saved))
+        entries = pages.track_entries(F.col("table")).alias("entries")
         outcomes = materialize(
-            album_pages(open_albums, responses).select(
-                "album_url", "readable", pages.track_entries(F.col("table")).alias("entries")
-            )
+            album_pages(open_albums, responses).select("album_url", "readable", entries)
         )
         parsed = outcomes.where("readable")
-        new_tracks = accepted_entries(
-            balanced_join(open_albums.where("listed"), parsed, ["album_url"])
-        ).select(*schemas.TRACK_ROWS.names)
+        matched = balanced_join(open_albums.where("listed"), parsed, ["album_url"])
+        new_tracks = accepted_entries(matched).select(*schemas.TRACK_ROWS.names)
         all_tracks = saved.tracks.unionByName(new_tracks)
         short_rows = page_rejects(parsed.withColumnRenamed("album_url", "url"))
         rejects = draft.read("tracks_quarantine").union(short_rows).distinct()
-
-        def store_tracks() -> None:
-            if adopt:
-                draft.replace("tracks", all_tracks)
-            else:
-                draft.append("tracks", new_tracks)
-
         failures, *_ = run_together(
             store.spark,
             lambda: _replace_ledger(draft, open_albums, outcomes),
-            store_tracks,
+            lambda: draft.append("tracks", new_tracks if draft.has("tracks") else all_tracks),
             lambda: draft.replace("tracks_quarantine", rejects),
         )
     return TrackProgress(all_tracks, failures)
 
 
 def update_failure_ledger(
-    albums: DataFrame, responses: DataFrame, store: TableStore, saved: TrackProgress
+    albums: DataFrame, responses: DataFrame, store: TableStore, seed: TrackProgress | None = None
 ) -> DataFrame:
     """Replace only the failure ledger, without parsing any track, and return it."""
-    open_albums = materialize(_open_albums(albums, saved))
     with store.publish() as draft:
+        open_albums = materialize(_open_albums(albums, _saved_progress(draft, seed)))
         return _replace_ledger(draft, open_albums, album_pages(open_albums, responses))
 
 
+def _saved_progress(stored: Snapshot, seed: TrackProgress | None) -> TrackProgress:
+    tracks, failures = (seed.tracks, seed.failures) if seed else (None, None)
+    return TrackProgress(stored.read("tracks", tracks), stored.read("failed_albums", failures))
+
+
 def _open_albums(albums: DataFrame, saved: TrackProgress) -> DataFrame:
     """The distinct albums without tracks that are ``listed`` in the extract or have ``failed``."""
     candidates = union_all(
@@ -249,7 +245,7 @@ def album_pages(albums: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _replace_ledger(draft: Draft, open_albums: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """An open album is a failure if its page is unreadable, or it failed and was not asked again."""
+    """An open album is a failure if its page is unreadable, or it failed and has no response."""
     ledger, failures = materialize_counted(
         balanced_join(open_albums, outcomes.select("album_url", "readable"), ["album_url"], "left")
         .where(F.coalesce(~F.col("readable"), "failed"))

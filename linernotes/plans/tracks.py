@@ -1,13 +1,14 @@
 """Upkeep of the largest table: a layout for look-ups, a wide fact table, and missing copies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.fields import decade, track_seconds
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import first_per_group
 from linernotes.plans.warehouse import BAND_KEY, with_country_name
-from linernotes.sources.store import replace_table
+from linernotes.schemas import TRACK_ROWS
+from linernotes.sources.store import TableStore, replace_table
 
 _RELEASE = ["source_band_id", "source_album_id"]
 _TRACK = ["track_number", "track_name", "track_length"]
@@ -29,6 +30,17 @@ def store_clustered(tracks: DataFrame, root: str) -> DataFrame:
     return replace_table(clustered, root, "tracks")
 
 
+def find_tracks(
+    spark: SparkSession, root: str, source_band_id: int, source_album_id: int | None = None
+) -> DataFrame:
+    """The tracks of one band, or of one of its albums, from the clustered copy under ``root``."""
+    stored = TableStore(spark, root, {"tracks": TRACK_ROWS}).current().read("tracks")
+    wanted = F.col("source_band_id") == source_band_id
+    if source_album_id is not None:
+        wanted &= F.col("source_album_id") == source_album_id
+    return stored.where(wanted)
+
+
 def track_list_sizes(tracks: DataFrame) -> DataFrame:
     """Per band and album, the number of track rows and the range of their numbers."""
     return tracks.groupBy(*_RELEASE).agg(

@@ -9,6 +9,7 @@ from linernotes.plans.staging import BAND_COLUMN_NAMES
 from linernotes.plans.tracks import backfill_tracks
 from linernotes.site import DEFAULT_SITE
 from linernotes.sources import csv
+from linernotes.sources.deliveries import parse_deliveries, screen_deliveries
 from linernotes.sources.scratch import materialize, new_folder
 from linernotes.sources.store import TableStore, replace_table
 from linernotes.sources.tables import read_optional_table, read_table, read_tables
@@ -36,7 +37,7 @@ def ingest_tracks(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the tracks CSV: the saved tracks, and those of albums whose page has since landed."""
     albums, responses = read_tables(spark, data_dir, "album_rows", "responses")
     saved = _saved_progress(spark, data_dir)
-    return extract.ingest_tracks(albums, responses, _store(spark, output), adopt=saved).tracks
+    return extract.ingest_tracks(albums, responses, _store(spark, output), saved).tracks
 
 
 def ingest_failed_albums(
@@ -107,8 +108,8 @@ def _saved_progress(spark: SparkSession, data_dir: str) -> extract.TrackProgress
 def _read_deliveries(
     spark: SparkSession, data_dir: str, layout: csv.CsvLayout, output: str | None
 ) -> DataFrame:
-    parsed = csv.parse_deliveries(read_table(spark, data_dir, "csv_files"), layout)
-    records = csv.sort_deliveries(materialize(parsed))
+    parsed = parse_deliveries(read_table(spark, data_dir, "csv_files"), layout)
+    records = screen_deliveries(materialize(parsed))
     root = output or new_folder(spark, "deliveries")
     replace_table(records.rejected, root, f"{layout.kind}_quarantine")
     return records.accepted

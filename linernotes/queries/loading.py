@@ -106,8 +106,9 @@ def database_round_trip(spark: SparkSession, data_dir: str, output: str | None =
 def countries_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the warehouse's countries with the unseen ones added and the vanished ones flagged."""
     bands, countries = read_tables(spark, data_dir, "band_rows", "wh_countries")
-    merged = warehouse.merge_countries(countries, materialize(staging.country_names(bands)))
+    staged = materialize(staging.country_names(bands))
     with _warehouse(spark, output).publish() as draft:
+        merged = warehouse.merge_countries(draft.read("countries", seed=countries), staged)
         draft.replace("countries", merged)
     return merged
 
@@ -119,7 +120,8 @@ def band_genres_rebuild(spark: SparkSession, data_dir: str, output: str | None =
     tags = staging.band_tags(stg_bands, "stg_band_id")
     loadable = warehouse.screen_bands(stg_bands).accepted
     with _warehouse(spark, output).publish() as draft:
-        draft.replace("band_genres", warehouse.bridge_rows(tags, loadable, bands))
+        bridge = warehouse.bridge_rows(tags, loadable, draft.read("bands", seed=bands))
+        draft.replace("band_genres", bridge)
     return draft.read("band_genres")
 
 
@@ -135,7 +137,7 @@ def warehouse_incremental_load(
     """Merge the extracts into the existing warehouse, and tell what happened to each band."""
     existing = warehouse.Dimensions(*read_tables(spark, data_dir, "wh_countries", "wh_bands"))
     staged = _staged_extracts(spark, data_dir)
-    loaded = warehouse.load_incremental(staged, _warehouse(spark, output), onto=existing)
+    loaded = warehouse.load_incremental(staged, _warehouse(spark, output), existing)
     return warehouse.last_load(loaded)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linernotes.analytics.bands import homonyms
 from linernotes.analytics.genres import spelling_suspects
 from linernotes.plans import audits, changes, extract, staging
-from linernotes.sources.csv import delivery_report
+from linernotes.sources.deliveries import delivery_report
 from linernotes.sources.scratch import materialize
 from linernotes.sources.tables import read_table, read_tables
 

@@ -13,7 +13,8 @@ SELECT band_id, updates.*, deleted, 'updated'
 FROM updates
 JOIN wh_bands USING (source_band_id, band_name)
 UNION ALL
-SELECT (SELECT greatest(max(band_id), 0) FROM wh_bands) + row_number() OVER (ORDER BY source_band_id),
+SELECT (SELECT greatest(max(band_id), 0) FROM wh_bands)
+        + row_number() OVER (ORDER BY source_band_id),
     staged.*, 0, 'inserted'
 FROM staged
 ANTI JOIN wh_bands USING (source_band_id, band_name)

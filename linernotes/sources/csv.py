@@ -8,28 +8,24 @@ backslash is ordinary. Nothing is trimmed. Only an empty field is null, so a ban
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes import schemas
-from linernotes.functions.fields import parse_id, parse_track_number
-from linernotes.operators.rows import Screened, quarantine, union_all
+from linernotes.operators.rows import Screened, quarantine
 from linernotes.sources.store import FileFormat
 from linernotes.sources.tables import empty_table
 
-_DIALECT = {
+DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV = FileFormat("csv", {**_DIALECT, "header": "true", "multiLine": "true"})
+CSV = FileFormat("csv", {**DIALECT, "header": "true", "multiLine": "true"})
 
 # Spark puts a record here if it has too few or too many fields.
-_MISSHAPEN = "_misshapen"
-
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
+MISSHAPEN = "_misshapen"
 
 
 @dataclass(frozen=True)
@@ -48,6 +44,7 @@ class CsvLayout:
 BANDS_CSV = CsvLayout("bands", schemas.BAND_ROWS)
 ALBUMS_CSV = CsvLayout("albums", schemas.ALBUM_ROWS)
 TRACKS_CSV = CsvLayout("tracks", schemas.TRACK_ROWS, by_header=True)
+LAYOUTS = (BANDS_CSV, ALBUMS_CSV, TRACKS_CSV)
 
 
 def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -> Screened:
@@ -63,11 +60,11 @@ def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -
         names = spark.read.options(**CSV.options).csv(list(paths)).columns
         if sorted(names) != sorted(layout.schema.names):
             raise ValueError(f"a {layout.kind} header must name {layout.schema.names}, not {names}")
-    options = {"columnNameOfCorruptRecord": _MISSHAPEN, "enforceSchema": not layout.by_header}
-    records = spark.read.schema(_as_text(names)).options(**CSV.options, **options).csv(list(paths))
+    options = {"columnNameOfCorruptRecord": MISSHAPEN, "enforceSchema": not layout.by_header}
+    records = spark.read.options(**CSV.options, **options).csv(list(paths), text_schema(names))
 
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in layout.schema}
-    reason = F.when(F.col(_MISSHAPEN).isNotNull(), "field_count")
+    reason = F.when(F.col(MISSHAPEN).isNotNull(), "field_count")
     for name in layout.integer_columns:
         reason = reason.when(F.isnull(name), f"no_{name}").when(typed[name].isNull(), f"bad_{name}")
     return Screened(
@@ -76,85 +73,11 @@ def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -
             records.where(reason.isNotNull()),
             F.col("_metadata.file_path"),
             reason,
-            [*names, _MISSHAPEN],
+            [*names, MISSHAPEN],
         ),
     )
 
 
-def parse_deliveries(csv_files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per record of the delivered files of one kind, whose text is in ``content``.
-
-    The row has the ``file_id``, the typed columns, and for a bad record a ``reason`` and the
-    ``record`` as it was written. Deliveries come from outside, so integers must be plain digits,
-    and each tracks file may order its columns differently. Nothing is shuffled.
-    """
-    names = layout.schema.names
-    text = F.ltrim(F.col("content"), F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    header = _split_fields(F.regexp_extract(text, _RECORD, 0), names)
-    files = csv_files.where(F.col("kind") == layout.kind).select(
-        "file_id", text.alias("text"), header.alias("header")
-    )
-    order = F.array(*(F.col("header")[name] for name in names)) if layout.by_header else F.lit(names)
-    places = F.array(*(F.array_position(order, name).cast("int") - 1 for name in names))
-    fitting = F.col("header")[_MISSHAPEN].isNull() | F.lit(not layout.by_header)
-    records = (
-        files.withColumn("places", F.when(fitting & (F.array_min(places) >= 0), places))
-        .select(
-            "file_id",
-            "places",
-            F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("index", "record"),
-        )
-        .where(F.col("index") > 0)
-        .withColumn("fields", _split_fields(F.col("record"), names))
-    )
-
-    fields = F.array(*(F.col("fields")[name] for name in names))
-    bound = records.withColumns(
-        {name: F.get(fields, F.col("places")[index]) for index, name in enumerate(names)}
-    )
-    parsers = {schemas.LONG: parse_id, schemas.INT: parse_track_number}
-    typed = bound.withColumns(
-        {name: parsers[layout.schema[name].dataType](F.col(name)) for name in layout.integer_columns}
-    )
-    reason = F.when(F.col("places").isNull(), "bad_header").when(
-        F.col("fields")[_MISSHAPEN].isNotNull(), "field_count"
-    )
-    for name in layout.integer_columns:
-        reason = reason.when(F.col(name).isNull(), f"bad_{name}")
-    record = F.when(reason.isNotNull(), F.col("record"))
-    return typed.select("file_id", *names, reason.alias("reason"), record.alias("record"))
-
-
-def sort_deliveries(parsed: DataFrame) -> Screened:
-    """Divide the result of ``parse_deliveries`` into good and bad records."""
-    reason = F.col("reason")
-    origin = F.col("file_id").cast("string").alias("origin")
-    return Screened(
-        parsed.where(reason.isNull()).drop("reason", "record"),
-        parsed.where(reason.isNotNull()).select(origin, "reason", "record"),
-    )
-
-
-def delivery_report(csv_files: DataFrame) -> DataFrame:
-    """Per delivered file, its records and how many were rejected, with the distinct reasons."""
-    layouts = (BANDS_CSV, ALBUMS_CSV, TRACKS_CSV)
-    counts = (
-        union_all(parse_deliveries(csv_files, layout) for layout in layouts)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.count("reason").alias("rejected"),
-            F.array_join(F.sort_array(F.collect_set("reason")), ", ").alias("reasons"),
-        )
-    )
-    files = csv_files.select("file_id", "kind").join(counts, "file_id", "left")
-    return files.fillna({"records": 0, "rejected": 0, "reasons": ""})
-
-
-def _as_text(names: Sequence[str]) -> StructType:
-    return schemas.table(**dict.fromkeys([*names, _MISSHAPEN], schemas.TEXT))
-
-
-def _split_fields(record: Column, names: Sequence[str]) -> Column:
-    options = {**_DIALECT, "columnNameOfCorruptRecord": _MISSHAPEN}
-    return F.from_csv(record, _as_text(names).simpleString(), options)
+def text_schema(names: Sequence[str]) -> StructType:
+    """The named columns as text, and one more for misshapen records."""
+    return schemas.table(**dict.fromkeys([*names, MISSHAPEN], schemas.TEXT))

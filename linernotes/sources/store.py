@@ -100,8 +100,14 @@ class Snapshot:
         """The folders that hold the table's files."""
         return [f"{self.store.root}/{folder}" for folder in self.folders.get(name, [])]
 
-    def read(self, name: str) -> DataFrame:
-        """The table under its declared schema; empty if it was never written."""
+    def has(self, name: str) -> bool:
+        """Whether the table was ever written or cleared."""
+        return name in self.folders
+
+    def read(self, name: str, seed: DataFrame | None = None) -> DataFrame:
+        """The table under its declared schema. Until it is first written, ``seed`` or no rows."""
+        if seed is not None and not self.has(name):
+            return seed
         if not self.paths(name):
             return empty_table(self.store.spark, self.store.schemas[name])
         return self._load(name, self.paths(name))

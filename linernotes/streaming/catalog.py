@@ -58,7 +58,9 @@ def band_upsert(responses: DataFrame, root: str) -> StreamJob:
     )
 
 
-def track_ingest(responses: DataFrame, albums: DataFrame, tracks: DataFrame, root: str) -> StreamJob:
+def track_ingest(
+    responses: DataFrame, albums: DataFrame, tracks: DataFrame, root: str
+) -> StreamJob:
     """Extract the tracks of the ``albums`` that have no saved ``tracks``, as their pages land.
 
     An album is stored with its whole track list, so a later attempt replaces the list at once.

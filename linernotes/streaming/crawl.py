@@ -27,7 +27,11 @@ _HEALTH = table(hour_start=TIME, kind=TEXT, requests=LONG, connection_errors=LON
 # An album URL was fetched, or was listed by the page at discography_url, at the time in micros.
 _MENTIONS = table(album_url=TEXT, discography_url=TEXT, attempt=INT, micros=LONG)
 _LAGS = table(
-    discography_url=TEXT, discography_attempt=INT, album_url=TEXT, album_attempt=INT, lag_seconds=LONG
+    discography_url=TEXT,
+    discography_attempt=INT,
+    album_url=TEXT,
+    album_attempt=INT,
+    lag_seconds=LONG,
 )
 
 

@@ -22,7 +22,7 @@ DAY = 24 * 3600
 LONG = "x" * 50
 
 NAMES = ["Iron Moth", "iron moth ", "Írön Moth", "N/A", 'Salt, "Rust"', "a\\b\nc", "Мгла", "", None]
-COUNTRIES = ["Norway", "norway", "Norway ", "Åland", "🜏", "\uff21", LONG + "a", LONG + "b", "", None]
+COUNTRIES = ["Norway", "norway", "Norway ", "Åland", "🜏", "\uff21", LONG, LONG + "b", "", None]
 DESCRIPTIONS = [
     "Death Metal",
     "Doom Metal (early, later), Ambient (mid)",
@@ -59,7 +59,8 @@ def tables():
         for band, name in (named_band() for _ in range(70))
     ]
     albums = [
-        (*named_band(), album, pick(NAMES), pick(TYPES), pick(YEARS), pick(REVIEWS), album_url(album))
+        (*named_band(), album, pick(NAMES), pick(TYPES), pick(YEARS), pick(REVIEWS))
+        + (album_url(album),)
         for album in (pick(range(100, 220)) for _ in range(130))
     ]
     strays = [(99, None, 999, None, None, None, None, album_url(999))]
@@ -152,6 +153,8 @@ def _responses():
         response(listing_url("E"), listing(total=500)),
         response(listing_url("F"), listing(total=-5)),
         response(listing_url("G"), json.dumps({"iTotalRecords": 501})),
+        response(listing_url("H"), json.dumps({"aaData": {"no": ["list"]}, "iTotalRecords": 7})),
+        response(listing_url("I"), json.dumps([{"iTotalRecords": 1, "aaData": []}])),
         response(listing_url("~", host="down.catalog.example"), None, 1, None),
         *(response(listing_url("NBR"), "busy", attempt, 429) for attempt in range(1, 5)),
         response(discography_url(1), odd_releases, seconds=10),

@@ -126,9 +126,9 @@ def pagerank(graph, iterations):
     strength = {node: sum(links.values()) for node, links in graph.items()}
     scores = {node: 1 / len(graph) for node in graph}
     for _ in range(iterations):
+        shares = {node: scores[node] / strength[node] for node in graph}
         scores = {
-            node: 0.15 / len(graph)
-            + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in links.items())
+            node: 0.15 / len(graph) + 0.85 * sum(shares[other] * links[other] for other in links)
             for node, links in graph.items()
         }
     return [(node, strength[node], score) for node, score in scores.items()]

@@ -34,7 +34,8 @@ def entry(band, name, country="Norway", genre="Death Metal", status="Active"):
 
 
 def listing(*entries, total=None):
-    return json.dumps({"iTotalRecords": len(entries) if total is None else total, "aaData": entries})
+    announced = len(entries) if total is None else total
+    return json.dumps({"iTotalRecords": announced, "aaData": entries})
 
 
 def release_row(album, name="Album", kind="Demo", year="1999", review=""):

@@ -7,7 +7,8 @@ from tests.support.frames import assert_rows
 
 
 def test_parameters_become_typed_options():
-    options = cli.build_parser().parse_args(["extract_catalog", "in", "--output=out", "--no-tracks"])
+    arguments = ["extract_catalog", "in", "--output=out", "--no-tracks"]
+    options = cli.build_parser().parse_args(arguments)
     assert (options.output, options.bands, options.tracks) == ("out", True, False)
 
 

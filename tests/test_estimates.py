@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.analytics import sketches
-from linernotes.operators.set_similarity import similar_set_pairs
+from linernotes.operators.similar_sets import similar_set_pairs
 from linernotes.queries import releases
 from tests.support import brute_force
 from tests.support.frames import assert_rows

@@ -9,7 +9,7 @@ from linernotes.plans import extract
 from linernotes.queries import extraction
 from linernotes.sources.store import Draft
 from tests.support import brute_force, pages
-from tests.support.catalogue import write_file
+from tests.support.catalogue import write_file, write_tables
 from tests.support.frames import assert_rows, column
 
 CRAWL = [
@@ -116,6 +116,16 @@ def test_stopped_track_run_loses_and_doubles_nothing(spark, tmp_path, monkeypatc
         assert column(store.current().read("tracks"), "source_album_id") == [10, 11]
 
 
+def test_a_second_run_continues_from_its_output_and_not_from_the_seed(spark, tmp_path):
+    albums = [(1, "One", n, "A", "EP", None, None, pages.album_url(n)) for n in (10, 11)]
+    seed = [(1, "One", 9, "A", pages.album_url(9), "Old", 1, None)]
+    for run, responses in enumerate([CRAWL, [LATE_SUCCESS]]):
+        tables = {"album_rows": albums, "track_rows": seed, "responses": responses}
+        data = write_tables(tmp_path / f"data-{run}", tables)
+        tracks = extraction.ingest_tracks(spark, data.folder, str(tmp_path / "output"))
+    assert column(tracks, "source_album_id") == [9, 10, 11]
+
+
 def test_missing_earlier_output_counts_as_empty(spark, tmp_path):
     write_file(tmp_path / "responses.parquet", "responses", CRAWL)
     album = (1, "One", 10, "A", "EP", None, None, pages.album_url(10))

@@ -23,12 +23,12 @@ def track_names(body):
 
 
 def test_strip_removes_unicode_white_space(spark):
-    cases = {" \t a  b \n": "a  b", " \n": "", "​a": "​a", None: None}
+    cases = {"\u00a0\t a  b\u2003\n": "a  b", " \n": "", "\u200ba": "\u200ba", None: None}
     assert_maps(spark, text.strip, cases)
 
 
 def test_names_fold_by_canonical_decomposition_only(spark):
-    cases = {" MÖTÖR ": "motor", "Mötor": "motor", "Łódź": "łodz", "ﬁ": "ﬁ", "Й": "и"}
+    cases = {" MÖTÖR ": "motor", "Mo\u0308tor": "motor", "Łódź": "łodz", "ﬁ": "ﬁ", "Й": "и"}
     assert_maps(spark, text.fold_name, cases | {None: None})
 
 

@@ -12,7 +12,7 @@ from tests.support.frames import assert_rows
 
 
 def genre_sets(catalogue):
-    return brute_force.sets_by_key(catalogue.query("SELECT band_id, genre_name FROM wh_band_genres"))
+    return brute_force.sets_by_key(row[:2] for row in catalogue.rows("wh_band_genres"))
 
 
 def test_centrality(spark, catalogue):

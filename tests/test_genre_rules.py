@@ -37,10 +37,10 @@ CASES = {
     "Soft Rock": "soft-rock rock",
     "Hard/World/Electronics/Post": "hard-rock world-music power-electronics post-metal",
     "Atmoshpheric Black - Metal": "atmospheric black",
-    "RAС​": "rac",
+    "RA\u0421\u200b": "rac",
     "A Cappella, Neue Deutsche Härte": "a-cappela neue-deutsche-härte",
     "Forró(early)": "forró@early",
-    " Doom\t/Drone\n": "doom drone",
+    "\u00a0Doom\t/Drone\n": "doom drone",
     "Metal": "",
     "": "",
     None: "",

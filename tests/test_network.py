@@ -20,7 +20,8 @@ def partner_graph(credits):
 
 
 def expected_cores(graph):
-    return [(band, len(graph[band]), core) for band, core in brute_force.core_numbers(graph).items()]
+    cores = brute_force.core_numbers(graph)
+    return [(band, len(graph[band]), cores[band]) for band in graph]
 
 
 def test_components(spark, catalogue):

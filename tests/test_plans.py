@@ -1,5 +1,6 @@
 """The shape of the physical plans, which decides whether the jobs scale."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -68,10 +69,19 @@ def test_listing_pages_are_parsed_once(spark, sample):
     assert plan_of(QUERIES["listing_entries"](spark, sample.folder)).count('{"page":') == 1
 
 
-def test_clustered_tracks_put_a_band_into_few_files(spark, sample, tmp_path):
+def test_clustered_tracks_let_a_look_up_skip_other_bands(spark, sample, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stored = tracks.store_clustered(read_table(spark, sample.folder, "track_rows"), str(tmp_path))
-    per_file = stored.selectExpr("_metadata.file_name AS file", "source_band_id").toPandas()
-    ranges = per_file.groupby("file").source_band_id.agg(["min", "max"]).to_numpy().ravel()
-    assert len(ranges) == 16
-    assert list(ranges) == sorted(ranges)
+        tracks.store_clustered(read_table(spark, sample.folder, "track_rows"), str(tmp_path))
+    files = sorted(tmp_path.glob("tracks/*/*.parquet"))
+    keys = [
+        (row["source_band_id"], row["source_album_id"])
+        for file in files
+        for row in pq.read_table(file).to_pylist()
+    ]
+    assert len(files) == 8
+    assert keys == sorted(keys)
+
+    band, album = keys[-1]
+    found = tracks.find_tracks(spark, str(tmp_path), band, album)
+    assert f"EqualTo(source_band_id,{band}), EqualTo(source_album_id,{album})" in plan_of(found)
+    assert found.count() == keys.count((band, album))

@@ -10,7 +10,7 @@ from linernotes.sources.tables import empty_table, read_table_in_pieces
 from tests.support.frames import assert_rows, column
 
 BANDS = [
-    (101, "Ashen Vale", "Folk, Black Metal (early); Doom Metal (later)", "Norway", "Active", "u101"),
+    (101, "Ashen Vale", "Folk, Black Metal (early); Doom (later)", "Norway", "Active", "u101"),
     (102, "Iron Moth", "Doom Metal (early, later), Ambient (mid)", "Sweden", "Split-up", "u102"),
     (103, "Iron Moth", "Death Metal", "Norway", "Active", "u103"),
     (104, "N/A", "Metal", "Brazil", "On hold", "u104"),
@@ -134,7 +134,8 @@ def test_incremental_loads_keep_ids_and_flags(spark, store):
     countries = [(1, "Brazil", 1), (2, "Norway", 0), (3, "Sweden", 0), (4, "Finland", 0)]
     assert_rows(second.read("countries"), countries)
     assert column(second.read("band_genres"), "band_id") == [1, 1, 1, 2, 5, 6, 7]
-    assert column(second.read("bands_quarantine"), "reason") == ["conflicting_rows"] * 2 + ["no_name"]
+    reasons = column(second.read("bands_quarantine"), "reason")
+    assert reasons == ["conflicting_rows"] * 2 + ["no_name"]
 
     brazil_returns = [*NEXT_BANDS, (109, None, None, "Brazil", None, "u109")]
     third = warehouse.load_incremental(extract_of(spark, brazil_returns), store)
