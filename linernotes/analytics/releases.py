@@ -10,8 +10,8 @@ from linernotes.analytics.genres import genres_by_band
 from linernotes.functions.fields import decade, review_count, review_score
 from linernotes.operators.cubes import distinct_count_cube
 from linernotes.operators.rows import first_per_group, top_per_group
-from linernotes.plans.reports import with_band
-from linernotes.plans.warehouse import BAND_KEY, with_country_name
+from linernotes.plans.lookups import with_band, with_country_name
+from linernotes.schemas import BAND_KEY
 
 
 def discography_summary(bands: DataFrame, albums: DataFrame) -> DataFrame:

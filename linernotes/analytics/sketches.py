@@ -7,7 +7,7 @@ from linernotes.analytics.genres import genres_by_band
 from linernotes.analytics.tracks import titled, with_seconds
 from linernotes.functions.fields import song_title
 from linernotes.operators.joins import balanced_join
-from linernotes.plans.warehouse import BAND_KEY
+from linernotes.schemas import BAND_KEY
 from linernotes.sources.scratch import materialize_measured
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.

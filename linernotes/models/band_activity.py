@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import genres_by_band
 from linernotes.models.holdout import is_held_out
+from linernotes.operators.joins import balanced_join
 from linernotes.sources.scratch import materialize_measured
 
 FEATURE_SLOTS = 2**12
@@ -30,8 +31,8 @@ def predict_band_activity(bands: DataFrame, albums: DataFrame, tags: DataFrame)
     )
     trains = F.col("label").isNotNull() & ~F.col("held_out")
     described, training_rows = materialize_measured(
-        bands.join(genres_by_band(tags), "band_id", "left")
-        .join(careers, "source_band_id", "left")
+        balanced_join(bands, careers, ["source_band_id"], "left")
+        .join(genres_by_band(tags), "band_id", "left")
         .select(
             "band_id",
             F.when(status == "Active", 1).when(status == "Split-up", 0).alias("label"),

@@ -2,14 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import GenreSets, genres_by_band
 from linernotes.models.holdout import is_held_out
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.numbering import number_in_order
-from linernotes.operators.rows import spread, top_per_group
+from linernotes.operators.rows import spread, top_per_group, union_all
 from linernotes.sources.scratch import materialize
 
 FEATURE_SLOTS = 2**14
@@ -59,35 +59,39 @@ def suggest_genres(bands: DataFrame, count: int = 5) -> DataFrame:
     bands = materialize(bands)
     catalogue = GenreSets(bands)
     popularity = number_in_order(catalogue.genre_sizes(), "place", [F.desc("bands"), "node"], 1)
-    sets = spread(catalogue.sets.select("genres"), "genres")
-    depth = F.size("genres") + count
-    popular = balanced_join(
-        sets.withColumn("place", F.explode(F.sequence(F.lit(1), depth.cast("long")))),
-        popularity.select("place", F.col("node").alias("genre_name"), F.lit(0.0).alias("score")),
-        ["place"],
+    needed = F.sequence(F.lit(1), (F.size("genres") + count).cast("long"))
+    slots = spread(catalogue.sets, "genres").select("genres", F.explode(needed).alias("rank"))
+    by_popularity = popularity.select(
+        F.col("place").alias("rank"), F.col("node").alias("genre_name"), "place"
     )
+    popular = balanced_join(slots, by_popularity, ["rank"])
     companions = balanced_join(
-        sets.withColumn("node", F.explode("genres")), _companions(catalogue, popularity), ["node"]
-    ).select("genres", F.inline(F.slice("companions", 1, depth)))
+        slots.withColumn("node", F.explode("genres")),
+        _companions(catalogue, popularity),
+        ["node", "rank"],
+    )
     scored = (
-        companions.unionByName(popular)
+        union_all([companions, popular])
         .where(~F.array_contains("genres", F.col("genre_name")))
         .groupBy("genres", "genre_name", "place")
         .agg(F.max("score").alias("score"))
     )
-    best = top_per_group(scored, ["genres"], [F.desc("score"), "place"], count)
+    best = top_per_group(scored, ["genres"], [F.desc_nulls_last("score"), "place"], count)
     return balanced_join(bands, best, ["genres"]).select("band_id", "rank", "genre_name")
 
 
 def _companions(catalogue: GenreSets, popularity: DataFrame) -> DataFrame:
-    """``(node, companions)``: the genres played together with each genre, likeliest first."""
-    score = F.col("weight") / (F.col("bands") + SMOOTHING_BANDS)
-    companion = F.struct(F.col("neighbour").alias("genre_name"), "place", score.alias("score"))
-    ordered = F.struct(-F.col("weight"), "place", companion.alias("companion"))
+    """``(node, rank, genre_name, place, score)``: what goes with each genre, likeliest first."""
+    ties = catalogue.edges().withColumnRenamed("neighbour", "genre_name")
+    likeliest_first = Window.partitionBy("node").orderBy(F.desc("weight"), "place")
     return materialize(
-        catalogue.edges()
-        .join(popularity.select(F.col("node").alias("neighbour"), "place"), "neighbour")
+        ties.join(popularity.select(F.col("node").alias("genre_name"), "place"), "genre_name")
         .join(popularity.select("node", "bands"), "node")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(ordered))["companion"].alias("companions"))
+        .select(
+            "node",
+            F.row_number().over(likeliest_first).alias("rank"),
+            "genre_name",
+            "place",
+            (F.col("weight") / (F.col("bands") + SMOOTHING_BANDS)).alias("score"),
+        )
     )

@@ -85,6 +85,7 @@ class _HotKeys:
     """The hashes of the keys that would overload a task, and into how many parts each is split."""
 
     on: Sequence[str]
+    key_hash: Column
     hashes: list[int]
     salts: int
 
@@ -93,13 +94,17 @@ class _HotKeys:
         """Sketch the keys without a shuffle. A key is hot from a quarter of an average task on."""
         tasks = shuffle_partitions(rows.sparkSession)
         salts = max(tasks, MIN_SALTS)
+        # Equal keys must hash alike on both sides, even if one side has a wider type.
+        types = dict(rows.dtypes)
+        key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
         if fits_broadcast(rows):
-            return cls(on, [], salts)
+            return cls(on, key_hash, [], salts)
         limit = min(4 * tasks, MAX_HOT_KEYS)
         sketch = F.call_function("approx_top_k", F.col("key"), F.lit(limit), F.lit(8 * limit))
-        keys = rows.select(F.xxhash64(*on).alias("key")).coalesce(tasks)
+        keys = rows.select(key_hash.alias("key")).coalesce(tasks)
         commonest, total = keys.agg(sketch, F.count("*")).first()
-        return cls(on, [key for key, count in commonest if count * limit >= total], salts)
+        hashes = [key for key, count in commonest if count * limit >= total]
+        return cls(on, key_hash, hashes, salts)
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts.
@@ -118,4 +123,4 @@ class _HotKeys:
         return salted.join(copies, [*self.on, _SALT], how).drop(_SALT)
 
     def _is_hot(self) -> Column:
-        return F.array_contains(long_array(self.hashes), F.xxhash64(*self.on))
+        return F.array_contains(long_array(self.hashes), self.key_hash)

@@ -46,15 +46,17 @@ def _shortlists(sets: DataFrame, keep: int) -> DataFrame:
         .join(sets.toDF("other_elements", "other_set", "others"), "other_set")
         .join(sets, "set")
         .select(
-            "elements",
+            "set",
             jaccard("elements", "other_elements").alias("jaccard"),
             F.explode("others").alias("other"),
         )
     )
     return (
-        top_per_group(neighbours, ["elements"], [F.desc("jaccard"), "other"], keep)
-        .groupBy("elements")
+        top_per_group(neighbours, ["set"], [F.desc("jaccard"), "other"], keep)
+        .groupBy("set")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "other", "jaccard"))).alias("shortlist"))
+        .join(sets, "set")
+        .select("elements", "shortlist")
     )
 
 

@@ -32,17 +32,19 @@ def similar_set_pairs(
     sizes = materialize(rows.groupBy("owner").agg(F.count("*").alias("size")))
     too_long = sizes.where(F.col("size") > longest_array)
     short = balanced_join(hashed, too_long, ["owner"], "left_anti")
-    long_pairs = _pairs_by_rows(rows, sizes).where(
+    long_or_nearly = sizes.where(F.col("size") > longest_array * threshold)
+    long_pairs = _pairs_by_rows(rows, long_or_nearly).where(
         (F.col("larger_size") > longest_array) & (F.col("jaccard") >= threshold)
     )
     return _pairs_of_short_sets(short, threshold).union(long_pairs.drop("larger_size"))
 
 
 def _pairs_by_rows(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(first, second, jaccard, larger_size)`` for the few sets that are too long to gather."""
+    """``(first, second, jaccard, larger_size)`` for the few sets listed in ``sizes``."""
     shared, first_size, second_size = F.col("count"), F.col("first_size"), F.col("second_size")
+    listed = balanced_join(rows, sizes, ["owner"], "left_semi")
     return (
-        member_pairs(rows.toDF("member", "group"))
+        member_pairs(listed.toDF("member", "group"))
         .groupBy("first", "second")
         .count()
         .join(sizes.toDF("first", "first_size"), "first")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from linernotes.functions.genres import DEFAULT_RULES, GenreRules
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import one_sided_rows, union_all
+from linernotes.plans.lookups import with_country_name
 from linernotes.plans.staging import band_tags
-from linernotes.plans.warehouse import BAND_KEY, with_country_name
+from linernotes.schemas import BAND_KEY
 
 # Each compared column of the extract, with its counterpart in the warehouse.
 _COMPARED = {"genre": "genre", "country": "country_name", "status": "band_status"}

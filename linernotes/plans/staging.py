@@ -47,7 +47,6 @@ def stage_catalog(
             lambda: _load_bands_and_genres(bands.accepted, draft, rules),
             lambda: draft.replace("stg_albums", stage_albums(albums.accepted)),
             lambda: load_tracks([tracks], draft),
-            lambda: draft.replace("stg_countries", stage_countries(bands.accepted)),
             lambda: draft.replace("bands_quarantine", bands.rejected),
             lambda: draft.replace("albums_quarantine", albums.rejected),
         )
@@ -144,7 +143,15 @@ def band_genres_view(stg_band_genres: DataFrame, stg_genres: DataFrame) -> DataF
 def _load_bands_and_genres(bands: DataFrame, draft: Draft, rules: GenreRules) -> None:
     """The tables that derive from the bands. Each is read back by the next, not recomputed."""
     draft.replace("stg_bands", stage_bands(bands))
-    tags = band_tags(draft.read("stg_bands"), "stg_band_id", rules=rules)
+    stg_bands = draft.read("stg_bands")
+    run_together(
+        draft.store.spark,
+        lambda: draft.replace("stg_countries", stage_countries(stg_bands)),
+        lambda: _load_genres(band_tags(stg_bands, "stg_band_id", rules=rules), draft),
+    )
+
+
+def _load_genres(tags: DataFrame, draft: Draft) -> None:
     draft.replace("stg_band_genres", distinct_with_id(tags, "stg_band_genre_id"))
     tags = draft.read("stg_band_genres")
     draft.replace("stg_genres", stage_genres(tags))

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from linernotes.functions.fields import decade, track_seconds
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import first_per_group
-from linernotes.plans.warehouse import BAND_KEY, with_country_name
-from linernotes.schemas import TRACK_ROWS
+from linernotes.plans.lookups import with_country_name
+from linernotes.schemas import BAND_KEY, RELEASE_KEY, TRACK_ROWS
 from linernotes.sources.store import TableStore, replace_table
 
-_RELEASE = ["source_band_id", "source_album_id"]
 _TRACK = ["track_number", "track_name", "track_length"]
 
 
@@ -23,9 +22,9 @@ def store_clustered(tracks: DataFrame, root: str) -> DataFrame:
     """
     clustered = (
         tracks.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*_RELEASE, "_origin")
+        .repartitionByRange(*RELEASE_KEY, "_origin")
         .drop("_origin")
-        .sortWithinPartitions(*_RELEASE, "track_number")
+        .sortWithinPartitions(*RELEASE_KEY, "track_number")
     )
     return replace_table(clustered, root, "tracks")
 
@@ -43,7 +42,7 @@ def find_tracks(
 
 def track_list_sizes(tracks: DataFrame) -> DataFrame:
     """Per band and album, the number of track rows and the range of their numbers."""
-    return tracks.groupBy(*_RELEASE).agg(
+    return tracks.groupBy(*RELEASE_KEY).agg(
         F.count("*").alias("track_count"),
         F.min("track_number").alias("first_number"),
         F.max("track_number").alias("last_number"),
@@ -62,7 +61,7 @@ def track_facts(
     # Albums come first, so that the long URL is shuffled only once.
     with_albums = balanced_join(tracks, releases, album_key, "left")
     return balanced_join(with_albums, located, BAND_KEY, "left", keys_like=tracks).select(
-        *_RELEASE,
+        *RELEASE_KEY,
         "track_number",
         "track_name",
         "band_id",
@@ -89,9 +88,9 @@ def backfill_tracks(albums: DataFrame, tracks: DataFrame) -> DataFrame:
     They are taken from the band with the smallest id that has them, the ``donor_band_id``.
     """
     holdings = (
-        tracks.select(*_RELEASE, F.lit(True).alias("saved"))
-        .union(albums.select(*_RELEASE, F.lit(False)))
-        .groupBy(*_RELEASE)
+        tracks.select(*RELEASE_KEY, F.lit(True).alias("saved"))
+        .union(albums.select(*RELEASE_KEY, F.lit(False)))
+        .groupBy(*RELEASE_KEY)
         .agg(F.bool_or("saved").alias("saved"))
     )
     saved = F.col("saved")
@@ -102,14 +101,14 @@ def backfill_tracks(albums: DataFrame, tracks: DataFrame) -> DataFrame:
             F.bool_and(saved).alias("complete"),
         )
         .where(~F.col("complete"))
-        .select(*_RELEASE)
+        .select(*RELEASE_KEY)
     )
     donated = (
-        balanced_join(tracks.select(*_RELEASE, *_TRACK), donors, _RELEASE)
+        balanced_join(tracks.select(*RELEASE_KEY, *_TRACK), donors, RELEASE_KEY)
         .distinct()
         .withColumnRenamed("source_band_id", "donor_band_id")
     )
-    gaps = holdings.where(~saved).select(*_RELEASE)
+    gaps = holdings.where(~saved).select(*RELEASE_KEY)
     return balanced_join(donated, gaps, ["source_album_id"], keys_like=tracks).select(
-        *_RELEASE, "donor_band_id", *_TRACK
+        *RELEASE_KEY, "donor_band_id", *_TRACK
     )

@@ -116,6 +116,10 @@ ALBUMS = table(
     album_url=TEXT,
 )
 
+# What identifies a warehouse band, so a renamed band is a second row, and one band's release.
+BAND_KEY = ["source_band_id", "band_name"]
+RELEASE_KEY = ["source_band_id", "source_album_id"]
+
 INPUT_TABLES = {
     "responses": RESPONSES,
     "csv_files": CSV_FILES,

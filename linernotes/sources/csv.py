@@ -22,7 +22,10 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV = FileFormat("csv", {**DIALECT, "header": "true", "multiLine": "true"})
+# A file that may hold line breaks is read by one task, so none is written very large.
+CSV = FileFormat(
+    "csv", {**DIALECT, "header": "true", "multiLine": "true", "maxRecordsPerFile": "1000000"}
+)
 
 # Spark puts a record here if it has too few or too many fields.
 MISSHAPEN = "_misshapen"

@@ -9,7 +9,7 @@ from linernotes.session import is_local
 from linernotes.sources.scratch import new_folder
 
 URL_SETTING = "spark.linernotes.jdbc.url"
-_ROWS_PER_ROUND_TRIP = "10000"
+_ROWS_PER_REQUEST = "10000"
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,8 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL must write it."""
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(
-            column
-        )
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
 
     def replace(self, table: str, frame: DataFrame) -> None:
         """Recreate the table with the columns and rows of ``frame``."""
@@ -54,12 +53,16 @@ class Database:
         """What the database answers to ``sql``, over one connection: meant for small results."""
         return self._reader().load(query=sql)
 
+    def count(self, table: str) -> int:
+        """The number of rows in a table, as counted by the database."""
+        return self.query(f"SELECT COUNT(*) AS counted FROM {table}").first()[0]
+
     def _reader(self) -> DataFrameReader:
-        options = {"url": self.url, "fetchsize": _ROWS_PER_ROUND_TRIP, **self.options}
+        options = {"url": self.url, "fetchsize": _ROWS_PER_REQUEST, **self.options}
         return self.spark.read.format("jdbc").options(**options)
 
     def _write(self, table: str, frame: DataFrame, mode: str) -> None:
-        options = {"batchsize": _ROWS_PER_ROUND_TRIP, "numPartitions": str(self.connections)}
+        options = {"batchsize": _ROWS_PER_REQUEST, "numPartitions": str(self.connections)}
         frame.write.jdbc(self.url, table, mode, {**options, **self.options})
 
 

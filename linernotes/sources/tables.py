@@ -1,5 +1,7 @@
 """Reading the input tables, each stored as ``NAME.parquet`` in one data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,7 +36,7 @@ def read_table_in_pieces(
 ) -> list[DataFrame]:
     """A whole input table as one or more groups of files, to be loaded one after another."""
     whole = read_table(spark, data_dir, name)
-    files = sorted(whole.inputFiles())
+    files = sorted(map(unquote, whole.inputFiles()))
     if len(files) <= files_per_piece:
         return [whole]
     return [

@@ -32,7 +32,7 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_equals_a_plain_join(spark, no_broadcast, skewed, how):
     rows = [(7, "a"), (7, "b"), (33, "c"), (None, "d")]
-    table = spark.createDataFrame(rows, "key long, value string")
+    table = spark.createDataFrame(rows, "key int, value string")
     joined, plain = balanced_join(skewed, table, ["key"], how), skewed.join(table, "key", how)
     assert joined.columns == plain.columns
     assert_rows(joined, plain.collect())

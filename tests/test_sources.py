@@ -9,7 +9,7 @@ from linernotes import schemas
 from linernotes.plans import database
 from linernotes.queries import loading
 from linernotes.sources import scratch
-from linernotes.sources.jdbc import configured_database
+from linernotes.sources.jdbc import Database, configured_database
 from linernotes.sources.store import TableStore
 from tests.support.frames import assert_rows, column
 
@@ -91,3 +91,18 @@ def test_export_replaces_and_reconciliation_sees_differences(spark, store):
     target.replace("one", spark.range(17))
     target.append("one", spark.range(1))
     assert_rows(database.reconcile(target, draft, ["one"]), [("one", 18, 3, 1)])
+
+
+def test_rows_doubled_by_a_repeated_task_cause_a_new_export(spark, store, monkeypatch):
+    append, copies = Database.append, [2, 1]
+
+    def append_twice_at_first(target, table, frame):
+        for _ in range(copies.pop(0)):
+            append(target, table, frame)
+
+    monkeypatch.setattr(Database, "append", append_twice_at_first)
+    target = configured_database(spark)
+    with store.publish() as draft:
+        draft.replace("one", spark.range(10))
+    database.export_tables(target, draft, ["one"])
+    assert column(target.read("one", "id"), "id") == list(range(10))
