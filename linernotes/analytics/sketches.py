@@ -40,15 +40,16 @@ def titles_by_genre(tracks: DataFrame, bands: DataFrame, tags: DataFrame) -> Dat
 def length_quantiles(tracks: DataFrame, albums: DataFrame) -> DataFrame:
     """The median and upper percentiles of track length, in seconds, per release type."""
     types = albums.select("source_album_id", "album_type").dropna().distinct()
-    timed = with_seconds(tracks).select("source_album_id", "seconds").dropna()
+    timed = with_seconds(tracks).select("source_album_id", "seconds")
     quantiles = F.percentile_approx("seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         balanced_join(timed, types, ["source_album_id"], keys_like=tracks)
         .groupBy("album_type")
         .agg(
-            F.count("*").alias("track_count"),
+            F.count("seconds").alias("track_count"),
             *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
         )
+        .where(F.col("track_count") > 0)
     )
 
 

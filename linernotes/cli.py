@@ -1,49 +1,47 @@
-"""The command line: every function in ``linernotes.queries`` is a command.
+"""The command line: every function in ``linernotes.queries`` and ``linernotes.steps`` is a command.
 
-A function's optional parameters become its options, and its docstring becomes its help.
+A function's parameters become its arguments and options, and its docstring becomes its help.
 """
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from linernotes import queries
+from linernotes import queries, steps
 from linernotes.session import create_session
 from linernotes.sources.scratch import scratch_scope
 
+_HELP = {
+    "data_dir": "folder with the input tables as NAME.parquet",
+    "output": "folder under which the job publishes its tables",
+    "interval": "keep running, with a micro-batch this often, such as '1 minute'",
+}
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+
+def query_functions() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
-    modules = (
-        import_module(f"{queries.__name__}.{found.name}")
-        for found in pkgutil.iter_modules(queries.__path__)
-        if not found.ispkg
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    found = (module.name for module in pkgutil.iter_modules(queries.__path__) if not module.ispkg)
+    return _public_functions(*(import_module(f"{queries.__name__}.{name}") for name in found))
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per query."""
+    """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="linernotes", description="Run a music catalogue job.")
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in commands().items():
+    for name, function in (_public_functions(steps) | query_functions()).items():
         summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
         command = subparsers.add_parser(name, help=summary, description=summary)
         command.set_defaults(function=function)
-        command.add_argument("data_dir", help="folder with the input tables as NAME.parquet")
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            _add_argument(command, parameter)
         command.add_argument("--save", help="new folder to write the whole result to as Parquet")
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
-            _add_option(command, parameter)
     return parser
 
 
@@ -51,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("linernotes").setLevel(logging.INFO)
     with scratch_scope():
         result = function(create_session(), **options)
         if save:
@@ -59,8 +59,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(truncate=60)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name = parameter.name
+    if parameter.default is parameter.empty:
+        command.add_argument(name, help=_HELP.get(name))
+        return
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-    flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+    command.add_argument(
+        "--" + name.replace("_", "-"),
+        default=parameter.default,
+        help=_HELP.get(name, "default: %(default)s"),
+        **parsing,
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linernotes.functions.text import null_if_empty
+from linernotes.schemas import QUARANTINE
 from linernotes.session import shuffle_partitions
 
 
@@ -19,6 +20,13 @@ class Screened:
     accepted: DataFrame
     rejected: DataFrame
 
+    @classmethod
+    def split(cls, checked: DataFrame) -> "Screened":
+        """Divide rows that carry the quarantine columns, with a null ``reason`` if they passed."""
+        passed = F.col("reason").isNull()
+        columns = QUARANTINE.names
+        return cls(checked.where(passed).drop(*columns), checked.where(~passed).select(*columns))
+
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Divide rows among all tasks before a step that multiplies them or is costly per row.
@@ -76,9 +84,13 @@ def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
-def quarantine(
-    frame: DataFrame, origin: Column, reason: Column, record: Sequence[str]
-) -> DataFrame:
-    """Rejected rows in the common quarantine layout, with the ``record`` columns kept as JSON."""
-    kept = F.to_json(F.struct(*record))
-    return frame.select(origin.alias("origin"), reason.alias("reason"), kept.alias("record"))
+def quarantine_columns(origin: Column, reason: Column, record: Column) -> list[Column]:
+    """The columns of the quarantine layout, all null for a row without a ``reason``."""
+    values = zip(QUARANTINE.names, [origin.cast("string"), reason, record])
+    return [F.when(reason.isNotNull(), value).alias(name) for name, value in values]
+
+
+def screen(frame: DataFrame, origin: Column, reason: Column) -> Screened:
+    """Set aside the rows that have a ``reason``, keeping each one whole as JSON."""
+    record = F.to_json(F.struct(*frame.columns))
+    return Screened.split(frame.select("*", *quarantine_columns(origin, reason, record)))

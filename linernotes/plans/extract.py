@@ -14,7 +14,7 @@ from linernotes import schemas, site
 from linernotes.functions import pages
 from linernotes.functions.fields import id_from_url
 from linernotes.operators.joins import balanced_join
-from linernotes.operators.rows import quarantine, union_all
+from linernotes.operators.rows import quarantine_columns, union_all
 from linernotes.plans import crawl
 from linernotes.session import run_together
 from linernotes.sources.csv import CSV
@@ -104,7 +104,7 @@ def page_rejects(parsed: DataFrame) -> DataFrame:
         parsed.withColumn("unreadable", F.col("entries").isNull())
         .select("url", "unreadable", F.posexplode_outer("entries").alias("position", "entry"))
         .where(reason != pages.OK)
-        .transform(quarantine, F.col("url"), reason, ["position", "entry"])
+        .select(*quarantine_columns(F.col("url"), reason, F.to_json(F.struct("position", entry))))
     )
 
 

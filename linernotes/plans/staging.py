@@ -11,7 +11,7 @@ from linernotes.functions.fields import parse_year
 from linernotes.functions.genres import DEFAULT_RULES, GenreRules, genre_tags
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.numbering import distinct_with_id, number_in_order, write_numbered
-from linernotes.operators.rows import Screened, empty_text_to_null, quarantine, row_counts, spread
+from linernotes.operators.rows import Screened, empty_text_to_null, row_counts, screen, spread
 from linernotes.plans import audits, genre_pairs
 from linernotes.session import run_together
 from linernotes.sources import csv
@@ -38,17 +38,22 @@ def stage_catalog(
     Rows that break a unique key stay in their table and are listed in ``key_violations``.
     """
     spark = store.spark
-    bands = csv.read_extract(spark, bands_csv, csv.BANDS_CSV)
-    albums = csv.read_extract(spark, albums_csv, csv.ALBUMS_CSV)
-    tracks = csv.read_extract(spark, tracks_csv, csv.TRACKS_CSV)
     with scratch_scope(), store.publish() as draft:
+        bands, albums, tracks = run_together(
+            spark,
+            lambda: csv.read_extract(spark, bands_csv, csv.BANDS_CSV),
+            lambda: csv.read_extract(spark, albums_csv, csv.ALBUMS_CSV),
+            lambda: csv.read_extract(spark, tracks_csv, csv.TRACKS_CSV),
+        )
         run_together(
             spark,
             lambda: _load_bands_and_genres(bands.accepted, draft, rules),
-            lambda: draft.replace("stg_albums", stage_albums(albums.accepted)),
             lambda: load_tracks([tracks], draft),
-            lambda: draft.replace("bands_quarantine", bands.rejected),
-            lambda: draft.replace("albums_quarantine", albums.rejected),
+            lambda: draft.replace_all(
+                stg_albums=stage_albums(albums.accepted),
+                albums_quarantine=albums.rejected,
+                bands_quarantine=bands.rejected,
+            ),
         )
         draft.replace("key_violations", audits.staging_key_violations(draft))
     band_genres_view(draft.read("stg_band_genres"), draft.read("stg_genres"))
@@ -77,11 +82,8 @@ def stage_albums(albums: DataFrame) -> DataFrame:
 
 def screen_tracks(tracks: DataFrame) -> Screened:
     """Set aside the tracks without a number, as reading them from CSV does."""
-    tracks = empty_text_to_null(tracks)
-    unnumbered = F.col("track_number").isNull()
-    origin, reason = F.col("album_url"), F.lit("no_track_number")
-    rejected = quarantine(tracks.where(unnumbered), origin, reason, tracks.columns)
-    return Screened(tracks.where(~unnumbered), rejected)
+    reason = F.when(F.col("track_number").isNull(), "no_track_number")
+    return screen(empty_text_to_null(tracks), F.col("album_url"), reason)
 
 
 def load_tracks(pieces: Iterable[Screened], draft: Draft) -> None:

@@ -9,8 +9,8 @@ from linernotes.plans.staging import BAND_COLUMN_NAMES
 from linernotes.plans.tracks import backfill_tracks
 from linernotes.site import DEFAULT_SITE
 from linernotes.sources import csv
-from linernotes.sources.deliveries import parse_deliveries, screen_deliveries
-from linernotes.sources.scratch import materialize, new_folder
+from linernotes.sources.deliveries import read_deliveries
+from linernotes.sources.scratch import new_folder
 from linernotes.sources.store import TableStore, replace_table
 from linernotes.sources.tables import read_optional_table, read_table, read_tables
 
@@ -73,19 +73,19 @@ def shared_release_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_bands_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The good records of the delivered band files. The others are quarantined."""
-    records = _read_deliveries(spark, data_dir, csv.BANDS_CSV, output)
+    records = _accept_deliveries(spark, data_dir, csv.BANDS_CSV, output)
     return records.withColumnsRenamed(BAND_COLUMN_NAMES)
 
 
 def read_albums_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The good records of the delivered album files. The others are quarantined."""
-    records = _read_deliveries(spark, data_dir, csv.ALBUMS_CSV, output)
+    records = _accept_deliveries(spark, data_dir, csv.ALBUMS_CSV, output)
     return records.withColumn("year", parse_year(F.col("year")))
 
 
 def read_tracks_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The good records of the delivered track files. The others are quarantined."""
-    return _read_deliveries(spark, data_dir, csv.TRACKS_CSV, output)
+    return _accept_deliveries(spark, data_dir, csv.TRACKS_CSV, output)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,11 +105,10 @@ def _saved_progress(spark: SparkSession, data_dir: str) -> extract.TrackProgress
     )
 
 
-def _read_deliveries(
+def _accept_deliveries(
     spark: SparkSession, data_dir: str, layout: csv.CsvLayout, output: str | None
 ) -> DataFrame:
-    parsed = parse_deliveries(read_table(spark, data_dir, "csv_files"), layout)
-    records = screen_deliveries(materialize(parsed))
+    records = read_deliveries(read_table(spark, data_dir, "csv_files"), layout)
     root = output or new_folder(spark, "deliveries")
     replace_table(records.rejected, root, f"{layout.kind}_quarantine")
     return records.accepted

@@ -1,6 +1,6 @@
-"""The streaming jobs, run until they have caught up with their input.
+"""The streaming jobs. Each runs until it has caught up, or for good if given an ``interval``.
 
-Called again with the same ``output``, each reads only the files that have landed since.
+Called again with the same ``output``, a job reads only the files that have landed since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,46 +12,56 @@ from linernotes.streaming import catalog, crawl
 from linernotes.streaming.job import read_stream
 
 
-def stream_track_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_track_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The tracks of unfinished albums, extracted as their pages land."""
     return catalog.track_ingest(
         _landing(spark, data_dir, "responses"),
         read_table(spark, data_dir, "album_rows"),
         read_optional_table(spark, data_dir, "track_rows"),
         _root(spark, output),
-    ).catch_up()
+    ).run(interval)
 
 
-def stream_band_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_band_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each band as it was last listed, with the times it was first and last seen."""
     responses = _landing(spark, data_dir, "responses")
-    return catalog.band_upsert(responses, _root(spark, output)).catch_up()
+    return catalog.band_upsert(responses, _root(spark, output)).run(interval)
 
 
-def stream_genre_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_genre_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The number of bands per country and genre, kept up as band rows arrive."""
     bands = _landing(spark, data_dir, "band_rows")
-    return catalog.genre_counts(bands, _root(spark, output)).catch_up()
+    return catalog.genre_counts(bands, _root(spark, output)).run(interval)
 
 
-def stream_retry_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_retry_queue(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The state of every request, so that the crawler knows what to fetch again."""
     responses = _landing(spark, data_dir, "responses")
-    return crawl.retry_queue(responses, _root(spark, output)).catch_up()
+    return crawl.retry_queue(responses, _root(spark, output)).run(interval)
 
 
-def stream_crawl_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_crawl_health(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Requests and failures per hour and kind of page."""
     responses = _landing(spark, data_dir, "responses")
-    return crawl.crawl_health(responses, _root(spark, output)).catch_up()
+    return crawl.crawl_health(responses, _root(spark, output)).run(interval)
 
 
 def stream_album_fetch_lag(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """How long after its discography page each album was fetched, if within a day."""
     responses = _landing(spark, data_dir, "responses")
-    return crawl.album_fetch_lag(responses, _root(spark, output)).catch_up()
+    return crawl.album_fetch_lag(responses, _root(spark, output)).run(interval)
 
 
 def _landing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

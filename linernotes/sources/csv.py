@@ -5,15 +5,17 @@ backslash is ordinary. Nothing is trimmed. Only an empty field is null, so a ban
 ``N/A``. Band and album columns are bound by position and track columns by header name.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes import schemas
-from linernotes.operators.rows import Screened, quarantine
+from linernotes.operators.rows import Screened, quarantine_columns
+from linernotes.sources.scratch import materialize
 from linernotes.sources.store import FileFormat
 from linernotes.sources.tables import empty_table
 
@@ -30,6 +32,9 @@ CSV = FileFormat(
 # Spark puts a record here if it has too few or too many fields.
 MISSHAPEN = "_misshapen"
 
+# Other tools name the site's ids after the site, so a header may have any word for "source".
+_SITE_ID = re.compile(r"^[a-z]+_(band_id|album_id)$")
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -51,34 +56,39 @@ LAYOUTS = (BANDS_CSV, ALBUMS_CSV, TRACKS_CSV)
 
 
 def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -> Screened:
-    """Read an extract from CSV files of any size. Spark reads each file in one task.
+    """Read an extract from CSV files or folders, parsing them once into a scratch table.
 
     A record is rejected if it has the wrong number of fields, or no integer where one belongs.
-    Files that are bound by header must all have the same header.
+    Files that are bound by header must all have the same one.
     """
     if not paths:
         return Screened(empty_table(spark, layout.schema), empty_table(spark, schemas.QUARANTINE))
-    names = layout.schema.names
-    if layout.by_header:
-        names = spark.read.options(**CSV.options).csv(list(paths)).columns
-        if sorted(names) != sorted(layout.schema.names):
-            raise ValueError(f"a {layout.kind} header must name {layout.schema.names}, not {names}")
-    options = {"columnNameOfCorruptRecord": MISSHAPEN, "enforceSchema": not layout.by_header}
-    records = spark.read.options(**CSV.options, **options).csv(list(paths), text_schema(names))
-
+    records = _read_text_columns(spark, list(paths), layout)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in layout.schema}
     reason = F.when(F.col(MISSHAPEN).isNotNull(), "field_count")
     for name in layout.integer_columns:
         reason = reason.when(F.isnull(name), f"no_{name}").when(typed[name].isNull(), f"bad_{name}")
-    return Screened(
-        records.where(reason.isNull()).withColumns(typed).select(*layout.schema.names),
-        quarantine(
-            records.where(reason.isNotNull()),
-            F.col("_metadata.file_path"),
-            reason,
-            [*names, MISSHAPEN],
-        ),
+    record = F.coalesce(MISSHAPEN, F.to_json(F.struct(*typed)))
+    checked = records.select(
+        *(value.alias(name) for name, value in typed.items()),
+        *quarantine_columns(F.col("file"), reason, record),
+    )
+    return Screened.split(materialize(checked))
+
+
+def _read_text_columns(spark: SparkSession, paths: list[str], layout: CsvLayout) -> DataFrame:
+    """The records as text under the layout's column names, with the ``file`` they are in."""
+    options = {**CSV.options, "columnNameOfCorruptRecord": MISSHAPEN}
+    header = names = layout.schema.names
+    if layout.by_header:
+        header = spark.read.options(**options).csv(paths).columns
+        names = [_SITE_ID.sub(r"source_\1", name) for name in header]
+        if sorted(names) != sorted(layout.schema.names):
+            raise ValueError(f"a {layout.kind} header must name {layout.schema.names}: {header}")
+    records = spark.read.options(**options, enforceSchema=not layout.by_header).csv(
+        paths, text_schema(header)
     )
+    return records.select("*", "_metadata.file_path").toDF(*names, MISSHAPEN, "file")
 
 
 def text_schema(names: Sequence[str]) -> StructType:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from linernotes import schemas
 from linernotes.functions.expressions import let
 from linernotes.functions.fields import parse_id, parse_track_number
-from linernotes.operators.rows import Screened, union_all
+from linernotes.operators.rows import Screened, quarantine_columns, union_all
 from linernotes.sources.csv import DIALECT, LAYOUTS, MISSHAPEN, CsvLayout, text_schema
+from linernotes.sources.scratch import materialize
 
 # A record is a run of fields up to a line end that is not within quotes. Blank lines hold none.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n|\z))*+'
@@ -24,7 +25,7 @@ _PARSERS = {schemas.LONG: parse_id, schemas.INT: parse_track_number}
 def parse_deliveries(csv_files: DataFrame, layout: CsvLayout) -> DataFrame:
     """One row per record of the files of one kind, with its ``file_id`` and typed columns.
 
-    A bad record also has a ``reason``, and the ``record`` as it was written.
+    A bad record also fills the quarantine columns, with the record as it was written.
     """
     values = {}
     for index, field in enumerate(layout.schema):
@@ -33,22 +34,13 @@ def parse_deliveries(csv_files: DataFrame, layout: CsvLayout) -> DataFrame:
     reason = F.when(F.isnull("places"), "bad_header").when(F.isnull("fields"), "field_count")
     for name in layout.integer_columns:
         reason = reason.when(F.isnull(name), f"bad_{name}")
-    record = F.when(reason.isNotNull(), F.col("record"))
-    return (
-        _records(csv_files, layout)
-        .withColumns(values)
-        .select("file_id", *values, reason.alias("reason"), record.alias("record"))
-    )
+    rejection = quarantine_columns(F.col("file_id"), reason, F.col("record"))
+    return _records(csv_files, layout).withColumns(values).select("file_id", *values, *rejection)
 
 
-def screen_deliveries(parsed: DataFrame) -> Screened:
-    """Divide the result of ``parse_deliveries`` into good and bad records."""
-    reason = F.col("reason")
-    origin = F.col("file_id").cast("string").alias("origin")
-    return Screened(
-        parsed.where(reason.isNull()).drop("reason", "record"),
-        parsed.where(reason.isNotNull()).select(origin, "reason", "record"),
-    )
+def read_deliveries(csv_files: DataFrame, layout: CsvLayout) -> Screened:
+    """The good and the bad records of the files of one kind, parsed once."""
+    return Screened.split(materialize(parse_deliveries(csv_files, layout)))
 
 
 def delivery_report(csv_files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ A stopped run leaves only folders that no manifest names. Nothing is ever delete
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from linernotes.session import run_together
 from linernotes.sources.filesystem import SharedPath
 from linernotes.sources.tables import empty_table
 
+_log = logging.getLogger(__name__)
+
 _MANIFEST_NAME = re.compile(r"([0-9]+)\.json")
 
 
@@ -69,6 +72,7 @@ class TableStore:
         yield draft
         manifest = {"folders": draft.folders, "last_batch": draft.last_batch}
         self._manifest(draft.version).create_text(json.dumps(manifest, indent=2))
+        _log.info("published version %d of %s", draft.version, self.root)
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never published. Ask while no job is writing."""
@@ -155,6 +159,7 @@ class Draft(Snapshot):
             partitionBy=partition_by,
             **store.file_format.options,
         )
+        _log.info("wrote %s/%s", store.root, folder)
         return folder
 
 

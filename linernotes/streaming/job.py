@@ -82,9 +82,9 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has landed so far, and return the result."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> DataFrame:
+        """Start the stream, wait until it ends, and return the result."""
+        self.start(interval).awaitTermination()
         return self.result()
 
     def merged(self) -> DataFrame:

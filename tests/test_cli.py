@@ -16,10 +16,25 @@ def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     listed = capsys.readouterr().out.split()
-    assert all(name in listed for name in cli.commands())
+    assert all(name in listed for name in cli.query_functions())
 
 
 def test_a_job_runs_and_saves_its_result(spark, sample, tmp_path):
     cli.main(["first_albums", sample.folder, "--limit", "7", "--save", str(tmp_path / "result")])
     expected = sample.expected("first_albums").fetchall()[:7]
     assert_rows(spark.read.parquet(str(tmp_path / "result")), expected)
+
+
+def test_stages_run_one_by_one(spark, awkward_catalogue, tmp_path):
+    extracts, staged, loaded, result = (str(tmp_path / name) for name in "abcd")
+    cli.main(["extract_catalog", awkward_catalogue.folder, "--output", extracts, "--no-tracks"])
+    cli.main(["stage_files", extracts, staged])
+    cli.main(["load_staged", staged, loaded, "--incremental"])
+    sql = "SELECT band_name, count(*) FROM albums_vw JOIN bands USING (band_id) GROUP BY band_name"
+    cli.main(["query_warehouse", loaded, sql, "--save", result])
+    assert_rows(spark.read.parquet(result), [("New", 3), ("Unplanned", 2)])
+
+
+def test_a_folder_without_staging_tables_is_not_loaded(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cli.main(["load_staged", str(tmp_path / "mistyped"), str(tmp_path / "warehouse")])

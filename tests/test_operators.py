@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linernotes.operators import numbering
@@ -88,6 +89,21 @@ def test_gap_free_ids_survive_a_change_in_file_splits(spark, splits_when_writing
     assert column(written[0], "number") == list(range(5, 5 + 857))
 
 
+def test_tasks_that_run_twice_lose_and_double_nothing(spark, no_broadcast, skewed):
+    def fail_at_first(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() % 2 and task.attemptNumber() == 0:
+            raise ConnectionError("a failure made up for the test")
+
+    unsteady = skewed.mapInArrow(fail_at_first, skewed.schema)
+    joined = balanced_join(unsteady, spark.range(6000).toDF("key"), ["key"], "left")
+    written = []
+    numbering.write_numbered(joined, "id", 0, lambda rows: written.append(materialize(rows)))
+    assert column(written[0], "id") == list(range(6000))
+    assert_rows(written[0].drop("id"), skewed.collect())
+
+
 def test_one_heavy_row_is_repeated_by_many_tasks(spark):
     counts = spark.createDataFrame([("a", 3), ("b", 2_000_000), ("c", 0)], "name string, n long")
     rows = numbering.repeat_numbered(counts, "n", "id").withColumn("task", F.spark_partition_id())

@@ -4,13 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from linernotes.cli import commands
+from linernotes.cli import query_functions
 from linernotes.plans import tracks
 from linernotes.sources.tables import read_table
 from tests.support.catalogue import write_tables
 from tests.support.frames import plan_of, settings
 
-QUERIES = commands()
+QUERIES = query_functions()
 NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"]
 ROWS_WITHOUT_INPUT = {
     "database_round_trip": 3,

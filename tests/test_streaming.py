@@ -89,12 +89,12 @@ def test_failure_ledger_is_cleared_by_a_later_success(spark, tmp_path):
         empty_table(spark, schemas.TRACK_ROWS),
         str(tmp_path / "output"),
     )
-    assert job.catch_up().isEmpty()
+    assert job.run().isEmpty()
     assert_rows(catalog.failed_albums(job), [(1, "B", 10, "A", url)])
 
     success = pages.response(url, pages.album_page(pages.track_row(1)), attempt=2)
     write_file(landing / "1.parquet", "responses", [success])
-    assert column(job.catch_up(), "track_name") == ["Song"]
+    assert column(job.run(), "track_name") == ["Song"]
     assert catalog.failed_albums(job).isEmpty()
 
 
@@ -103,7 +103,7 @@ def test_rejected_listing_entries_are_quarantined(spark, tmp_path):
     write_file(tmp_path / "responses.parquet", "responses", [page, page])
     responses = read_stream(spark, str(tmp_path / "responses.parquet"), schemas.RESPONSES)
     job = catalog.band_upsert(responses, str(tmp_path / "output"))
-    assert job.catch_up().isEmpty()
+    assert job.run().isEmpty()
     assert column(job.store.current().read("quarantine"), "reason") == ["bad_id"]
 
 
@@ -111,6 +111,6 @@ def test_compaction_keeps_the_result(spark, awkward_catalogue, tmp_path):
     landing = f"{awkward_catalogue.folder}/responses.parquet"
     responses = read_stream(spark, landing, schemas.RESPONSES, {"maxFilesPerTrigger": "1"})
     job = replace(crawl.retry_queue(responses, str(tmp_path)), compact_after=1)
-    assert_rows(job.catch_up(), awkward_catalogue.expected("stream_retry_queue").fetchall())
+    assert_rows(job.run(), awkward_catalogue.expected("stream_retry_queue").fetchall())
     assert job.store.current().last_batch == 2
     assert len(job.store.current().paths("requests")) == 1
