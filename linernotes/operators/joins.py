@@ -1,8 +1,13 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-from collections.abc import Callable, Iterator, Sequence
+A side within the session's broadcast threshold is broadcast, and nothing is shuffled. Beyond it,
+the rows of each hot key are spread over all tasks and only their partners are copied. Adaptive
+execution alone is not enough: it does not split a join that follows an aggregation on the same
+key, or whose partitioning a later step reuses.
+"""
+
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +38,6 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for ``rows`` that may crowd on a few keys.
 
-    A ``table`` within the broadcast threshold is broadcast, and nothing is shuffled. Beyond it,
-    the hot keys of ``rows`` are spread over all tasks and only their partners in ``table`` are
-    copied. Adaptive execution alone is not enough: it does not split a join that follows an
-    aggregation on the same key, or whose partitioning a later step reuses.
-
     Finding the hot keys reads the key columns once. Where ``rows`` is costly to compute, pass a
     cheaper frame with the same hot keys as ``keys_like``.
     """
@@ -45,10 +45,22 @@ def balanced_join(
         raise ValueError(f"how must be one of {_ONE_SIDED_JOINS}, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    hot = _HotKeys.find(rows if keys_like is None else keys_like, on)
-    if not hot.hashes:
-        return rows.join(table, list(on), how)
-    return hot.join(hot.salt(rows), table, how)
+    key = _JoinKey(rows, on)
+    hot = key.hot_counts(rows if keys_like is None else keys_like)
+    return key.join(key.salt(rows, split=hot), key.salt(table, copy=hot), how)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may crowd. A hot key is split where it has more rows."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(on))
+    key = _JoinKey(left, on)
+    left_counts, right_counts = key.hot_counts(left), key.hot_counts(right)
+    on_left = {hot for hot, count in left_counts.items() if count >= right_counts.get(hot, 0)}
+    on_right = right_counts.keys() - on_left
+    return key.join(
+        key.salt(left, split=on_left, copy=on_right), key.salt(right, split=on_right, copy=on_left)
+    )
 
 
 @contextmanager
@@ -60,15 +72,16 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
     if fits_broadcast(rows):
         yield lambda table: F.broadcast(rows).join(table, list(on))
         return
-    hot = _HotKeys.find(rows, on)
-    prepared = (
-        hot.salt(rows)
-        .repartition(shuffle_partitions(rows.sparkSession), *on, _SALT)
-        .sortWithinPartitions(*on, _SALT)
-        .persist()
-    )
+    key = _JoinKey(rows, on)
+    hot = key.hot_counts(rows)
+    salted = key.salt(rows, split=hot)
+    columns = key.columns(salted)
+    tasks = shuffle_partitions(rows.sparkSession)
+    prepared = salted.repartition(tasks, *columns).sortWithinPartitions(*columns).persist()
     try:
-        yield lambda table: hot.join(prepared, table, "inner")
+        # The planner sees a cache's partitioning only once the cache is filled.
+        prepared.count()
+        yield lambda table: key.join(prepared, key.salt(table, copy=hot))
     finally:
         prepared.unpersist()
 
@@ -80,47 +93,58 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-@dataclass(frozen=True)
-class _HotKeys:
-    """The hashes of the keys that would overload a task, and into how many parts each is split."""
+class _JoinKey:
+    """The key columns of a join. Hot values are known by their hash, whatever their type."""
 
-    on: Sequence[str]
-    key_hash: Column
-    hashes: list[int]
-    salts: int
-
-    @classmethod
-    def find(cls, rows: DataFrame, on: Sequence[str]) -> "_HotKeys":
-        """Sketch the keys without a shuffle. A key is hot from a quarter of an average task on."""
-        tasks = shuffle_partitions(rows.sparkSession)
-        salts = max(tasks, MIN_SALTS)
+    def __init__(self, frame: DataFrame, on: Sequence[str]):
+        self._on = on
+        self._tasks = shuffle_partitions(frame.sparkSession)
         # Equal keys must hash alike on both sides, even if one side has a wider type.
-        types = dict(rows.dtypes)
-        key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
-        if fits_broadcast(rows):
-            return cls(on, key_hash, [], salts)
-        limit = min(4 * tasks, MAX_HOT_KEYS)
+        types = dict(frame.dtypes)
+        self._hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+
+    def hot_counts(self, frame: DataFrame) -> dict[int, int]:
+        """The keys with at least a quarter of an average task's rows; ``MAX_HOT_KEYS`` at most.
+
+        They come from a frequent-items sketch, so no rows are shuffled.
+        """
+        if fits_broadcast(frame):
+            return {}
+        limit = min(4 * self._tasks, MAX_HOT_KEYS)
         sketch = F.call_function("approx_top_k", F.col("key"), F.lit(limit), F.lit(8 * limit))
-        keys = rows.select(key_hash.alias("key")).coalesce(tasks)
+        keys = frame.select(self._hash.alias("key")).coalesce(self._tasks)
         commonest, total = keys.agg(sketch, F.count("*")).first()
-        hashes = [key for key, count in commonest if count * limit >= total]
-        return cls(on, key_hash, hashes, salts)
+        return {key: count for key, count in commonest if count * limit >= total}
 
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the salts.
+    def salt(
+        self, frame: DataFrame, split: Collection[int] = (), copy: Collection[int] = ()
+    ) -> DataFrame:
+        """Give one salt to each row of the ``split`` keys, and every salt to those of ``copy``.
 
-        Unlike a random number, this salt is the same when a lost task is run again. The partition
-        id separates identical copies, and the integer columns the rows within a partition.
+        Unlike a random number, the salt is the same when a lost task is run again. The partition
+        id separates identical rows, and the integer columns the rows within a partition.
         """
-        integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(self.salts))
-        return rows.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
-
-    def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        """Join salted rows to ``table``, whose rows with a hot key are copied for every salt."""
-        every_salt = F.sequence(F.lit(0), F.when(self._is_hot(), self.salts - 1).otherwise(0))
-        copies = table.withColumn(_SALT, F.explode(every_salt))
-        return salted.join(copies, [*self.on, _SALT], how).drop(_SALT)
-
-    def _is_hot(self) -> Column:
-        return F.array_contains(long_array(self.hashes), self.key_hash)
+        if not split and not copy:
+            return frame
+        salts = max(self._tasks, MIN_SALTS)
+        salt = F.lit(0)
+        if split:
+            integers = [one.name for one in frame.schema if isinstance(one.dataType, IntegralType)]
+            drawn = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(salts))
+            salt = F.when(self._among(split), drawn).otherwise(0)
+        salted = frame.withColumn(_SALT, salt)
+        if not copy:
+            return salted
+        last = F.when(self._among(copy), salts - 1).otherwise(F.col(_SALT))
+        return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+
+    def columns(self, salted: DataFrame) -> list[str]:
+        """The columns to join on, which include the salt only if some key is hot."""
+        return [name for name in [*self._on, _SALT] if name in salted.columns]
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Join two salted frames."""
+        return left.join(right, self.columns(left), how).drop(_SALT)
+
+    def _among(self, hashes: Collection[int]) -> Column:
+        return F.array_contains(long_array(hashes), self._hash)

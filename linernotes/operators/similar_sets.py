@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.expressions import jaccard
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, many_to_many_join
 from linernotes.operators.pairs import member_pairs
 from linernotes.operators.rows import spread
 from linernotes.sources.scratch import materialize
@@ -82,7 +82,7 @@ def _pairs_of_short_sets(hashed: DataFrame, threshold: float) -> DataFrame:
 
     owners = owned.select("set", "owner")
     ones = balanced_join(owners.toDF("first_set", "one"), matches, ["first_set"])
-    near = balanced_join(owners.toDF("second_set", "other"), ones, ["second_set"]).select(
+    near = many_to_many_join(owners.toDF("second_set", "other"), ones, ["second_set"]).select(
         F.least("one", "other"), F.greatest("one", "other"), "jaccard"
     )
     equal = member_pairs(owners.toDF("group", "member"))

@@ -14,6 +14,7 @@ from linernotes.functions.pages import listing_envelope
 from linernotes.operators.joins import balanced_join, flag_matches
 from linernotes.operators.numbering import expand_range
 from linernotes.operators.rows import first_per_group, union_all
+from linernotes.sources.scratch import materialize
 
 ALBUM_COLUMNS = ("source_band_id", "band_name", "source_album_id", "album_name", "album_url")
 
@@ -93,7 +94,7 @@ def plan_listing_requests(responses: DataFrame) -> DataFrame:
 def listing_completeness(responses: DataFrame) -> DataFrame:
     """Per host and letter, the announced total against the entries on its readable pages."""
     listings = responses.where(site.LISTING.matches(F.col("url")))
-    pages = _listing_sizes(listings)
+    pages = materialize(_listing_sizes(listings))
     letters = _letter_totals(listings, pages)
     read = (
         balanced_join(pages.drop("total"), letters, ["host", "letter"])

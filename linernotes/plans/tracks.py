@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.fields import decade, track_seconds
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, many_to_many_join
 from linernotes.operators.rows import first_per_group
 from linernotes.plans.lookups import with_country_name
 from linernotes.schemas import BAND_KEY, RELEASE_KEY, TRACK_ROWS
+from linernotes.sources.scratch import materialize
 from linernotes.sources.store import TableStore, replace_table
 
 _TRACK = ["track_number", "track_name", "track_length"]
@@ -87,14 +88,14 @@ def backfill_tracks(albums: DataFrame, tracks: DataFrame) -> DataFrame:
 
     They are taken from the band with the smallest id that has them, the ``donor_band_id``.
     """
-    holdings = (
+    holdings = materialize(
         tracks.select(*RELEASE_KEY, F.lit(True).alias("saved"))
         .union(albums.select(*RELEASE_KEY, F.lit(False)))
         .groupBy(*RELEASE_KEY)
         .agg(F.bool_or("saved").alias("saved"))
     )
     saved = F.col("saved")
-    donors = (
+    donors = materialize(
         holdings.groupBy("source_album_id")
         .agg(
             F.min(F.when(saved, F.col("source_band_id"))).alias("source_band_id"),
@@ -103,12 +104,12 @@ def backfill_tracks(albums: DataFrame, tracks: DataFrame) -> DataFrame:
         .where(~F.col("complete"))
         .select(*RELEASE_KEY)
     )
-    donated = (
+    donated = materialize(
         balanced_join(tracks.select(*RELEASE_KEY, *_TRACK), donors, RELEASE_KEY)
         .distinct()
         .withColumnRenamed("source_band_id", "donor_band_id")
     )
     gaps = holdings.where(~saved).select(*RELEASE_KEY)
-    return balanced_join(donated, gaps, ["source_album_id"], keys_like=tracks).select(
+    return many_to_many_join(donated, gaps, ["source_album_id"]).select(
         *RELEASE_KEY, "donor_band_id", *_TRACK
     )

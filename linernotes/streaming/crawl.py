@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from linernotes import site
 from linernotes.functions import pages
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import many_to_many_join
 from linernotes.plans import crawl
 from linernotes.schemas import INT, LONG, TEXT, TIME, table
 from linernotes.sources.scratch import materialize_measured
@@ -146,7 +146,7 @@ def _pair(listings: DataFrame, fetches: DataFrame, reach: int) -> DataFrame:
     )
     lag = F.col("micros") - F.col("listed_at")
     return (
-        balanced_join(earlier, later, ["album_url", "slot"])
+        many_to_many_join(earlier, later, ["album_url", "slot"])
         .where(lag.between(0, reach))
         .withColumn("lag_seconds", F.floor(lag / _MICROSECONDS))
         .select(*_LAGS.names)

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linernotes.operators import numbering
-from linernotes.operators.joins import balanced_join, repeated_join
+from linernotes.operators.joins import balanced_join, many_to_many_join, repeated_join
 from linernotes.operators.keys import UniqueKey, any_id_repeats
 from linernotes.operators.pairs import count_item_pairs, member_pairs
 from linernotes.sources.scratch import materialize
@@ -47,6 +47,23 @@ def test_joins_spread_a_hot_key(spark, no_broadcast, skewed):
         assert largest_task_share(join(table)) < 0.35
 
 
+def test_each_side_of_a_join_may_have_its_own_hot_key(spark, no_broadcast, skewed):
+    key = F.when(F.col("id") < 5000, 33).when(F.col("id") < 5002, 7).otherwise(F.col("id"))
+    other = spark.range(6000).withColumn("key", key)
+    joined = many_to_many_join(skewed, other, ["key"])
+    assert_rows(joined, skewed.join(other, "key").collect())
+    assert largest_task_share(joined) < 0.3
+    assert many_to_many_join(skewed, skewed, ["key"]).count() == skewed.join(skewed, "key").count()
+
+
+@pytest.mark.parametrize("rows", ["true", "key <> 7"])
+def test_a_repeated_join_shuffles_only_its_table(spark, no_broadcast, skewed, rows):
+    with repeated_join(skewed.where(rows), ["key"]) as join:
+        plan = plan_of(join(spark.range(6000).toDF("key")))
+    assert "InMemoryTableScan" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(2_000_000)
     assert "BroadcastExchange" in plan_of(balanced_join(rows, spark.range(10), ["id"]))

@@ -55,9 +55,9 @@ def test_planning_does_not_read_page_bodies(spark, sample, name):
     assert "body:string" not in plan_of(QUERIES[name](spark, sample.folder))
 
 
-def test_one_bands_timeline_filters_both_scans(spark, sample):
+def test_one_bands_timeline_filters_every_scan(spark, sample):
     plan = plan_of(QUERIES["band_genre_timeline"](spark, sample.folder, band_id=42))
-    assert plan.count("EqualTo(band_id,42)") == 2
+    assert plan.count("EqualTo(band_id,42)") == plan.count("ReadSchema") > 1
 
 
 @pytest.mark.parametrize("name", ["choose_responses", "longest_tracks_per_band"])
