@@ -20,6 +20,9 @@ from linernotes.sources.scratch import scratch_scope
 
 _HELP = {
     "data_dir": "folder with the input tables as NAME.parquet",
+    "extracts": "folder with the three extracts",
+    "staged": "folder under which the staging tables were published",
+    "loaded": "folder under which the warehouse was published",
     "output": "folder under which the job publishes its tables",
     "interval": "keep running, with a micro-batch this often, such as '1 minute'",
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import GenreSets, genres_by_band
 from linernotes.models.holdout import is_held_out
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, never_broadcast
 from linernotes.operators.numbering import number_in_order
 from linernotes.operators.rows import spread, top_per_group, union_all
 from linernotes.sources.scratch import materialize
@@ -64,9 +64,9 @@ def suggest_genres(bands: DataFrame, count: int = 5) -> DataFrame:
     by_popularity = popularity.select(
         F.col("place").alias("rank"), F.col("node").alias("genre_name"), "place"
     )
-    popular = balanced_join(slots, by_popularity, ["rank"])
+    popular = balanced_join(never_broadcast(slots), by_popularity, ["rank"])
     companions = balanced_join(
-        slots.withColumn("node", F.explode("genres")),
+        never_broadcast(slots.withColumn("node", F.explode("genres"))),
         _companions(catalogue, popularity),
         ["node", "rank"],
     )

@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(links)
         if steps and edges.isEmpty():
             break
-        steps.append(_lowest_hash_around(edges, seed=len(steps)))
+        steps.append(materialize(_lowest_hash_around(edges, seed=len(steps))))
         edges = relabel(edges, steps[-1])
 
     labels = steps.pop()

@@ -29,6 +29,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a join side that ``explode`` has multiplied, which size estimates do not notice."""
+    return frame.hint("merge")
+
+
 def balanced_join(
     rows: DataFrame,
     table: DataFrame,
@@ -52,8 +57,8 @@ def balanced_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side may crowd. A hot key is split where it has more rows."""
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, list(on))
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on))
     key = _JoinKey(left, on)
     left_counts, right_counts = key.hot_counts(left), key.hot_counts(right)
     on_left = {hot for hot, count in left_counts.items() if count >= right_counts.get(hot, 0)}

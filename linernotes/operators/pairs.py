@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, never_broadcast
 from linernotes.operators.rows import spread
 from linernotes.sources.scratch import materialize
 
@@ -60,10 +60,9 @@ def member_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     firsts = placed.toDF("group", "first", "first_block", "second_block")
     seconds = placed.toDF("group", "second", "second_block", "first_block")
     tile = ["group", "first_block", "second_block"]
-    # Size estimates do not see the copies that explode makes, so a broadcast is ruled out.
     return (
         spread(firsts, *tile)
-        .join(seconds.hint("merge"), tile)
+        .join(never_broadcast(seconds), tile)
         .where(F.col("first") < F.col("second"))
         .select("group", "first", "second")
     )

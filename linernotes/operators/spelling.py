@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import many_to_many_join
+from linernotes.operators.joins import many_to_many_join, never_broadcast
 
 
 def join_near_spellings(
@@ -40,7 +40,7 @@ def join_near_spellings(
     )
     keys = ["_length", "_number", "_segment"]
     return (
-        many_to_many_join(probes, index, keys)
+        many_to_many_join(never_broadcast(probes), index, keys)
         .drop(*keys)
         .withColumn("distance", F.levenshtein(left_word, right_word, max_distance))
         .where(F.col("distance") >= 0)

@@ -113,10 +113,16 @@ def stage_countries(bands: DataFrame) -> DataFrame:
     return number_in_order(country_names(bands), "stg_country_id", ["country_name"])
 
 
-def description_tags(bands: DataFrame, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
-    """``(genre, genre_name, phase_name)``: the distinct tags of each distinct description."""
+def tagged_descriptions(bands: DataFrame, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
+    """``(genre, tags)``: each distinct description with its list of distinct tags."""
     descriptions = spread(bands.select("genre").distinct(), "genre")
-    return descriptions.select("genre", F.inline(genre_tags(F.col("genre"), rules)))
+    return descriptions.withColumn("tags", genre_tags(F.col("genre"), rules))
+
+
+def tag_rows(tagged: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, genre_name, phase_name)``: one row per element of ``tags``."""
+    # With a plain inline, Spark adds a filter for empty lists that applies all rules again.
+    return tagged.select(*keys, F.inline_outer("tags")).where(F.col("genre_name").isNotNull())
 
 
 def band_tags(bands: DataFrame, *keys: str, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
@@ -124,8 +130,8 @@ def band_tags(bands: DataFrame, *keys: str, rules: GenreRules = DEFAULT_RULES) -
 
     Descriptions repeat a great deal, and the rules cost more per row than a join does.
     """
-    tagged = balanced_join(bands.select(*keys, "genre"), description_tags(bands, rules), ["genre"])
-    return tagged.drop("genre")
+    described = bands.select(*keys, "genre")
+    return tag_rows(balanced_join(described, tagged_descriptions(bands, rules), ["genre"]), *keys)
 
 
 def stage_genres(tags: DataFrame) -> DataFrame:

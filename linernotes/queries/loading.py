@@ -40,7 +40,7 @@ def dim_countries(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def dim_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace ``stg_genres`` with the sorted, numbered genres of the bands' descriptions."""
-    tags = staging.description_tags(read_table(spark, data_dir, "band_rows"))
+    tags = staging.tag_rows(staging.tagged_descriptions(read_table(spark, data_dir, "band_rows")))
     return _replace_staged("stg_genres", staging.stage_genres(tags), output)
 
 

@@ -42,7 +42,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, store it in the shared folder, and return the stored copy."""
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     if (made := _scope_tables.get()) is not None:
         made.append(SharedPath(spark, folder))
     return spark.read.schema(frame.schema).parquet(folder)

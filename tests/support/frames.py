@@ -4,6 +4,10 @@ import io
 import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from threading import Lock
+
+# Jobs write tables from several threads, and all of them share one standard output.
+_STDOUT = Lock()
 
 
 def assert_rows(frame, expected):
@@ -21,7 +25,7 @@ def column(frame, name):
 
 
 def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
 

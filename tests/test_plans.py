@@ -65,8 +65,16 @@ def test_groups_are_cut_down_before_the_shuffle(spark, sample, name):
     assert ", Partial\n" in plan_of(QUERIES[name](spark, sample.folder))
 
 
-def test_listing_pages_are_parsed_once(spark, sample):
-    assert plan_of(QUERIES["listing_entries"](spark, sample.folder)).count('{"page":') == 1
+@pytest.mark.parametrize(
+    ("name", "costly_step"),
+    [
+        ("listing_entries", '{"page":'),
+        ("band_genres_normalize", "bossa nova"),
+        ("genre_tag_drift", "bossa nova"),
+    ],
+)
+def test_the_optimizer_does_not_repeat_a_costly_step(spark, sample, name, costly_step):
+    assert plan_of(QUERIES[name](spark, sample.folder)).count(costly_step) == 1
 
 
 def test_clustered_tracks_let_a_look_up_skip_other_bands(spark, sample, tmp_path):
