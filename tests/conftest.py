@@ -39,6 +39,15 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A second session, in which nothing is broadcast, for jobs that run beside others."""
+    session = spark.newSession()
+    for name, value in NO_BROADCAST.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample():
     return Catalogue(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -1,18 +1,18 @@
 """Comparing DataFrames with expected rows, and looking at their plans."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
-from threading import Lock
-
-# Jobs write tables from several threads, and all of them share one standard output.
-_STDOUT = Lock()
 
 
 def assert_rows(frame, expected):
-    """The frame holds exactly these rows, in any order. Floats may differ by rounding."""
-    actual = sorted((_plain(row) for row in frame.collect()), key=_order)
+    """The frame holds exactly these rows."""
+    assert_same_rows(frame.collect(), expected)
+
+
+def assert_same_rows(rows, expected):
+    """The rows are equal apart from their order. Floats may differ by rounding."""
+    actual = sorted((_plain(row) for row in rows), key=_order)
     wanted = sorted((_plain(row) for row in expected), key=_order)
     for found, row in zip(actual, wanted):
         assert len(found) == len(row) and all(map(_close, found, row)), f"{found} != {row}"
@@ -25,9 +25,9 @@ def column(frame, name):
 
 
 def plan_of(frame):
-    with _STDOUT, redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The text that ``explain("formatted")`` prints. Capturing that would not be thread-safe."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from linernotes.cli import query_functions
 from linernotes.plans import tracks
 from linernotes.sources.tables import read_table
+from tests.support.ahead import run_ahead
 from tests.support.catalogue import write_tables
 from tests.support.frames import plan_of, settings
 
@@ -21,33 +22,32 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_catalogue(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all frames that a job writes on its way to its result."""
-    plans = []
+@pytest.fixture(scope="class")
+def rows_from_nothing(request, shuffling_spark, tmp_path_factory):
+    """Run each job on empty tables, checking the plan of its result and of all that it writes."""
+    empty = write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)
     create_writer = DataFrameWriter.__init__
 
-    def record(writer, frame):
-        plans.append(plan_of(frame))
-        create_writer(writer, frame)
+    def checked(frame):
+        plan = plan_of(frame)
+        assert not [node for node in NEVER if node in plan]
+        return frame
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
+    def run(name):
+        return checked(QUERIES[name](shuffling_spark, empty.folder)).collect()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            DataFrameWriter, "__init__", lambda writer, frame: create_writer(writer, checked(frame))
+        )
+        with run_ahead(request, run) as futures:
+            yield futures
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_handles_empty_tables_and_forces_no_broadcast_or_cross_join(
-    spark, no_broadcast, empty_catalogue, written_plans, name
-):
-    result = QUERIES[name](spark, empty_catalogue.folder)
-    for plan in [*written_plans, plan_of(result)]:
-        assert not [node for node in NEVER if node in plan]
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+class TestEveryJob:
+    def test_empty_input_and_no_forced_broadcast(self, request, rows_from_nothing, name):
+        assert len(rows_from_nothing[request.node].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["plan_retries", "plan_discography_requests"])
