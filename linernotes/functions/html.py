@@ -1,8 +1,8 @@
 """Tables, links and text from HTML, as expressions that run in the JVM.
 
 Spark's XPath functions reject ordinary HTML, so these are regular expressions. They ignore tag
-case and attribute quoting, and accept rows and cells without end tags. Their loops are possessive,
-so a long page can neither overflow the stack nor cause runaway backtracking.
+case and attribute quoting, and accept rows and cells without end tags. Repeated groups are
+possessive, which Java matches without recursion, so a page may be of any length.
 """
 
 import json
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.expressions import let
 
+# Pieces of HTML syntax. A ">" within a quoted attribute value does not end its tag.
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
 _ANY_TAG = rf"<(?:/?[A-Za-z]{_REST_OF_TAG}|[!?][^>]*+>)"
@@ -65,7 +66,7 @@ def has_table_end(html: Column) -> Column:
 
 
 def first_table(page: Column, css_class: str) -> Column:
-    """The inside of the first table with exactly this class; empty if missing or unclosed."""
+    """The first table with exactly this class, less its start tag; empty if absent or unclosed."""
     classes = r"\s++".join(css_class.split())
     value = rf"""(?:"\s*+{classes}\s*+"|'\s*+{classes}\s*+')"""
     before = rf"\A(?:[^<]++|{_NOT_CONTENT}|<(?!{_up_to_value('table', 'class')}{value}))*+"

@@ -38,23 +38,27 @@ def stage_catalog(
     Rows that break a unique key stay in their table and are listed in ``key_violations``.
     """
     spark = store.spark
-    with scratch_scope(), store.publish() as draft:
-        bands, albums, tracks = run_together(
-            spark,
-            lambda: csv.read_extract(spark, bands_csv, csv.BANDS_CSV),
-            lambda: csv.read_extract(spark, albums_csv, csv.ALBUMS_CSV),
-            lambda: csv.read_extract(spark, tracks_csv, csv.TRACKS_CSV),
-        )
+
+    def bands() -> None:
+        records = csv.read_extract(spark, bands_csv, csv.BANDS_CSV)
+        staged = stage_bands(records.accepted)
+        draft.replace_all(stg_bands=staged, bands_quarantine=records.rejected)
         run_together(
             spark,
-            lambda: _load_bands_and_genres(bands.accepted, draft, rules),
-            lambda: load_tracks([tracks], draft),
-            lambda: draft.replace_all(
-                stg_albums=stage_albums(albums.accepted),
-                albums_quarantine=albums.rejected,
-                bands_quarantine=bands.rejected,
-            ),
+            lambda: draft.replace("stg_countries", stage_countries(draft.read("stg_bands"))),
+            lambda: _load_genres(draft, rules),
         )
+
+    def albums() -> None:
+        records = csv.read_extract(spark, albums_csv, csv.ALBUMS_CSV)
+        staged = stage_albums(records.accepted)
+        draft.replace_all(stg_albums=staged, albums_quarantine=records.rejected)
+
+    def tracks() -> None:
+        load_tracks([csv.read_extract(spark, tracks_csv, csv.TRACKS_CSV)], draft)
+
+    with scratch_scope(), store.publish() as draft:
+        run_together(spark, bands, albums, tracks)
         draft.replace("key_violations", audits.staging_key_violations(draft))
     band_genres_view(draft.read("stg_band_genres"), draft.read("stg_genres"))
     return draft
@@ -148,18 +152,9 @@ def band_genres_view(stg_band_genres: DataFrame, stg_genres: DataFrame) -> DataF
     return view
 
 
-def _load_bands_and_genres(bands: DataFrame, draft: Draft, rules: GenreRules) -> None:
-    """The tables that derive from the bands. Each is read back by the next, not recomputed."""
-    draft.replace("stg_bands", stage_bands(bands))
-    stg_bands = draft.read("stg_bands")
-    run_together(
-        draft.store.spark,
-        lambda: draft.replace("stg_countries", stage_countries(stg_bands)),
-        lambda: _load_genres(band_tags(stg_bands, "stg_band_id", rules=rules), draft),
-    )
-
-
-def _load_genres(tags: DataFrame, draft: Draft) -> None:
+def _load_genres(draft: Draft, rules: GenreRules) -> None:
+    """The four genre tables. Each is read back by the next, not recomputed."""
+    tags = band_tags(draft.read("stg_bands"), "stg_band_id", rules=rules)
     draft.replace("stg_band_genres", distinct_with_id(tags, "stg_band_genre_id"))
     tags = draft.read("stg_band_genres")
     draft.replace("stg_genres", stage_genres(tags))

@@ -21,6 +21,7 @@ from linernotes.sources.tables import empty_table
 
 DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -67,7 +67,9 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without an ``interval``, stop when the input runs out."""
-        stored = self.store.current()
+        stored, checkpoint = self.store.current(), f"{self.store.root}/_checkpoint"
+        if stored.version and not SharedPath(self.store.spark, checkpoint).exists():
+            raise FileNotFoundError(f"{checkpoint} is gone, so the stored output cannot be resumed")
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal stored
@@ -76,7 +78,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(on_batch)
             .start()

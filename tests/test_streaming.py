@@ -8,6 +8,7 @@ import pytest
 
 from linernotes import schemas
 from linernotes.queries import streams
+from linernotes.sources.store import TableStore
 from linernotes.sources.tables import empty_table
 from linernotes.streaming import catalog, crawl
 from linernotes.streaming.job import read_stream
@@ -107,6 +108,13 @@ def test_rejected_listing_entries_are_quarantined(spark, tmp_path):
     assert column(job.store.current().read("quarantine"), "reason") == ["bad_id"]
 
 
+def test_output_without_its_checkpoint_is_not_resumed(spark, sample, tmp_path):
+    with TableStore(spark, str(tmp_path), {}).publish() as draft:
+        draft.last_batch = 5
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        streams.stream_retry_queue(spark, sample.folder, str(tmp_path))
+
+
 def test_compaction_keeps_the_result(spark, awkward_catalogue, tmp_path):
     landing = f"{awkward_catalogue.folder}/responses.parquet"
     responses = read_stream(spark, landing, schemas.RESPONSES, {"maxFilesPerTrigger": "1"})
