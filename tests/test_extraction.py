@@ -12,6 +12,7 @@ from tests.support import brute_force, pages
 from tests.support.catalogue import write_file, write_tables
 from tests.support.frames import assert_rows, column
 
+# A made-up crawl with one flaw at every stage.
 CRAWL = [
     pages.response(pages.listing_url("A"), pages.listing(pages.entry(1, "One"), ["no link"])),
     pages.response(pages.listing_url("B"), "Back soon"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.genres import DEFAULT_RULES, PHASES, genre_tags, hyphenate
 
+# The descriptions, with their typos and look-alike letters, are made up for the tests.
 CASES = {
     "Death Metal": "death",
     "Melodic Death/Black Metal": "melodic death black",

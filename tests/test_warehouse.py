@@ -1,4 +1,4 @@
-"""A five-band catalogue on its way from CSV files through staging and loads to the reports."""
+"""Five made-up bands on their way from CSV files through staging and loads to the reports."""
 
 import csv
 
