@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linernotes.analytics.genres import GenreSets, genres_by_band
 from linernotes.models.holdout import is_held_out
 from linernotes.operators.joins import balanced_join, never_broadcast
-from linernotes.operators.numbering import number_in_order
+from linernotes.operators.numbering import distinct_with_id, number_in_order
 from linernotes.operators.rows import spread, top_per_group, union_all
 from linernotes.sources.scratch import materialize
 
@@ -58,26 +58,33 @@ def suggest_genres(bands: DataFrame, count: int = 5) -> DataFrame:
     """
     bands = materialize(bands)
     catalogue = GenreSets(bands)
-    popularity = number_in_order(catalogue.genre_sizes(), "place", [F.desc("bands"), "node"], 1)
-    needed = F.sequence(F.lit(1), (F.size("genres") + count).cast("long"))
-    slots = spread(catalogue.sets, "genres").select("genres", F.explode(needed).alias("rank"))
-    by_popularity = popularity.select(
-        F.col("place").alias("rank"), F.col("node").alias("genre_name"), "place"
-    )
-    popular = balanced_join(never_broadcast(slots), by_popularity, ["rank"])
-    companions = balanced_join(
-        never_broadcast(slots.withColumn("node", F.explode("genres"))),
-        _companions(catalogue, popularity),
-        ["node", "rank"],
-    )
+    sets = materialize(distinct_with_id(catalogue.sets.select("genres"), "set"))
     scored = (
-        union_all([companions, popular])
-        .where(~F.array_contains("genres", F.col("genre_name")))
-        .groupBy("genres", "genre_name", "place")
-        .agg(F.max("score").alias("score"))
+        _candidates(sets.withColumn("depth", F.size("genres") + count), catalogue)
+        .groupBy("set", "genre_name")
+        .agg(*(F.max(name).alias(name) for name in ("score", "place", "held")))
+        .where(F.col("held").isNull())
+    )
+    best = top_per_group(scored, ["set"], [F.desc_nulls_last("score"), "place"], count)
+    suggested = balanced_join(bands, best.join(sets, "set"), ["genres"])
+    return suggested.select("band_id", "rank", "genre_name")
+
+
+def _candidates(sets: DataFrame, catalogue: GenreSets) -> DataFrame:
+    """Per ``set``: its own genres marked as ``held``, their companions, and the popular genres."""
+    popularity = number_in_order(catalogue.genre_sizes(), "place", [F.desc("bands"), "node"], 1)
+    popular = popularity.selectExpr("place AS rank", "node AS genre_name", "place")
+    held = spread(sets.select("set", "depth", F.explode("genres").alias("node")), "set", "node")
+    ranks = F.explode(F.sequence(F.lit(1), "depth")).alias("rank")
+    per_set = never_broadcast(sets.select("set", ranks))
+    per_genre = never_broadcast(held.select("set", "node", ranks))
+    return union_all(
+        [
+            held.select("set", F.col("node").alias("genre_name"), F.lit(True).alias("held")),
+            balanced_join(per_genre, _companions(catalogue, popularity), ["node", "rank"]),
+            balanced_join(per_set, popular, ["rank"]),
+        ]
     )
-    best = top_per_group(scored, ["genres"], [F.desc_nulls_last("score"), "place"], count)
-    return balanced_join(bands, best, ["genres"]).select("band_id", "rank", "genre_name")
 
 
 def _companions(catalogue: GenreSets, popularity: DataFrame) -> DataFrame:

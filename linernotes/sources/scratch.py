@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives the loss of any executor, fixes values that a recomputation could change,
-and gives the optimizer a true size for whatever is planned on top of it.
+and gives the optimizer a measured size for whatever is planned on top of it.
 """
 
 import tempfile
@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from linernotes.session import is_local
 from linernotes.sources.filesystem import SharedPath
 
+# Broadcasts are decided by file size. Dictionary encoding can shrink repetitive rows without limit,
+# whereas Snappy alone saves a factor of about twenty at best.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scope_tables: ContextVar[list[SharedPath] | None] = ContextVar("scope_tables", default=None)
 
 
@@ -42,7 +50,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, store it in the shared folder, and return the stored copy."""
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    frame.write.options(**_WRITE_OPTIONS).parquet(folder)
     if (made := _scope_tables.get()) is not None:
         made.append(SharedPath(spark, folder))
     return spark.read.schema(frame.schema).parquet(folder)

@@ -117,3 +117,10 @@ def test_suggestions_restore_hidden_genres(spark, large_sample):
     hidden = {(b, name) for b, held in visible_genres(sets).items() for name in sets[b] - held}
     suggested = predictions.suggest_band_genres(spark, large_sample.folder).drop("rank").collect()
     assert len(hidden & set(map(tuple, suggested))) >= 0.4 * len(hidden)
+
+
+def test_a_band_with_very_many_genres_gets_suggestions(spark):
+    bands = [(1, [f"genre {number:04d}" for number in range(1000)]), (2, ["genre 0999", "polka"])]
+    frame = spark.createDataFrame(bands, "band_id long, genres array<string>")
+    expected = [(1, 1, "polka"), (2, 1, "genre 0000"), (2, 2, "genre 0001")]
+    assert_rows(genre_styles.suggest_genres(frame, count=2), expected)
