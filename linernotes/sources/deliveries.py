@@ -1,7 +1,8 @@
 """Extract files that were delivered as text, one whole CSV file per ``csv_files`` row.
 
 Deliveries come from outside, so integers must be plain digits, and each tracks file may order its
-columns differently. A file is cut into records where it lies; nothing is shuffled.
+columns differently. Files are parsed where they lie; only the records of a large one are shuffled,
+so that all tasks share it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from linernotes import schemas
 from linernotes.functions.expressions import let
 from linernotes.functions.fields import parse_id, parse_track_number
-from linernotes.operators.rows import Screened, quarantine_columns, union_all
+from linernotes.operators.rows import Screened, quarantine_columns, spread, union_all
 from linernotes.sources.csv import DIALECT, LAYOUTS, MISSHAPEN, CsvLayout, text_schema
 from linernotes.sources.scratch import materialize
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 # A record is a run of fields up to a line end that is not within quotes. Blank lines hold none.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
@@ -62,13 +65,19 @@ def _records(csv_files: DataFrame, layout: CsvLayout) -> DataFrame:
     """Each ``record`` below a header, its ``fields``, and the ``places`` of the columns."""
     text = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
     records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    return (
-        csv_files.where(F.col("kind") == layout.kind)
-        .withColumn("places", _places(F.regexp_extract(text, _RECORD, 0), layout))
-        .select("file_id", "places", F.posexplode(records).alias("index", "record"))
-        .where(F.col("index") > 0)
-        .withColumn("fields", _fields(F.col("record"), layout))
-    )
+
+    def cut(files: DataFrame) -> DataFrame:
+        return (
+            files.where(F.col("kind") == layout.kind)
+            .withColumn("places", _places(F.regexp_extract(text, _RECORD, 0), layout))
+            .select("file_id", "places", F.posexplode(records).alias("index", "record"))
+            .where(F.col("index") > 0)
+        )
+
+    large = F.octet_length("content") > LARGE_FILE_BYTES
+    shared_out = spread(cut(csv_files.where(large)), "file_id", "index")
+    every_record = cut(csv_files.where(~large)).union(shared_out)
+    return every_record.withColumn("fields", _fields(F.col("record"), layout))
 
 
 def _places(header: Column, layout: CsvLayout) -> Column:
