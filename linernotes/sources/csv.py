@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from linernotes import schemas
 from linernotes.operators.rows import Screened, quarantine_columns
+from linernotes.sources.csv_blocks import records_from_lines
 from linernotes.sources.scratch import materialize
 from linernotes.sources.store import FileFormat
 from linernotes.sources.tables import empty_table
@@ -25,7 +26,9 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A file that may hold line breaks is read by one task, so none is written very large.
+# Spark gives a file that may hold line breaks to one task, so none is written very large. Larger
+# files from elsewhere are shared among tasks, at the price of a shuffle.
+ONE_TASK_BYTES = 512 * 2**20
 CSV = FileFormat(
     "csv", {**DIALECT, "header": "true", "multiLine": "true", "maxRecordsPerFile": "1000000"}
 )
@@ -56,15 +59,21 @@ TRACKS_CSV = CsvLayout("tracks", schemas.TRACK_ROWS, by_header=True)
 LAYOUTS = (BANDS_CSV, ALBUMS_CSV, TRACKS_CSV)
 
 
-def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -> Screened:
+def read_extract(
+    spark: SparkSession,
+    paths: Sequence[str],
+    layout: CsvLayout,
+    one_task_bytes: int = ONE_TASK_BYTES,
+) -> Screened:
     """Read an extract from CSV files or folders, parsing them once into a scratch table.
 
     A record is rejected if it has the wrong number of fields, or no integer where one belongs.
-    Files that are bound by header must all have the same one.
+    Files that are bound by header must all have the same one. A file of more than
+    ``one_task_bytes`` is shared among tasks.
     """
     if not paths:
         return Screened(empty_table(spark, layout.schema), empty_table(spark, schemas.QUARANTINE))
-    records = _read_text_columns(spark, list(paths), layout)
+    records = _read_text_columns(spark, list(paths), layout, one_task_bytes)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in layout.schema}
     reason = F.when(F.col(MISSHAPEN).isNotNull(), "field_count")
     for name in layout.integer_columns:
@@ -77,7 +86,9 @@ def read_extract(spark: SparkSession, paths: Sequence[str], layout: CsvLayout) -
     return Screened.split(materialize(checked))
 
 
-def _read_text_columns(spark: SparkSession, paths: list[str], layout: CsvLayout) -> DataFrame:
+def _read_text_columns(
+    spark: SparkSession, paths: list[str], layout: CsvLayout, one_task_bytes: int
+) -> DataFrame:
     """The records as text under the layout's column names, with the ``file`` they are in."""
     options = {**CSV.options, "columnNameOfCorruptRecord": MISSHAPEN}
     header = names = layout.schema.names
@@ -89,7 +100,26 @@ def _read_text_columns(spark: SparkSession, paths: list[str], layout: CsvLayout)
     records = spark.read.options(**options, enforceSchema=not layout.by_header).csv(
         paths, text_schema(header)
     )
-    return records.select("*", "_metadata.file_path").toDF(*names, MISSHAPEN, "file")
+    # Spark applies a filter on file size to the listing, so each file is read one way only.
+    large = F.col("_metadata.file_size") > one_task_bytes
+    records = records.where(~large).select("*", "_metadata.file_path")
+    lines = spark.read.text(paths, lineSep="\n").where(large)
+    if not lines.isEmpty():
+        records = records.union(_parse_large_files(lines, header, layout))
+    return records.toDF(*names, MISSHAPEN, "file")
+
+
+def _parse_large_files(lines: DataFrame, header: list[str], layout: CsvLayout) -> DataFrame:
+    """The fields of each record in file order, the record if it is misshapen, and its file."""
+    names = layout.schema.names
+    options = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN}
+    row = F.from_csv("text", text_schema(names).simpleString(), options)
+    wanted = ~F.col("is_header")
+    if layout.by_header:
+        foreign = F.col("is_header") & (F.array(*(row[name] for name in names)) != F.lit(header))
+        complaint = F.concat(F.lit(f"the header must be {header}: "), "file")
+        wanted = F.when(foreign, F.raise_error(complaint)).otherwise(wanted)
+    return records_from_lines(lines).where(wanted).withColumn("row", row).select("row.*", "file")
 
 
 def text_schema(names: Sequence[str]) -> StructType:

@@ -1,0 +1,116 @@
+"""Cutting very large CSV files into records, with all tasks sharing each file.
+
+A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell
+whether it is within quotes. Each block of lines is therefore followed under both assumptions. One
+row per block then settles which is true, and lines that end within quotes are joined to the next.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from linernotes.operators.joins import balanced_join
+from linernotes.operators.rows import union_all
+from linernotes.sources.scratch import materialize
+
+# Whole fields, then one whose quotes stay open. A quote within an unquoted field is ordinary text.
+_QUOTED = r'(?:"[^"]*+")*+'
+_LEFT_OPEN = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
+_BLANK = ("", "\r")
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """``(file, is_header, text)`` for each record that is not blank, without its line end.
+
+    ``lines`` comes straight from Spark's text source, with a line feed as ``lineSep``.
+    """
+    whole = ~F.col("starts_open") & ~F.col("ends_open")
+    pieces = _with_quote_state(lines)
+    within_blocks = materialize(_join_up(pieces.where(~whole), "file", "block"))
+    # At most two pieces per block are left.
+    across_blocks = _join_up(within_blocks.where(~whole), "file")
+    return (
+        union_all([pieces.where(whole), within_blocks.where(whole), across_blocks])
+        .where(~F.col("text").isin(*_BLANK))
+        .select("file", "is_header", F.rtrim("text", F.lit("\r")).alias("text"))
+    )
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Each line with its ``place`` in the file, and whether it starts and ends within quotes."""
+    text, block = F.col("text"), F.col("block")
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    has_quote, filled = text.contains('"'), ~text.isin(*_BLANK)
+    effects = {
+        "if_closed": has_quote & text.rlike(_LEFT_OPEN),
+        "if_open": ~has_quote | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN),
+    }
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    surroundings = {
+        "before_if_closed": F.lag("if_closed", 1, False).over(in_block),
+        "before_if_open": F.lag("if_open", 1, True).over(in_block),
+        "is_header": (block == 0) & filled & (F.count_if(filled).over(in_block) == 1),
+        "is_last": F.lead("line").over(in_block).isNull(),
+    }
+    followed = materialize(_follow(placed.withColumns(effects), in_block).withColumns(surroundings))
+
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = _follow(followed.where("is_last"), in_file).select(
+        "file", "block", F.lag("if_closed", 1, False).over(in_file).alias("block_open")
+    )
+
+    def settled(if_closed: str, if_open: str) -> Column:
+        return F.when(F.col("block_open"), F.col(if_open)).otherwise(F.col(if_closed))
+
+    return balanced_join(followed, materialize(blocks), ["file", "block"]).select(
+        "file",
+        "block",
+        F.struct("block", "line").alias("place"),
+        "is_header",
+        "text",
+        settled("before_if_closed", "before_if_open").alias("starts_open"),
+        settled("if_closed", "if_open").alias("ends_open"),
+    )
+
+
+def _follow(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Extend the effect of each step back to the start of its window.
+
+    ``if_closed`` and ``if_open`` tell whether quotes are open after a step, given their state
+    before it. A step keeps that state, flips it or forces it, so only the last forced state and
+    the flips since then count.
+    """
+    if_closed, if_open, flips = F.col("if_closed"), F.col("if_open"), F.col("flips")
+    forced = F.when(if_closed == if_open, if_closed.cast("int") + flips)
+
+    def open_from(start: int) -> Column:
+        return (F.coalesce("forced", F.lit(start)) + flips) % 2 == 1
+
+    return (
+        steps.withColumn("flips", F.count_if(if_closed & ~if_open).over(window))
+        .withColumn("forced", F.last(forced, ignorenulls=True).over(window))
+        .withColumns({"if_closed": open_from(0), "if_open": open_from(1)})
+        .drop("flips", "forced")
+    )
+
+
+def _join_up(pieces: DataFrame, *scope: str) -> DataFrame:
+    """Join the consecutive pieces of each record, as far as they lie in the same ``scope``."""
+    record = F.count_if(~F.col("starts_open")).over(Window.partitionBy(*scope).orderBy("place"))
+    texts = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    return (
+        pieces.withColumn("record", record)
+        .groupBy(*scope, "record")
+        .agg(
+            F.min("place").alias("place"),
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(texts, "\n").alias("text"),
+            F.bool_and("starts_open").alias("starts_open"),
+            F.bool_and("ends_open").alias("ends_open"),
+        )
+        .drop("record")
+    )
