@@ -14,7 +14,7 @@ A stopped run leaves only folders that no manifest names. Nothing is ever delete
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -145,6 +145,20 @@ class Draft(Snapshot):
         """Append to several tables, writing them side by side."""
         run_together(self.store.spark, *(partial(self.append, *item) for item in frames.items()))
 
+    def compact(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the table's newest folders as one, passing their rows through ``merge``.
+
+        An older folder joins in only once the newer ones span as many versions as it does, so a
+        table is rewritten whole only when its history has doubled.
+        """
+        folders = self.folders[name]
+        ends = [0, *(int(folder.removeprefix(f"{name}/").partition("-")[0]) for folder in folders)]
+        kept = max(len(folders) - 2, 0)
+        while kept and ends[kept] - ends[kept - 1] <= ends[-1] - ends[kept]:
+            kept -= 1
+        rows = self._load(name, self.paths(name)[kept:])
+        self.folders[name] = [*folders[:kept], self._write(name, merge(rows) if merge else rows)]
+
     def clear(self, *names: str) -> None:
         """Empty the tables without writing a file."""
         for name in names:

@@ -53,8 +53,9 @@ class StreamJob:
     """A stream that feeds the tables of a store, each micro-batch exactly once.
 
     ``add_batch`` appends a batch's changes to a draft. ``merge`` folds the changes of the main
-    ``table`` into current rows of the same schema; after ``compact_after`` batches these replace
-    the changes. ``present`` turns them into the result. The checkpoint lies in the store's folder.
+    ``table`` into rows of the same schema, which can be folded again with other changes.
+    ``present`` turns them into the result. No table keeps more than ``compact_after`` folders.
+    The checkpoint lies in the store's folder.
     """
 
     rows: DataFrame
@@ -105,7 +106,8 @@ class StreamJob:
             return stored
         with scratch_scope(), self.store.publish(stored) as draft:
             self.add_batch(batch, draft)
-            if self.merge and len(draft.paths(self.table)) > self.compact_after:
-                draft.replace(self.table, self.merge(draft.read(self.table)))
+            for name in self.store.schemas:
+                if len(draft.paths(name)) > self.compact_after:
+                    draft.compact(name, self.merge if name == self.table else None)
             draft.last_batch = batch_id
         return draft

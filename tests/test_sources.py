@@ -106,3 +106,16 @@ def test_rows_doubled_by_a_repeated_task_cause_a_new_export(spark, store, monkey
         draft.replace("one", spark.range(10))
     database.export_tables(target, draft, ["one"])
     assert column(target.read("one", "id"), "id") == list(range(10))
+
+
+def test_compaction_spares_a_folder_until_newer_ones_outgrow_it(spark, store):
+    oldest = []
+    for number in range(9):
+        with store.publish() as draft:
+            draft.append("one", spark.range(number, number + 1, numPartitions=1))
+            if len(draft.paths("one")) > 3:
+                draft.compact("one")
+        assert len(draft.paths("one")) <= 3
+        oldest.append(draft.paths("one")[0])
+    assert [oldest.index(folder) for folder in oldest] == [0, 0, 0, 3, 3, 3, 3, 3, 3]
+    assert column(store.current().read("one"), "id") == list(range(9))

@@ -37,6 +37,12 @@ def expected_lags(catalogue):
 BRUTE_FORCE = {"stream_track_ingest": expected_tracks, "stream_album_fetch_lag": expected_lags}
 
 
+def expected_result(catalogue, name):
+    if name in BRUTE_FORCE:
+        return BRUTE_FORCE[name](catalogue)
+    return catalogue.expected(name).fetchall()
+
+
 def forget_commit(root, batch):
     """Leave the checkpoint as if the job had stopped right after storing the batch's output."""
     for path in (root / "_checkpoint" / "commits").glob(f"*{batch}*"):
@@ -73,10 +79,7 @@ def test_shuffled_arrivals_with_restarts_and_a_replay(
         if batch == 1:
             forget_commit(root, batch)
 
-    if name in BRUTE_FORCE:
-        expected = BRUTE_FORCE[name](awkward_catalogue)
-    else:
-        expected = awkward_catalogue.expected(name).fetchall()
+    expected = expected_result(awkward_catalogue, name)
     assert expected
     assert_rows(result, expected)
 
@@ -122,3 +125,21 @@ def test_compaction_keeps_the_result(spark, awkward_catalogue, tmp_path):
     assert_rows(job.run(), awkward_catalogue.expected("stream_retry_queue").fetchall())
     assert job.store.current().last_batch == 2
     assert len(job.store.current().paths("requests")) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "build"),
+    [
+        ("stream_retry_queue", crawl.retry_queue),
+        ("stream_band_upsert", catalog.band_upsert),
+        ("stream_album_fetch_lag", crawl.album_fetch_lag),
+    ],
+)
+def test_partial_compaction_bounds_every_table(spark, awkward_catalogue, tmp_path, name, build):
+    landing, rows = tmp_path / "landing", awkward_catalogue.rows("responses")
+    for batch in range(5):
+        write_file(landing / f"{batch}.parquet", "responses", rows[batch::5])
+    responses = read_stream(spark, str(landing), schemas.RESPONSES, {"maxFilesPerTrigger": "1"})
+    job = replace(build(responses, str(tmp_path / "output")), compact_after=2)
+    assert_rows(job.run(), expected_result(awkward_catalogue, name))
+    assert all(len(folders) <= 2 for folders in job.store.current().folders.values())
