@@ -23,6 +23,7 @@ _HELP = {
     "extracts": "folder with the three extracts",
     "staged": "folder under which the staging tables were published",
     "loaded": "folder under which the warehouse was published",
+    "clustered": "folder under which the clustered tracks were published",
     "output": "folder under which the job publishes its tables",
     "interval": "keep running, with a micro-batch this often, such as '1 minute'",
 }
@@ -73,10 +74,10 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name = parameter.name
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     if parameter.default is parameter.empty:
-        command.add_argument(name, help=_HELP.get(name))
+        command.add_argument(name, type=kind, help=_HELP.get(name))
         return
-    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
     command.add_argument(
         "--" + name.replace("_", "-"),

@@ -14,6 +14,11 @@ from linernotes.sources.store import TableStore, replace_table
 _TRACK = ["track_number", "track_name", "track_length"]
 
 
+def clustered_store(spark: SparkSession, root: str) -> TableStore:
+    """The clustered copy of the tracks under ``root``."""
+    return TableStore(spark, root, {"tracks": TRACK_ROWS})
+
+
 def store_clustered(tracks: DataFrame, root: str) -> DataFrame:
     """Store the tracks in band and album order, and return the stored copy.
 
@@ -34,7 +39,7 @@ def find_tracks(
     spark: SparkSession, root: str, source_band_id: int, source_album_id: int | None = None
 ) -> DataFrame:
     """The tracks of one band, or of one of its albums, from the clustered copy under ``root``."""
-    stored = TableStore(spark, root, {"tracks": TRACK_ROWS}).current().read("tracks")
+    stored = clustered_store(spark, root).current().read("tracks")
     wanted = F.col("source_band_id") == source_band_id
     if source_album_id is not None:
         wanted &= F.col("source_album_id") == source_album_id

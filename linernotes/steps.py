@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.plans import extract, reports, staging, warehouse
+from linernotes.plans import extract, reports, staging, tracks, warehouse
 from linernotes.sources.csv import LAYOUTS
 from linernotes.sources.store import Snapshot, TableStore
 
@@ -35,6 +35,14 @@ def query_warehouse(spark: SparkSession, loaded: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def lookup_tracks(
+    spark: SparkSession, clustered: str, source_band_id: int, source_album_id: int | None = None
+) -> DataFrame:
+    """The tracks of one band, or of one of its albums, from the output of tracks_clustered."""
+    _published(tracks.clustered_store(spark, clustered))
+    return tracks.find_tracks(spark, clustered, source_band_id, source_album_id)
+
+
 def _published(store: TableStore) -> Snapshot:
     """A mistyped folder must not pass for empty input, which would empty the warehouse."""
     snapshot = store.current()

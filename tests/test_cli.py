@@ -38,3 +38,12 @@ def test_stages_run_one_by_one(spark, awkward_catalogue, tmp_path):
 def test_a_folder_without_staging_tables_is_not_loaded(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         cli.main(["load_staged", str(tmp_path / "mistyped"), str(tmp_path / "warehouse")])
+
+
+def test_tracks_are_looked_up_in_the_clustered_copy(spark, sample, tmp_path):
+    clustered, result = str(tmp_path / "clustered"), str(tmp_path / "result")
+    cli.main(["tracks_clustered", sample.folder, "--output", clustered])
+    cli.main(["lookup_tracks", clustered, "77", "--save", result])
+    expected = sample.query("SELECT * FROM track_rows WHERE source_band_id = 77")
+    assert expected
+    assert_rows(spark.read.parquet(result), expected)
