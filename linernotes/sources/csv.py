@@ -27,7 +27,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # Spark gives a file that may hold line breaks to one task, so none is written very large. Larger
-# files from elsewhere are shared among tasks, at the price of a shuffle.
+# files from elsewhere are shared among tasks, at the price of a stored copy of their lines.
 ONE_TASK_BYTES = 512 * 2**20
 CSV = FileFormat(
     "csv", {**DIALECT, "header": "true", "multiLine": "true", "maxRecordsPerFile": "1000000"}
@@ -116,9 +116,9 @@ def _parse_large_files(lines: DataFrame, header: list[str], layout: CsvLayout) -
     row = F.from_csv("text", text_schema(names).simpleString(), options)
     wanted = ~F.col("is_header")
     if layout.by_header:
-        foreign = F.col("is_header") & (F.array(*(row[name] for name in names)) != F.lit(header))
+        foreign = F.array(*(row[name] for name in names)) != F.lit(header)
         complaint = F.concat(F.lit(f"the header must be {header}: "), "file")
-        wanted = F.when(foreign, F.raise_error(complaint)).otherwise(wanted)
+        wanted = F.when(wanted, True).when(foreign, F.raise_error(complaint)).otherwise(False)
     return records_from_lines(lines).where(wanted).withColumn("row", row).select("row.*", "file")
 
 

@@ -3,12 +3,14 @@
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell
 whether it is within quotes. Each block of lines is therefore followed under both assumptions. One
 row per block then settles which is true, and lines that end within quotes are joined to the next.
+Only lines that hold a quote are followed, and without their text.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import balanced_join
+from linernotes.operators.numbering import expand_range
 from linernotes.operators.rows import union_all
 from linernotes.sources.scratch import materialize
 
@@ -16,15 +18,29 @@ from linernotes.sources.scratch import materialize
 _QUOTED = r'(?:"[^"]*+")*+'
 _LEFT_OPEN = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
 _BLANK = ("", "\r")
+_MARKS = ["is_header", "starts_open", "ends_open"]
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """``(file, is_header, text)`` for each record that is not blank, without its line end.
 
-    ``lines`` comes straight from Spark's text source, with a line feed as ``lineSep``.
+    ``lines`` comes straight from Spark's text source, with a line feed as ``lineSep``. They are
+    stored first, so that their numbers cannot change when a task is run again.
     """
+    numbered = materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            F.col("value").alias("text"),
+        )
+    )
+    pieces = (
+        numbered.join(materialize(_marks(numbered)), "line", "left")
+        .fillna(False, _MARKS)
+        .withColumn("place", F.struct("block", "line"))
+    )
     whole = ~F.col("starts_open") & ~F.col("ends_open")
-    pieces = _with_quote_state(lines)
     within_blocks = materialize(_join_up(pieces.where(~whole), "file", "block"))
     # At most two pieces per block are left.
     across_blocks = _join_up(within_blocks.where(~whole), "file")
@@ -35,45 +51,56 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Each line with its ``place`` in the file, and whether it starts and ends within quotes."""
-    text, block = F.col("text"), F.col("block")
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
+def _marks(lines: DataFrame) -> DataFrame:
+    """Each ``line`` that is a header, or that starts or ends within quotes."""
+    filled = F.when(~F.col("text").isin(*_BLANK), F.col("line"))
+    blocks = materialize(
+        lines.groupBy("file", "block").agg(
+            F.min("line").alias("first"), F.max("line").alias("last"), F.min(filled).alias("filled")
+        )
     )
-    has_quote, filled = text.contains('"'), ~text.isin(*_BLANK)
-    effects = {
-        "if_closed": has_quote & text.rlike(_LEFT_OPEN),
-        "if_open": ~has_quote | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN),
-    }
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    surroundings = {
-        "before_if_closed": F.lag("if_closed", 1, False).over(in_block),
-        "before_if_open": F.lag("if_open", 1, True).over(in_block),
-        "is_header": (block == 0) & filled & (F.count_if(filled).over(in_block) == 1),
-        "is_last": F.lead("line").over(in_block).isNull(),
-    }
-    followed = materialize(_follow(placed.withColumns(effects), in_block).withColumns(surroundings))
+    headers = (
+        blocks.dropna(subset="filled")
+        .groupBy("file")
+        .agg(F.min_by("filled", "block").alias("line"), F.lit(True).alias("is_header"))
+    )
+    line, start, end = F.col("line"), F.col("start"), F.col("end")
+    quoted = (
+        expand_range(_open_stretches(lines, blocks), start, end, "line")
+        .where(line.between(F.col("first"), F.col("last")))
+        .select(line, (line > start).alias("starts_open"), (line < end).alias("ends_open"))
+    )
+    flags = (F.bool_or(name).alias(name) for name in _MARKS)
+    return union_all([headers, quoted]).groupBy("line").agg(*flags)
+
 
+def _open_stretches(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(start, end)``: a line that leaves quotes open, and the next one that holds a quote.
+
+    Either may lie just outside its block, whose ``first`` and ``last`` line are given too.
+    """
+    key, text = ["file", "block"], F.col("text")
+    quotes = lines.where(text.contains('"')).select(
+        *key,
+        F.col("line").alias("start"),
+        text.rlike(_LEFT_OPEN).alias("if_closed"),
+        F.concat(F.lit('"'), text).rlike(_LEFT_OPEN).alias("if_open"),
+    )
+    entries = blocks.select(*key, F.col("first") - 1, F.lit(False), F.lit(True))
+    in_block = Window.partitionBy(*key).orderBy("start")
+    steps = materialize(
+        _follow(quotes.union(entries), in_block).withColumn("end", F.lead("start").over(in_block))
+    )
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = _follow(followed.where("is_last"), in_file).select(
-        "file", "block", F.lag("if_closed", 1, False).over(in_file).alias("block_open")
+    settled = (
+        _follow(steps.where(F.isnull("end")), in_file)
+        .select(*key, F.lag("if_closed", 1, False).over(in_file).alias("entered_open"))
+        .join(blocks, key)
     )
-
-    def settled(if_closed: str, if_open: str) -> Column:
-        return F.when(F.col("block_open"), F.col(if_open)).otherwise(F.col(if_closed))
-
-    return balanced_join(followed, materialize(blocks), ["file", "block"]).select(
-        "file",
-        "block",
-        F.struct("block", "line").alias("place"),
-        "is_header",
-        "text",
-        settled("before_if_closed", "before_if_open").alias("starts_open"),
-        settled("if_closed", "if_open").alias("ends_open"),
+    return (
+        balanced_join(steps, materialize(settled), key)
+        .where(F.when(F.col("entered_open"), F.col("if_open")).otherwise(F.col("if_closed")))
+        .select("start", F.coalesce("end", F.col("last") + 1).alias("end"), "first", "last")
     )
 
 
