@@ -69,11 +69,14 @@ def track_ingest(
     unfinished = materialize(crawl.unfinished_albums(albums, tracks))
 
     def add_batch(batch: DataFrame, draft: Draft) -> None:
+        # Stored URLs have a measured size, so a small batch need not shuffle all unfinished albums.
+        landed = materialize(batch.select(F.col("url").alias("album_url")).distinct())
+        waiting = materialize(balanced_join(unfinished, landed, ["album_url"], "left_semi"))
         entries = pages.track_entries(F.col("table")).alias("entries")
-        parsed = extract.album_pages(unfinished, batch).select(
+        parsed = extract.album_pages(waiting, batch).select(
             "album_url", "status", "attempt", entries
         )
-        draft.append("albums", balanced_join(unfinished, parsed, ["album_url"]))
+        draft.append("albums", balanced_join(waiting, parsed, ["album_url"]))
 
     def merge(changes: DataFrame) -> DataFrame:
         return crawl.best_responses(changes, crawl.ALBUM_COLUMNS)
