@@ -1,6 +1,6 @@
 """All pairs of sets above a Jaccard threshold, without comparing all that share an element."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.expressions import jaccard
@@ -33,31 +33,62 @@ def similar_set_pairs(
     too_long = sizes.where(F.col("size") > longest_array)
     short = balanced_join(hashed, too_long, ["owner"], "left_anti")
     long_or_nearly = sizes.where(F.col("size") > longest_array * threshold)
-    long_pairs = _pairs_by_rows(rows, long_or_nearly).where(
+    long_pairs = _pairs_by_rows(rows, long_or_nearly, threshold).where(
         (F.col("larger_size") > longest_array) & (F.col("jaccard") >= threshold)
     )
     return _pairs_of_short_sets(short, threshold).union(long_pairs.drop("larger_size"))
 
 
-def _pairs_by_rows(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(first, second, jaccard, larger_size)`` for the few sets listed in ``sizes``."""
+def _pairs_by_rows(rows: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """``(first, second, jaccard, larger_size)`` for the sets in ``sizes`` that may be similar.
+
+    Sets meet without their commonest elements, which costs similar ones at most half the overlap
+    that they need. Only those that still show the other half are compared in full.
+    """
     shared, first_size, second_size = F.col("count"), F.col("first_size"), F.col("second_size")
-    listed = balanced_join(rows, sizes, ["owner"], "left_semi")
-    return (
-        member_pairs(listed.toDF("member", "group"))
+    larger_size = F.greatest(first_size, second_size)
+    listed = materialize(balanced_join(rows, sizes, ["owner"], "left_semi"))
+    candidates = materialize(
+        member_pairs(_without_commonest(listed, threshold / 2).toDF("member", "group"))
         .groupBy("first", "second")
         .count()
         .join(sizes.toDF("first", "first_size"), "first")
         .join(sizes.toDF("second", "second_size"), "second")
+        .where(shared >= F.floor(larger_size * threshold / 2))
+        .drop("count")
+    )
+    return (
+        many_to_many_join(listed.toDF("first", "element"), candidates, ["first"])
+        .join(listed.toDF("second", "element"), ["second", "element"], "left_semi")
+        .groupBy(*candidates.columns)
+        .count()
         .select(
             "first",
             "second",
             (shared / (first_size + second_size - shared)).alias("jaccard"),
-            F.greatest(first_size, second_size).alias("larger_size"),
+            larger_size.alias("larger_size"),
         )
     )
 
 
+def _without_commonest(rows: DataFrame, share: float) -> DataFrame:
+    """``(owner, element)`` rows without up to ``share`` of each set, most widely held first."""
+    holders = rows.groupBy("element").agg(F.count("*").alias("holders"))
+    rated = materialize(balanced_join(rows, holders, ["element"]))
+    per_set, elements = Window.partitionBy("owner"), F.sum("count")
+    as_common = elements.over(per_set.orderBy(F.desc("holders"))) / elements.over(per_set)
+    cuts = (
+        rated.groupBy("owner", "holders")
+        .count()
+        .withColumn("as_common", as_common)
+        .where(F.col("as_common") > share)
+        .groupBy("owner")
+        .agg(F.max("holders").alias("cut"))
+    )
+    kept = balanced_join(rated, cuts, ["owner"]).where(F.col("holders") <= F.col("cut"))
+    return materialize(kept.select("owner", "element"))
+
+
 def _pairs_of_short_sets(hashed: DataFrame, threshold: float) -> DataFrame:
     """Compare each distinct set once, then hand the matches on to all of its owners."""
     fingerprint = F.struct(*(F.xxhash64(F.lit(seed), "elements") for seed in (1, 2)))

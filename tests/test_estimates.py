@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.analytics import sketches
+from linernotes.operators import similar_sets
+from linernotes.operators.pairs import member_pairs
 from linernotes.operators.similar_sets import similar_set_pairs
 from linernotes.queries import releases
 from tests.support import brute_force
@@ -80,3 +82,20 @@ def test_similar_sets_of_every_size_are_all_found(spark, longest_array):
     pairs = [(a, b, brute_force.jaccard(sets[a], sets[b])) for a, b in combinations(range(200), 2)]
     found = similar_set_pairs(elements, 0.7, longest_array)
     assert_rows(found, [pair for pair in pairs if pair[2] >= 0.7])
+
+
+def test_a_stock_element_does_not_pair_off_all_long_sets(spark, no_broadcast, monkeypatch):
+    listed_pairs = []
+
+    def counted_pairs(members):
+        pairs = member_pairs(members)
+        listed_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similar_sets, "member_pairs", counted_pairs)
+    sets = {owner: [-1, *range(owner * 9, owner * 9 + 9)] for owner in range(300)}
+    sets[300] = sets[0][:-1]
+    rows = [(owner, element) for owner, elements in sets.items() for element in elements]
+    elements = spark.createDataFrame(rows, "owner long, element long")
+    assert_rows(similar_set_pairs(elements, 0.7, longest_array=5), [(0, 300, 0.9)])
+    assert sum(listed_pairs) == 8
