@@ -32,10 +32,13 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file under a passing name and rename it, so it appears whole."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
         with closing(self._system.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._system.rename(pending, self._path):
             raise FileExistsError(self._location)
 

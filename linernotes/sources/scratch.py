@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ _WRITE_OPTIONS = {
 }
 
 _scope_tables: ContextVar[list[SharedPath] | None] = ContextVar("scope_tables", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +55,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.options(**_WRITE_OPTIONS).parquet(folder)
     if (made := _scope_tables.get()) is not None:
         made.append(SharedPath(spark, folder))
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _stored_at[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind frames that ``materialize`` returned. Other frames are left alone.
+
+    Call it once everything that is derived from them has been stored in turn.
+    """
+    for frame in frames:
+        if folder := _stored_at.pop(frame, None):
+            SharedPath(frame.sparkSession, folder).delete_tree()
 
 
 def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
