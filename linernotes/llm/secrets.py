@@ -1,0 +1,217 @@
+"""Finding and redacting credentials, with Spark expressions alone and without a shuffle.
+
+Known shapes are matched by pattern. Others betray themselves by looking random: a window slides
+over every long run of one character class, and the run is reported if the Shannon entropy of some
+window is high for that class and the allow-list does not excuse it.
+"""
+
+import math
+import re
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linernotes.functions.expressions import let, struct_of
+from linernotes.llm.arrays import running, running_totals, span, substrings
+from linernotes.llm.tasks import whole_text
+
+ENTROPY = "entropy"
+PLACEHOLDER = "[SECRET]"
+
+
+@dataclass(frozen=True)
+class Shape:
+    """A known kind of secret. ``value_group`` ends the pattern and has ``min_chars`` or more."""
+
+    kind: str
+    pattern: str
+    min_chars: int
+    value_group: int = 0
+
+
+@dataclass(frozen=True)
+class CharacterClass:
+    """An alphabet, and the entropy in bits from which ``window`` of its characters look random."""
+
+    name: str
+    alphabet: str
+    window: int
+    min_entropy: float
+
+
+SHAPES = (
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_chars=12,
+        value_group=2,
+    ),
+    Shape("access", r"AKIA[A-Z0-9]+", min_chars=18),
+    Shape("hex", r"[0-9a-f]{16,}", min_chars=16),
+)
+
+CHARACTER_CLASSES = (
+    CharacterClass("base16", string.hexdigits, window=20, min_entropy=3.0),
+    CharacterClass("base36", string.ascii_uppercase + string.digits, window=20, min_entropy=3.5),
+    CharacterClass(
+        "base64", string.ascii_letters + string.digits + "+/_-", window=24, min_entropy=4.0
+    ),
+)
+
+# Strings that look random but are not secret. A pattern excuses a candidate if it occurs in it.
+ALLOWED = (
+    # A UUID.
+    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    # A subresource integrity hash.
+    r"^sha(1|256|384|512)-",
+    # Placeholders and spelled-out alphabets.
+    r"(?i:example|placeholder|changeme|abcdefgh|0123456789)",
+    # Words and numbers, as in paths and identifiers.
+    r"^(?:[A-Z]?[a-z]{2,}+|(?:[A-Z]{2,}+|[A-Za-z]?\d++|[A-Za-z])(?![A-Za-z\d])|[+/_-])++$",
+)
+
+
+def find_secrets(
+    text: Column,
+    shapes: Sequence[Shape] = SHAPES,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allowed: Sequence[str] = ALLOWED,
+) -> Column:
+    """An array of ``(start, rule, end, value_start, kind, character_class, entropy)``.
+
+    Positions count code points from 0, and the end is exclusive. The secret itself runs from
+    ``value_start`` to ``end``. Findings are ordered by start and then by ``rule``, their place
+    among the shapes and classes. Those of different rules may overlap. The allow-list never
+    excuses a known shape. A null or empty text has no findings; a long one is scanned whole.
+    """
+
+    def scan(bound: Column) -> Column:
+        known = [_shaped(bound, shape, rule) for rule, shape in enumerate(shapes)]
+        unknown = [
+            _random_looking(bound, one, allowed, rule)
+            for rule, one in enumerate(classes, len(shapes))
+        ]
+        return F.sort_array(F.concat(*known, *unknown))
+
+    return let(whole_text(text), scan)
+
+
+def scan_secrets(documents: DataFrame, **rules: Sequence) -> DataFrame:
+    """Every row, repeated ones too, with its findings as ``secrets``, replacing any such column."""
+    return documents.withColumn("secrets", find_secrets(F.col("text"), **rules))
+
+
+def redact(text: Column, findings: Column, placeholder: str = PLACEHOLDER) -> Column:
+    """``text`` with a placeholder for each secret. Secrets that overlap or touch share one."""
+
+    def without(values: Column, source: Column) -> Column:
+        reaches = running(values["end"], F.greatest)
+        gaps = F.zip_with(reaches, F.array_append(values["start"], F.length(source)), span)
+        kept = F.filter(
+            gaps, lambda gap, at: (gap["start"] < gap["end"]) | (at == 0) | (at == F.size(values))
+        )
+        return F.array_join(substrings(source, kept), placeholder)
+
+    return let(
+        F.sort_array(F.transform(findings, lambda one: span(one["value_start"], one["end"]))),
+        lambda values: F.when(F.size(values) == 0, text).otherwise(
+            let(whole_text(text), lambda source: without(values, source))
+        ),
+    )
+
+
+def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+    """The highest Shannon entropy, in bits, of any ``window`` adjacent characters.
+
+    A window's entropy is ``log2(window) - mass / window``, where the mass is the sum of
+    ``c * log2(c)`` over its character counts. Each step changes two counts and their two terms.
+    """
+    terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 2)])
+
+    def recount(state: Column, symbol: Column, change: int) -> Column:
+        count = state["counts"][symbol]
+        return struct_of(
+            counts=F.transform(
+                state["counts"], lambda old, at: F.when(at == symbol, old + change).otherwise(old)
+            ),
+            mass=state["mass"] + terms[count + change] - terms[count],
+            lowest=state["lowest"],
+        )
+
+    def slide(symbols: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            def close_window(full: Column) -> Column:
+                noted = full.withField("lowest", F.least(full["lowest"], full["mass"]))
+                return recount(noted, symbols[at - window + 1], -1)
+
+            return let(
+                recount(state, symbols[at], 1),
+                lambda grown: F.when(at < window - 1, grown).otherwise(close_window(grown)),
+            )
+
+        empty = struct_of(
+            counts=F.array_repeat(F.lit(0), len(alphabet)), mass=F.lit(0.0), lowest=terms[window]
+        )
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["lowest"]
+
+    symbols = F.transform(F.split(candidate, ""), lambda one: F.position(one, F.lit(alphabet)) - 1)
+    return F.round(math.log2(window) - let(symbols, slide) / window, 6)
+
+
+def _shaped(text: Column, shape: Shape, rule: int) -> Column:
+    def finding(match: Column) -> Column:
+        value = F.regexp_extract(match["text"], shape.pattern, shape.value_group)
+        return _finding(match, rule, shape.kind, value)
+
+    findings = F.transform(_matches(text, shape.pattern), finding)
+    return F.filter(findings, lambda one: one["end"] - one["value_start"] >= shape.min_chars)
+
+
+def _random_looking(
+    text: Column, characters: CharacterClass, allowed: Sequence[str], rule: int
+) -> Column:
+    def finding(match: Column) -> Column:
+        entropy = peak_entropy(match["text"], characters.alphabet, characters.window)
+        return _finding(match, rule, ENTROPY, match["text"], characters.name, entropy)
+
+    candidates = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
+    if allowed:
+        excuse = "|".join(f"(?:{pattern})" for pattern in allowed)
+        candidates = F.filter(candidates, lambda match: ~match["text"].rlike(excuse))
+    findings = F.transform(candidates, finding)
+    return F.filter(findings, lambda one: one["entropy"] >= characters.min_entropy)
+
+
+def _finding(
+    match: Column,
+    rule: int,
+    kind: str,
+    value: Column,
+    character_class: str | None = None,
+    entropy: Column | None = None,
+) -> Column:
+    return struct_of(
+        start=match["end"] - F.length(match["text"]),
+        rule=F.lit(rule),
+        end=match["end"],
+        value_start=match["end"] - F.length(value),
+        kind=F.lit(kind),
+        character_class=F.lit(character_class).cast("string"),
+        entropy=F.lit(entropy).cast("double"),
+    )
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """``(text, end)`` of each leftmost, non-overlapping match, placed by the gaps between them."""
+
+    def locate(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(found))
+        strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
+        ends = F.slice(running_totals(strides), 2, F.size(found))
+        ends = F.when(F.size(found) > 0, ends).otherwise(F.array())
+        return F.zip_with(found, ends, lambda match, end: struct_of(text=match, end=end))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
