@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import linernotes
 from linernotes.llm.vectors import runs
@@ -42,6 +43,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def other_columns(frame: DataFrame, name: str) -> Column:
+    """A struct of all columns but one, whatever characters their names have."""
+    return F.struct(*(f"`{one.replace('`', '``')}`" for one in frame.drop(name).columns))
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Materialize ``frame`` and have Spark free the shuffle files that computing it took."""
     settings = frame.sparkSession.conf
@@ -72,13 +78,27 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     frame: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """``frame.mapInArrow`` for a function that uses this library."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
+def map_rows(
+    frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """The tables that ``function`` makes of each row, for rows that each hold a block of data."""
+
+    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                for table in function(batch[row : row + 1]):
+                    yield from table.to_batches()
+
+    return map_batches(frame, each_row, schema)
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from runs of whole texts, one value for each text."""
     ship_library(SparkSession.active())

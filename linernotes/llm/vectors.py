@@ -1,6 +1,7 @@
 """Small NumPy helpers for ragged rows and sorted keys."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -47,3 +48,8 @@ def chain(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     mixed = (hashes + values.astype(np.uint64, copy=False) + np.uint64(1)) * _GOLDEN_RATIO
     mixed ^= mixed >> np.uint64(32)
     return mixed
+
+
+def hash_rows(columns: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each row of a table that is given column by column."""
+    return reduce(chain, columns, np.zeros(columns.shape[1:], np.uint64))
