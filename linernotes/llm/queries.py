@@ -3,16 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.llm.chat import format_chats
 from linernotes.llm.corpus import (
     COUNTING_VOCABULARY,
+    PIECE_VOCABULARY,
     in_fold,
     read_corpus_table,
     vocabulary_path,
 )
 from linernotes.llm.decontamination import find_contamination
+from linernotes.llm.embeddings import deduplicate_embeddings
+from linernotes.llm.jaccard import jaccard_join
+from linernotes.llm.katz import fit_and_score
 from linernotes.llm.language import fit_languages, identify_languages
+from linernotes.llm.pieces import decode_pieces, encode_pieces
 from linernotes.llm.secrets import ENTROPY, SHAPES, scan_secrets
+from linernotes.llm.tasks import text_digest, whole_text
 from linernotes.llm.token_counts import count_tokens
+from linernotes.llm.toxicity import fit_toxicity, score_toxicity
 from linernotes.sources.scratch import new_folder
 
 
@@ -73,3 +81,53 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("matches.distance").alias("min_distance"),
         "matches",
     )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = model or vocabulary_path(PIECE_VOCABULARY)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    texts = documents.select("doc_id", "text", text_digest(whole_text()).alias("digest"))
+    return encode_pieces(texts, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (text_digest(decode_pieces(F.col("ids"), model)) == F.col("digest")).alias("round_trip"),
+        "ids",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each document's log10 probability under a Katz model of six sevenths of the documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    texts = documents.select("doc_id", in_fold(2, of=7), "text")
+    model, scored = fit_and_score(texts, ~F.col("held_out"), order)
+    tokens = F.lit(model.vocabulary.unigrams.value.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links under a Jaccard similarity of 0.8 on five-word shingles."""
+    classes = jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out of the fit."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(0, of=5)
+    model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out, "score", predicted)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's component and links under a cosine of 0.9."""
+    return deduplicate_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def formatted_chats(
+    spark: SparkSession, data_dir: str, turns_per_row: int | None = None
+) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's words."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_chats(turns, turns_per_row=turns_per_row)

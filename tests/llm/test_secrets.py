@@ -1,0 +1,118 @@
+"""Secret scans against Python's regular expressions and a window-by-window entropy.
+
+Every credential here is made up for the test.
+"""
+
+import hashlib
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from linernotes.llm.queries import secret_report
+from linernotes.llm.secrets import CHARACTER_CLASSES, find_secrets, redact, scan_secrets
+from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_text
+from tests.support.frames import plan_of
+
+RANDOM_KEY = "q7Zp2Lx9VbT4mKs8Wd1RfY6hNc3J"
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+KNOWN = {
+    "assign": (ASSIGNMENT, 2, 12),
+    "access": (r"AKIA[A-Z0-9]+", 0, 18),
+    "hex": (r"[0-9a-f]+", 0, 16),
+}
+FRAGMENTS = ("token", "API_KEY", "ſecret", "=", ": ", '"', "0123abcd", "AKIA", "QW12ER34", "🎸", "é")
+
+
+def known_spans(text):
+    spans = [
+        (match.start(), rule, kind, match.end())
+        for rule, (kind, (pattern, group, least)) in enumerate(KNOWN.items())
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if len(match[group]) >= least
+    ]
+    return [(kind, start, end) for start, _, kind, end in sorted(spans)]
+
+
+def entropy(window):
+    return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+
+
+def findings(spark, texts, **rules):
+    return [row.secrets for row in by_id(scan_secrets(documents(spark, texts), **rules))]
+
+
+def test_known_shapes(spark):
+    jumbled = [made_up_text(seed, 40, syllables=FRAGMENTS).replace(" ", "") for seed in range(300)]
+    texts = [*ODD_TEXTS, "token=secret: abcdefghijklmnop", *jumbled]
+    found = findings(spark, texts, classes=())
+    assert [[(one.kind, one.start, one.end) for one in row] for row in found] == [
+        known_spans(text) for text in texts
+    ]
+    assert {one.kind for row in found for one in row} == set(KNOWN)
+
+
+@pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda one: one.name)
+def test_sliding_entropy_equals_that_of_each_window(spark, characters):
+    choose, width = random.Random(2), characters.window
+    alphabets = (characters.alphabet[: choose.randint(1, 70)] for _ in range(200))
+    texts = ["".join(choose.choices(one, k=choose.randint(width, 90))) for one in alphabets]
+    peaks = [max(entropy(t[at : at + width]) for at in range(len(t) - width + 1)) for t in texts]
+    found = findings(spark, texts, shapes=(), classes=[characters], allowed=())
+    assert [[one.entropy for one in row] for row in found] == [
+        [pytest.approx(peak, abs=1e-6)] if round(peak, 6) >= characters.min_entropy else []
+        for peak in peaks
+    ]
+    assert 0 < sum(map(len, found)) < len(texts)
+
+
+def test_a_window_finds_a_key_inside_padding(spark):
+    [[found]] = findings(spark, [f"é {'x' * 500}{RANDOM_KEY}{'x' * 500}"])
+    assert (found.kind, found.character_class, found.start) == ("entropy", "base64", 2)
+
+
+def test_allow_list_excuses_only_entropy_findings(spark):
+    harmless = [
+        "3f9a1c7e-5b2d-48e6-a0c4-71d8b6f25e93",
+        f"sha384-{RANDOM_KEY}",
+        f"{RANDOM_KEY}EXAMPLE",
+        "docs/v2/quick-brown-fox/JumpsOverLazyDog",
+    ]
+    assert findings(spark, harmless) == [[]] * len(harmless)
+    assert all(findings(spark, harmless[1:], allowed=()))
+    assert [one.kind for one in findings(spark, ["password=changeme1234"])[0]] == ["assign"]
+
+
+def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
+    expected = {
+        None: None,
+        "": "",
+        "nothing here": "nothing here",
+        RANDOM_KEY: "[SECRET]",
+        f'🎸 token = "0123456789abcdef0123.x" é {RANDOM_KEY}!': '🎸 token = "[SECRET]" é [SECRET]!',
+        "é deadbeefdeadbeef " * 20_000: "é [SECRET] " * 20_000,
+    }
+    text = F.col("text")
+    redacted = documents(spark, expected).withColumn("text", redact(text, find_secrets(text)))
+    assert [row.text for row in by_id(redacted)] == list(expected.values())
+
+
+def test_repeated_rows_clashing_columns_and_no_rows(spark):
+    rows = [(None, RANDOM_KEY, "old")] * 2
+    frame = spark.createDataFrame(rows, "doc_id long, text string, secrets string")
+    assert [len(row.secrets) for row in scan_secrets(frame).collect()] == [1, 1]
+    assert scan_secrets(frame.limit(0)).count() == 0
+
+
+def test_sample_corpus_is_scanned_natively(spark, corpus_dir, corpus_texts):
+    report = secret_report(spark, corpus_dir)
+    assert not re.search("Python|Arrow|Exchange", plan_of(report))
+    for row, text in zip(by_id(report), corpus_texts, strict=True):
+        spans = known_spans(text)
+        listed = [":".join(map(str, one)) for one in spans]
+        assert row[1:4] == tuple(sum(one[0] == kind for one in spans) for kind in KNOWN)
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
