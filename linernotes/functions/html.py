@@ -12,7 +12,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linernotes.functions.expressions import let
+from linernotes.functions.expressions import let, struct_of
 
 # Pieces of HTML syntax. A ">" within a quoted attribute value does not end its tag.
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
@@ -22,7 +22,9 @@ _NOT_CONTENT = (
     r"<(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script\s*+>|\z)|style\b.*?(?:</style\s*+>|\z))"
 )
 _TABLE_END = r"</(?i:table)\s*+>"
-_TABLE_NESTING = 3
+# ``first_table`` adds the depth to the tags of a nested table, as in <td:2>.
+_DEPTH = r"(?<depth>(?::[0-9]++)?+)"
+_SAME_DEPTH = r"\k<depth>"
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z][A-Za-z0-9]*+;?)"
 
 # The HTML standard's named entities, short and therefore common names first, and the numeric
@@ -31,28 +33,20 @@ _NAMED_ENTITIES = json.dumps(dict(sorted(html5.items(), key=lambda entity: len(e
 _WINDOWS_ENTITIES = "".join(unescape(f"&#{code};") for code in range(128, 160))
 
 
-def _name(tags: str) -> str:
-    return rf"(?i:{tags})(?=[\s/>])"
+def _name(tags: str, depth: str = "") -> str:
+    return rf"(?i:{tags}){depth}(?=[\s/>])"
 
 
-def _until(tags: str) -> str:
+def _until(tags: str, depth: str = "") -> str:
     """Content up to the next start or end tag with one of the given names."""
-    return rf"(?:[^<]++|<(?!/?{_name(tags)}))*+"
+    return rf"(?:[^<]++|<(?!/?{_name(tags, depth)}))*+"
 
 
-def _up_to_value(tag: str, attribute: str) -> str:
+def _up_to_value(tag: str, attribute: str, depth: str = "") -> str:
     """A start tag from its name to just before the value of the given attribute."""
     wanted = rf"(?i:{attribute})\s*+=\s*+"
     other = rf"(?!{wanted})[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-    return rf"{_name(tag)}(?:[\s/]++|{other})*+{wanted}"
-
-
-def _table_content(depth: int) -> str:
-    """The content and end tag of a table that holds others up to ``depth`` levels deep."""
-    parts = ["[^<]++", _NOT_CONTENT, f"<(?!/?{_name('table')})"]
-    if depth:
-        parts.append(f"<{_name('table')}{_REST_OF_TAG}{_table_content(depth - 1)}")
-    return f"(?:{'|'.join(parts)})*+{_TABLE_END}"
+    return rf"{_name(tag, depth)}(?:[\s/]++|{other})*+{wanted}"
 
 
 def markup(page: Column) -> Column:
@@ -66,27 +60,56 @@ def has_table_end(html: Column) -> Column:
 
 
 def first_table(page: Column, css_class: str) -> Column:
-    """The first table with exactly this class, less its start tag; empty if absent or unclosed."""
+    """The markup of the first table with exactly this class, less its start tag.
+
+    Null if it is absent or unclosed. Tables within it, to any depth, have that depth added to their
+    tags, so that ``rows`` and ``cells`` do not mistake them for the end of a row or cell.
+    """
     classes = r"\s++".join(css_class.split())
     value = rf"""(?:"\s*+{classes}\s*+"|'\s*+{classes}\s*+')"""
     before = rf"\A(?:[^<]++|{_NOT_CONTENT}|<(?!{_up_to_value('table', 'class')}{value}))*+"
-    table = F.regexp_extract(page, f"{before}<{_REST_OF_TAG}({_table_content(_TABLE_NESTING)})", 1)
-    return F.when(page.contains(css_class.split()[-1]), table).otherwise("")
+    rest = F.regexp_extract(page, f"{before}<{_REST_OF_TAG}((?s:.*+))", 1)
+    # A stretch lies at one depth: only its first tag can open a table, and only its last close one.
+    opening, closing = f"<{_name('table')}", f"</{_name('table')}{_REST_OF_TAG}"
+    stretch = f"(?:{opening})?+(?:[^<]++|{_NOT_CONTENT}|<(?!/?{_name('table')}))*+(?:{closing})?+"
+
+    def add(read: Column, part: Column) -> Column:
+        depth = read["depth"] + part.rlike(rf"\A{opening}").cast("int")
+        tags = F.lit(f"</?{_name('table|tr|td|th')}")
+        marked = F.regexp_replace(part, tags, F.concat(F.lit("$0:"), depth))
+        return struct_of(
+            depth=depth - part.rlike(rf"{closing}\z").cast("int"),
+            html=F.concat(read["html"], F.when(depth > 0, marked).otherwise(part)),
+        )
+
+    def add_while_open(read: Column, part: Column) -> Column:
+        longer = let(markup(part), lambda bound: add(read, bound))
+        return F.when(read["depth"] < 0, read).otherwise(longer)
+
+    table = F.aggregate(
+        F.regexp_extract_all(rest, F.lit(stretch), 0),
+        struct_of(depth=F.lit(0), html=F.lit("")),
+        add_while_open,
+        lambda read: F.when(read["depth"] < 0, read["html"]),
+    )
+    return F.when(page.contains(css_class.split()[-1]), table)
 
 
 def rows(html: Column, any_class: tuple[str, ...] = ()) -> Column:
     """The inside of every ``tr``, or only of those that have one of the given classes."""
-    start = f"<{_name('tr')}"
+    start = f"<{_name('tr', _DEPTH)}"
     if any_class:
         wanted = f"(?:{'|'.join(any_class)})"
         value = rf"""(?:["'](?:[^"']*?\s)?{wanted}[\s"']|{wanted}[\s>])"""
-        start = f"<(?={_up_to_value('tr', 'class')}{value})"
-    return F.regexp_extract_all(html, F.lit(f"{start}{_REST_OF_TAG}({_until('tr|table')})"), 1)
+        start = f"<(?={_up_to_value('tr', 'class', _DEPTH)}{value})"
+    inside = _until("tr|table", _SAME_DEPTH)
+    return F.regexp_extract_all(html, F.lit(f"{start}{_REST_OF_TAG}(?=({inside}))"), 2)
 
 
 def cells(row: Column) -> Column:
-    """The inside of every ``td`` of a row."""
-    return F.regexp_extract_all(row, F.lit(f"<{_name('td')}{_REST_OF_TAG}({_until('td|th')})"), 1)
+    """The inside of each of a row's own ``td``, with any table that it holds."""
+    cell = f"<{_name('td', _DEPTH)}{_REST_OF_TAG}({_until('td|th', _SAME_DEPTH)})"
+    return F.regexp_extract_all(row, F.lit(cell), 2)
 
 
 def has_link(html: Column) -> Column:

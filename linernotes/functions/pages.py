@@ -97,12 +97,12 @@ def discography_entries(body: Column) -> Column:
 
 def track_table(body: Column) -> Column:
     """The track table of an album page, which is unreadable unless that table is complete."""
-    return let(html.first_table(body, TRACK_TABLE_CLASS), null_if_empty)
+    return html.first_table(body, TRACK_TABLE_CLASS)
 
 
 def track_entries(table: Column) -> Column:
     """The tracks in a ``track_table``. Its other rows hold lyrics, disc titles and totals."""
-    return F.transform(html.rows(html.markup(table), TRACK_ROW_CLASSES), _track)
+    return F.transform(html.rows(table, TRACK_ROW_CLASSES), _track)
 
 
 def _release(cells: Column) -> Column:

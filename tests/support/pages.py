@@ -53,3 +53,18 @@ def track_row(number, name="Song", length="03:00"):
 
 def album_page(*rows):
     return f'<html><table class="display table_lyrics">{"".join(rows)}</table></html>'
+
+
+def nested(content, depth):
+    return "<table><tr><td>" * depth + content + "</td></tr></table>" * depth
+
+
+def nested_album_page(depth):
+    """Four tracks: before, around, within and after tables that nest ``depth`` deep."""
+    return album_page(
+        track_row(1, "Before"),
+        f"<tr><td>{nested('lyrics', depth)}</td></tr>",
+        track_row(2, f"A{nested('roun', depth)}d"),
+        f"<tr><td>{nested(album_page(track_row(3, 'Within')), depth - 1)}</td></tr>",
+        track_row(4, "After"),
+    )

@@ -6,7 +6,7 @@ import pytest
 
 from linernotes import schemas
 from linernotes.plans import extract
-from linernotes.queries import extraction
+from linernotes.queries import extraction, streams
 from linernotes.sources.store import Draft
 from tests.support import brute_force, pages
 from tests.support.catalogue import write_file, write_tables
@@ -132,3 +132,15 @@ def test_missing_earlier_output_counts_as_empty(spark, tmp_path):
     album = (1, "One", 10, "A", "EP", None, None, pages.album_url(10))
     write_file(tmp_path / "album_rows.parquet", "album_rows", [album])
     assert column(extraction.ingest_tracks(spark, str(tmp_path)), "track_name") == ["Song"]
+
+
+def test_nested_tables_lose_no_track_in_batch_or_stream(spark, tmp_path):
+    bodies = {depth: pages.nested_album_page(depth) for depth in (1, 4, 20)}
+    bodies[99] = pages.nested_album_page(4).rpartition("</table>")[0]
+    albums = [(1, "One", n, "A", "EP", None, None, pages.album_url(n)) for n in bodies]
+    responses = [pages.response(pages.album_url(n), body) for n, body in bodies.items()]
+    data = write_tables(tmp_path, {"album_rows": albums, "responses": responses})
+    expected = brute_force.new_tracks(albums, [], responses)
+    assert [row[5] for row in expected] == ["Before", "Around", "Within", "After"] * 3
+    assert_rows(extraction.ingest_tracks(spark, data.folder), expected)
+    assert_rows(streams.stream_track_ingest(spark, data.folder), expected)
