@@ -2,11 +2,11 @@
 
 The dialect is RFC 4180: quoted fields may hold commas, line breaks and doubled quotes, and a
 backslash is ordinary. Nothing is trimmed. Only an empty field is null, so a band may be called
-``N/A``. Band and album columns are bound by position and track columns by header name.
+``N/A``. Band and album columns are bound by position and track columns by header name. A file's
+lines end as its first does, and that line end reads as a line feed where it is within quotes.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from linernotes import schemas
 from linernotes.operators.rows import Screened, quarantine_columns
-from linernotes.sources.csv_blocks import records_from_lines
 from linernotes.sources.scratch import materialize
 from linernotes.sources.store import FileFormat
 from linernotes.sources.tables import empty_table
@@ -26,9 +25,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Spark gives a file that may hold line breaks to one task, so none is written very large. Larger
-# files from elsewhere are shared among tasks, at the price of a stored copy of their lines.
-ONE_TASK_BYTES = 512 * 2**20
+# Spark gives a file that may hold line breaks to one task, so none is written very large.
 CSV = FileFormat(
     "csv", {**DIALECT, "header": "true", "multiLine": "true", "maxRecordsPerFile": "1000000"}
 )
@@ -36,9 +33,6 @@ CSV = FileFormat(
 # Spark puts a record here if it has too few or too many fields.
 MISSHAPEN = "_misshapen"
 
-# Other tools name the site's ids after the site, so a header may have any word for "source".
-_SITE_ID = re.compile(r"^[a-z]+_(band_id|album_id)$")
-
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -63,63 +57,52 @@ def read_extract(
     spark: SparkSession,
     paths: Sequence[str],
     layout: CsvLayout,
-    one_task_bytes: int = ONE_TASK_BYTES,
+    renamed: Mapping[str, str] | None = None,
 ) -> Screened:
-    """Read an extract from CSV files or folders, parsing them once into a scratch table.
+    """The good and the bad records of ``parse_extract``, parsed once into a scratch table."""
+    return Screened.split(materialize(parse_extract(spark, paths, layout, renamed)))
+
+
+def parse_extract(
+    spark: SparkSession,
+    paths: Sequence[str],
+    layout: CsvLayout,
+    renamed: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The records of CSV files or folders. A bad one also fills the quarantine columns.
 
-    A record is rejected if it has the wrong number of fields, or no integer where one belongs.
-    Files that are bound by header must all have the same one. A file of more than
-    ``one_task_bytes`` is shared among tasks.
+    A record is bad if it has the wrong number of fields, or no integer where one belongs. Files
+    that are bound by header must all have the same one, and ``renamed`` maps its names to ours.
     """
-    if not paths:
-        return Screened(empty_table(spark, layout.schema), empty_table(spark, schemas.QUARANTINE))
-    records = _read_text_columns(spark, list(paths), layout, one_task_bytes)
+    records = _read_text_columns(spark, list(paths), layout, renamed or {})
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in layout.schema}
     reason = F.when(F.col(MISSHAPEN).isNotNull(), "field_count")
     for name in layout.integer_columns:
         reason = reason.when(F.isnull(name), f"no_{name}").when(typed[name].isNull(), f"bad_{name}")
     record = F.coalesce(MISSHAPEN, F.to_json(F.struct(*typed)))
-    checked = records.select(
+    return records.select(
         *(value.alias(name) for name, value in typed.items()),
         *quarantine_columns(F.col("file"), reason, record),
     )
-    return Screened.split(materialize(checked))
 
 
 def _read_text_columns(
-    spark: SparkSession, paths: list[str], layout: CsvLayout, one_task_bytes: int
+    spark: SparkSession, paths: list[str], layout: CsvLayout, renamed: Mapping[str, str]
 ) -> DataFrame:
     """The records as text under the layout's column names, with the ``file`` they are in."""
     options = {**CSV.options, "columnNameOfCorruptRecord": MISSHAPEN}
     header = names = layout.schema.names
+    if not paths:
+        return empty_table(spark, text_schema([*names, "file"]))
     if layout.by_header:
         header = spark.read.options(**options).csv(paths).columns
-        names = [_SITE_ID.sub(r"source_\1", name) for name in header]
+        names = [renamed.get(name, name) for name in header]
         if sorted(names) != sorted(layout.schema.names):
             raise ValueError(f"a {layout.kind} header must name {layout.schema.names}: {header}")
     records = spark.read.options(**options, enforceSchema=not layout.by_header).csv(
         paths, text_schema(header)
     )
-    # Spark applies a filter on file size to the listing, so each file is read one way only.
-    large = F.col("_metadata.file_size") > one_task_bytes
-    records = records.where(~large).select("*", "_metadata.file_path")
-    lines = spark.read.text(paths, lineSep="\n").where(large)
-    if not lines.isEmpty():
-        records = records.union(_parse_large_files(lines, header, layout))
-    return records.toDF(*names, MISSHAPEN, "file")
-
-
-def _parse_large_files(lines: DataFrame, header: list[str], layout: CsvLayout) -> DataFrame:
-    """The fields of each record in file order, the record if it is misshapen, and its file."""
-    names = layout.schema.names
-    options = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN}
-    row = F.from_csv("text", text_schema(names).simpleString(), options)
-    wanted = ~F.col("is_header")
-    if layout.by_header:
-        foreign = F.array(*(row[name] for name in names)) != F.lit(header)
-        complaint = F.concat(F.lit(f"the header must be {header}: "), "file")
-        wanted = F.when(wanted, True).when(foreign, F.raise_error(complaint)).otherwise(False)
-    return records_from_lines(lines).where(wanted).withColumn("row", row).select("row.*", "file")
+    return records.select("*", "_metadata.file_path").toDF(*names, MISSHAPEN, "file")
 
 
 def text_schema(names: Sequence[str]) -> StructType:
