@@ -1,6 +1,6 @@
 """Staging: from the three extracts to eight typed, numbered and checked tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from linernotes.operators.rows import Screened, empty_text_to_null, row_counts,
 from linernotes.plans import audits, genre_pairs
 from linernotes.session import run_together
 from linernotes.sources import csv
-from linernotes.sources.scratch import scratch_scope
+from linernotes.sources.scratch import materialize, scratch_scope
 from linernotes.sources.store import Draft, Snapshot, TableStore
 
 BAND_COLUMN_NAMES = {"name": "band_name", "status": "band_status", "url": "band_url"}
@@ -32,10 +32,12 @@ def stage_catalog(
     tracks_csv: Sequence[str],
     store: TableStore,
     rules: GenreRules = DEFAULT_RULES,
+    track_headers: Mapping[str, str] | None = None,
 ) -> Snapshot:
     """Replace all staging tables at once from CSV files or folders, and define ``band_genres_vw``.
 
     Rows that break a unique key stay in their table and are listed in ``key_violations``.
+    ``track_headers`` maps the column names of another tool's tracks file to ours.
     """
     spark = store.spark
 
@@ -43,11 +45,7 @@ def stage_catalog(
         records = csv.read_extract(spark, bands_csv, csv.BANDS_CSV)
         staged = stage_bands(records.accepted)
         draft.replace_all(stg_bands=staged, bands_quarantine=records.rejected)
-        run_together(
-            spark,
-            lambda: draft.replace("stg_countries", stage_countries(draft.read("stg_bands"))),
-            lambda: _load_genres(draft, rules),
-        )
+        derive_from_bands(draft, rules)
 
     def albums() -> None:
         records = csv.read_extract(spark, albums_csv, csv.ALBUMS_CSV)
@@ -55,7 +53,13 @@ def stage_catalog(
         draft.replace_all(stg_albums=staged, albums_quarantine=records.rejected)
 
     def tracks() -> None:
-        load_tracks([csv.read_extract(spark, tracks_csv, csv.TRACKS_CSV)], draft)
+        # The largest table is parsed and written once, so its ids jump from one task to the next.
+        records = csv.parse_extract(spark, tracks_csv, csv.TRACKS_CSV, track_headers)
+        draft.replace_divided(
+            ["stg_tracks", "tracks_quarantine"],
+            records.withColumn("stg_track_id", F.monotonically_increasing_id()),
+            F.when(F.isnull("reason"), "stg_tracks").otherwise("tracks_quarantine"),
+        )
 
     with scratch_scope(), store.publish() as draft:
         run_together(spark, bands, albums, tracks)
@@ -119,7 +123,8 @@ def stage_countries(bands: DataFrame) -> DataFrame:
 
 def tagged_descriptions(bands: DataFrame, rules: GenreRules = DEFAULT_RULES) -> DataFrame:
     """``(genre, tags)``: each distinct description with its list of distinct tags."""
-    descriptions = spread(bands.select("genre").distinct(), "genre")
+    # Once stored they have a known size, so that few descriptions spare the bands a shuffle.
+    descriptions = spread(materialize(bands.select("genre").distinct()), "genre")
     return descriptions.withColumn("tags", genre_tags(F.col("genre"), rules))
 
 
@@ -145,22 +150,28 @@ def stage_genres(tags: DataFrame) -> DataFrame:
 
 def band_genres_view(stg_band_genres: DataFrame, stg_genres: DataFrame) -> DataFrame:
     """Each staged tag with its genre id, also made available to SQL as ``band_genres_vw``."""
-    view = balanced_join(stg_band_genres, stg_genres, ["genre_name"]).select(
+    view = stg_band_genres.join(stg_genres, "genre_name").select(
         "stg_band_id", "stg_genre_id", "genre_name", "phase_name"
     )
     view.createOrReplaceTempView("band_genres_vw")
     return view
 
 
-def _load_genres(draft: Draft, rules: GenreRules) -> None:
-    """The four genre tables. Each is read back by the next, not recomputed."""
-    tags = band_tags(draft.read("stg_bands"), "stg_band_id", rules=rules)
-    draft.replace("stg_band_genres", distinct_with_id(tags, "stg_band_genre_id"))
-    tags = draft.read("stg_band_genres")
-    draft.replace("stg_genres", stage_genres(tags))
-    counts = genre_pairs.edge_counts(tags, "stg_band_id", draft.read("stg_genres"))
-    run_together(
-        draft.store.spark,
-        lambda: draft.replace("stg_genre_combos", genre_pairs.combinations(counts)),
-        lambda: draft.replace("stg_genre_permutations", genre_pairs.permutations(counts)),
-    )
+def derive_from_bands(draft: Draft, rules: GenreRules = DEFAULT_RULES, pairs: bool = True) -> None:
+    """Replace the countries and the genre tables. Each is read back by the next, not recomputed."""
+    spark, bands = draft.store.spark, draft.read("stg_bands")
+
+    def genres() -> None:
+        tags = band_tags(bands, "stg_band_id", rules=rules)
+        draft.replace("stg_band_genres", distinct_with_id(tags, "stg_band_genre_id"))
+        tags = draft.read("stg_band_genres")
+        draft.replace("stg_genres", stage_genres(tags))
+        if pairs:
+            counts = genre_pairs.edge_counts(tags, "stg_band_id", draft.read("stg_genres"))
+            run_together(
+                spark,
+                lambda: draft.replace("stg_genre_combos", genre_pairs.combinations(counts)),
+                lambda: draft.replace("stg_genre_permutations", genre_pairs.permutations(counts)),
+            )
+
+    run_together(spark, lambda: draft.replace("stg_countries", stage_countries(bands)), genres)

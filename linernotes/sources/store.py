@@ -14,13 +14,13 @@ A stopped run leaves only folders that no manifest names. Nothing is ever delete
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linernotes.session import run_together
@@ -30,6 +30,7 @@ from linernotes.sources.tables import empty_table
 _log = logging.getLogger(__name__)
 
 _MANIFEST_NAME = re.compile(r"([0-9]+)\.json")
+_DIVISION = "table"
 
 
 @dataclass(frozen=True)
@@ -77,11 +78,13 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never published. Ask while no job is writing."""
         snapshot = self.current()
+        paths = (path for name in self.schemas for path in snapshot.paths(name))
+        used = {re.sub(rf"/{_DIVISION}=\w+$", "", path) for path in paths}
         return [
             folder
             for name in self.schemas
             for child in sorted(SharedPath(self.spark, f"{self.root}/{name}").child_names())
-            if (folder := f"{self.root}/{name}/{child}") not in snapshot.paths(name)
+            if (folder := f"{self.root}/{name}/{child}") not in used
         ]
 
     def _manifest(self, version: int) -> SharedPath:
@@ -137,6 +140,19 @@ class Draft(Snapshot):
         """Replace several tables, writing them side by side."""
         run_together(self.store.spark, *(partial(self.replace, *item) for item in frames.items()))
 
+    def replace_divided(self, names: Sequence[str], frame: DataFrame, table: Column) -> None:
+        """Replace several Parquet tables in one pass, each row going to the one ``table`` names.
+
+        ``frame`` has the columns of them all, and their files lie under the first one's folder.
+        """
+        folder = self._new_folder(names[0])
+        path = f"{self.store.root}/{folder}"
+        frame.withColumn(_DIVISION, table).write.parquet(path, partitionBy=_DIVISION)
+        written = SharedPath(self.store.spark, path).child_names()
+        for name in names:
+            part = f"{_DIVISION}={name}"
+            self.folders[name] = [f"{folder}/{part}"] if part in written else []
+
     def append(self, name: str, frame: DataFrame) -> None:
         """Add the rows of ``frame`` without rewriting those already there."""
         self.folders[name] = [*self.folders.get(name, []), self._write(name, frame)]
@@ -164,9 +180,12 @@ class Draft(Snapshot):
         for name in names:
             self.folders[name] = []
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.version:08d}-{uuid4().hex[:8]}"
+
     def _write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> str:
         store = self.store
-        folder = f"{name}/{self.version:08d}-{uuid4().hex[:8]}"
+        folder = self._new_folder(name)
         frame.to(store.schemas[name]).write.save(
             f"{store.root}/{folder}",
             format=store.file_format.name,

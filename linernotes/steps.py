@@ -7,14 +7,18 @@ from linernotes.sources.csv import LAYOUTS
 from linernotes.sources.store import Snapshot, TableStore
 
 
-def stage_files(spark: SparkSession, extracts: str, output: str) -> DataFrame:
+def stage_files(
+    spark: SparkSession, extracts: str, output: str, id_prefix: str = "source"
+) -> DataFrame:
     """Stage an extraction's output, or a folder with bands.csv, albums.csv and tracks.csv."""
     published = extract.extract_store(spark, extracts).current()
     bands, albums, tracks = (
         published.paths(layout.kind) if published.version else [f"{extracts}/{layout.kind}.csv"]
         for layout in LAYOUTS
     )
-    staged = staging.stage_catalog(bands, albums, tracks, staging.staging_store(spark, output))
+    headers = {f"{id_prefix}_{name}": f"source_{name}" for name in ("band_id", "album_id")}
+    store = staging.staging_store(spark, output)
+    staged = staging.stage_catalog(bands, albums, tracks, store, track_headers=headers)
     return staging.staging_summary(staged)
 
 

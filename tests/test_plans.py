@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from linernotes.cli import query_functions
 from linernotes.plans import tracks
+from linernotes.session import run_together
 from linernotes.sources.tables import read_table
 from tests.support.ahead import run_ahead
 from tests.support.catalogue import write_tables
@@ -93,3 +94,15 @@ def test_clustered_tracks_let_a_look_up_skip_other_bands(spark, sample, tmp_path
     found = tracks.find_tracks(spark, str(tmp_path), band, album)
     assert f"EqualTo(source_band_id,{band}), EqualTo(source_album_id,{album})" in plan_of(found)
     assert found.count() == keys.count((band, album))
+
+
+def test_defining_the_views_starts_no_job(shuffling_spark, sample):
+    context = shuffling_spark.sparkContext
+
+    def define():
+        context.setJobGroup("views", "define the views")
+        for name in ("albums_view", "band_countries_view"):
+            QUERIES[name](shuffling_spark, sample.folder)
+
+    run_together(shuffling_spark, define)
+    assert context.statusTracker().getJobIdsForGroup("views") == []

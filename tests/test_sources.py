@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from linernotes import schemas
 from linernotes.plans import database
@@ -37,6 +38,16 @@ def test_replace_append_and_clear(spark, store):
     assert store.unused_folders() == first.paths("other")
 
 
+def test_one_pass_fills_two_tables(spark, store):
+    table = F.when(F.col("id") < 3, "one").otherwise("other")
+    for count, others in [(5, [3, 4]), (3, [])]:
+        with store.publish() as draft:
+            draft.replace_divided(["one", "other"], spark.range(count), table)
+        assert column(store.current().read("one"), "id") == [0, 1, 2]
+        assert column(store.current().read("other"), "id") == others
+        assert len(store.unused_folders()) == draft.version - 1
+
+
 def test_a_stopped_run_publishes_nothing(spark, store):
     with pytest.raises(InterruptedError), store.publish() as draft:
         draft.replace("one", spark.range(3))
