@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from linernotes import site
 from linernotes.functions.genres import DEFAULT_RULES, GenreRules
 from linernotes.plans import extract, reports, staging, warehouse
+from linernotes.sources.csv import extract_store
 
 
 def build_catalog(
@@ -21,9 +22,7 @@ def build_catalog(
     so a stopped run is simply started again. Returns the views and stored reports by name.
     """
     spark = responses.sparkSession
-    extracts = extract.extract_catalog(
-        responses, extract.extract_store(spark, f"{root}/extracts"), address
-    )
+    extracts = extract.extract_catalog(responses, extract_store(spark, f"{root}/extracts"), address)
     staged = staging.stage_catalog(
         extracts.paths("bands"),
         extracts.paths("albums"),

@@ -7,7 +7,7 @@ URL, parses those once, and writes all its outputs from that result in a single
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import schemas, site
@@ -17,18 +17,12 @@ from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import quarantine_columns, union_all
 from linernotes.plans import crawl
 from linernotes.session import run_together
-from linernotes.sources.csv import CSV
 from linernotes.sources.scratch import materialize, materialize_counted, scratch_scope
 from linernotes.sources.store import Draft, Snapshot, TableStore
 
 UNREADABLE = "unreadable_page"
 
 
-def extract_store(spark: SparkSession, root: str) -> TableStore:
-    """The CSV outputs of the extraction under ``root``."""
-    return TableStore(spark, root, schemas.EXTRACT_TABLES, CSV)
-
-
 def extract_catalog(
     responses: DataFrame,
     store: TableStore,
@@ -96,15 +90,16 @@ def band_columns() -> list[Column]:
     ]
 
 
-def page_rejects(parsed: DataFrame) -> DataFrame:
+def page_rejects(parsed: DataFrame, *carried: str) -> DataFrame:
     """The quarantine rows for ``(url, entries)``: unreadable pages and rejected entries."""
     entry = F.col("entry")
     reason = F.when(F.col("unreadable"), UNREADABLE).otherwise(entry["verdict"])
+    record = F.to_json(F.struct("position", entry))
     return (
         parsed.withColumn("unreadable", F.col("entries").isNull())
-        .select("url", "unreadable", F.posexplode_outer("entries").alias("position", "entry"))
+        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
         .where(reason != pages.OK)
-        .select(*quarantine_columns(F.col("url"), reason, F.to_json(F.struct("position", entry))))
+        .select(*quarantine_columns(F.col("url"), reason, record), *carried)
     )
 
 

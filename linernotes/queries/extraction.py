@@ -95,7 +95,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def _store(spark: SparkSession, output: str | None) -> TableStore:
-    return extract.extract_store(spark, output or new_folder(spark, "extracts"))
+    return csv.extract_store(spark, output or new_folder(spark, "extracts"))
 
 
 def _saved_progress(spark: SparkSession, data_dir: str) -> extract.TrackProgress:

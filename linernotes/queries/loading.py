@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.operators.rows import Screened
-from linernotes.plans import database, end_to_end, extract, genre_pairs, staging, tracks, warehouse
+from linernotes.plans import database, end_to_end, genre_pairs, staging, tracks, warehouse
 from linernotes.site import DEFAULT_SITE
+from linernotes.sources.csv import extract_store
 from linernotes.sources.jdbc import configured_database
 from linernotes.sources.scratch import materialize, new_folder
 from linernotes.sources.store import TableStore
@@ -71,7 +72,7 @@ def stage_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
     """Export the saved extracts as CSV, build all eight staging tables, and check their keys."""
     root = output or new_folder(spark, "catalog")
     bands, albums, rows = read_tables(spark, data_dir, "band_rows", "album_rows", "track_rows")
-    with extract.extract_store(spark, f"{root}/extracts").publish() as files:
+    with extract_store(spark, f"{root}/extracts").publish() as files:
         files.replace_all(bands=bands, albums=albums, tracks=rows)
     staged = staging.stage_catalog(
         files.paths("bands"),

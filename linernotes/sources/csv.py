@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from linernotes import schemas
 from linernotes.operators.rows import Screened, quarantine_columns
 from linernotes.sources.scratch import materialize
-from linernotes.sources.store import FileFormat
+from linernotes.sources.store import FileFormat, TableStore
 from linernotes.sources.tables import empty_table
 
 DIALECT = {
@@ -29,6 +29,8 @@ DIALECT = {
 CSV = FileFormat(
     "csv", {**DIALECT, "header": "true", "multiLine": "true", "maxRecordsPerFile": "1000000"}
 )
+# The same files, read so that "" stays empty text: Spark makes null only of its null marker.
+EXACT_CSV = FileFormat("csv", CSV.options, {"nullValue": "\uffff\0null"})
 
 # Spark puts a record here if it has too few or too many fields.
 MISSHAPEN = "_misshapen"
@@ -53,6 +55,14 @@ TRACKS_CSV = CsvLayout("tracks", schemas.TRACK_ROWS, by_header=True)
 LAYOUTS = (BANDS_CSV, ALBUMS_CSV, TRACKS_CSV)
 
 
+def extract_store(spark: SparkSession, root: str) -> TableStore:
+    """The CSV outputs of the extraction under ``root``.
+
+    The failure ledger is merged with itself on every run, so it must read back as it was written.
+    """
+    return TableStore(spark, root, schemas.EXTRACT_TABLES, CSV, {"failed_albums": EXACT_CSV})
+
+
 def read_extract(
     spark: SparkSession,
     paths: Sequence[str],

@@ -39,6 +39,7 @@ class FileFormat:
 
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = FileFormat("parquet")
@@ -46,12 +47,19 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class TableStore:
-    """The tables of one job, kept under ``root``, which is created on the first write."""
+    """The tables of one job, kept under ``root``, which is created on the first write.
+
+    They are in ``file_format``, but for those that have one of their own in ``other_formats``.
+    """
 
     spark: SparkSession
     root: str
     schemas: Mapping[str, StructType]
     file_format: FileFormat = PARQUET
+    other_formats: Mapping[str, FileFormat] = field(default_factory=dict)
+
+    def format_of(self, name: str) -> FileFormat:
+        return self.other_formats.get(name, self.file_format)
 
     def current(self) -> "Snapshot":
         """The tables as last published; all empty if nothing has been."""
@@ -124,8 +132,9 @@ class Snapshot:
         return [self._load(name, [path]) for path in self.paths(name)]
 
     def _load(self, name: str, paths: list[str]) -> DataFrame:
-        schema, file_format = self.store.schemas[name], self.store.file_format
-        stored = self.store.spark.read.load(paths, file_format.name, schema, **file_format.options)
+        schema, file_format = self.store.schemas[name], self.store.format_of(name)
+        options = {**file_format.options, **file_format.read_options}
+        stored = self.store.spark.read.load(paths, file_format.name, schema, **options)
         return stored.select(*schema.names)
 
 
@@ -188,9 +197,9 @@ class Draft(Snapshot):
         folder = self._new_folder(name)
         frame.to(store.schemas[name]).write.save(
             f"{store.root}/{folder}",
-            format=store.file_format.name,
+            format=store.format_of(name).name,
             partitionBy=partition_by,
-            **store.file_format.options,
+            **store.format_of(name).options,
         )
         _log.info("wrote %s/%s", store.root, folder)
         return folder

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.plans import extract, reports, staging, tracks, warehouse
-from linernotes.sources.csv import LAYOUTS
+from linernotes.plans import reports, staging, tracks, warehouse
+from linernotes.sources.csv import LAYOUTS, extract_store
 from linernotes.sources.store import Snapshot, TableStore
 
 
@@ -11,7 +11,7 @@ def stage_files(
     spark: SparkSession, extracts: str, output: str, id_prefix: str = "source"
 ) -> DataFrame:
     """Stage an extraction's output, or a folder with bands.csv, albums.csv and tracks.csv."""
-    published = extract.extract_store(spark, extracts).current()
+    published = extract_store(spark, extracts).current()
     bands, albums, tracks = (
         published.paths(layout.kind) if published.version else [f"{extracts}/{layout.kind}.csv"]
         for layout in LAYOUTS

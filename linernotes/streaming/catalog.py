@@ -24,6 +24,7 @@ _ALBUMS = StructType(
         *table(status=INT, attempt=INT, entries=ArrayType(_TRACK_ENTRY)),
     ]
 )
+_QUARANTINE = StructType([*schemas.QUARANTINE, *table(attempt=INT)])
 _GENRE_COUNTS = table(country=TEXT, genre_name=TEXT, band_count=LONG)
 
 
@@ -31,7 +32,8 @@ def band_upsert(responses: DataFrame, root: str) -> StreamJob:
     """Keep each band's latest listed state, and when it was first and last seen.
 
     Which sighting is the latest follows from the pages themselves, never from the order in which
-    they arrive. Unreadable pages and rejected entries go to the table ``quarantine``.
+    they arrive. Unreadable pages and rejected entries go to the table ``quarantine``, once for each
+    attempt at a page, however often that attempt arrives.
     """
 
     def add_batch(batch: DataFrame, draft: Draft) -> None:
@@ -44,13 +46,12 @@ def band_upsert(responses: DataFrame, root: str) -> StreamJob:
             .withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
             .select(*extract.band_columns(), *_SIGHTING.names)
         )
-        draft.append_all(bands=_latest_bands(sightings), quarantine=extract.page_rejects(listings))
+        rejects = extract.page_rejects(listings, "attempt").subtract(draft.read("quarantine"))
+        draft.append_all(bands=_latest_bands(sightings), quarantine=rejects)
 
     return StreamJob(
         responses.where(crawl.succeeded() & site.LISTING.matches(F.col("url"))),
-        TableStore(
-            responses.sparkSession, root, {"bands": _BANDS, "quarantine": schemas.QUARANTINE}
-        ),
+        TableStore(responses.sparkSession, root, {"bands": _BANDS, "quarantine": _QUARANTINE}),
         add_batch,
         table="bands",
         merge=_latest_bands,

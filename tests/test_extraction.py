@@ -7,6 +7,7 @@ import pytest
 from linernotes import schemas
 from linernotes.plans import extract
 from linernotes.queries import extraction, streams
+from linernotes.sources.csv import extract_store
 from linernotes.sources.store import Draft
 from tests.support import brute_force, pages
 from tests.support.catalogue import write_file, write_tables
@@ -45,7 +46,7 @@ def test_tracks_match_a_parsed_tree(spark, catalogue, tmp_path):
     albums, saved, responses = map(catalogue.rows, ["album_rows", "track_rows", "responses"])
     expected = saved + brute_force.new_tracks(albums, saved, responses)
     assert_rows(extraction.ingest_tracks(spark, catalogue.folder, str(tmp_path)), expected)
-    stored = extract.extract_store(spark, str(tmp_path)).current().read("tracks")
+    stored = extract_store(spark, str(tmp_path)).current().read("tracks")
     assert_rows(stored, without_empty_text(expected))
 
 
@@ -67,7 +68,7 @@ def test_whole_extraction_counts_each_bands_rows(spark, catalogue):
 
 
 def test_stages_run_separately_quarantine_and_resume(spark, tmp_path):
-    store = extract.extract_store(spark, str(tmp_path / "new" / "folder"))
+    store = extract_store(spark, str(tmp_path / "new" / "folder"))
     first = extract.extract_catalog(landed(spark, CRAWL), store, albums=False, tracks=False)
     assert first.read("bands_raw").count() == 2
     assert column(first.read("bands_quarantine"), "reason") == ["bad_cells", "unreadable_page"]
@@ -98,7 +99,7 @@ def test_parse_report_counts_verdicts_once_per_page(spark):
 
 
 def test_stopped_track_run_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
-    store = extract.extract_store(spark, str(tmp_path))
+    store = extract_store(spark, str(tmp_path))
     rows = [(1, "One", album, "A", "EP", None, None, pages.album_url(album)) for album in (10, 11)]
     albums = spark.createDataFrame(rows, schemas.ALBUM_ROWS)
     extract.ingest_tracks(albums, landed(spark, CRAWL), store)
@@ -144,3 +145,14 @@ def test_nested_tables_lose_no_track_in_batch_or_stream(spark, tmp_path):
     assert [row[5] for row in expected] == ["Before", "Around", "Within", "After"] * 3
     assert_rows(extraction.ingest_tracks(spark, data.folder), expected)
     assert_rows(streams.stream_track_ingest(spark, data.folder), expected)
+
+
+def test_reruns_leave_the_ledger_as_it_is(spark, tmp_path):
+    url, output = pages.album_url(11), str(tmp_path / "output")
+    failures = [(1, "", 11, None, url), (1, None, 11, None, url), (2, "a\r\nb", 11, "", url)]
+    albums = [(*failure[:4], "EP", None, None, url) for failure in failures]
+    data = write_tables(tmp_path / "data", {"album_rows": albums, "responses": CRAWL})
+    for _ in range(2):
+        assert_rows(extraction.ingest_failed_albums(spark, data.folder, output), failures)
+        extraction.ingest_tracks(spark, data.folder, output)
+        assert_rows(extract_store(spark, output).current().read("failed_albums"), failures)

@@ -102,13 +102,18 @@ def test_failure_ledger_is_cleared_by_a_later_success(spark, tmp_path):
     assert catalog.failed_albums(job).isEmpty()
 
 
-def test_rejected_listing_entries_are_quarantined(spark, tmp_path):
-    page = pages.response(pages.listing_url("A"), pages.listing(pages.entry("x", "Bad id")))
-    write_file(tmp_path / "responses.parquet", "responses", [page, page])
-    responses = read_stream(spark, str(tmp_path / "responses.parquet"), schemas.RESPONSES)
+@pytest.mark.parametrize("files_per_batch", ["1", "3"])
+def test_rejected_listing_entries_are_quarantined_once(spark, tmp_path, files_per_batch):
+    body, landing = pages.listing(*[pages.entry("x", "Bad id")] * 2), tmp_path / "landing"
+    for file, attempt in enumerate([1, 1, 2]):
+        page = pages.response(pages.listing_url("A"), body, attempt)
+        write_file(landing / f"{file}.parquet", "responses", [page, page])
+    batching = {"maxFilesPerTrigger": files_per_batch}
+    responses = read_stream(spark, str(landing), schemas.RESPONSES, batching)
     job = catalog.band_upsert(responses, str(tmp_path / "output"))
     assert job.run().isEmpty()
-    assert column(job.store.current().read("quarantine"), "reason") == ["bad_id"]
+    quarantine = job.store.current().read("quarantine")
+    assert_rows(quarantine.select("attempt", "reason"), [(1, "bad_id"), (2, "bad_id")] * 2)
 
 
 def test_output_without_its_checkpoint_is_not_resumed(spark, sample, tmp_path):
