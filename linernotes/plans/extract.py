@@ -228,14 +228,16 @@ def _open_albums(albums: DataFrame, saved: TrackProgress) -> DataFrame:
 def album_pages(albums: DataFrame, responses: DataFrame) -> DataFrame:
     """The best response at each ``album_url`` that was requested, and whether it is ``readable``.
 
-    Bodies are cut down to their track ``table`` before they are shuffled.
+    Only those responses are searched for their track ``table``.
     """
-    table = F.when(crawl.succeeded(), pages.track_table(F.col("body")))
+    wanted = albums.select(F.col("album_url").alias("url")).distinct()
+    body = F.when(crawl.succeeded(), F.col("body")).alias("body")
+    attempts = responses.select("url", "attempt", "status", body)
+    table = pages.track_table(F.col("body")).alias("table")
     return (
-        crawl.best_responses(responses.select("url", "attempt", "status", table.alias("table")))
-        .withColumnRenamed("url", "album_url")
+        crawl.best_responses(balanced_join(attempts, wanted, ["url"], "left_semi"))
+        .select(F.col("url").alias("album_url"), "attempt", "status", table)
         .withColumn("readable", F.col("table").isNotNull())
-        .join(albums.select("album_url").distinct(), "album_url")
     )
 
 

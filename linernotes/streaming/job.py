@@ -7,7 +7,8 @@ count, which is why no job sets a watermark.
 
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ class StreamJob:
     ``add_batch`` appends a batch's changes to a draft. ``merge`` folds the changes of the main
     ``table`` into rows of the same schema, which can be folded again with other changes.
     ``present`` turns them into the result. No table keeps more than ``compact_after`` folders.
-    The checkpoint lies in the store's folder.
+    The checkpoint lies in the store's folder. ``resources`` are closed when ``run`` ends.
     """
 
     rows: DataFrame
@@ -65,6 +66,7 @@ class StreamJob:
     merge: Callable[[DataFrame], DataFrame] | None = None
     present: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 32
+    resources: ExitStack = field(default_factory=ExitStack)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Without an ``interval``, stop when the input runs out."""
@@ -87,7 +89,8 @@ class StreamJob:
 
     def run(self, interval: str | None = None) -> DataFrame:
         """Start the stream, wait until it ends, and return the result."""
-        self.start(interval).awaitTermination()
+        with self.resources:
+            self.start(interval).awaitTermination()
         return self.result()
 
     def merged(self) -> DataFrame:

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from linernotes.cli import query_functions
-from linernotes.plans import tracks
+from linernotes.plans import extract, tracks
 from linernotes.session import run_together
-from linernotes.sources.tables import read_table
+from linernotes.sources.tables import read_table, read_tables
 from tests.support.ahead import run_ahead
 from tests.support.catalogue import write_tables
 from tests.support.frames import plan_of, settings
@@ -106,3 +106,9 @@ def test_defining_the_views_starts_no_job(shuffling_spark, sample):
 
     run_together(shuffling_spark, define)
     assert context.statusTracker().getJobIdsForGroup("views") == []
+
+
+def test_album_pages_are_narrowed_before_they_are_parsed(shuffling_spark, sample):
+    albums, responses = read_tables(shuffling_spark, sample.folder, "album_rows", "responses")
+    steps = plan_of(extract.album_pages(albums, responses)).partition("\n(1) ")[2]
+    assert steps.index("LeftSemi") < steps.index("row_number") < steps.index("table_lyrics")
