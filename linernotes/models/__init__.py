@@ -1 +1,4 @@
 """Models that fill gaps in the catalogue: statuses, release types, scores and tags."""
+
+# The largest ``maxIter`` that MLlib takes, so that only its tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

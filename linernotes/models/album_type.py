@@ -9,16 +9,16 @@ from linernotes.analytics.tracks import with_seconds
 from linernotes.models.holdout import is_held_out
 from linernotes.sources.scratch import materialize
 
-# The site has ten types; the limit only keeps misspelt ones from multiplying the classes.
-MAX_TYPES = 64
-TREE_DEPTH = 6
+# Levels of the tree beyond those that it takes to give every type a leaf.
+SPARE_DEPTH = 2
 MIN_LEAF_RELEASES = 5
 
 
-def predict_album_type(tracks: DataFrame, albums: DataFrame) -> DataFrame:
+def predict_album_type(tracks: DataFrame, albums: DataFrame, max_types: int = 1000) -> DataFrame:
     """``(source_album_id, label, held_out, predicted_type)`` per release, by a decision tree.
 
-    ``label`` is the release's type where all its album rows agree on one.
+    ``label`` is the release's type where all its album rows agree on one. The tree's memory grows
+    with its classes, so it learns the ``max_types`` commonest types; the site itself has ten.
     """
     lowest, highest = F.min("album_type"), F.max("album_type")
     labels = albums.groupBy("source_album_id").agg(F.when(lowest == highest, lowest).alias("label"))
@@ -29,7 +29,7 @@ def predict_album_type(tracks: DataFrame, albums: DataFrame) -> DataFrame:
         )
     )
     known = releases.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_TYPES)
+    commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_types)
     types = [row["label"] for row in commonest]
     columns = ["source_album_id", "label", "held_out"]
     if not types:
@@ -39,7 +39,12 @@ def predict_album_type(tracks: DataFrame, albums: DataFrame) -> DataFrame:
     indexer = StringIndexerModel.from_labels(types, inputCol="label", outputCol="class")
     training = indexer.transform(assembler.transform(known.where(F.col("label").isin(types))))
     tree = DecisionTreeClassifier(
-        labelCol="class", maxDepth=TREE_DEPTH, minInstancesPerNode=MIN_LEAF_RELEASES, seed=1
+        labelCol="class",
+        impurity="entropy",
+        maxDepth=len(types).bit_length() + SPARE_DEPTH,
+        maxBins=max(32, 2 * len(types)),
+        minInstancesPerNode=MIN_LEAF_RELEASES,
+        seed=1,
     ).fit(training)
     predicted = F.lit(types)[F.col("prediction").cast("int")]
     return tree.transform(assembler.transform(releases)).select(

@@ -1,27 +1,30 @@
 """Whether a band is still active, learnt from its releases, genres and country."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import genres_by_band
+from linernotes.models import UNTIL_CONVERGED
 from linernotes.models.holdout import is_held_out
 from linernotes.operators.joins import balanced_join
 from linernotes.sources.scratch import materialize_measured
 
-FEATURE_SLOTS = 2**12
 YEAR_BIN_WIDTHS = (3, 5, 10, 30)
 # The L2 penalty per training set, not per row, so that it fades as the data grows.
 PENALTY = 10.0
-MAX_ITERATIONS = 20
 
 
-def predict_band_activity(bands: DataFrame, albums: DataFrame, tags: DataFrame) -> DataFrame:
+def predict_band_activity(
+    bands: DataFrame, albums: DataFrame, tags: DataFrame, max_traits: int = 2**18
+) -> DataFrame:
     """``(band_id, label, held_out, p_active)`` for every band, by logistic regression.
 
     ``label`` is 1 for an active band, 0 for one that split up, and null for any other status.
+    The fit runs until it converges. It has a weight for each of the ``max_traits`` commonest
+    genres, countries and other traits, which bounds the model.
     """
     status = F.col("band_status")
     careers = albums.groupBy("source_band_id").agg(
@@ -44,10 +47,10 @@ def predict_band_activity(bands: DataFrame, albums: DataFrame, tags: DataFrame)
     if not training_rows:
         return described.select("band_id", "label", "held_out", F.lit(0.5).alias("p_active"))
 
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
-    examples = hashing.transform(described)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max_traits)
+    examples = vectorizer.fit(described.where(trains)).transform(described)
     model = LogisticRegression(
-        regParam=PENALTY / training_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        regParam=PENALTY / training_rows, standardization=False, maxIter=UNTIL_CONVERGED, tol=1e-4
     ).fit(examples.where(trains))
     p_active = vector_to_array(F.col("probability"))[1]
     if model.numClasses < 2:

@@ -1,27 +1,27 @@
 """Models of which genres go together: broad styles, and tags that a band may be missing."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import GenreSets, genres_by_band
+from linernotes.models import UNTIL_CONVERGED
 from linernotes.models.holdout import is_held_out
 from linernotes.operators.joins import balanced_join, never_broadcast
 from linernotes.operators.numbering import distinct_with_id, number_in_order
 from linernotes.operators.rows import spread, top_per_group, union_all
 from linernotes.sources.scratch import materialize
 
-FEATURE_SLOTS = 2**14
-MAX_ITERATIONS = 10
 # Bands added to every genre's count, so that a tie seen on one or two bands weighs little.
 SMOOTHING_BANDS = 10
 
 
-def cluster_bands(tags: DataFrame, styles: int = 8) -> DataFrame:
+def cluster_bands(tags: DataFrame, styles: int = 8, max_genres: int = 2**18) -> DataFrame:
     """``(band_id, tag_count, cluster)``, by k-means on unit vectors of each band's genres.
 
-    The model is fitted on the distinct sets of genres, weighted by their bands.
+    The model is fitted on the distinct sets of genres, weighted by their bands, until no centre
+    moves. The centres have a coordinate for each of the ``max_genres`` commonest genres.
     """
     bands = materialize(genres_by_band(tags))
     catalogue = GenreSets(bands)
@@ -29,12 +29,14 @@ def cluster_bands(tags: DataFrame, styles: int = 8) -> DataFrame:
     if not catalogue.band_total:
         return bands.select("band_id", tag_count, F.lit(0).alias("cluster"))
 
+    counter = CountVectorizer(inputCol="genres", outputCol="held", vocabSize=max_genres)
+    coding = counter.fit(catalogue.sets)
+
     def vectors(frame: DataFrame) -> DataFrame:
-        hashing = HashingTF(inputCol="genres", outputCol="held", numFeatures=FEATURE_SLOTS)
-        return Normalizer(inputCol="held", outputCol="features").transform(hashing.transform(frame))
+        return Normalizer(inputCol="held", outputCol="features").transform(coding.transform(frame))
 
     model = KMeans(
-        k=styles, weightCol="bands", predictionCol="cluster", maxIter=MAX_ITERATIONS, seed=1
+        k=styles, weightCol="bands", predictionCol="cluster", maxIter=UNTIL_CONVERGED, seed=1
     ).fit(vectors(catalogue.sets))
     return model.transform(vectors(bands)).select("band_id", tag_count, "cluster")
 

@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from linernotes.operators.graphs import relabel
 from linernotes.operators.joins import balanced_join
-from linernotes.sources.scratch import materialize_measured
+from linernotes.sources.scratch import materialize_measured, release
 
-MAX_SWEEPS = 10
-MIN_GAIN = 1e-3
 
-
-def find_communities(edges: DataFrame) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """``(node, label)`` for ``(node, neighbour, weight)`` edges that are given in both directions.
 
-    Nodes move to the neighbouring community that raises modularity most. When that stops paying,
-    each community becomes one node and the smaller graph is treated the same way (Blondel et al.,
-    "Fast unfolding of communities in large networks"). The result is deterministic.
+    Nodes move to the neighbouring community that raises modularity most. When a sweep gains less
+    than ``min_gain``, each community becomes one node and the smaller graph is treated the same way
+    (Blondel et al., "Fast unfolding of communities in large networks"). It is deterministic.
     """
-    labels = None
+    labels, finer = None, []
     while True:
-        edges, total_weight = materialize_measured(edges, F.sum("weight"))
-        merged, improved = _move_nodes(edges, total_weight or 1)
+        stored, total_weight = materialize_measured(edges, F.sum("weight"))
+        release(*finer)
+        finer = [stored]
+        merged, improved = _move_nodes(stored, total_weight or 1, min_gain)
         if labels is None:
             labels = merged
         elif improved:
@@ -29,20 +28,28 @@ def find_communities(edges: DataFrame) -> DataFrame:
             labels = joined.select("node", F.col("merged").alias("label"))
         if not improved:
             return labels
-        coarse = relabel(edges, merged).groupBy("node", "neighbour")
+        coarse = relabel(stored, merged).groupBy("node", "neighbour")
         edges = coarse.agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(edges: DataFrame, total_weight: int) -> tuple[DataFrame, bool]:
-    """Sweep from one community per node. Also tells whether the first sweep gained anything."""
+def _move_nodes(edges: DataFrame, total_weight: int, min_gain: float) -> tuple[DataFrame, bool]:
+    """Sweep from one community per node, and tell whether any have merged.
+
+    Nodes that move at once could go round in circles, so a division seen before also ends it.
+    """
     nodes = edges.groupBy("node").agg(
         F.sum("weight").alias("strength"), F.col("node").alias("label")
     )
-    for sweep in range(MAX_SWEEPS):
-        nodes, gain = materialize_measured(_sweep(edges, nodes, total_weight), F.sum("gain"))
-        if (gain or 0) / total_weight < MIN_GAIN:
-            return nodes.select("node", "label"), sweep > 0
-    return nodes.select("node", "label"), True
+    progress = F.struct(F.sum("gain"), F.bit_xor(F.xxhash64("node", "label")))
+    seen = set()
+    while True:
+        moved, (gain, division) = materialize_measured(_sweep(edges, nodes, total_weight), progress)
+        release(nodes)
+        nodes = moved
+        if (gain or 0) / total_weight < min_gain or division in seen:
+            shared = nodes.groupBy("label").count().where(F.col("count") > 1)
+            return nodes.select("node", "label"), bool(seen) and not shared.isEmpty()
+        seen.add(division)
 
 
 def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:

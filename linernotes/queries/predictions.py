@@ -13,9 +13,10 @@ def predict_band_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_activity.predict_band_activity(*tables)
 
 
-def predict_album_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_album_type(spark: SparkSession, data_dir: str, max_types: int = 1000) -> DataFrame:
     """The type that each release's track list suggests, to find missing and wrong types."""
-    return album_type.predict_album_type(*read_tables(spark, data_dir, "track_rows", "album_rows"))
+    tracks, albums = read_tables(spark, data_dir, "track_rows", "album_rows")
+    return album_type.predict_album_type(tracks, albums, max_types)
 
 
 def predict_review_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes import schemas
-from linernotes.models import band_activity, genre_styles, review_score
+from linernotes.models import album_type, band_activity, genre_styles, review_score
 from linernotes.queries import predictions
 from linernotes.sources.tables import empty_table, read_table
 from tests.support import brute_force
@@ -45,6 +45,17 @@ def test_album_type_is_mostly_right(spark, sample):
     assert (judged.label == judged.predicted_type).mean() >= 0.65
 
 
+def test_the_rarest_of_many_album_types_is_learned(spark):
+    sizes = [size for size in range(1, 81) for _ in range(8 if size == 40 else 15)]
+    albums = [(1, "B", at, "A", f"type {size}", None, None, "u") for at, size in enumerate(sizes)]
+    tracks = [(1, "B", at, "A", "u", "T", n, None) for at, k in enumerate(sizes) for n in range(k)]
+    predicted = album_type.predict_album_type(
+        spark.createDataFrame(tracks, schemas.TRACK_ROWS),
+        spark.createDataFrame(albums, schemas.ALBUM_ROWS),
+    )
+    assert column(predicted.where("label = 'type 40'"), "predicted_type") == ["type 40"] * 8
+
+
 def test_review_score_beats_the_mean(spark, large_sample):
     rows = predictions.predict_review_score(spark, large_sample.folder).dropna().toPandas()
     judged, mean = rows[rows.held_out], rows.score[~rows.held_out].mean()
