@@ -1,18 +1,19 @@
-"""Each set's most similar sets by Jaccard similarity, in time linear in the distinct sets.
+"""Each set's most similar sets by Jaccard similarity, exactly and without comparing all pairs.
 
 Among all sets that share a given part of one set, the smallest are the most similar to it. So it
 is enough to keep a few smallest holders of every subset. That is exact among sets of up to
 ``LARGEST_SUBSET`` elements. Larger ones have too many subsets and are matched on a consistent
-sample of them, so their neighbours may not be the very best. The similarities are always true.
+sample of them. That gives each set a similarity to beat, and a join on its rarest elements then
+finds every set that does. So the two constants decide only how the work is divided.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.expressions import jaccard, let, struct_of
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, many_to_many_join, never_broadcast
 from linernotes.operators.rows import spread, top_per_group
-from linernotes.sources.scratch import materialize
+from linernotes.sources.scratch import materialize, release
 
 LARGEST_SUBSET = 8
 SAMPLED_ORDERS = 32
@@ -41,18 +42,24 @@ def nearest_owners(owned: DataFrame, count: int) -> DataFrame:
 
 def _shortlists(sets: DataFrame, keep: int) -> DataFrame:
     """``(elements, shortlist)``: the nearest owners of each distinct set, its own included."""
-    neighbours = (
-        _promising_sets(materialize(_subsets(sets)), keep)
-        .join(sets.toDF("other_elements", "other_set", "others"), "other_set")
-        .join(sets, "set")
-        .select(
-            "set",
-            jaccard("elements", "other_elements").alias("jaccard"),
-            F.explode("others").alias("other"),
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        others = sets.toDF("other_elements", "other_set", "others")
+        neighbours = (
+            pairs.join(others, "other_set")
+            .join(sets, "set")
+            .withColumn("jaccard", jaccard("elements", "other_elements"))
+            .select("set", "other_set", "jaccard", F.explode("others").alias("other"))
         )
-    )
+        return top_per_group(neighbours, ["set"], [F.desc("jaccard"), "other"], keep)
+
+    subsets = materialize(_subsets(sets))
+    so_far = materialize(nearest(_promising_sets(subsets, keep)))
+    release(subsets)
+    last_place = F.when(F.count("*") == keep, F.min("jaccard")).otherwise(0).alias("to_beat")
+    better = _better_sets(sets, so_far.groupBy("set").agg(last_place))
     return (
-        top_per_group(neighbours, ["set"], [F.desc("jaccard"), "other"], keep)
+        nearest(so_far.select("set", "other_set").union(better).distinct())
         .groupBy("set")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "other", "jaccard"))).alias("shortlist"))
         .join(sets, "set")
@@ -60,6 +67,37 @@ def _shortlists(sets: DataFrame, keep: int) -> DataFrame:
     )
 
 
+def _better_sets(sets: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``(set, other_set)``, one of them large, for all that may be more alike than ``to_beat``.
+
+    Such a partner shares at least ``needed`` elements. Leaving out the commonest of a set's own,
+    it must still share ``required`` of the rest.
+    """
+    size, other_size, to_beat = F.col("size"), F.col("other_size"), F.col("to_beat")
+    held = sets.select("set", F.size("elements").alias("size"), F.explode("elements").alias("one"))
+    needed = F.floor(size * to_beat - 1e-9) + 1
+    required = F.greatest(F.ceil(needed / 3), F.lit(1))
+    unsettled = never_broadcast(held).join(bounds, "set")
+    unsettled = unsettled.where((to_beat < 1) & (size > to_beat * (LARGEST_SUBSET + 1)))
+    rarity = F.row_number().over(Window.partitionBy("set").orderBy("count", "one"))
+    probes = materialize(
+        balanced_join(unsettled, held.groupBy("one").count(), ["one"], keys_like=held)
+        .withColumns({"rarity": rarity, "required": required})
+        .where(F.col("rarity") <= size - needed + required)
+        .select("set", "size", "to_beat", "required", "one")
+    )
+    holders = never_broadcast(held.toDF("other_set", "other_size", "one"))
+    larger, smaller = F.greatest(size, other_size), F.least(size, other_size)
+    return (
+        many_to_many_join(spread(holders, "other_set"), probes, ["one"])
+        .where((larger > LARGEST_SUBSET) & (smaller > to_beat * larger))
+        .groupBy("set", "other_set", "required")
+        .count()
+        .where(F.col("count") >= F.col("required"))
+        .select("set", "other_set")
+    )
+
+
 def _promising_sets(subsets: DataFrame, keep: int) -> DataFrame:
     """``(set, other_set)``: the candidates that are worth comparing in full.
 

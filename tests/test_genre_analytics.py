@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from linernotes import schemas
 from linernotes.analytics import genres as analytics
+from linernotes.analytics.bands import similar_bands
 from linernotes.operators.spelling import join_near_spellings
 from linernotes.queries import genres, quality
 from tests.support import brute_force
@@ -81,10 +84,20 @@ def test_similar_bands_are_the_nearest(spark, catalogue):
         assert row.rank == len(found[row.band_id]) + 1
         assert row.jaccard == brute_force.jaccard(sets[row.band_id], sets[row.similar_band_id])
         found[row.band_id].append(row)
-    nearly_best = 0
     for band, rows in found.items():
         assert len({row.similar_band_id for row in rows} - {band}) == len(rows)
         possible = (brute_force.jaccard(sets[band], sets[other]) for other in sets if other != band)
         best = sorted(filter(None, possible), reverse=True)[:5]
-        nearly_best += sum(row.jaccard for row in rows) >= 0.9 * sum(best)
-    assert nearly_best >= 0.98 * len(sets)
+        assert [row.jaccard for row in rows] == best
+
+
+def test_bands_with_many_tags_get_their_very_nearest(spark):
+    random = np.random.default_rng(1)
+    sizes = np.append(random.integers(15, 26, 5000), random.integers(1, 9, 100))
+    held = np.array([random.permutation(300) < size for size in sizes], dtype=float)
+    tags = spark.createDataFrame(np.argwhere(held).tolist(), "band_id long, genre_name string")
+    shared = held @ held.T
+    np.fill_diagonal(shared, 0)
+    best = -np.sort(-shared / (sizes + sizes[:, None] - shared))[:, :5]
+    found = [row.jaccard for row in sorted(similar_bands(tags).collect())]
+    assert found == best.ravel().tolist()
