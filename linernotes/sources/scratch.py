@@ -5,7 +5,7 @@ and gives the optimizer a measured size for whatever is planned on top of it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.session import is_local
+from linernotes.session import is_local, shuffle_partitions
 from linernotes.sources.filesystem import SharedPath
 
 # Broadcasts are decided by file size. Dictionary encoding can shrink repetitive rows without limit,
@@ -48,18 +48,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/linernotes-{application}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, store it in the shared folder, and return the stored copy."""
+def materialize(frame: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Compute ``frame`` now, store it in the shared folder, and return the stored copy.
+
+    A copy in buckets needs no shuffle to be joined or grouped on the column ``bucket_by``. Each
+    task writes a file for every bucket that it has rows for, so it should have few values of it.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    frame.write.options(**_WRITE_OPTIONS).parquet(folder)
+    writer = frame.write.format("parquet").options(**_WRITE_OPTIONS)
+    if bucket_by:
+        # Only a catalog entry can describe buckets. The frame keeps that description without it.
+        name = f"linernotes_scratch_{uuid4().hex}"
+        writer.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name, path=folder)
+        stored = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        writer.save(folder)
+        stored = spark.read.schema(frame.schema).parquet(folder)
     if (made := _scope_tables.get()) is not None:
         made.append(SharedPath(spark, folder))
-    stored = spark.read.schema(frame.schema).parquet(folder)
     _stored_at[stored] = folder
     return stored
 
 
+def scan_together(frames: Sequence[DataFrame]) -> DataFrame:
+    """The rows of several materialized frames of one schema, as a single scan."""
+    reader = frames[0].sparkSession.read.schema(frames[0].schema)
+    return reader.parquet(*(_stored_at[frame] for frame in frames))
+
+
 def release(*frames: DataFrame) -> None:
     """Remove the tables behind frames that ``materialize`` returned. Other frames are left alone.
 
