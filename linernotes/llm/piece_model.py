@@ -80,9 +80,10 @@ class PieceModel:
             schema=pa.schema({"piece": pa.string(), "weight": pa.list_(pa.int64())}),
         )
 
-    def surfaces(self) -> pa.Array:
-        """The bytes that each id decodes to, in the middle of a text."""
+    def surfaces(self, opening: bool = False) -> pa.Array:
+        """The bytes that each id decodes to. One that is ``opening`` a text has no dummy prefix."""
         model = self.processor
+        prefix = SPACE if opening and model.normalize("a").startswith(SPACE) else ""
 
         def surface(number: int) -> bytes:
             piece = model.id_to_piece(number)
@@ -90,7 +91,7 @@ class PieceModel:
                 return bytes.fromhex(piece[3:5])
             if model.is_control(number) or model.is_unknown(number):
                 return model.decode([number]).encode()
-            return piece.replace(SPACE, " ").encode()
+            return piece.removeprefix(prefix).replace(SPACE, " ").encode()
 
         return pa.array(map(surface, range(model.piece_size())), pa.binary())
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from linernotes.llm.piece_model import KEY_SHIFT, LATTICE_CHARS, SPACE, PieceModel
 from linernotes.llm.tasks import ship_library, store
@@ -20,12 +20,13 @@ from linernotes.llm.vectors import offsets_of, runs
 from linernotes.llm.word_blocks import apply_word_table, block_words, code_blocks, read_codes
 from linernotes.llm.words import Utf8, Words, code_points
 from linernotes.operators.rows import spread
+from linernotes.sources.scratch import release
 
 _PAIR_SLOTS = 1 << 22
-_IDS_PER_STEP = 1 << 20
+_IDS_PER_STEP = 1 << 18
 
 
-def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """Every row, repeated ones too, with its ``text`` replaced by an array of ``ids``.
 
     A null or empty text has no ids, and a long one is encoded whole. No begin or end symbols are
@@ -34,6 +35,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     word, so the rare words of over 64 characters are segmented by the library, with equal results.
     Where two segmentations of a unigram model tie, the library's choice depends on rounding; here
     the one with the longer last piece wins.
+
+    With ``decoded``, a last column ``text`` holds what the ids decode to, for checking them.
     """
     model = PieceModel.read(model_path)
     speller = documents.sparkSession.sparkContext.broadcast(_Speller(model))
@@ -42,13 +45,22 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
     def assemble(block: pa.Table, joined: np.ndarray) -> pa.Table:
         word_ids = speller.value.word_ids(block["dictionary"][0].values, joined)
-        ids = _regroup(word_ids, *read_codes(block["packed"][0]))
-        ids = speller.value.without_repeated_unknowns(ids)
-        return pa.table({"row": block["rows"][0].values, "ids": ids})
+        codes, offsets = read_codes(block["packed"][0])
+        parts = []
+        for run in runs(np.diff(offsets), _IDS_PER_STEP):
+            own = offsets[run.start : run.stop + 1]
+            ids = _regroup(word_ids, codes[own[0] : own[-1]], own - own[0])
+            ids = speller.value.without_repeated_unknowns(ids)
+            text = speller.value.spell(ids) if decoded else pa.nulls(len(ids), pa.binary())
+            parts.append(pa.table({"row": block["rows"][0].values[run], "ids": ids, "text": text}))
+        return pa.concat_tables(parts)
 
     schema = StructType().add("row", blocks.schema["rows"].dataType.elementType)
-    schema.add("ids", ArrayType(IntegerType()))
-    return apply_word_table(blocks, joints, assemble, schema, spelled=True).select("row.*", "ids")
+    schema.add("ids", ArrayType(IntegerType())).add("text", BinaryType())
+    encoded = apply_word_table(blocks, joints, assemble, schema, spelled=True)
+    release(joints)
+    text = [F.make_valid_utf8(F.col("text").cast("string")).alias("text")] if decoded else []
+    return encoded.select("row.*", "ids", *text)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -83,21 +95,12 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     """
     spark = SparkSession.active()
     ship_library(spark)
-    model = PieceModel.read(model_path)
-    surfaces = model.surfaces()
-    names = model.processor.id_to_piece(list(range(len(surfaces))))
-    prefixed = model.processor.normalize("a").startswith(SPACE)
-    loses_space = np.array([prefixed and name.startswith(SPACE) for name in names])
-    # The second half spells each id as the first of its text, without the dummy prefix.
-    spellings = pa.concat_arrays(
-        [surfaces, pc.if_else(loses_space, pc.binary_replace_slice(surfaces, 0, 1, b""), surfaces)]
-    )
-    shared = spark.sparkContext.broadcast(spellings)
+    speller = spark.sparkContext.broadcast(_Speller(PieceModel.read(model_path)))
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
         steps = runs(lists.value_lengths().fill_null(0).to_numpy(), _IDS_PER_STEP)
-        return pa.concat_arrays([_spell(lists[step], shared.value) for step in steps])
+        return pa.concat_arrays([speller.value.spell(lists[step]) for step in steps])
 
     return F.make_valid_utf8(spell(ids).cast("string"))
 
@@ -142,7 +145,7 @@ def _merged_joints(edges: Column) -> Column:
 
 
 class _Speller:
-    """What tasks do before and after the lattice: cut texts into words, and words into ids."""
+    """What tasks do before and after the lattice: texts to words, words to ids, and back."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -150,6 +153,9 @@ class _Speller:
         self._joinable = np.zeros(_PAIR_SLOTS, bool)
         slots = _pair_slots(code_points("".join(self._ids)))
         self._joinable[np.delete(slots, offsets_of([*map(len, self._ids)])[:-1])] = True
+        surfaces = model.surfaces()
+        self._visible = np.append(pc.binary_length(surfaces).to_numpy() > 0, False)
+        self._spellings = pa.concat_arrays([surfaces, model.surfaces(opening=True)])
 
     def words(self, texts: pa.Array) -> Words:
         """Normalise, and cut between all characters that are not neighbours in any piece."""
@@ -173,6 +179,16 @@ class _Speller:
         ]
         return _regroup(pa.array(ids, pa.list_(pa.int32())), pieces.codes, pieces.offsets)
 
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        count = len(self._spellings) // 2
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        kept = self._visible[np.clip(ids, -1, count)]
+        offsets = offsets_of(kept)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        ids = ids[kept]
+        ids[offsets[offsets < len(ids)]] += count
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(ids)), b"")
+
     def without_repeated_unknowns(self, lists: pa.Array) -> pa.Array:
         """A model without byte pieces has one id for a whole run of unknown characters."""
         ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
@@ -193,14 +209,3 @@ def _regroup(lists: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.Arra
     """Replace each code by its list, and join the lists between each two offsets."""
     taken = lists.take(codes)
     return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)
-
-
-def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
-    count = len(spellings) // 2
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    visible = np.append(pc.binary_length(spellings[:count]).to_numpy() > 0, False)
-    kept = visible[np.clip(ids, -1, count)]
-    offsets = offsets_of(kept)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-    ids = ids[kept]
-    ids[offsets[offsets < len(ids)]] += count
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, spellings.take(ids)), b"")

@@ -16,7 +16,7 @@ from linernotes.llm.embeddings import deduplicate_embeddings
 from linernotes.llm.jaccard import jaccard_join
 from linernotes.llm.katz import fit_and_score
 from linernotes.llm.language import fit_languages, identify_languages
-from linernotes.llm.pieces import decode_pieces, encode_pieces
+from linernotes.llm.pieces import encode_pieces
 from linernotes.llm.secrets import ENTROPY, SHAPES, scan_secrets
 from linernotes.llm.tasks import text_digest, whole_text
 from linernotes.llm.token_counts import count_tokens
@@ -88,10 +88,10 @@ def piece_encoding(spark: SparkSession, data_dir: str, model: str | None = None)
     model = model or vocabulary_path(PIECE_VOCABULARY)
     documents = read_corpus_table(spark, data_dir, "documents")
     texts = documents.select("doc_id", "text", text_digest(whole_text()).alias("digest"))
-    return encode_pieces(texts, model).select(
+    return encode_pieces(texts, model, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        (text_digest(decode_pieces(F.col("ids"), model)) == F.col("digest")).alias("round_trip"),
+        (text_digest(F.col("text")) == F.col("digest")).alias("round_trip"),
         "ids",
     )
 

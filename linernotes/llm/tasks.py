@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded amount of text at a time."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -10,7 +11,7 @@ from weakref import WeakSet
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +20,7 @@ from linernotes.llm.vectors import runs
 from linernotes.sources.filesystem import SharedPath
 from linernotes.sources.scratch import materialize, new_folder
 
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -48,13 +49,13 @@ def other_columns(frame: DataFrame, name: str) -> Column:
     return F.struct(*(f"`{one.replace('`', '``')}`" for one in frame.drop(name).columns))
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Materialize ``frame`` and have Spark free the shuffle files that computing it took."""
     settings = frame.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(frame)
+        return materialize(frame, bucket_by)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
@@ -81,8 +82,37 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``frame.mapInArrow`` for a function that uses this library."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        return_memory()
+
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(run, schema)
+
+
+def return_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A waiting Python worker would sit on it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def map_groups(
+    groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for groups of bounded size, which returns its memory after each."""
+    return groups.applyInArrow(lambda rows: _tidily(function, rows), schema)
+
+
+def map_cogroups(
+    left: GroupedData,
+    right: GroupedData,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """``map_groups`` for the groups of two frames that have the same key."""
+    return left.cogroup(right).applyInArrow(lambda one, other: _tidily(function, one, other), schema)
 
 
 def map_rows(
@@ -105,7 +135,9 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_typ
 
     @F.arrow_udf(result_type)
     def over_runs(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[run]) for run in text_runs(texts)])
+        values = pa.concat_arrays([function(texts[run]) for run in text_runs(texts)])
+        return_memory()
+        return values
 
     return over_runs(whole_text(text))
 
@@ -113,3 +145,9 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_typ
 def text_runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[slice]:
     """Divide ``texts`` into runs of about ``limit`` bytes."""
     return runs(pc.binary_length(texts).to_numpy(), limit)
+
+
+def _tidily(function: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    result = function(*tables)
+    return_memory()
+    return result

@@ -220,7 +220,7 @@ def _commonest_ngrams(sample: DataFrame, order: int, limit: int) -> tuple[np.nda
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in text_runs(batch["text"], 2 << 20):
+            for run in text_runs(batch["text"]):
                 spelling = Spelling(batch["text"][run], order)
                 counts = spelling.tallies(batch["group"][run].to_numpy(), FOLDS * 2)
                 columns = np.hstack([spelling.grams, counts.reshape(-1, len(cells))]).T

@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from linernotes.llm.packing import pack, unpack
-from linernotes.llm.tasks import map_batches, other_columns, store, text_runs, whole_text
+from linernotes.llm.tasks import (
+    map_batches,
+    map_cogroups,
+    map_groups,
+    other_columns,
+    store,
+    text_runs,
+    whole_text,
+)
 from linernotes.llm.vectors import offsets_of
 from linernotes.llm.words import Words
 from linernotes.operators.joins import never_broadcast
 from linernotes.operators.rows import spread
+from linernotes.sources.scratch import scan_together
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 14 << 20
+JOIN_PASSES = 3
 
 
 def code_blocks(
@@ -46,7 +56,7 @@ def code_blocks(
     schema = StructType.fromDDL("dictionary array<string>, packed binary")
     schema.add("rows", ArrayType(texts.schema["row"].dataType))
     blocks = map_batches(texts, code, schema)
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()), bucket_by="block")
 
 
 def block_words(blocks: DataFrame) -> DataFrame:
@@ -70,19 +80,32 @@ def apply_word_table(
     """Call ``function`` with each block and its words' values in a ``(word, value)`` table.
 
     Values are integers, listed by code, and 0 for a word that the table lacks. The block keeps its
-    dictionary only if ``spelled`` is set.
+    dictionary only if ``spelled`` is set. The blocks stay in their buckets, and the words are
+    joined in a few passes, so that only a part of them is in shuffle files at any time.
     """
 
     def apply(block: pa.Table, found: pa.Table) -> pa.Table:
         values = np.zeros(block["words"][0].as_py(), np.int64)
-        values[found["code"].to_numpy()] = found["value"].to_numpy()
+        for packed in found["packed"]:
+            gaps, known = unpack(packed.as_py())
+            values[np.cumsum(gaps)] = known
         return function(block, values)
 
-    found = never_broadcast(block_words(blocks)).join(table, "word")
-    found = spread(found.select(F.col("block").alias("home"), "code", "value"), "home")
+    def pack_values(found: pa.Table) -> pa.Table:
+        found = found.sort_by("code")
+        packed = pack([np.diff(found["code"], prepend=0), found["value"]])
+        return pa.table({"home": found["block"][:1], "packed": [packed]})
+
+    def join_pass(number: int) -> DataFrame:
+        share = F.pmod(F.xxhash64("word"), F.lit(JOIN_PASSES)) == number
+        found = never_broadcast(block_words(blocks)).join(table.where(share), "word").drop("word")
+        by_block = spread(found, "block").groupBy("block")
+        return store(map_groups(by_block, pack_values, "home long, packed binary"))
+
+    found = scan_together([*map(join_pass, range(JOIN_PASSES))]).groupBy("home")
     sized = blocks.withColumn("words", F.size("dictionary"))
-    sized = spread(sized if spelled else sized.drop("dictionary"), "block")
-    return sized.groupBy("block").cogroup(found.groupBy("home")).applyInArrow(apply, schema)
+    sized = sized if spelled else sized.drop("dictionary")
+    return map_cogroups(sized.groupBy("block"), found, apply, schema)
 
 
 def as_cell(values: pa.Array) -> pa.Array:
