@@ -29,7 +29,7 @@ from linernotes.llm.ngram_shards import (
     positions_in,
     scatter,
 )
-from linernotes.llm.tasks import map_rows, store
+from linernotes.llm.tasks import map_cogroups, map_groups, map_rows, store
 from linernotes.llm.vectors import hash_rows
 from linernotes.llm.vocabulary import BEGIN, Vocabulary, block_ngrams, text_blocks
 from linernotes.operators.rows import spread, union_all
@@ -97,7 +97,7 @@ class KatzModel:
         results = schema.names.copy()
         schema.add("row", blocks.schema["rows"].dataType.elementType)
         parts = spread(self._log_probabilities(blocks, longest), "block").groupBy("block")
-        scored = spread(blocks, "block").groupBy("block").cogroup(parts).applyInArrow(total, schema)
+        scored = map_cogroups(blocks.groupBy("block"), parts, total, schema)
         carried = scored.select("row.columns.*").drop(*results).columns
         return scored.select(*(F.col("row.columns")[one].alias(one) for one in carried), *results)
 
@@ -124,7 +124,7 @@ class KatzModel:
             spread(side.drop("lanes"), "shard", "lane").groupBy("shard", "lane")
             for side in (asking, copies)
         )
-        return store(asking.cogroup(copies).applyInArrow(respond, PARCEL))
+        return store(map_cogroups(asking, copies, respond, PARCEL))
 
     def _log_probabilities(self, blocks: DataFrame, longest: int) -> DataFrame:
         """Parcels of (document, partial sum of log10 probabilities) for each block."""
@@ -232,7 +232,7 @@ def _count_ngrams(
         requests = store(parcels)
         parcels = model.consult(length - 1, requests, add_lower)
         release(requests)
-    counted = store(spread(parcels, "shard").groupBy("shard").applyInArrow(merge, PARCEL))
+    counted = store(map_groups(spread(parcels, "shard").groupBy("shard"), merge, PARCEL))
     release(parcels)
     return counted
 

@@ -21,7 +21,7 @@ from linernotes.sources.scratch import release
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 
-_TOKENS_PER_STEP = 1 << 21
+_TOKENS_PER_STEP = 1 << 20
 
 
 class Unigrams:
@@ -98,7 +98,8 @@ class Vocabulary:
             return pa.table({"block": block["block"], "rows": block["rows"], "packed": [packed]})
 
         schema = blocks.select("block", "rows", "packed").schema
-        return store(apply_word_table(blocks, self.words.drop("count"), renumber, schema))
+        numbered = apply_word_table(blocks, self.words.drop("count"), renumber, schema)
+        return store(numbered, bucket_by="block")
 
 
 def text_blocks(documents: DataFrame, training: Column) -> DataFrame:
