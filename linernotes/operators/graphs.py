@@ -7,12 +7,13 @@ costs only the iteration in progress.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.expressions import struct_of
 from linernotes.operators.joins import balanced_join, repeated_join
 from linernotes.operators.membership import NeighbourGraph
-from linernotes.sources.scratch import materialize, materialize_measured
+from linernotes.sources.scratch import materialize, release
 
 DAMPING = 0.85
 ITERATIONS_PER_PLAN = 10
@@ -67,19 +68,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time. That shrinks any graph by a constant factor, so even a long chain takes a logarithmic
     number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    steps = []
-    while True:
-        links = both_directions(edges.where(F.col("node") != F.col("neighbour"))).distinct()
-        edges = materialize(links)
-        if steps and edges.isEmpty():
-            break
-        steps.append(materialize(_lowest_hash_around(edges, seed=len(steps))))
-        edges = relabel(edges, steps[-1])
-
-    labels = steps.pop()
-    for earlier in reversed(steps):
+
+    def stored_links(frame: DataFrame) -> DataFrame:
+        return materialize(both_directions(frame.where("node <> neighbour")).distinct())
+
+    links, steps = stored_links(edges), []
+    while not steps or not links.isEmpty():
+        steps.append(materialize(_lowest_hash_around(links, seed=len(steps))))
+        spent, links = links, stored_links(relabel(links, steps[-1]))
+        release(spent)
+
+    labels = steps[-1]
+    for earlier in reversed(steps[:-1]):
         merged = balanced_join(earlier, labels.toDF("label", "final"), ["label"], "left")
         labels = merged.select("node", F.coalesce("final", "label").alias("label"))
+    labels = materialize(labels)
+    release(links, *steps)
     return labels
 
 
@@ -93,7 +97,7 @@ def _lowest_hash_around(edges: DataFrame, seed: int) -> DataFrame:
 def pagerank(graph: WeightedGraph | NeighbourGraph, iterations: int) -> DataFrame:
     """``(node, degree, score)`` after exactly ``iterations`` steps from equal scores."""
     even_share = 1 / max(graph.degrees().count(), 1)
-    scores = graph.degrees().withColumn("score", F.lit(even_share))
+    scores = stored = graph.degrees().withColumn("score", F.lit(even_share))
     # Sending a 1 along with each share brings the degree back without a join.
     sent = [(F.col("score") / F.col("degree")).alias("share"), F.lit(1).alias("degree")]
     score = ((1 - DAMPING) * even_share + DAMPING * F.col("share")).alias("score")
@@ -101,7 +105,9 @@ def pagerank(graph: WeightedGraph | NeighbourGraph, iterations: int) -> DataFram
         for left in reversed(range(iterations)):
             scores = neighbour_sums(scores.select("node", *sent)).select("node", "degree", score)
             if left % ITERATIONS_PER_PLAN == 0:
-                scores = materialize(scores)
+                spent, stored = stored, materialize(scores)
+                release(spent)
+                scores = stored
     return scores
 
 
@@ -110,21 +116,46 @@ def core_numbers(graph: NeighbourGraph) -> DataFrame:
 
     Starting from the degrees, each estimate is lowered to the largest k for which k neighbours
     have an estimate of at least k, until none moves (Montresor, De Pellegrini and Miorandi,
-    "Distributed k-core decomposition"). Neighbours are tallied per estimate first, so a hub
-    weighs no more than the number of different estimates around it.
+    "Distributed k-core decomposition"). Each node keeps a tally of its neighbours' estimates, of
+    which m edges allow fewer than sqrt(4 m) different ones. Only a node that moves tells its
+    neighbours, and only they are computed again.
     """
-    degrees = materialize(graph.degrees())
-    estimates, total = degrees.withColumnRenamed("degree", "core"), None
-    at_least = F.sum("value").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    with graph.neighbour_sums(by=["core"]) as neighbour_sums:
-        while True:
+    no_tally = F.create_map().cast("map<long,long>")
+    estimates = materialize(
+        graph.degrees().withColumns(
+            {"core": F.col("degree"), "told": F.lit(0).cast("long"), "tally": no_tally}
+        )
+    )
+    corrections = F.array(
+        struct_of(estimate=F.col("core"), votes=F.lit(1)),
+        struct_of(estimate=F.col("told"), votes=F.lit(-1)),
+    )
+    heard = F.col("news").isNotNull()
+    tally = F.map_zip_with("tally", "news", lambda _, old, new: F.zeroifnull(old) + F.zeroifnull(new))
+    tally = F.when(heard, F.map_filter(tally, lambda _, votes: votes > 0)).otherwise(F.col("tally"))
+    with graph.neighbour_sums(by=["estimate"]) as neighbour_sums:
+        while not (moved := estimates.where("core <> told")).isEmpty():
+            sent = moved.select("node", F.inline(corrections)).where("estimate > 0")
+            news = neighbour_sums(sent).groupBy("node")
+            news = news.agg(F.map_from_entries(F.collect_list(F.struct("estimate", "votes"))))
+            news = materialize(news.toDF("node", "news"))
             lowered = (
-                neighbour_sums(estimates.withColumn("value", F.lit(1)))
-                .select("node", F.least("core", at_least).alias("core"))
-                .groupBy("node")
-                .agg(F.max("core").alias("core"))
+                estimates.join(news, "node", "left")
+                .withColumns({"told": F.col("core"), "tally": tally})
+                .withColumn("core", F.when(heard, _h_index(F.col("tally"))).otherwise(F.col("core")))
             )
-            previous_total = total
-            estimates, total = materialize_measured(lowered, F.sum("core"))
-            if total == previous_total:
-                return degrees.join(estimates, "node")
+            spent, estimates = estimates, materialize(lowered.drop("news"))
+            release(spent, news)
+    return estimates.select("node", "degree", "core")
+
+
+def _h_index(tally: Column) -> Column:
+    """The largest k for which the keys of k or more have k votes between them."""
+
+    def add(so_far: Column, entry: Column) -> Column:
+        votes = so_far["votes"] + entry["value"]
+        return struct_of(votes=votes, best=F.greatest(so_far["best"], F.least(votes, entry["key"])))
+
+    zero = F.lit(0).cast("long")
+    highest_first = F.sort_array(F.map_entries(tally), asc=False)
+    return F.aggregate(highest_first, struct_of(votes=zero, best=zero), add)["best"]

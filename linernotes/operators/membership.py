@@ -11,12 +11,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.expressions import struct_of
 from linernotes.operators.joins import balanced_join, repeated_join
 from linernotes.operators.pairs import member_pairs
 from linernotes.operators.rows import union_all
-from linernotes.sources.scratch import materialize, materialize_measured
+from linernotes.sources.scratch import materialize, materialize_measured, release, scan_together
 
 CROWD_SIZE = 64
+HOPS_PER_PLAN = 5
 
 
 class Membership:
@@ -44,23 +46,37 @@ class Membership:
     def shortest_paths(self, sources: DataFrame) -> DataFrame:
         """``(node, hops, via)`` for every node that can be reached from a source ``node``.
 
-        ``via`` is the smallest neighbour that is one hop nearer. Each step of the search shuffles
-        only its frontier, and needs to remember only the last two.
+        ``via`` is the smallest neighbour that is one hop nearer. The search steps from members to
+        groups and back. It shuffles only what it has reached lately, and stores that once every
+        ``HOPS_PER_PLAN`` hops.
         """
-        no_node = F.lit(None).cast("long")
-        levels = [materialize(sources.select("node", F.lit(0).alias("hops"), no_node.alias("via")))]
-        rows = self.rows.select("group", F.col("member").alias("node"))
-        with repeated_join(rows, ["node"]) as groups_of, repeated_join(rows, ["group"]) as nodes_of:
-            while not levels[-1].isEmpty():
-                entered = groups_of(levels[-1]).groupBy("group").agg(F.min("node").alias("via"))
-                reached = (
-                    nodes_of(entered)
-                    .groupBy("node")
-                    .agg(F.lit(len(levels)).alias("hops"), F.min("via").alias("via"))
-                    .join(union_all(levels[-2:]), "node", "left_anti")
-                )
-                levels.append(materialize(reached))
-        return union_all(levels)
+        member = struct_of(is_group=F.lit(False), id=F.col("member"))
+        group = struct_of(is_group=F.lit(True), id=F.col("group"))
+        # A step of length 0 carries a vertex over, so that no plan needs its state twice.
+        ways = [(member, group, 1), (group, member, 1), (member, member, 0), (group, group, 0)]
+        ways = (struct_of(vertex=one, next=other, length=F.lit(n)) for one, other, n in ways)
+        steps = materialize(self.rows.select(F.inline(F.array(*ways))).distinct())
+        reached = sources.withColumnRenamed("node", "member").select(
+            member.alias("vertex"),
+            F.lit(0).alias("depth"),
+            F.lit(None).cast("long").alias("via"),
+            F.lit(True).alias("new"),
+        )
+        found = [materialize(reached.withColumn("known", F.lit(-1)))]
+        with repeated_join(steps, ["vertex"]) as steps_from:
+            while not found[-1].where("new").isEmpty():
+                known = 2 * HOPS_PER_PLAN * (len(found) - 1)
+                reached = found[-1].where(F.col("depth") >= known - 1)
+                for _ in range(2 * HOPS_PER_PLAN):
+                    reached = _advance(steps_from(reached))
+                found.append(materialize(reached.withColumn("known", F.lit(known))))
+        release(steps)
+        return (
+            scan_together(found)
+            .where(~F.col("vertex.is_group") & (F.col("depth") > F.col("known")))
+            .select("vertex.id", (F.col("depth") / 2).cast("int"), "via")
+            .toDF("node", "hops", "via")
+        )
 
 
 class NeighbourGraph:
@@ -91,19 +107,23 @@ class NeighbourGraph:
     def neighbour_sums(self, by: Sequence[str] = ()) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Yield a function that gives each ``node`` the sums of its neighbours' columns.
 
-        Columns named in ``by`` are not summed; neighbours are grouped by them.
+        Columns named in ``by`` are not summed; neighbours are grouped by them. Store the sums
+        before the block ends.
         """
+        sent = []
 
         def add_up(values: DataFrame) -> DataFrame:
             parts = []
             if self._crowds:
                 values = materialize(values)
+                sent.append(values)
                 parts = self._crowds.deliver(values, by)
             direct = along_edges(values.withColumnRenamed("node", "neighbour")).drop("neighbour")
             return _sum_by(union_all([direct, *parts]), "node", *by)
 
         with repeated_join(self._edges, ["neighbour"]) as along_edges:
             yield add_up
+        release(*sent)
 
 
 class _Crowds:
@@ -141,6 +161,19 @@ class _Crowds:
         return apart.select("node", "neighbour")
 
 
+def _advance(steps: DataFrame) -> DataFrame:
+    """Take the steps from the ``new`` vertices, and keep the earliest arrival at each vertex."""
+    moves = F.col("length") > 0
+    via = F.when(moves & ~F.col("vertex.is_group"), F.col("vertex.id")).otherwise(F.col("via"))
+    arrival = struct_of(depth=F.col("depth") + F.col("length"), via=via, new=moves)
+    return (
+        steps.where(F.col("new") | ~moves)
+        .groupBy(F.col("next").alias("vertex"))
+        .agg(F.min(arrival).alias("arrival"))
+        .select("vertex", "arrival.*")
+    )
+
+
 def _sum_by(frame: DataFrame, *keys: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in frame.columns if name not in keys)
     return frame.groupBy(*keys).agg(*sums)

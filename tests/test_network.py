@@ -1,6 +1,7 @@
 """The band network, against plain graph algorithms."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from linernotes.operators import graphs
 from linernotes.operators.membership import Membership, NeighbourGraph
 from linernotes.queries import network
+from linernotes.session import run_together
 from tests.support import brute_force
-from tests.support.frames import assert_rows
+from tests.support.catalogue import write_tables
+from tests.support.frames import assert_rows, plan_of
 
 CREDITS = "SELECT source_album_id, source_band_id FROM album_rows"
 
@@ -76,3 +79,21 @@ def test_a_chain_is_one_component(spark, length):
     chain = spark.range(length).selectExpr("id AS node", "id + 1 AS neighbour")
     sizes = graphs.connected_components(chain).groupBy("label").count().select("count")
     assert_rows(sizes, [(length + 1,)] if length else [])
+
+
+def test_a_long_chain_keeps_plans_short_and_frees_spent_tables(spark, tmp_path):
+    def scratch_tables():
+        return len([*Path(spark.conf.get("spark.checkpoint.dir")).glob("*/scratch-*")])
+
+    credits = [(link + end, link) for link in range(300) for end in (0, 1)]
+    rows = [(band, "B", album, "A", None, None, None, "u") for band, album in credits]
+    chain, before = write_tables(tmp_path, {"album_rows": rows}).folder, scratch_tables()
+    hops, cores = run_together(
+        spark,
+        lambda: network.band_network_hops(spark, chain),
+        lambda: network.band_network_cores(spark, chain),
+    )
+    assert_rows(hops, [(0, 1, 1), (1, 0, None), *((n, n - 1, n - 1) for n in range(2, 301))])
+    assert_rows(cores, expected_cores(partner_graph((album, band) for band, album in credits)))
+    assert plan_of(hops).count("ReadSchema") == plan_of(cores).count("ReadSchema") == 1
+    assert scratch_tables() - before < 70
