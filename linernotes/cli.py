@@ -19,7 +19,7 @@ from linernotes.session import create_session
 from linernotes.sources.scratch import scratch_scope
 
 _HELP = {
-    "data_dir": "folder with the input tables as NAME.parquet",
+    "data_dir": "folder with the input tables as NAME.parquet, or another job's output",
     "extracts": "folder with the three extracts",
     "staged": "folder under which the staging tables were published",
     "loaded": "folder under which the warehouse was published",

@@ -4,9 +4,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from linernotes.functions.text import null_if_empty
 from linernotes.schemas import QUARANTINE
@@ -28,6 +28,11 @@ class Screened:
         return cls(checked.where(passed).drop(*columns), checked.where(~passed).select(*columns))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. The limit lets the optimizer drop joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Divide rows among all tasks before a step that multiplies them or is costly per row.
 

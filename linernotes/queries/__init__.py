@@ -1,8 +1,9 @@
 """Every job as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds the input tables as ``NAME.parquet``. A job that stores something takes an
-``output`` folder, and uses a new one in the shared checkpoint folder if none is given. Jobs that
-build on their earlier output start from the tables in ``data_dir``, and afterwards from ``output``.
+``data_dir`` holds the input tables as ``NAME.parquet``, or as what other jobs have published there
+(see ``sources.tables``). A job that stores something takes an ``output`` folder, and uses a new one
+in the shared checkpoint folder if none is given. Jobs that build on their earlier output start from
+the tables in ``data_dir``, and afterwards from ``output``.
 
 The files in ``sql/`` state most results a second time, in DuckDB's SQL, for the tests to compare.
 """

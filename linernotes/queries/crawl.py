@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans import crawl
 from linernotes.site import DEFAULT_SITE
-from linernotes.sources.tables import read_optional_table, read_table, read_tables
+from linernotes.sources.tables import read_optional_table, read_table
 
 
 def choose_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +18,11 @@ def plan_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_discography_requests(
-    spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE
+    spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE, extracts: str | None = None
 ) -> DataFrame:
     """The discography URL of every saved band, and whether it has landed."""
-    bands, responses = read_tables(spark, data_dir, "band_rows", "responses")
-    return crawl.plan_discography_requests(bands, responses, site)
+    bands = read_table(spark, extracts or data_dir, "band_rows")
+    return crawl.plan_discography_requests(bands, read_table(spark, data_dir, "responses"), site)
 
 
 def plan_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes import schemas
-from linernotes.operators.rows import Screened, quarantine_columns
+from linernotes.operators.rows import Screened, empty_table, quarantine_columns
 from linernotes.sources.scratch import materialize
 from linernotes.sources.store import FileFormat, TableStore
-from linernotes.sources.tables import empty_table
 
 DIALECT = {
     "escape": '"',

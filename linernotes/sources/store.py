@@ -23,9 +23,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linernotes.operators.rows import empty_table
 from linernotes.session import run_together
 from linernotes.sources.filesystem import SharedPath
-from linernotes.sources.tables import empty_table
 
 _log = logging.getLogger(__name__)
 

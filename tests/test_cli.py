@@ -3,7 +3,13 @@
 import pytest
 
 from linernotes import cli
-from tests.support.frames import assert_rows
+from linernotes.plans.warehouse import warehouse_store
+from linernotes.queries import crawl
+from linernotes.schemas import WAREHOUSE_TABLES
+from tests.support import pages
+from tests.support.catalogue import write_tables
+from tests.support.frames import assert_rows, column
+from tests.test_extraction import CRAWL
 
 
 def test_parameters_become_typed_options():
@@ -47,3 +53,27 @@ def test_tracks_are_looked_up_in_the_clustered_copy(spark, sample, tmp_path):
     expected = sample.query("SELECT * FROM track_rows WHERE source_band_id = 77")
     assert expected
     assert_rows(spark.read.parquet(result), expected)
+
+
+def test_work_lists_follow_an_extraction_into_the_data_folder(spark, tmp_path):
+    album = (1, "One", 10, "A", "EP", None, None, pages.album_url(10))
+    data = write_tables(tmp_path, {"responses": CRAWL, "album_rows": [album]}).folder
+    assert column(crawl.pending_albums(spark, data), "source_album_id") == [10]
+    assert crawl.ingest_progress(spark, data).first().percentage == 0
+
+    cli.main(["extract_catalog", data, "--output", f"{data}/extracts"])
+    for folder in (data, f"{data}/extracts"):
+        pending = crawl.pending_albums(spark, folder)
+        assert_rows(pending.select("source_album_id", "failed_before"), [(11, True)])
+        assert crawl.ingest_progress(spark, folder).first().percentage == 50
+    assert column(crawl.plan_discography_requests(spark, data), "landed") == [True]
+
+
+def test_reports_and_analyses_read_a_loaded_warehouse(spark, sample, tmp_path):
+    loaded = str(tmp_path / "loaded")
+    cli.main(["warehouse_full_load", sample.folder, "--output", loaded])
+    tables = warehouse_store(spark, loaded).current()
+    rows = {f"wh_{name}": tables.read(name).collect() for name in WAREHOUSE_TABLES}
+    copy = write_tables(tmp_path / "copy", rows)
+    for name in ("publish_reports", "related_genres"):
+        assert_rows(cli.query_functions()[name](spark, loaded), copy.expected(name).fetchall())

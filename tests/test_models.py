@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from linernotes import schemas
 from linernotes.models import album_type, band_activity, genre_styles, review_score
+from linernotes.operators.rows import empty_table
 from linernotes.queries import predictions
-from linernotes.sources.tables import empty_table, read_table
+from linernotes.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.frames import assert_rows, column
 

@@ -7,9 +7,9 @@ from datetime import timedelta
 import pytest
 
 from linernotes import schemas
+from linernotes.operators.rows import empty_table
 from linernotes.queries import streams
 from linernotes.sources.store import TableStore
-from linernotes.sources.tables import empty_table
 from linernotes.streaming import catalog, crawl
 from linernotes.streaming.job import read_stream
 from tests.support import brute_force, pages

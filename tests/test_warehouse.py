@@ -5,8 +5,9 @@ import csv
 import pytest
 
 from linernotes import schemas
+from linernotes.operators.rows import empty_table
 from linernotes.plans import audits, genre_pairs, reports, staging, warehouse
-from linernotes.sources.tables import empty_table, read_table_in_pieces
+from linernotes.sources.tables import read_table_in_pieces
 from tests.support.frames import assert_rows, column
 
 BANDS = [
