@@ -126,18 +126,32 @@ def parse_report(responses: DataFrame) -> DataFrame:
 
 def ingest_bands(responses: DataFrame, store: TableStore) -> DataFrame:
     """Replace the raw and the cleaned bands extract, and return the cleaned rows."""
+    tables = band_tables(responses)
+    with store.publish() as draft:
+        draft.replace_all(**tables)
+    return tables["bands"]
+
+
+def band_tables(responses: DataFrame) -> dict[str, DataFrame]:
+    """What the listing pages give, by the name of its extract."""
     listings = materialize(listing_pages(responses))
     entries = listing_entries(listings)
     bands = entries.where(F.col("verdict") == pages.OK).select(*band_columns())
-    with store.publish() as draft:
-        draft.replace_all(bands_raw=entries, bands=bands, bands_quarantine=page_rejects(listings))
-    return bands
+    return {"bands_raw": entries, "bands": bands, "bands_quarantine": page_rejects(listings)}
 
 
 def ingest_albums(
     bands: DataFrame, responses: DataFrame, store: TableStore, address: str = site.DEFAULT_SITE
 ) -> DataFrame:
     """Replace the albums extract with the releases of every band row, and return them."""
+    tables = album_tables(bands, responses, address)
+    with store.publish() as draft:
+        draft.replace_all(**tables)
+    return tables["albums"]
+
+
+def album_tables(bands: DataFrame, responses: DataFrame, address: str) -> dict[str, DataFrame]:
+    """What the discography pages of the band rows give, by the name of its extract."""
     requests = crawl.discography_requests(bands, address)
     discographies = materialize(
         crawl.latest_pages(responses, site.DISCOGRAPHY)
@@ -147,9 +161,7 @@ def ingest_albums(
     albums = accepted_entries(balanced_join(requests, discographies, ["url"])).select(
         *schemas.ALBUM_ROWS.names
     )
-    with store.publish() as draft:
-        draft.replace_all(albums=albums, albums_quarantine=page_rejects(discographies))
-    return albums
+    return {"albums": albums, "albums_quarantine": page_rejects(discographies)}
 
 
 def accepted_entries(parents: DataFrame) -> DataFrame:
@@ -175,24 +187,31 @@ def ingest_tracks(
     progress that was saved elsewhere, the ``seed``, which it copies into the store.
     """
     with store.publish() as draft:
-        saved = _saved_progress(draft, seed)
-        open_albums = materialize(_open_albums(albums, saved))
-        entries = pages.track_entries(F.col("table")).alias("entries")
-        outcomes = materialize(
-            album_pages(open_albums, responses).select("album_url", "readable", entries)
-        )
-        parsed = outcomes.where("readable")
-        matched = balanced_join(open_albums.where("listed"), parsed, ["album_url"])
-        new_tracks = accepted_entries(matched).select(*schemas.TRACK_ROWS.names)
-        all_tracks = saved.tracks.unionByName(new_tracks)
-        short_rows = page_rejects(parsed.withColumnRenamed("album_url", "url"))
-        rejects = draft.read("tracks_quarantine").union(short_rows).distinct()
-        failures, *_ = run_together(
-            store.spark,
-            lambda: _replace_ledger(draft, open_albums, outcomes),
-            lambda: draft.append("tracks", new_tracks if draft.has("tracks") else all_tracks),
-            lambda: draft.replace("tracks_quarantine", rejects),
-        )
+        return add_tracks(albums, responses, draft, seed)
+
+
+def add_tracks(
+    albums: DataFrame, responses: DataFrame, draft: Draft, seed: TrackProgress | None
+) -> TrackProgress:
+    """``ingest_tracks`` as part of a larger publication."""
+    saved = _saved_progress(draft, seed)
+    open_albums = materialize(_open_albums(albums, saved))
+    entries = pages.track_entries(F.col("table")).alias("entries")
+    outcomes = materialize(
+        album_pages(open_albums, responses).select("album_url", "readable", entries)
+    )
+    parsed = outcomes.where("readable")
+    matched = balanced_join(open_albums.where("listed"), parsed, ["album_url"])
+    new_tracks = accepted_entries(matched).select(*schemas.TRACK_ROWS.names)
+    all_tracks = saved.tracks.unionByName(new_tracks)
+    short_rows = page_rejects(parsed.withColumnRenamed("album_url", "url"))
+    rejects = draft.read("tracks_quarantine").union(short_rows).distinct()
+    failures, *_ = run_together(
+        draft.store.spark,
+        lambda: _replace_ledger(draft, open_albums, outcomes),
+        lambda: draft.append("tracks", new_tracks if draft.has("tracks") else all_tracks),
+        lambda: draft.replace("tracks_quarantine", rejects),
+    )
     return TrackProgress(all_tracks, failures)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.fields import parse_year
-from linernotes.plans import extract
+from linernotes.plans import cycle, extract
 from linernotes.plans.staging import BAND_COLUMN_NAMES
 from linernotes.plans.tracks import backfill_tracks
 from linernotes.site import DEFAULT_SITE
@@ -12,7 +12,7 @@ from linernotes.sources import csv
 from linernotes.sources.deliveries import read_deliveries
 from linernotes.sources.scratch import new_folder
 from linernotes.sources.store import TableStore, replace_table
-from linernotes.sources.tables import read_optional_table, read_table, read_tables
+from linernotes.sources.tables import EXTRACT_NAMES, read_optional_table, read_table, read_tables
 
 
 def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,15 @@ def extract_catalog(
     return extract.rows_per_band(extracts)
 
 
+def crawl_round(
+    spark: SparkSession, data_dir: str, output: str | None = None, site: str = DEFAULT_SITE
+) -> DataFrame:
+    """Add the landed pages to the saved extracts, and list the pages that are still to fetch."""
+    saved = {own: read_optional_table(spark, data_dir, name) for name, own in EXTRACT_NAMES.items()}
+    responses = read_table(spark, data_dir, "responses")
+    return cycle.advance_crawl(responses, _store(spark, output), saved, site).read("work_list")
+
+
 def shared_release_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks to add so that a shared release has them under each of its bands."""
     return backfill_tracks(*read_tables(spark, data_dir, "album_rows", "track_rows"))

@@ -6,6 +6,7 @@
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -60,6 +61,7 @@ TRACK_ROWS = table(
 FAILED_ALBUMS = table(
     source_band_id=LONG, band_name=TEXT, album_id=LONG, album_name=TEXT, album_url=TEXT
 )
+WORK_LIST = table(kind=TEXT, url=TEXT, attempts=LONG, failed_before=BooleanType())
 
 # Input that a job set aside: where it came from, why, and the record itself.
 QUARANTINE = table(origin=TEXT, reason=TEXT, record=TEXT)
@@ -138,6 +140,7 @@ EXTRACT_TABLES = {
     "albums": ALBUM_ROWS,
     "tracks": TRACK_ROWS,
     "failed_albums": FAILED_ALBUMS,
+    "work_list": WORK_LIST,
     "bands_quarantine": QUARANTINE,
     "albums_quarantine": QUARANTINE,
     "tracks_quarantine": QUARANTINE,

@@ -9,6 +9,7 @@ from linernotes.plans import extract
 from linernotes.queries import extraction, streams
 from linernotes.sources.csv import extract_store
 from linernotes.sources.store import Draft
+from linernotes.sources.tables import read_table
 from tests.support import brute_force, pages
 from tests.support.catalogue import write_file, write_tables
 from tests.support.frames import assert_rows, column
@@ -156,3 +157,28 @@ def test_reruns_leave_the_ledger_as_it_is(spark, tmp_path):
         assert_rows(extraction.ingest_failed_albums(spark, data.folder, output), failures)
         extraction.ingest_tracks(spark, data.folder, output)
         assert_rows(extract_store(spark, output).current().read("failed_albums"), failures)
+
+
+def test_a_crawl_cycle_keeps_everything_and_lists_what_is_left(spark, catalogue, tmp_path):
+    names = ["band_rows", "album_rows", "track_rows", "failed_albums"]
+    bands, albums, tracks, failures = (without_empty_text(catalogue.rows(name)) for name in names)
+    responses = catalogue.rows("responses")
+    bands = {*bands, *without_empty_text(catalogue.expected("ingest_bands").fetchall())}
+    albums = {*albums, *without_empty_text(brute_force.albums_of(bands, responses))}
+    failures = brute_force.failure_ledger(albums, tracks, failures, responses)
+    tracks += brute_force.new_tracks(albums, tracks, responses)
+    listings = catalogue.expected("plan_listing_requests").filter("NOT landed").select("url")
+    landed_urls = brute_force.latest_bodies(responses).keys()
+    needed = {
+        "listing": {url for (url,) in listings.fetchall()},
+        "discography": {pages.discography_url(band[0]) for band in bands} - landed_urls,
+        "album": {album[7] for album in albums} - {track[4] for track in tracks} - {None},
+    }
+    attempts = brute_force.sets_by_key(response[:2] for response in responses)
+    failed = {failure[4] for failure in failures}
+    expected = [(k, u, len(attempts.get(u, ())), u in failed) for k in needed for u in needed[k]]
+
+    for _ in range(2):
+        assert_rows(extraction.crawl_round(spark, catalogue.folder, str(tmp_path)), expected)
+        for name, rows in zip(names, [bands, albums, tracks, failures]):
+            assert_rows(read_table(spark, str(tmp_path), name), rows)
