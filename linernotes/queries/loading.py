@@ -5,13 +5,28 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.operators.rows import Screened
-from linernotes.plans import database, end_to_end, genre_pairs, staging, tracks, warehouse
+from linernotes.plans import (
+    database,
+    end_to_end,
+    extract,
+    genre_pairs,
+    history,
+    reports,
+    staging,
+    tracks,
+    warehouse,
+)
 from linernotes.site import DEFAULT_SITE
 from linernotes.sources.csv import extract_store
 from linernotes.sources.jdbc import configured_database
 from linernotes.sources.scratch import materialize, new_folder
 from linernotes.sources.store import TableStore
-from linernotes.sources.tables import read_table, read_table_in_pieces, read_tables
+from linernotes.sources.tables import (
+    read_optional_table,
+    read_table,
+    read_table_in_pieces,
+    read_tables,
+)
 
 
 def stage_bands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -142,6 +157,32 @@ def warehouse_incremental_load(
     return warehouse.last_load(loaded)
 
 
+def band_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the saved bands and then the listed ones, and give every version of each band.
+
+    Loads that ``output`` already has are not repeated. Any later incremental load adds to it.
+    """
+    existing = warehouse.Dimensions(*read_tables(spark, data_dir, "wh_countries", "wh_bands"))
+    saved, responses = read_tables(spark, data_dir, "band_rows", "responses")
+    albums = read_optional_table(spark, data_dir, "album_rows")
+    store = _warehouse(spark, output)
+    for bands in [saved, extract.band_tables(responses)["bands"]][store.current().version :]:
+        staged = warehouse.Staged.from_extracts(bands, albums)
+        warehouse.load_incremental(staged, store, existing, keep_history=True)
+    return history.band_versions(store.current())
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the extracts into the warehouse, publish all reports from it, and give their figures."""
+    root = output or new_folder(spark, "catalog")
+    existing = warehouse.Dimensions(*read_tables(spark, data_dir, "wh_countries", "wh_bands"))
+    store = _warehouse(spark, f"{root}/warehouse")
+    loaded = warehouse.load_incremental(_staged_extracts(spark, data_dir), store, existing)
+    every_band = reports.ReportSettings(changed_genre_limit=None, timeline_band_id=None)
+    tables = reports.Warehouse.from_snapshot(loaded)
+    return reports.key_figures(reports.publish_reports(tables, f"{root}/reports", every_band))
+
+
 def track_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every track with its band, country and album attributes, in one folder per decade."""
     tables = read_tables(spark, data_dir, "track_rows", "wh_bands", "wh_countries", "wh_albums")

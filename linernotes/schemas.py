@@ -117,6 +117,16 @@ ALBUMS = table(
     review=TEXT,
     album_url=TEXT,
 )
+BAND_VERSIONS = table(
+    band_id=LONG,
+    source_band_id=LONG,
+    band_name=TEXT,
+    genre=TEXT,
+    country_name=TEXT,
+    band_status=TEXT,
+    band_url=TEXT,
+    from_load=INT,
+)
 
 # What identifies a warehouse band, so a renamed band is a second row, and one band's release.
 BAND_KEY = ["source_band_id", "band_name"]
@@ -171,3 +181,7 @@ WAREHOUSE_REPORTS = {
     "bands_quarantine": QUARANTINE,
     "band_actions": table(band_id=LONG, action=TEXT),
 }
+WAREHOUSE_HISTORY = {
+    "band_versions": BAND_VERSIONS,
+    "quarantine_history": StructType([*QUARANTINE, *table(load=INT)]),
+}

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "extract_profile": 22,
     "ingest_progress": 1,
     "publish_reports": 8,
+    "refresh_reports": 6,
     "stage_catalog": 8,
 }
 
