@@ -16,11 +16,12 @@ from linernotes.plans import (
     tracks,
     warehouse,
 )
+from linernotes.schemas import STAGING_TABLES
 from linernotes.site import DEFAULT_SITE
 from linernotes.sources.csv import extract_store
 from linernotes.sources.jdbc import configured_database
 from linernotes.sources.scratch import materialize, new_folder
-from linernotes.sources.store import TableStore
+from linernotes.sources.store import Draft, TableStore
 from linernotes.sources.tables import (
     read_optional_table,
     read_table,
@@ -106,17 +107,26 @@ def tracks_clustered(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def database_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Copy staged bands, albums and tracks into the configured database, and verify the copies."""
-    bands, albums = read_tables(spark, data_dir, "band_rows", "album_rows")
+    """Copy all eight staging tables into the configured database, and verify the copies."""
     target = configured_database(spark)
     with _staging(spark, output).publish() as draft:
-        draft.replace_all(
-            stg_bands=staging.stage_bands(bands), stg_albums=staging.stage_albums(albums)
-        )
+        _stage_bands_and_albums(data_dir, draft, pairs=True)
         staging.load_tracks(_track_pieces(spark, data_dir), draft)
-    names = ["stg_bands", "stg_albums", "stg_tracks"]
+    database.export_tables(target, draft, list(STAGING_TABLES))
+    return database.reconcile(target, draft, list(STAGING_TABLES))
+
+
+def database_warehouse_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stage into the configured database, load its warehouse from there, and list the bands."""
+    root, target = output or new_folder(spark, "catalog"), configured_database(spark)
+    with _staging(spark, f"{root}/staging").publish() as draft:
+        _stage_bands_and_albums(data_dir, draft, pairs=False)
+    names = ["stg_bands", "stg_albums", "stg_countries", "stg_genres", "stg_band_genres"]
     database.export_tables(target, draft, names)
-    return database.reconcile(target, draft, names)
+    database.load_warehouse(target, _warehouse(spark, f"{root}/warehouse"))
+    return database.tagged_bands(target)
 
 
 def countries_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -217,6 +227,12 @@ def _replace_staged(name: str, frame: DataFrame, output: str | None) -> DataFram
     return draft.read(name)
 
 
+def _stage_bands_and_albums(data_dir: str, draft: Draft, pairs: bool) -> None:
+    bands, albums = read_tables(draft.store.spark, data_dir, "band_rows", "album_rows")
+    draft.replace_all(stg_bands=staging.stage_bands(bands), stg_albums=staging.stage_albums(albums))
+    staging.derive_from_bands(draft, pairs=pairs)
+
+
 def _track_pieces(spark: SparkSession, data_dir: str) -> Iterable[Screened]:
     return map(staging.screen_tracks, read_table_in_pieces(spark, data_dir, "track_rows"))
 

@@ -1,8 +1,10 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from linernotes.session import is_local
@@ -57,6 +59,33 @@ class Database:
         """The number of rows in a table, as counted by the database."""
         return self.query(f"SELECT COUNT(*) AS counted FROM {table}").first()[0]
 
+    def has(self, name: str) -> bool:
+        """Whether the connection's own schema has a table or view of this name, in any case."""
+        with self._connection() as connection:
+            place = (connection.getCatalog(), connection.getSchema())
+            tables = connection.getMetaData().getTables
+            return any(tables(*place, spelling, None).next() for spelling in (name, name.upper()))
+
+    def execute(self, *statements: str) -> None:
+        """Run statements inside the database, as one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": _ROWS_PER_REQUEST, **self.options}
         return self.spark.read.format("jdbc").options(**options)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.plans import reports, staging, tracks, warehouse
+from linernotes.plans import database, reports, staging, tracks, warehouse
 from linernotes.sources.csv import LAYOUTS, extract_store
+from linernotes.sources.jdbc import configured_database
 from linernotes.sources.store import Snapshot, TableStore
 
 
@@ -32,6 +33,13 @@ def load_staged(
     return loaded.read("band_actions").groupBy("action").count()
 
 
+def load_from_database(spark: SparkSession, output: str) -> DataFrame:
+    """Load the configured database's warehouse from the staging tables that it already holds."""
+    target = configured_database(spark)
+    database.load_warehouse(target, warehouse.warehouse_store(spark, output))
+    return database.tagged_bands(target)
+
+
 def query_warehouse(spark: SparkSession, loaded: str, sql: str) -> DataFrame:
     """Run Spark SQL over a published warehouse's four tables and two views."""
     tables = _published(warehouse.warehouse_store(spark, loaded))

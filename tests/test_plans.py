@@ -15,7 +15,7 @@ from tests.support.frames import plan_of, settings
 QUERIES = query_functions()
 NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"]
 ROWS_WITHOUT_INPUT = {
-    "database_round_trip": 3,
+    "database_round_trip": 8,
     "extract_profile": 22,
     "ingest_progress": 1,
     "publish_reports": 8,

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes import schemas
-from linernotes.plans import database
+from linernotes import schemas, steps
+from linernotes.plans import database, warehouse
 from linernotes.queries import loading
 from linernotes.sources import scratch
-from linernotes.sources.jdbc import Database, configured_database
+from linernotes.sources.jdbc import URL_SETTING, Database, configured_database
 from linernotes.sources.store import TableStore
 from tests.support.frames import assert_rows, column
 
@@ -85,10 +85,36 @@ def test_a_cluster_never_falls_back_to_local_storage():
 
 def test_staged_tables_come_back_from_the_database_unchanged(spark, awkward_catalogue):
     sizes = {row[0]: row[1] for row in awkward_catalogue.expected("stage_catalog").fetchall()}
-    expected = [(name, sizes[name], 0, 0) for name in ("stg_bands", "stg_albums", "stg_tracks")]
+    expected = [(name, sizes[name], 0, 0) for name in schemas.STAGING_TABLES]
     assert_rows(loading.database_round_trip(spark, awkward_catalogue.folder), expected)
 
 
+def test_the_database_gets_a_warehouse_from_its_staging_tables(spark, awkward_catalogue, tmp_path):
+    loading.warehouse_full_load(spark, awkward_catalogue.folder, f"{tmp_path}/files")
+    files = warehouse.warehouse_store(spark, f"{tmp_path}/files").current()
+    expected = warehouse.band_overview(files).join(files.read("band_genres"), "band_id", "left")
+
+    session = spark.newSession()
+    session.conf.set(URL_SETTING, configured_database(spark).url)
+    found = loading.database_warehouse_load(session, awkward_catalogue.folder)
+    expected = expected.select(*found.columns).collect()
+    assert any(row.album_count for row in expected)
+    assert_rows(found, expected)
+    assert_rows(steps.load_from_database(session, f"{tmp_path}/again"), expected)
+
+
+def test_a_stopped_export_leaves_the_old_rows(spark, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    target = configured_database(spark)
+    database.replace_tables(target, {"one": [spark.range(3)]})
+    monkeypatch.setattr(Database, "append", stop)
+    with pytest.raises(InterruptedError):
+        database.replace_tables(target, {"one": [spark.range(9)]})
+    assert column(target.read("one", "id"), "id") == [0, 1, 2]
+
+
 def test_export_replaces_and_reconciliation_sees_differences(spark, store):
     target = configured_database(spark)
     with store.publish() as draft:
