@@ -131,8 +131,11 @@ def core_numbers(graph: NeighbourGraph) -> DataFrame:
         struct_of(estimate=F.col("told"), votes=F.lit(-1)),
     )
     heard = F.col("news").isNotNull()
-    tally = F.map_zip_with("tally", "news", lambda _, old, new: F.zeroifnull(old) + F.zeroifnull(new))
+    tally = F.map_zip_with(
+        "tally", "news", lambda _, votes, change: F.zeroifnull(votes) + F.zeroifnull(change)
+    )
     tally = F.when(heard, F.map_filter(tally, lambda _, votes: votes > 0)).otherwise(F.col("tally"))
+    core = F.when(heard, _h_index(F.col("tally"))).otherwise(F.col("core"))
     with graph.neighbour_sums(by=["estimate"]) as neighbour_sums:
         while not (moved := estimates.where("core <> told")).isEmpty():
             sent = moved.select("node", F.inline(corrections)).where("estimate > 0")
@@ -142,7 +145,7 @@ def core_numbers(graph: NeighbourGraph) -> DataFrame:
             lowered = (
                 estimates.join(news, "node", "left")
                 .withColumns({"told": F.col("core"), "tally": tally})
-                .withColumn("core", F.when(heard, _h_index(F.col("tally"))).otherwise(F.col("core")))
+                .withColumn("core", core)
             )
             spent, estimates = estimates, materialize(lowered.drop("news"))
             release(spent, news)

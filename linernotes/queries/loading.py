@@ -183,7 +183,7 @@ def band_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the extracts into the warehouse, publish all reports from it, and give their figures."""
+    """Merge the extracts into the warehouse, publish all its reports, and give their figures."""
     root = output or new_folder(spark, "catalog")
     existing = warehouse.Dimensions(*read_tables(spark, data_dir, "wh_countries", "wh_bands"))
     store = _warehouse(spark, f"{root}/warehouse")
