@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from linernotes.llm.piece_model import KEY_SHIFT, LATTICE_CHARS, SPACE, PieceModel
+from linernotes.llm.piece_model import KEY_SHIFT, LATTICE_CHARS, PieceModel
 from linernotes.llm.tasks import ship_library, store
 from linernotes.llm.vectors import offsets_of, runs
 from linernotes.llm.word_blocks import apply_word_table, block_words, code_blocks, read_codes

@@ -18,14 +18,15 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     """
     labelled = rows.where(F.col("label").isNotNull())
     counted = labelled.groupBy("label").count()
-    sizes = counted.take(MAX_LABELS + 1)
+    sizes = counted.limit(MAX_LABELS + 1).toArrow()
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
     share = max(1, max_rows // max(len(sizes), 1))
+    counted = rows.sparkSession.createDataFrame(sizes, counted.schema)
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
     rank = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     return (
-        labelled.join(F.broadcast(rows.sparkSession.createDataFrame(sizes, counted.schema)), "label")
+        labelled.join(F.broadcast(counted), "label")
         .where(draw * F.col("count") < _SURPLUS * share + 10)
         .select(*rows.columns)
         .distinct()

@@ -112,7 +112,8 @@ def map_cogroups(
     schema: StructType | str,
 ) -> DataFrame:
     """``map_groups`` for the groups of two frames that have the same key."""
-    return left.cogroup(right).applyInArrow(lambda one, other: _tidily(function, one, other), schema)
+    pairs = left.cogroup(right)
+    return pairs.applyInArrow(lambda one, other: _tidily(function, one, other), schema)
 
 
 def map_rows(

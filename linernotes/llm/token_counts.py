@@ -99,7 +99,8 @@ def count_tokens(
         shared = spark.sparkContext.broadcast(tokenizer)
         n_tokens = map_texts(F.col("text"), lambda run: _counter(shared.value)(run), "long")
         # Copies collapse before the shuffle. If the misses are few, Spark filters by them first.
-        missing = texts.drop("doc_id").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
+        different = texts.drop("doc_id").dropDuplicates(["digest"])
+        missing = different.join(misses, "digest", "left_semi")
         cache.append(missing.select("digest", n_tokens.alias("n_tokens")))
     release(misses)
 

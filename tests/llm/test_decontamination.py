@@ -44,20 +44,22 @@ def test_no_occurrence_within_the_budget_is_missed(spark, block_bytes):
         for _ in range(choose.randint(0, len(words) // 3)):
             at = choose.randrange(len(words))
             words[at : at + choose.randint(0, 1)] = choose.choices("axy", k=choose.randint(0, 1))
-        texts.append(choose.choices("abc", k=choose.randint(0, 9)) + words + ["z"] * (len(texts) % 3))
+        lead = choose.choices("abc", k=choose.randint(0, 9))
+        texts.append(lead + words + ["z"] * (len(texts) % 3))
     benchmark = spark.createDataFrame([*enumerate(map(" ".join, items))], ITEMS)
     found = find_contamination(documents(spark, map(" ".join, texts)), benchmark, 0.2, block_bytes)
     for row, text in zip(by_id(found), texts, strict=True):
         closest = [(at, len(item) // 5, *by_table(item, text)) for at, item in enumerate(items)]
         assert [*map(tuple, row.matches)] == [
-            (at, distance, budget, end) for at, budget, distance, end in closest if distance <= budget
+            (at, edits, budget, end) for at, budget, edits, end in closest if edits <= budget
         ]
 
 
 def test_odd_rows(spark):
     item = made_up_text(1, 30)
     items = [(None, item), (None, item), (1, None), (2, "?!"), (3, "東京は日本の首都です")]
-    leaks = [item.upper().replace(" ", ",\n"), f"{made_up_text(2, 300_000)} {item}", "問：東京は日本の首都ですか"]
+    leaks = [item.upper().replace(" ", ",\n"), f"{made_up_text(2, 300_000)} {item}"]
+    leaks.append("問：東京は日本の首都ですか")
     frame = documents(spark, [*ODD_TEXTS, *leaks]).withColumn("matches", F.lit("own"))
     frame = frame.union(frame)
     clean = [(at, text, "own") for at, text in enumerate(ODD_TEXTS)]
@@ -72,7 +74,7 @@ def test_sample_corpus(spark, corpus_dir, corpus_database, corpus_texts):
 
     report = contamination_report(spark, corpus_dir)
     assert "Exchange" not in plan_of(report)
-    items = [plain(text) for (text,) in corpus_database.sql("SELECT text FROM benchmark").fetchall()]
+    items = [plain(text) for _, text in corpus_database.sql("FROM benchmark").fetchall()]
     verbatim = [any(item in text for item in items) for text in map(plain, corpus_texts)]
     assert [row.min_distance == 0 for row in by_id(report)] == verbatim
     assert any(verbatim)

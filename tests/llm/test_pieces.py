@@ -82,7 +82,8 @@ def test_nothing_to_encode(spark, model_path, texts):
 
 
 def test_decoding_skips_what_is_no_piece(spark, model_path):
-    frame = spark.createDataFrame([(None,), ([1, -5, 272, None, 99_999, 272, 2],)], "ids array<int>")
+    rows = [(None,), ([1, -5, 272, None, 99_999, 272, 2],)]
+    frame = spark.createDataFrame(rows, "ids array<int>")
     decoded = frame.select(decode_pieces(F.col("ids"), model_path)).collect()
     assert [row[0] for row in decoded] == ["", "the the"]
 
