@@ -66,7 +66,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every node into the neighbour with the lowest hash, under a new hash each
     time. That shrinks any graph by a constant factor, so even a long chain takes a logarithmic
-    number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis"). Every
+    other step takes the lowest id instead, which ends a star around its lowest node at once.
     """
 
     def stored_links(frame: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     links, steps = stored_links(edges), []
     while not steps or not links.isEmpty():
-        steps.append(materialize(_lowest_hash_around(links, seed=len(steps))))
+        steps.append(materialize(_lowest_around(links, step=len(steps))))
         spent, links = links, stored_links(relabel(links, steps[-1]))
         release(spent)
 
@@ -87,11 +88,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_hash_around(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_around(edges: DataFrame, step: int) -> DataFrame:
     # xxhash64 maps 64-bit integers one to one, so there are no ties to break.
     around = edges.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
-    lowest = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    return around.groupBy("node").agg(lowest.alias("label"))
+    order = F.xxhash64(F.lit(step), "candidate") if step % 2 else "candidate"
+    return around.groupBy("node").agg(F.min_by("candidate", order).alias("label"))
 
 
 def pagerank(graph: WeightedGraph | NeighbourGraph, iterations: int) -> DataFrame:
