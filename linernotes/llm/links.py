@@ -22,7 +22,7 @@ from linernotes.llm.tasks import map_batches, store
 from linernotes.llm.vectors import expand, hash_rows, runs
 from linernotes.llm.words import Utf8
 from linernotes.operators.graphs import connected_components
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, never_broadcast
 from linernotes.operators.rows import spread
 from linernotes.sources.scratch import release
 
@@ -104,7 +104,7 @@ def _screen_buckets(nodes: DataFrame, similarity: Similarity, tiling: Tiling) ->
     shared = store(keys.groupBy("bucket").count().where(F.col("count") > 1))
     # Similar nodes tend to have the same largest bucket, which therefore anchors their block.
     members = store(
-        balanced_join(keys, shared, ["bucket"])
+        balanced_join(never_broadcast(keys), shared, ["bucket"])
         .groupBy("node")
         .agg(F.collect_list(F.struct("count", "bucket", "table")).alias("buckets"))
         .join(nodes.select("node", "weight", "code"), "node")
@@ -157,7 +157,7 @@ def _verify_blocks(partners: DataFrame, similarity: Similarity) -> DataFrame:
             node, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
             links = np.zeros(len(node), np.int64)
             np.add.at(links, np.append(first, second), copies[np.append(second, first)])
-            roots = node[_lowest_reachable(len(node), first, second)]
+            roots = _lowest_reachable(node, first, second)
             found = pa.record_batch({"node": node, "neighbour": roots, "links": links})
             yield found.filter(pa.array(links > 0))
 
@@ -239,13 +239,15 @@ def _first_meetings(
     return first, second
 
 
-def _lowest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` rows, the lowest row that the given links lead to."""
-    roots = np.arange(count)
+def _lowest_reachable(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each row, the lowest of the nodes that the given links between rows lead to."""
+    roots = np.arange(len(nodes))
     while len(first):
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         apart = roots[first] != roots[second]
         first, second = roots[first[apart]], roots[second[apart]]
-    return roots
+    lowest = nodes.copy()
+    np.minimum.at(lowest, roots, nodes)
+    return lowest[roots]
