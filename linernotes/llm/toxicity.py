@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.llm.sampling import sample_per_label
-from linernotes.llm.tasks import map_batches, map_texts, store, text_runs, whole_text
+from linernotes.llm.tasks import (
+    map_batches,
+    map_texts,
+    return_memory,
+    store,
+    text_runs,
+    whole_text,
+)
 from linernotes.llm.vectors import distinct, expand, find, hash_rows
 from linernotes.llm.words import code_points, plain_words
 from linernotes.operators.rows import union_all
@@ -101,7 +108,7 @@ class KneserNeyPair:
     def __init__(self, grams: np.ndarray, tallies: np.ndarray, smoothing: Smoothing):
         self._order = smoothing.order
         seen = tallies.any(axis=(1, 2))
-        grams, counts, documents = grams[seen], tallies[seen, :, 0], tallies[seen, :, 1]
+        grams, (counts, documents) = grams[seen], np.moveaxis(tallies[seen], 2, 0).astype(float)
         own = counts * (counts.sum() / np.maximum(counts.sum(axis=0), 1))
         shared = counts.sum(axis=1, keepdims=True)
         top = np.where(_distinctive(documents, smoothing), own, shared)
@@ -198,6 +205,7 @@ def fit_toxicity(
     def held_out_ratios(fold: int) -> DataFrame:
         others = KneserNeyPair(grams, np.delete(tallies, fold, axis=1).sum(axis=1), smoothing)
         ratio = others.log_ratio(F.col("text")).alias("ratio")
+        return_memory()
         return sample.where(F.col("fold") == fold).select("doc_id", "label", ratio)
 
     held_out = union_all(map(held_out_ratios, range(FOLDS)))
@@ -205,6 +213,7 @@ def fit_toxicity(
     held_out = held_out.toArrow().drop_null().sort_by("doc_id")
     release(sample)
     model = ToxicityModel(KneserNeyPair(grams, tallies.sum(axis=1), smoothing))
+    return_memory()
     return model.calibrated(held_out["ratio"].to_numpy(), held_out["label"].to_numpy())
 
 
@@ -233,10 +242,11 @@ def _commonest_ngrams(sample: DataFrame, order: int, limit: int) -> tuple[np.nda
         .agg(*(F.sum(name).alias(name) for name in cells))
         .orderBy(F.desc(sum(map(F.col, cells[1::2]))), *letters)
         .limit(limit)
+        .select(F.array(*letters, *cells).cast("array<float>").alias("row"))
         .toArrow()
     )
-    rows = np.column_stack([column.to_numpy() for column in table.columns])
-    return rows[:, :order], rows[:, order:].reshape(-1, FOLDS, 2, 2)
+    rows = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, order + len(cells))
+    return rows[:, :order].astype(np.uint32), rows[:, order:].reshape(-1, FOLDS, 2, 2)
 
 
 def _distinctive(documents: np.ndarray, smoothing: Smoothing) -> np.ndarray:
