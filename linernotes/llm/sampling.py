@@ -17,19 +17,15 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     does not depend on partitioning, and only about twice its size is ever shuffled.
     """
     labelled = rows.where(F.col("label").isNotNull())
-    counted = labelled.groupBy("label").count()
-    sizes = counted.limit(MAX_LABELS + 1).toArrow()
+    sizes = labelled.groupBy("label").count().take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
     share = max(1, max_rows // max(len(sizes), 1))
-    counted = rows.sparkSession.createDataFrame(sizes, counted.schema)
+    rates = (F.when(F.col("label") == label, (_SURPLUS * share + 10) / n) for label, n in sizes)
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     return (
-        labelled.join(F.broadcast(counted), "label")
-        .where(draw * F.col("count") < _SURPLUS * share + 10)
-        .select(*rows.columns)
+        labelled.where(draw < F.coalesce(*rates, F.lit(0.0)))
         .distinct()
-        .withColumn("rank", rank)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw)))
         .where(F.col("rank") <= share)
     )
