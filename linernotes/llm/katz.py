@@ -98,7 +98,7 @@ class KatzModel:
         schema.add("row", blocks.schema["rows"].dataType.elementType)
         parts = spread(self._log_probabilities(blocks, longest), "block").groupBy("block")
         scored = map_cogroups(blocks.groupBy("block"), parts, total, schema)
-        carried = scored.select("row.columns.*").drop(*results).columns
+        carried = scored.select("row.columns.*").drop("text", *results).columns
         return scored.select(*(F.col("row.columns")[one].alias(one) for one in carried), *results)
 
     def consult(

@@ -60,7 +60,8 @@ def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False)
     encoded = apply_word_table(blocks, joints, assemble, schema, spelled=True)
     release(joints)
     text = [F.make_valid_utf8(F.col("text").cast("string")).alias("text")] if decoded else []
-    return encoded.select("row.*", "ids", *text)
+    carried = encoded.select("row.*").drop("text").columns
+    return encoded.select(*(F.col("row")[name].alias(name) for name in carried), "ids", *text)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:

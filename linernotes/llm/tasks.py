@@ -44,9 +44,9 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def other_columns(frame: DataFrame, name: str) -> Column:
-    """A struct of all columns but one, whatever characters their names have."""
-    return F.struct(*(f"`{one.replace('`', '``')}`" for one in frame.drop(name).columns))
+def row_without_text() -> Column:
+    """A struct of all columns, with a placeholder for ``text`` because no struct may be empty."""
+    return F.struct("*").withField("text", F.lit(0))
 
 
 def store(frame: DataFrame, bucket_by: str | None = None) -> DataFrame:

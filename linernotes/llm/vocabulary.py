@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.ngram_shards import GoodTuring, context_weights
 from linernotes.llm.packing import pack
-from linernotes.llm.tasks import map_rows, other_columns, store
+from linernotes.llm.tasks import map_rows, row_without_text, store
 from linernotes.llm.vectors import offsets_of
 from linernotes.llm.word_blocks import apply_word_table, code_blocks, read_codes
 from linernotes.llm.words import spaced_words
@@ -105,7 +105,7 @@ class Vocabulary:
 def text_blocks(documents: DataFrame, training: Column) -> DataFrame:
     """Store the documents as blocks of tokens whose rows are ``(columns, training)``."""
     marked = documents.select(
-        other_columns(documents, "text").alias("columns"),
+        row_without_text().alias("columns"),
         F.coalesce(training, F.lit(False)).alias("training"),
         "text",
     )

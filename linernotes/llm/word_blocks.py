@@ -18,7 +18,7 @@ from linernotes.llm.tasks import (
     map_batches,
     map_cogroups,
     map_groups,
-    other_columns,
+    row_without_text,
     store,
     text_runs,
     whole_text,
@@ -51,8 +51,7 @@ def code_blocks(
         if rows:
             yield _block(rows, parts)
 
-    row = other_columns(documents, "text").alias("row")
-    texts = documents.select(row, whole_text().alias("text"))
+    texts = documents.select(row_without_text().alias("row"), whole_text().alias("text"))
     schema = StructType.fromDDL("dictionary array<string>, packed binary")
     schema.add("rows", ArrayType(texts.schema["row"].dataType))
     blocks = map_batches(texts, code, schema)

@@ -74,6 +74,7 @@ def test_other_columns_and_repeated_rows_stay(spark, model_path):
     assert [tuple(row) for row in encode_pieces(frame, model_path).collect()] == [
         (None, 1, None, 3, [272])
     ] * 2
+    assert encode_pieces(frame.select("text"), model_path, decoded=True).first() == ([272], "the")
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
