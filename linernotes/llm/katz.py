@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,7 @@ from linernotes.llm.ngram_shards import (
 from linernotes.llm.tasks import map_cogroups, map_groups, map_rows, store
 from linernotes.llm.vectors import hash_rows
 from linernotes.llm.vocabulary import BEGIN, Vocabulary, block_ngrams, text_blocks
+from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import spread, union_all
 from linernotes.sources.scratch import release
 
@@ -40,7 +41,7 @@ _FINISHED = -1
 
 @dataclass(frozen=True)
 class Order:
-    """What every task needs to use the table of one order. Its size follows the number of shards.
+    """What every task needs to use the table of one order.
 
     ``split_weights`` are the weights of the contexts that ``sharding`` splits.
     """
@@ -114,17 +115,18 @@ class KatzModel:
                 return parcels.drop_columns("lane")
             return answer(Shard.from_table(shard, length), parcels.sort_by("block"))
 
-        lanes = F.ceil(F.sum("size") / (2 * self.shard_tokens)).alias("lanes")
-        demand = requests.groupBy("shard").agg(lanes)
-        asking = requests.join(F.broadcast(demand), "shard")
-        asking = asking.withColumn("lane", F.pmod(F.xxhash64("block", "packed"), "lanes"))
-        copies = self.tables[length].join(F.broadcast(demand), "shard")
-        copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        asking, copies = (
-            spread(side.drop("lanes"), "shard", "lane").groupBy("shard", "lane")
-            for side in (asking, copies)
-        )
-        return store(map_cogroups(asking, copies, respond, PARCEL))
+        def in_lanes(parcels: DataFrame, lane: Column) -> GroupedData:
+            laned = balanced_join(parcels, busy, ["shard"], "left").withColumn("lane", lane)
+            return spread(laned.drop("lanes"), "shard", "lane").groupBy("shard", "lane")
+
+        demand = F.ceil(F.sum("size") / (2 * self.shard_tokens)).alias("lanes")
+        busy = store(requests.groupBy("shard").agg(demand).where("lanes > 1"))
+        lanes = F.coalesce("lanes", F.lit(1))
+        asking = in_lanes(requests, F.pmod(F.xxhash64("block", "packed"), lanes))
+        copies = in_lanes(self.tables[length], F.explode(F.sequence(F.lit(0), lanes - 1)))
+        answers = store(map_cogroups(asking, copies, respond, PARCEL))
+        release(busy)
+        return answers
 
     def _log_probabilities(self, blocks: DataFrame, longest: int) -> DataFrame:
         """Parcels of (document, partial sum of log10 probabilities) for each block."""
@@ -187,12 +189,13 @@ def fit_and_score(
 
     model = KatzModel(vocabulary, {}, {}, shard_tokens)
     unigrams = vocabulary.unigrams.value
-    frequent = unigrams.frequent(Sharding.quota(shard_tokens))
+    quota = Sharding.quota(unigrams.tokens, shard_tokens)
+    frequent = unigrams.frequent(quota)
     for length in range(2, order + 1):
         frequent[(BEGIN,) * (length - 1)] = unigrams.texts
         sharding = Sharding(unigrams.tokens, shard_tokens, frequent)
         counted = _count_ngrams(model, blocks, length, sharding)
-        frequent, discounts = _summarise_counts(counted, length, discounted_up_to, shard_tokens)
+        frequent, discounts = _summarise_counts(counted, length, discounted_up_to, quota)
         model.orders[length] = _weigh_split_contexts(counted, length, sharding, discounts)
         model.tables[length] = _weigh_contexts(counted, length, discounts)
         release(counted)
@@ -238,13 +241,13 @@ def _count_ngrams(
 
 
 def _summarise_counts(
-    counted: DataFrame, length: int, discounted_up_to: int, shard_tokens: int
+    counted: DataFrame, length: int, discounted_up_to: int, quota: int
 ) -> tuple[dict[tuple[int, ...], int], GoodTuring]:
-    """The frequent n-grams, of which there are four per shard at most, and the discounts."""
+    """The few n-grams whose count reaches ``quota``, and the discounts."""
 
     def describe(row: pa.RecordBatch) -> Iterator[pa.Table]:
         shard = Shard.from_table(row, length)
-        frequent = shard.counts >= Sharding.quota(shard_tokens)
+        frequent = shard.counts >= quota
         rare = shard.counts[shard.counts <= discounted_up_to + 1]
         cells = [
             pa.array([np.bincount(rare, minlength=discounted_up_to + 2)[1:]]),

@@ -7,17 +7,19 @@ N-grams are matrices with a row for each word position and a column for each n-g
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from linernotes.llm.packing import pack, unpack
-from linernotes.llm.vectors import chain, find, hash_rows
+from linernotes.llm.vectors import chain, find, hash_rows, offsets_of
+from linernotes.llm.words import Utf8
 
 PARCEL = "shard long, block long, size long, packed binary"
+MAX_SPLIT_CONTEXTS = 1 << 20
 
+_WORTH_PACKING = 32
 _PARCEL = pa.schema(
     {"shard": pa.int64(), "block": pa.int64(), "size": pa.int64(), "packed": pa.binary()}
 )
@@ -30,13 +32,13 @@ class Sharding:
     def __init__(self, tokens: int, shard_tokens: int, frequent: dict[tuple[int, ...], int]):
         self.count = max(1, math.ceil(tokens / shard_tokens))
         self.split, order = np.unique(hash_rows(np.array([*frequent]).T), return_index=True)
-        parts = np.array([*frequent.values()])[order] // self.quota(shard_tokens) + 1
+        parts = np.array([*frequent.values()])[order] // self.quota(tokens, shard_tokens) + 1
         self._parts = np.append(parts, 1)
 
     @staticmethod
-    def quota(shard_tokens: int) -> int:
-        """The count from which a context is frequent."""
-        return max(1, shard_tokens // 4)
+    def quota(tokens: int, shard_tokens: int) -> int:
+        """The count from which a context is frequent. ``MAX_SPLIT_CONTEXTS`` can reach it."""
+        return max(1, shard_tokens // 4, math.ceil(tokens / MAX_SPLIT_CONTEXTS))
 
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
         context = hash_rows(ngrams[:-1])
@@ -123,15 +125,38 @@ def positions_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def scatter(shards: np.ndarray, blocks: np.ndarray | int, columns: np.ndarray) -> pa.Table:
-    """Wrap columns into parcels. The entries of one block must be adjacent."""
+    """Wrap columns into parcels, one for the adjacent entries of each shard and block.
+
+    The more shards there are, the smaller the parcels. Those too small to compress hold plain
+    integers and are all built at once, so that they cost no more than a row per entry would.
+    """
     ordering = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     keys = np.array([shards, np.broadcast_to(blocks, shards.shape)]).take(ordering, axis=1)
-    bounds = np.append(group_starts(keys), len(shards))
-    packed = [pack(columns.take(ordering[start:end], axis=1)) for start, end in pairwise(bounds)]
-    return pa.table([*keys[:, bounds[:-1]], np.diff(bounds), packed], schema=_PARCEL)
+    starts = group_starts(keys)
+    sizes = np.diff(starts, append=len(shards))
+    small = sizes < _WORTH_PACKING
+
+    values = columns.take(ordering[np.repeat(small, sizes)], axis=1).T.tobytes()
+    ends = offsets_of(sizes[small] * 8 * len(columns)).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
+    plain = pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+    packed = [
+        pack(columns.take(ordering[start : start + size], axis=1))
+        for start, size in zip(starts[~small], sizes[~small])
+    ]
+    return pa.concat_tables(
+        pa.table([*keys[:, starts[kind]], sizes[kind], cells], schema=_PARCEL)
+        for kind, cells in [(small, plain), (~small, packed)]
+    )
 
 
 def gather(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The block of every entry of one or more parcels, and the entries' columns."""
-    blocks = np.repeat(parcels["block"].to_numpy(), parcels["size"].to_numpy())
-    return blocks, np.hstack([unpack(one.as_py()) for one in parcels["packed"]])
+    small = parcels["size"].to_numpy() < _WORTH_PACKING
+    plain, packed = parcels.filter(small), parcels.filter(~small)
+    blocks = [np.repeat(one["block"].to_numpy(), one["size"].to_numpy()) for one in (packed, plain)]
+    columns = [unpack(one.as_py()) for one in packed["packed"]]
+    if plain.num_rows:
+        values = Utf8(plain["packed"].combine_chunks()).data.view(np.int64)
+        columns.append(values.reshape(len(blocks[1]), -1).T)
+    return np.concatenate(blocks), np.hstack(columns)
