@@ -36,11 +36,12 @@ def query_functions() -> dict[str, Callable[..., DataFrame]]:
     return _public_functions(*(import_module(f"{queries.__name__}.{name}") for name in found))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="linernotes", description="Run a music catalogue job.")
+def build_parser(module: ModuleType | None = None) -> argparse.ArgumentParser:
+    """A parser with one sub-command per catalogue job, or per function of ``module``."""
+    jobs = _public_functions(module) if module else _public_functions(steps) | query_functions()
+    parser = argparse.ArgumentParser(prog="linernotes", description="Run a Spark job.")
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in (_public_functions(steps) | query_functions()).items():
+    for name, function in jobs.items():
         summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
         command = subparsers.add_parser(name, help=summary, description=summary)
         command.set_defaults(function=function)
@@ -50,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, module: ModuleType | None = None) -> None:
     """Run one job, and save its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(module).parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("linernotes").setLevel(logging.INFO)

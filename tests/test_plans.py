@@ -1,5 +1,8 @@
 """The shape of the physical plans, which decides whether the jobs scale."""
 
+import re
+from contextlib import contextmanager
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -24,26 +27,34 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="class")
-def rows_from_nothing(request, shuffling_spark, tmp_path_factory):
-    """Run each job on empty tables, checking the plan of its result and of all that it writes."""
-    empty = write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)
+@contextmanager
+def checked_plans():
+    """Yield a function that checks a frame's plan, and apply it to every frame that is written."""
     create_writer = DataFrameWriter.__init__
 
     def checked(frame):
-        plan = plan_of(frame)
+        checked.plans.append(plan := plan_of(frame))
         assert not [node for node in NEVER if node in plan]
         return frame
 
-    def run(name):
-        return checked(QUERIES[name](shuffling_spark, empty.folder)).collect()
-
+    checked.plans = []
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(
             DataFrameWriter, "__init__", lambda writer, frame: create_writer(writer, checked(frame))
         )
-        with run_ahead(request, run) as futures:
-            yield futures
+        yield checked
+
+
+@pytest.fixture(scope="class")
+def rows_from_nothing(request, shuffling_spark, tmp_path_factory):
+    """Run each job on empty tables, checking the plan of its result and of all that it writes."""
+    empty = write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)
+
+    def run(name):
+        return checked(QUERIES[name](shuffling_spark, empty.folder)).collect()
+
+    with checked_plans() as checked, run_ahead(request, run) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
@@ -113,3 +124,19 @@ def test_album_pages_are_narrowed_before_they_are_parsed(shuffling_spark, sample
     albums, responses = read_tables(shuffling_spark, sample.folder, "album_rows", "responses")
     steps = plan_of(extract.album_pages(albums, responses)).partition("\n(1) ")[2]
     assert steps.index("LeftSemi") < steps.index("row_number") < steps.index("table_lyrics")
+
+
+@pytest.mark.parametrize(
+    "name", ["track_facts", "country_genre_counts", "band_genre_timeline", "pending_albums"]
+)
+def test_skewed_input_is_salted_and_not_broadcast(shuffling_spark, awkward_catalogue, name):
+    with checked_plans() as checked:
+        checked(QUERIES[name](shuffling_spark, awkward_catalogue.folder))
+    assert any("_salt" in plan for plan in checked.plans)
+
+
+def test_a_micro_batch_meets_albums_that_are_already_partitioned(shuffling_spark, sample):
+    with checked_plans() as checked:
+        QUERIES["stream_track_ingest"](shuffling_spark, sample.folder)
+    [narrowing] = [plan for plan in checked.plans if "InMemoryTableScan" in plan]
+    assert not re.search(r"Exchange\nInput \[\d+\]: .*band_name.*\n.*ENSURE_REQUIREMENTS", narrowing)
