@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from linernotes import cli
+from linernotes.llm import queries
 from linernotes.llm.corpus import COUNTING_VOCABULARY, PIECE_VOCABULARY, vocabulary_path
-from linernotes.llm.queries import token_counts
 from linernotes.llm.tasks import text_digest
 from linernotes.llm.token_counts import CountCache, TokenizerFile, count_tokens
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, made_up_text
@@ -58,8 +59,9 @@ def test_no_rows(spark, tmp_path):
     assert count_tokens(documents(spark, []), path, str(tmp_path)).count() == 0
 
 
-def test_sample_corpus(spark, corpus_dir, corpus_texts):
+def test_sample_corpus_from_the_command_line(spark, corpus_dir, corpus_texts, tmp_path):
+    cli.main(["token_counts", corpus_dir, "--save", f"{tmp_path}/counts"], queries)
     counts = map(library_counter(COUNTING_VOCABULARY), corpus_texts)
-    assert [row[2:] for row in by_id(token_counts(spark, corpus_dir))] == [
+    assert [row[2:] for row in by_id(spark.read.parquet(f"{tmp_path}/counts"))] == [
         (count, count > 512) for count in counts
     ]
