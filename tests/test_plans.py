@@ -138,5 +138,5 @@ def test_skewed_input_is_salted_and_not_broadcast(shuffling_spark, awkward_catal
 def test_a_micro_batch_meets_albums_that_are_already_partitioned(shuffling_spark, sample):
     with checked_plans() as checked:
         QUERIES["stream_track_ingest"](shuffling_spark, sample.folder)
-    [narrowing] = [plan for plan in checked.plans if "InMemoryTableScan" in plan]
-    assert not re.search(r"Exchange\nInput \[\d+\]: .*band_name.*\n.*ENSURE_REQUIREMENTS", narrowing)
+    [join] = [plan for plan in checked.plans if "InMemoryTableScan" in plan]
+    assert not re.search(r"Exchange\nInput \[\d+\]: .*band_name.*\n.*ENSURE_REQUIREMENTS", join)
