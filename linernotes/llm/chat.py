@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.expressions import let, struct_of
 from linernotes.llm.arrays import CHUNK, chunks, running_totals, span, substrings
-from linernotes.llm.tasks import whole_text
+from linernotes.llm.columns import whole_text
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.tasks import map_texts, store, text_digest, unused_name, whole_text
+from linernotes.llm.columns import text_digest, unused_name, whole_text
+from linernotes.llm.tasks import map_texts, store
 from linernotes.llm.words import ngram_hashes, plain_words
 from linernotes.operators.joins import balanced_join
 from linernotes.sources.scratch import release

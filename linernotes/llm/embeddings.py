@@ -15,9 +15,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.llm.columns import text_digest
 from linernotes.llm.links import SKETCH, Tiling, link_rows
 from linernotes.llm.sampling import sample_per_label
-from linernotes.llm.tasks import ship_library, text_digest
+from linernotes.llm.tasks import ship_library
 from linernotes.llm.vectors import expand, offsets_of, runs
 
 MAX_COMPONENTS = 128

@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.llm.columns import text_digest, unused_name, whole_text
 from linernotes.llm.links import SKETCH, Tiling, link_rows
-from linernotes.llm.tasks import map_texts, store, text_digest, unused_name, whole_text
+from linernotes.llm.tasks import map_texts, store
 from linernotes.llm.vectors import distinct, expand, offsets_of
 from linernotes.llm.words import ngram_hashes, spaced_words
 

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linernotes.llm.columns import whole_text
 from linernotes.llm.sampling import sample_per_label
-from linernotes.llm.tasks import map_batches, map_texts, store, whole_text
+from linernotes.llm.tasks import map_batches, map_texts, store
 from linernotes.llm.vectors import distinct, find
 from linernotes.llm.words import class_table, code_points
 from linernotes.sources.scratch import release

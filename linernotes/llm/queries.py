@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.llm.chat import format_chats
+from linernotes.llm.columns import text_digest, whole_text
 from linernotes.llm.corpus import (
     COUNTING_VOCABULARY,
     PIECE_VOCABULARY,
@@ -17,8 +18,7 @@ from linernotes.llm.jaccard import jaccard_join
 from linernotes.llm.katz import fit_and_score
 from linernotes.llm.language import fit_languages, identify_languages
 from linernotes.llm.pieces import encode_pieces
-from linernotes.llm.secrets import ENTROPY, SHAPES, scan_secrets
-from linernotes.llm.tasks import text_digest, whole_text
+from linernotes.llm.secret_scan import ENTROPY, SHAPES, scan_secrets
 from linernotes.llm.token_counts import count_tokens
 from linernotes.llm.toxicity import fit_toxicity, score_toxicity
 from linernotes.sources.scratch import new_folder

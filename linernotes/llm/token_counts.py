@@ -20,7 +20,8 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.llm.tasks import map_texts, store, text_digest, whole_text
+from linernotes.llm.columns import text_digest, whole_text
+from linernotes.llm.tasks import map_texts, store
 from linernotes.llm.vectors import offsets_of, runs
 from linernotes.llm.words import Utf8
 from linernotes.operators.joins import balanced_join

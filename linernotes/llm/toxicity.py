@@ -15,15 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.llm.columns import whole_text
 from linernotes.llm.sampling import sample_per_label
-from linernotes.llm.tasks import (
-    map_batches,
-    map_texts,
-    return_memory,
-    store,
-    text_runs,
-    whole_text,
-)
+from linernotes.llm.tasks import map_batches, map_texts, return_memory, store, text_runs
 from linernotes.llm.vectors import distinct, expand, find, hash_rows
 from linernotes.llm.words import code_points, plain_words
 from linernotes.operators.rows import union_all

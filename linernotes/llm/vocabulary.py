@@ -10,9 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.llm.columns import row_without_text
 from linernotes.llm.ngram_shards import GoodTuring, context_weights
 from linernotes.llm.packing import pack
-from linernotes.llm.tasks import map_rows, row_without_text, store
+from linernotes.llm.tasks import map_rows, store
 from linernotes.llm.vectors import offsets_of
 from linernotes.llm.word_blocks import apply_word_table, code_blocks, read_codes
 from linernotes.llm.words import spaced_words

@@ -13,16 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from linernotes.llm.columns import row_without_text, whole_text
 from linernotes.llm.packing import pack, unpack
-from linernotes.llm.tasks import (
-    map_batches,
-    map_cogroups,
-    map_groups,
-    row_without_text,
-    store,
-    text_runs,
-    whole_text,
-)
+from linernotes.llm.tasks import map_batches, map_cogroups, map_groups, store, text_runs
 from linernotes.llm.vectors import offsets_of
 from linernotes.llm.words import Words
 from linernotes.operators.joins import never_broadcast

@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import running_totals
+from linernotes.llm.columns import whole_text
 from linernotes.llm.packing import pack, unpack
 from linernotes.llm.sampling import sample_per_label
-from linernotes.llm.tasks import whole_text
 from linernotes.llm.vectors import runs
 from linernotes.llm.words import plain_words, spaced_words
 

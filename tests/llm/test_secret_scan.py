@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.llm.queries import secret_report
-from linernotes.llm.secrets import CHARACTER_CLASSES, find_secrets, redact, scan_secrets
+from linernotes.llm.secret_scan import CHARACTER_CLASSES, find_secrets, redact, scan_secrets
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_text
 from tests.support.frames import plan_of
 

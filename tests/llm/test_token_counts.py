@@ -7,8 +7,8 @@ from tokenizers import Tokenizer
 
 from linernotes import cli
 from linernotes.llm import queries
+from linernotes.llm.columns import text_digest
 from linernotes.llm.corpus import COUNTING_VOCABULARY, PIECE_VOCABULARY, vocabulary_path
-from linernotes.llm.tasks import text_digest
 from linernotes.llm.token_counts import CountCache, TokenizerFile, count_tokens
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, made_up_text
 from tests.support.frames import assert_rows
