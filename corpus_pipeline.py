@@ -12,7 +12,7 @@ from linernotes.llm.decontamination import decontaminate
 from linernotes.llm.jaccard import drop_near_duplicates
 from linernotes.llm.language import UNDETERMINED, fit_languages
 from linernotes.llm.pieces import encode_pieces
-from linernotes.llm.secrets import find_secrets, redact
+from linernotes.llm.secret_scan import find_secrets, redact
 from linernotes.sources.scratch import new_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
