@@ -7,7 +7,7 @@ from linernotes.functions.expressions import jaccard
 from linernotes.operators.joins import balanced_join, many_to_many_join
 from linernotes.operators.pairs import member_pairs
 from linernotes.operators.rows import spread
-from linernotes.sources.scratch import materialize
+from linernotes.sources.scratch import materialize, release
 
 SIGNATURE_SIZE = 4
 SHARED_PER_CLASS = 7
@@ -99,7 +99,7 @@ def _pairs_of_short_sets(hashed: DataFrame, threshold: float) -> DataFrame:
         .withColumn("set", fingerprint)
     )
     sets = owned.groupBy("elements").agg(F.min("owner").alias("member"))
-    signatures = _combinations(_prefix_classes(spread(sets, "elements"), threshold))
+    signatures = materialize(_combinations(_prefix_classes(spread(sets, "elements"), threshold)))
     matches = materialize(
         member_pairs(signatures)
         .select("first", "second")
@@ -110,6 +110,7 @@ def _pairs_of_short_sets(hashed: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("jaccard") >= threshold)
         .select("first_set", "second_set", "jaccard")
     )
+    release(signatures)
 
     owners = owned.select("set", "owner")
     ones = balanced_join(owners.toDF("first_set", "one"), matches, ["first_set"])
