@@ -27,7 +27,7 @@ _WRITE_OPTIONS = {
 }
 
 _scope_tables: ContextVar[list[SharedPath] | None] = ContextVar("scope_tables", default=None)
-_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stored_at: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,14 +68,16 @@ def materialize(frame: DataFrame, bucket_by: str | None = None) -> DataFrame:
         stored = spark.read.schema(frame.schema).parquet(folder)
     if (made := _scope_tables.get()) is not None:
         made.append(SharedPath(spark, folder))
-    _stored_at[stored] = folder
+    _stored_at[stored] = [folder]
     return stored
 
 
 def scan_together(frames: Sequence[DataFrame]) -> DataFrame:
-    """The rows of several materialized frames of one schema, as a single scan."""
-    reader = frames[0].sparkSession.read.schema(frames[0].schema)
-    return reader.parquet(*(_stored_at[frame] for frame in frames))
+    """The rows of several materialized frames of one schema, as one that takes a single scan."""
+    folders = [folder for frame in frames for folder in _stored_at[frame]]
+    together = frames[0].sparkSession.read.schema(frames[0].schema).parquet(*folders)
+    _stored_at[together] = folders
+    return together
 
 
 def release(*frames: DataFrame) -> None:
@@ -84,7 +86,7 @@ def release(*frames: DataFrame) -> None:
     Call it once everything that is derived from them has been stored in turn.
     """
     for frame in frames:
-        if folder := _stored_at.pop(frame, None):
+        for folder in _stored_at.pop(frame, []):
             SharedPath(frame.sparkSession, folder).delete_tree()
 
 
