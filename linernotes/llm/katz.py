@@ -34,7 +34,9 @@ from linernotes.llm.vectors import hash_rows
 from linernotes.llm.vocabulary import BEGIN, Vocabulary, block_ngrams, text_blocks
 from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import spread, union_all
-from linernotes.sources.scratch import release
+from linernotes.sources.scratch import release, scan_together
+
+LOOKUP_PASSES = 3
 
 _FINISHED = -1
 
@@ -107,7 +109,8 @@ class KatzModel:
     ) -> DataFrame:
         """Store the parcels that ``answer`` makes of each shard and the stored parcels for it.
 
-        A shard that is asked far more than its share is copied to several lanes.
+        A shard that is asked far more than its share is copied to several lanes. The shards are
+        consulted in a few passes, so that only a part of them is in shuffle files at any time.
         """
 
         def respond(parcels: pa.Table, shard: pa.Table) -> pa.Table:
@@ -119,12 +122,17 @@ class KatzModel:
             laned = balanced_join(parcels, busy, ["shard"], "left").withColumn("lane", lane)
             return spread(laned.drop("lanes"), "shard", "lane").groupBy("shard", "lane")
 
+        def look_up_pass(number: int) -> DataFrame:
+            share, lanes = F.col("shard") % LOOKUP_PASSES == number, F.coalesce("lanes", F.lit(1))
+            asking = in_lanes(requests.where(share), F.pmod(F.xxhash64("block", "packed"), lanes))
+            every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+            copies = in_lanes(self.tables[length].where(share), every_lane)
+            return store(map_cogroups(asking, copies, respond, PARCEL))
+
         demand = F.ceil(F.sum("size") / (2 * self.shard_tokens)).alias("lanes")
         busy = store(requests.groupBy("shard").agg(demand).where("lanes > 1"))
-        lanes = F.coalesce("lanes", F.lit(1))
-        asking = in_lanes(requests, F.pmod(F.xxhash64("block", "packed"), lanes))
-        copies = in_lanes(self.tables[length], F.explode(F.sequence(F.lit(0), lanes - 1)))
-        answers = store(map_cogroups(asking, copies, respond, PARCEL))
+        passes = range(min(LOOKUP_PASSES, self.orders[length].sharding.count))
+        answers = scan_together([*map(look_up_pass, passes)])
         release(busy)
         return answers
 
@@ -170,7 +178,7 @@ def fit_and_score(
     training: Column,
     order: int = 2,
     discounted_up_to: int = 5,
-    shard_tokens: int = 1 << 20,
+    shard_tokens: int = 1 << 19,
 ) -> tuple[KatzModel, DataFrame]:
     """Learn from the rows for which ``training`` is true, and score all rows in the same pass.
 
