@@ -34,9 +34,9 @@ class Smoothing:
     """An n-gram keeps its class counts if the documents that have it give ``min_evidence`` nats
     against its being at most ``min_ratio`` times as common in one class as in the other."""
 
-    order: int = 6
+    order: int = 5
     discount: float = 0.75
-    min_ratio: float = 2.0
+    min_ratio: float = 1.5
     min_evidence: float = 4.0
 
 
