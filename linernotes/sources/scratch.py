@@ -19,10 +19,12 @@ from linernotes.session import is_local, shuffle_partitions
 from linernotes.sources.filesystem import SharedPath
 
 # Broadcasts are decided by file size. Dictionary encoding can shrink repetitive rows without limit,
-# whereas Snappy alone saves a factor of about twenty at best.
+# whereas Snappy alone saves a factor of about twenty at best. Rows may be megabytes each, so the
+# writer checks its buffers from the first one on.
 _WRITE_OPTIONS = {
     "compression": "snappy",
     "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
