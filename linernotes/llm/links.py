@@ -9,6 +9,7 @@
    a spanning forest, from which the classes follow as connected components.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -24,6 +25,7 @@ from linernotes.llm.words import Utf8
 from linernotes.operators.graphs import connected_components
 from linernotes.operators.joins import balanced_join, never_broadcast
 from linernotes.operators.rows import spread
+from linernotes.session import shuffle_partitions
 from linernotes.sources.scratch import release
 
 SKETCH = "identity binary, weight long, code binary"
@@ -58,6 +60,11 @@ class Tiling:
     block_nodes: int = 256
     block_weight: int = 1 << 19
 
+    def blocks(self, nodes: Column, weight: Column, tasks: int) -> Column:
+        """The blocks for a crowd. They shrink to a quarter if that gives more tasks a few tiles."""
+        needed = F.greatest(nodes / self.block_nodes, weight / self.block_weight)
+        return F.ceil(F.greatest(needed, F.least(4 * needed, F.lit(math.sqrt(8 * tasks)))))
+
 
 def link_rows(rows: DataFrame, similarity: Similarity, tiling: Tiling = Tiling()) -> DataFrame:
     """``(id, digest, n_links, class_id, kept)`` for every row of ``(id, digest, payload)``.
@@ -110,8 +117,8 @@ def _screen_buckets(nodes: DataFrame, similarity: Similarity, tiling: Tiling) ->
         .join(nodes.select("node", "weight", "code"), "node")
         .withColumn("anchor", F.array_max("buckets")["bucket"])
     )
-    load = F.greatest(F.count("*") / tiling.block_nodes, F.sum("weight") / tiling.block_weight)
-    crowded = store(members.groupBy("anchor").agg(F.ceil(load).alias("blocks")).where("blocks > 1"))
+    blocks = tiling.blocks(F.count("*"), F.sum("weight"), shuffle_partitions(nodes.sparkSession))
+    crowded = store(members.groupBy("anchor").agg(blocks.alias("blocks")).where("blocks > 1"))
 
     share = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
     parts = F.ceil(F.col("count") / tiling.screened_nodes)
