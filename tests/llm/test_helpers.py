@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import running_totals
 from linernotes.llm.columns import whole_text
 from linernotes.llm.packing import pack, unpack
 from linernotes.llm.sampling import sample_per_label
-from linernotes.llm.vectors import runs
+from linernotes.llm.vectors import offsets_of, runs
+from linernotes.llm.word_blocks import apply_word_table, code_blocks, read_codes
 from linernotes.llm.words import plain_words, spaced_words
 
 
@@ -69,3 +71,23 @@ def test_sample_is_bounded_even_and_independent_of_partitioning(spark):
     sample = sorted(sample_per_label(rows, 100).collect())
     assert [row.label for row in sample] == ["rare"] * 5 + ["common"] * 50
     assert sorted(sample_per_label(rows.repartition(3), 100).collect()) == sample
+
+
+def test_word_blocks_join_every_word_although_tasks_fail_half_way(spark):
+    def flaky(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 50):
+                yield batch[start : start + 50]
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    def add_up(block, values):
+        codes, offsets = read_codes(block["packed"][0])
+        totals = np.diff(offsets_of(values[codes])[offsets])
+        return pa.table({"id": block["rows"][0].values.field("id"), "total": totals})
+
+    texts = spark.range(600, numPartitions=3).selectExpr("id", "concat(id, ' 7 x ', id) AS text")
+    blocks = code_blocks(texts.mapInArrow(flaky, texts.schema), spaced_words, block_bytes=1)
+    numbers = spark.range(600).selectExpr("string(id) AS word", "id AS value")
+    totals = apply_word_table(blocks, numbers, add_up, "id long, total long")
+    assert sorted(totals.collect()) == [(n, 2 * n + 7) for n in range(600)]
