@@ -24,6 +24,8 @@ from linernotes.llm.words import ngram_hashes, spaced_words
 
 HASHES = 160
 HASHES_PER_LOOK = 16
+# The probability that a pair right at the threshold may have of sharing no band.
+BAND_MISS_RATE = 1e-5
 
 
 def least_matches(compared: int, threshold: float, tolerance: float) -> int:
@@ -43,12 +45,11 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
 class ShingleJaccard:
     """The ``Similarity`` of texts as sets of lower-case word n-grams, known by 64-bit hashes."""
 
-    def __init__(self, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-5):
+    def __init__(self, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-7):
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("words must be positive, and the threshold above 0 and at most 1")
         self._words, self._threshold = words, threshold
-        # The longest bands in which a pair at the threshold meets with all but ``tolerance``.
-        safe = (n for n in range(1, 17) if (1 - threshold**n) ** (HASHES // n) <= tolerance)
+        safe = (n for n in range(1, 17) if (1 - threshold**n) ** (HASHES // n) <= BAND_MISS_RATE)
         band = max(safe, default=1)
         self.tables, self.key_bytes = HASHES // band, 2 * band
         self._looks = [
@@ -116,7 +117,7 @@ def jaccard_join(
     """``(doc_id, digest, n_links, class_id, kept)`` for every row of ``(doc_id, text)``.
 
     Two rows are linked if their whole texts reach the similarity's threshold. No link is false, and
-    one right at the threshold is missed with a probability of a few times the tolerance.
+    one right at the threshold is missed with a probability of about 4 in a million by default.
     ``class_id`` is the smallest ``doc_id`` that links can reach, ``kept`` marks that document, and
     ``digest`` is the text's SHA-256. A text that is null or has no words links with nothing.
     Repeated rows are copies of each other, null ids rank last, other columns are ignored, and no
