@@ -1,24 +1,28 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A side within the session's broadcast threshold is broadcast, and nothing is shuffled. Beyond it,
-the rows of each hot key are spread over all tasks and only their partners are copied. Adaptive
-execution alone is not enough: it does not split a join that follows an aggregation on the same
-key, or whose partitioning a later step reuses.
+the rows of each hot key are spread over tasks by its share, and only their partners are copied.
+Adaptive execution alone is not enough: it does not split a join that follows an aggregation on the
+same key, or whose partitioning a later step reuses.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from linernotes.functions.expressions import long_array
 from linernotes.session import shuffle_partitions
 
-MAX_HOT_KEYS = 1000
 MIN_SALTS = 64
 
+# The most counters that Spark allows a frequent-items sketch.
+_SKETCH_COUNTERS = 1_000_000
+# One task merges the partial sketches, so all rows are counted into no more than this many.
+_SKETCHES = 1000
 _SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -51,7 +55,7 @@ def balanced_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     key = _JoinKey(rows, on)
-    hot = key.hot_counts(rows if keys_like is None else keys_like)
+    hot = key.hot_shares(rows if keys_like is None else keys_like)
     return key.join(key.salt(rows, split=hot), key.salt(table, copy=hot), how)
 
 
@@ -60,9 +64,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on))
     key = _JoinKey(left, on)
-    left_counts, right_counts = key.hot_counts(left), key.hot_counts(right)
-    on_left = {hot for hot, count in left_counts.items() if count >= right_counts.get(hot, 0)}
-    on_right = right_counts.keys() - on_left
+    (left_counts, left_rows), (right_counts, right_rows) = map(key.hot_counts, (left, right))
+    on_left, on_right = {}, {}
+    for hot in left_counts | right_counts:
+        in_left, in_right = left_counts.get(hot, 1), right_counts.get(hot, 1)
+        shares, rows = (on_left, left_rows) if in_left >= in_right else (on_right, right_rows)
+        shares[hot] = in_left * in_right / max(rows, 1)
     return key.join(
         key.salt(left, split=on_left, copy=on_right), key.salt(right, split=on_right, copy=on_left)
     )
@@ -78,7 +85,7 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
         yield lambda table: F.broadcast(rows).join(table, list(on))
         return
     key = _JoinKey(rows, on)
-    hot = key.hot_counts(rows)
+    hot = key.hot_shares(rows)
     salted = key.salt(rows, split=hot)
     columns = key.columns(salted)
     tasks = shuffle_partitions(rows.sparkSession)
@@ -108,21 +115,30 @@ class _JoinKey:
         types = dict(frame.dtypes)
         self._hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
 
-    def hot_counts(self, frame: DataFrame) -> dict[int, int]:
-        """The keys with at least a quarter of an average task's rows; ``MAX_HOT_KEYS`` at most.
+    def hot_counts(self, frame: DataFrame) -> tuple[dict[int, int], int]:
+        """The rows of each key that has a quarter of an average task's or more, and of all keys.
 
-        They come from a frequent-items sketch, so no rows are shuffled.
+        There are at most four such keys per task. They come from a frequent-items sketch, so no
+        rows are shuffled. A frame that is small enough to broadcast is not counted.
         """
         if fits_broadcast(frame):
-            return {}
-        limit = min(4 * self._tasks, MAX_HOT_KEYS)
+            return {}, 0
+        limit = min(4 * self._tasks, _SKETCH_COUNTERS // 8)
         sketch = F.call_function("approx_top_k", F.col("key"), F.lit(limit), F.lit(8 * limit))
-        keys = frame.select(self._hash.alias("key")).coalesce(self._tasks)
+        keys = frame.select(self._hash.alias("key")).coalesce(min(self._tasks, _SKETCHES))
         commonest, total = keys.agg(sketch, F.count("*")).first()
-        return {key: count for key, count in commonest if count * limit >= total}
+        return {key: count for key, count in commonest if count * limit >= total}, total
+
+    def hot_shares(self, frame: DataFrame) -> dict[int, float]:
+        """Each hot key's share of the rows."""
+        counts, total = self.hot_counts(frame)
+        return {key: count / total for key, count in counts.items()}
 
     def salt(
-        self, frame: DataFrame, split: Collection[int] = (), copy: Collection[int] = ()
+        self,
+        frame: DataFrame,
+        split: Mapping[int, float] | None = None,
+        copy: Mapping[int, float] | None = None,
     ) -> DataFrame:
         """Give one salt to each row of the ``split`` keys, and every salt to those of ``copy``.
 
@@ -131,16 +147,14 @@ class _JoinKey:
         """
         if not split and not copy:
             return frame
-        salts = max(self._tasks, MIN_SALTS)
         salt = F.lit(0)
         if split:
             integers = [one.name for one in frame.schema if isinstance(one.dataType, IntegralType)]
-            drawn = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(salts))
-            salt = F.when(self._among(split), drawn).otherwise(0)
+            salt = F.pmod(F.hash(F.spark_partition_id(), *integers), self._salts(split))
         salted = frame.withColumn(_SALT, salt)
         if not copy:
             return salted
-        last = F.when(self._among(copy), salts - 1).otherwise(F.col(_SALT))
+        last = F.col(_SALT) + self._salts(copy) - 1
         return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
     def columns(self, salted: DataFrame) -> list[str]:
@@ -151,5 +165,15 @@ class _JoinKey:
         """Join two salted frames."""
         return left.join(right, self.columns(left), how).drop(_SALT)
 
-    def _among(self, hashes: Collection[int]) -> Column:
-        return F.array_contains(long_array(hashes), self._hash)
+    def _salts(self, shares: Mapping[int, float]) -> Column:
+        """How many salts each row's key has: about eight per task that it would fill, or one.
+
+        So the copies of all partners grow with the tasks, not with their square. Rounding up to a
+        power of two leaves a few sets of keys, and a row is looked up in each by its hash.
+        """
+        keys_by_salts = defaultdict(list)
+        for key, share in shares.items():
+            wanted = 2 ** math.ceil(math.log2(8 * self._tasks * share))
+            keys_by_salts[max(min(wanted, self._tasks), MIN_SALTS)].append(key)
+        tiers = (F.when(self._hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
+        return F.coalesce(*tiers, F.lit(1))

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linernotes.operators import numbering
-from linernotes.operators.joins import balanced_join, many_to_many_join, repeated_join
+from linernotes.operators.joins import _JoinKey, balanced_join, many_to_many_join, repeated_join
 from linernotes.operators.keys import UniqueKey, any_id_repeats
 from linernotes.operators.pairs import count_item_pairs, member_pairs
 from linernotes.sources.scratch import materialize
@@ -47,6 +47,18 @@ def test_joins_spread_a_hot_key(spark, no_broadcast, skewed):
         assert largest_task_share(join(table)) < 0.35
 
 
+def test_with_many_tasks_every_hot_key_is_split_by_its_share(spark, no_broadcast):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 3) % 1200)
+    rows = spark.range(36_000, numPartitions=4).withColumn("key", key)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        join_key = _JoinKey(rows, ["key"])
+    hot = join_key.hot_shares(rows)
+    partners = join_key.salt(spark.range(-1, 1300).toDF("key"), copy=hot)
+    assert Counter(column(partners.groupBy("key").count(), "count")) == {8000: 1, 64: 1200, 1: 100}
+    joined = join_key.join(join_key.salt(rows, split=hot), partners)
+    assert_rows(joined.select("id", "key"), rows.collect())
+
+
 def test_each_side_of_a_join_may_have_its_own_hot_key(spark, no_broadcast, skewed):
     key = F.when(F.col("id") < 5000, 33).when(F.col("id") < 5002, 7).otherwise(F.col("id"))
     other = spark.range(6000).withColumn("key", key)
