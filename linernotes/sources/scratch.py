@@ -4,6 +4,7 @@ A written table outlives the loss of any executor, fixes values that a recomputa
 and gives the optimizer a measured size for whatever is planned on top of it.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -33,14 +34,19 @@ _stored_at: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without one. It gets a temporary folder, removed at exit.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linernotes-"))
+    own = tempfile.TemporaryDirectory(prefix="linernotes-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

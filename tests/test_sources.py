@@ -1,5 +1,7 @@
 """Published tables, scratch tables and the database."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -74,6 +76,19 @@ def test_scope_removes_only_its_own_scratch_tables(spark):
     assert not any(path.exists() for path in passing)
 
 
+def test_the_folder_made_for_a_local_session_is_removed_at_exit():
+    program = """
+from types import SimpleNamespace
+from linernotes.sources.scratch import shared_folder
+context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=print)
+shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+"""
+    top = Path(__file__).parent.parent
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=top, timeout=120)
+    made = Path(printed.decode().strip())
+    assert made.name.startswith("linernotes-") and not made.exists()
+
+
 def test_a_cluster_never_falls_back_to_local_storage():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
