@@ -24,6 +24,7 @@ _HELP = {
     "staged": "folder under which the staging tables were published",
     "loaded": "folder under which the warehouse was published",
     "clustered": "folder under which the clustered tracks were published",
+    "schema": "the catalog database that holds the views; made if it is missing",
     "output": "folder under which the job publishes its tables",
     "id_prefix": "what the tracks header has in place of 'source' in the names of the two ids",
     "interval": "keep running, with a micro-batch this often, such as '1 minute'",

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.plans import database, reports, staging, tracks, warehouse
+from linernotes.operators.rows import row_counts
+from linernotes.plans import database, reports, staging, tracks, views, warehouse
 from linernotes.sources.csv import LAYOUTS, extract_store
 from linernotes.sources.jdbc import configured_database
 from linernotes.sources.store import Snapshot, TableStore
@@ -47,6 +48,12 @@ def query_warehouse(spark: SparkSession, loaded: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def register_warehouse(spark: SparkSession, loaded: str, schema: str = "linernotes") -> DataFrame:
+    """Make a published warehouse's tables and views permanent views of the catalog."""
+    names = views.register_views(_published(warehouse.warehouse_store(spark, loaded)), schema)
+    return row_counts({name: spark.table(name) for name in names}, "view")
+
+
 def lookup_tracks(
     spark: SparkSession, clustered: str, source_band_id: int, source_album_id: int | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from linernotes import cli
+from linernotes.plans import reports
 from linernotes.plans.warehouse import warehouse_store
 from linernotes.queries import crawl
 from linernotes.schemas import WAREHOUSE_TABLES
@@ -77,3 +78,20 @@ def test_reports_and_analyses_read_a_loaded_warehouse(spark, sample, tmp_path):
     copy = write_tables(tmp_path / "copy", rows)
     for name in ("publish_reports", "related_genres"):
         assert_rows(cli.query_functions()[name](spark, loaded), copy.expected(name).fetchall())
+
+
+def test_registered_views_serve_other_sessions_and_follow_a_new_load(spark, sample, tmp_path):
+    loaded = str(tmp_path / "with space")
+    store, other = warehouse_store(spark, loaded), spark.newSession()
+    with store.publish():
+        pass
+    cli.main(["register_warehouse", loaded, "--schema", "music"])
+    assert other.table("music.albums_vw").count() == 0
+
+    cli.main(["warehouse_full_load", sample.folder, "--output", loaded])
+    cli.main(["register_warehouse", loaded, "--schema", "music"])
+    reports.define_views(reports.Warehouse.from_snapshot(store.current()))
+    for name in (*WAREHOUSE_TABLES, "albums_vw", "band_countries_vw"):
+        lasting, temporary = other.table(f"music.{name}"), spark.table(name)
+        assert lasting.dtypes == temporary.dtypes and not lasting.isEmpty()
+        assert_rows(lasting, temporary.collect())
