@@ -139,6 +139,7 @@ def fit_languages(
     sample = store(sample_per_label(rows.where(F.col("text").rlike(r"\p{L}")), max_rows))
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
     if not languages:
+        release(sample)
         return LanguageModel([], longest, np.empty(0, np.uint32), np.empty((0, 0)))
 
     spectra = [
