@@ -22,8 +22,13 @@ from linernotes.llm.tasks import ship_library
 from linernotes.llm.vectors import expand, offsets_of, runs
 
 MAX_COMPONENTS = 128
-MIN_KEY_BITS = 12
+MIN_KEY_BITS = 10
 MAX_TABLES = 512
+# How many vectors may share a key by chance. Fuller buckets need fewer tables for the same recall,
+# and a Hamming distance costs far less than shuffling one more entry.
+BUCKET_VECTORS = 64
+# About how many leading bits the Hamming distance is taken over.
+HEAD_BITS = 256
 
 _VALUES_PER_STEP = 1 << 20
 
@@ -74,10 +79,16 @@ class QuantisedCosine:
     key_bits: int
     radius: int
 
+    cheap_screen = True
+
     @property
     def tables(self) -> int:
         return self.projection.shape[1] // self.key_bits
 
+    @property
+    def head_tables(self) -> int:
+        return min(self.tables, HEAD_BITS // self.key_bits)
+
     @property
     def key_bytes(self) -> int:
         return math.ceil(self.key_bits / 8)
@@ -129,12 +140,12 @@ def fit_quantiser(
 ) -> QuantisedCosine:
     """Learn codes from a sample of unit vectors, for an index of ``rows`` vectors.
 
-    Keys aim at ``log2(rows)`` bits, so that buckets stay small, and there are as many rotations as
-    the tables for that length need. The keys are then shortened until a share ``recall`` of trial
-    pairs that lie right at the threshold do meet. Closer pairs meet more surely.
+    Keys grow with ``log2(rows)``, so that buckets keep their size, and there are as many rotations
+    as the tables for that length need. The keys are then shortened until a share ``recall`` of
+    trial pairs that lie right at the threshold do meet. Closer pairs meet more surely.
     """
     random = np.random.default_rng(0)
-    key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(rows + 1)))
+    key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(rows / BUCKET_VECTORS + 1)))
     meeting = (1 - math.acos(threshold) / math.pi) ** key_bits
     code_bits = key_bits * min(MAX_TABLES, math.ceil(-math.log(1 - recall) / meeting))
 
@@ -155,7 +166,7 @@ def fit_quantiser(
     while key_bits > 1 and _substrings(flipped, key_bits).any(2).all(1).mean() > 1 - recall:
         key_bits -= 1
     code_bits = key_bits * min(MAX_TABLES, projection.shape[1] // key_bits)
-    radius = math.ceil(1.1 * flipped[:, :code_bits].sum(axis=1).max())
+    radius = math.ceil(1.1 * flipped[:, : min(code_bits, HEAD_BITS)].sum(axis=1).max())
     return QuantisedCosine(threshold, centre, projection[:, :code_bits], key_bits, radius)
 
 

@@ -45,13 +45,16 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
 class ShingleJaccard:
     """The ``Similarity`` of texts as sets of lower-case word n-grams, known by 64-bit hashes."""
 
+    cheap_screen = False
+
     def __init__(self, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-7):
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("words must be positive, and the threshold above 0 and at most 1")
         self._words, self._threshold = words, threshold
         safe = (n for n in range(1, 17) if (1 - threshold**n) ** (HASHES // n) <= BAND_MISS_RATE)
         band = max(safe, default=1)
-        self.tables, self.key_bytes = HASHES // band, 2 * band
+        self.tables = self.head_tables = HASHES // band
+        self.key_bytes = 2 * band
         self._looks = [
             (compared, least_matches(compared, threshold, tolerance))
             for compared in range(HASHES_PER_LOOK, HASHES + 1, HASHES_PER_LOOK)

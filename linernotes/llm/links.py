@@ -2,7 +2,8 @@
 
 1. Copies collapse into one *node*, which gets a code. Each of the code's substrings is a key into
    a table of its own, and nodes that share a key share a *bucket*.
-2. Tasks screen the pairs of each bucket by their codes alone. A large bucket is cut into tiles.
+2. Tasks screen the pairs of each bucket by the heads of their codes alone, so an entry stays small
+   however many tables there are. A large bucket is cut into tiles.
 3. Nodes are dealt into bounded *blocks*, similar ones together. Screening reports only in which
    blocks a node has partners left, and the node's payload travels once to each of those.
 4. Tasks verify the pairs between two blocks exactly. They report how many links each node has, and
@@ -34,10 +35,16 @@ _WORK_PER_STEP = 1 << 20
 
 
 class Similarity(Protocol):
-    """A way to compare payloads: roughly by their codes, and exactly."""
+    """A way to compare payloads: roughly by their codes, and exactly.
+
+    The head of a code is the keys of its first ``head_tables`` tables. ``cheap_screen`` says that
+    screening a pair costs less than looking whether it has already met in an earlier table.
+    """
 
     tables: int
+    head_tables: int
     key_bytes: int
+    cheap_screen: bool
 
     def sketch(self, payload: Column) -> Column:
         """A ``SKETCH``. Payloads of equal ``identity`` are copies, and a null one links nothing.
@@ -46,7 +53,7 @@ class Similarity(Protocol):
         """
 
     def screen(self, codes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The places of the pairs that are worth verifying, given a row of bytes per node."""
+        """The places of the pairs that are worth verifying, given each code's head as a row."""
 
     def verify(self, payloads: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether each pair is linked. The pairs are ordered by ``first``."""
@@ -84,7 +91,9 @@ def link_rows(rows: DataFrame, similarity: Similarity, tiling: Tiling = Tiling()
     )
     partners = _screen_buckets(nodes, similarity, tiling)
     payloads = rows.select("digest", "payload").dropDuplicates(["digest"])
-    wanted = partners.join(nodes, "node").withColumn("digest", F.col("leader.digest"))
+    wanted = partners.join(nodes, "node").withColumns(
+        {"digest": F.col("leader.digest"), "code": _code_head(similarity)}
+    )
     verified = store(_verify_blocks(payloads.join(wanted, "digest"), similarity))
     classes = store(_classes(nodes, verified))
     release(nodes, partners, verified)
@@ -100,6 +109,10 @@ def link_rows(rows: DataFrame, similarity: Similarity, tiling: Tiling = Tiling()
     )
 
 
+def _code_head(similarity: Similarity) -> Column:
+    return F.substring("code", 1, similarity.head_tables * similarity.key_bytes)
+
+
 def _screen_buckets(nodes: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
     """``(node, block, others)``: the blocks in which a node has partners that pass the screen."""
     width = similarity.key_bytes
@@ -114,7 +127,7 @@ def _screen_buckets(nodes: DataFrame, similarity: Similarity, tiling: Tiling) ->
         balanced_join(never_broadcast(keys), shared, ["bucket"])
         .groupBy("node")
         .agg(F.collect_list(F.struct("count", "bucket", "table")).alias("buckets"))
-        .join(nodes.select("node", "weight", "code"), "node")
+        .join(nodes.select("node", "weight", _code_head(similarity).alias("code")), "node")
         .withColumn("anchor", F.array_max("buckets")["bucket"])
     )
     blocks = tiling.blocks(F.count("*"), F.sum("weight"), shuffle_partitions(nodes.sparkSession))
@@ -133,7 +146,10 @@ def _screen_buckets(nodes: DataFrame, similarity: Similarity, tiling: Tiling) ->
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, codes, first, second in _pairs_within_tiles(batches):
             table = tiles["table"].to_numpy()
-            first, second = _first_meetings(codes, similarity.tables, table, first, second)
+            if similarity.cheap_screen:
+                close = similarity.screen(codes, first, second)
+                first, second = first[close], second[close]
+            first, second = _first_meetings(codes, similarity.head_tables, table, first, second)
             passed = similarity.screen(codes, first, second)
             ends = np.concatenate([first[passed], second[passed]])
             other = tiles["block"].take(np.roll(ends, len(passed)))
@@ -237,7 +253,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _first_meetings(
     codes: np.ndarray, tables: int, table: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no bucket in a table before their own, so each is screened once."""
+    """The pairs whose heads share no key before their own table. A repeat only wastes work."""
     keys = hash_rows(codes.reshape(len(codes), tables, -1).T)
     for earlier, key in enumerate(keys[: table.max()]):
         key = np.where(earlier < table, key, np.arange(len(key), dtype=np.uint64))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.llm.embeddings import deduplicate_embeddings, learn_rotation
-from linernotes.llm.links import Tiling
+from linernotes.llm.embeddings import deduplicate_embeddings, fit_quantiser, learn_rotation
+from linernotes.llm.links import Tiling, link_rows
 from linernotes.llm.queries import near_duplicate_vectors
 from tests.llm.support import by_id, link_classes
 from tests.support.frames import assert_rows
@@ -43,6 +43,21 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark, dimension, off
     assert found.sum() >= 0.95 * truth.sum() > 1000
 
 
+def test_an_index_for_a_billion_vectors_keeps_its_recall_with_short_heads(spark):
+    random = np.random.default_rng(8)
+    base = unit(random.normal(size=(1000, 64)))
+    vectors = np.vstack([base, neighbours(base, random.uniform(0.89, 0.91, (1000, 1)), random)])
+    similarity = fit_quantiser(base, rows=10**9)
+    assert similarity.head_tables * similarity.key_bytes <= 48 < similarity.tables
+
+    frame = spark.createDataFrame([*enumerate(vectors.tolist())], "id long, payload array<double>")
+    rows = by_id(link_rows(frame.withColumn("digest", F.col("id")), similarity))
+    found = np.array([row.n_links for row in rows])
+    truth = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (found <= truth).all()
+    assert found.sum() >= 0.95 * truth.sum() > 800
+
+
 def test_a_group_that_spans_many_tiles(spark, no_broadcast):
     random = np.random.default_rng(6)
     others = unit(random.normal(size=(300, 32)))
