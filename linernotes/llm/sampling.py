@@ -14,15 +14,17 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
 
     Every label gets one row at least, and null labels none. ``rank`` numbers the rows of a label
     from 1 in random order. Rows are drawn by their hash and thinned where they lie, so the sample
-    does not depend on partitioning, and only about twice its size is ever shuffled.
+    does not depend on partitioning, and only about twice its size is ever shuffled. Copies share a
+    draw, so a label's rate follows from its distinct rows, however often some are repeated.
     """
     labelled = rows.where(F.col("label").isNotNull())
-    sizes = labelled.groupBy("label").count().take(MAX_LABELS + 1)
+    row_hash = F.xxhash64(*rows.columns)
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(row_hash)).take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
     share = max(1, max_rows // max(len(sizes), 1))
     rates = (F.when(F.col("label") == label, (_SURPLUS * share + 10) / n) for label, n in sizes)
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
+    draw = F.pmod(row_hash, F.lit(_DRAWS)) / _DRAWS
     return (
         labelled.where(draw < F.coalesce(*rates, F.lit(0.0)))
         .distinct()

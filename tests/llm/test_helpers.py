@@ -52,6 +52,13 @@ def test_runs_cover_all_rows_within_the_limit():
     assert list(runs(np.array([3, 3, 9, 0, 1, 5]), 6)) == [slice(0, 2), slice(2, 3), slice(3, 6)]
 
 
+def test_copies_do_not_thin_out_a_sample(spark):
+    label = F.col("id") % 2
+    value = F.when((label == 0) & (F.col("id") < 100), F.col("id")).otherwise(-1)
+    rows = spark.range(200_000).select(label.alias("label"), value.alias("value"))
+    assert dict(sample_per_label(rows, 40).groupBy("label").count().collect()) == {0: 20, 1: 1}
+
+
 def test_running_totals_cross_chunks(spark):
     lists = [[], [7], list(range(128)), list(range(700))]
     frame = spark.createDataFrame([(one,) for one in lists], "numbers array<int>")
