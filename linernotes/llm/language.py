@@ -19,7 +19,7 @@ from linernotes.llm.columns import whole_text
 from linernotes.llm.sampling import sample_per_label
 from linernotes.llm.tasks import map_batches, map_texts, store
 from linernotes.llm.vectors import distinct, find
-from linernotes.llm.words import class_table, code_points
+from linernotes.llm.words import Utf8, class_table, code_points
 from linernotes.sources.scratch import release
 
 UNDETERMINED = "und"
@@ -87,17 +87,20 @@ class LanguageModel:
     """``weights`` is the landmarks' presence matrix times their dual coefficients.
 
     Multiplying those two once gives the same scores as taking each text's kernel with all the
-    landmarks, at a cost that does not depend on their number.
+    landmarks, at a cost that does not depend on their number. ``alphabet`` has their letters.
     """
 
     languages: list[str]
+    alphabet: str
     longest: int
     grams: np.ndarray
     weights: np.ndarray
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``, the winner's share of all positive outputs.
+        """A struct of ``lang_pred`` and ``score``.
 
+        The score is the winner's share of all positive outputs, times the share of the text's
+        letters that are in the alphabet: in an unknown script, any winner is one by chance.
         Whole texts are read. One that is null or has no letter is ``und`` with a score of 0, as is
         every text if nothing was learned. A tie goes to the language that sorts first.
         """
@@ -117,7 +120,8 @@ class LanguageModel:
             votes = np.maximum(outputs.round(12), 0)
             winners.append(np.where(batch.sizes > 0, votes.argmax(axis=1), -1))
             scores.append(votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-12))
-        columns = [pa.array(names[np.concatenate(winners)]), np.concatenate(scores).round(6)]
+        scores = np.concatenate(scores) * _share_in_alphabet(texts, self.alphabet)
+        columns = [pa.array(names[np.concatenate(winners)]), scores.round(6)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
 
@@ -140,12 +144,11 @@ def fit_languages(
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
     if not languages:
         release(sample)
-        return LanguageModel([], longest, np.empty(0, np.uint32), np.empty((0, 0)))
+        return LanguageModel([], "", longest, np.empty(0, np.uint32), np.empty((0, 0)))
 
-    spectra = [
-        spectrum(text, longest)
-        for text in _landmark_texts(sample, max(landmarks, len(languages)), landmark_chars)
-    ]
+    texts = _landmark_texts(sample, max(landmarks, len(languages)), landmark_chars)
+    alphabet = "".join(sorted(filter(str.isalpha, set().union(*texts))))
+    spectra = [spectrum(text, longest) for text in texts]
     grams = distinct(np.concatenate(spectra))
     basis = Presence(spectra, grams)
     gram_matrix, moments = _normal_equations(sample, languages, longest, grams, basis)
@@ -159,7 +162,7 @@ def fit_languages(
     weights = np.zeros((len(grams), len(languages)))
     for block in basis.column_blocks():
         weights[block] = basis.dense(block).T @ dual
-    return LanguageModel(languages, longest, grams, weights)
+    return LanguageModel(languages, alphabet, longest, grams, weights)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -201,6 +204,20 @@ def _normal_equations(
     return np.hsplit(total.reshape(count, -1), [count])
 
 
+def _share_in_alphabet(texts: pa.Array, alphabet: str) -> np.ndarray:
+    """For each text, the share of its letters that ``alphabet`` has in either case."""
+    if not alphabet:
+        return np.zeros(len(texts))
+    text = Utf8(texts)
+    starts = text.character_starts()
+
+    def count(character_class: str) -> np.ndarray:
+        places = np.flatnonzero(text.within(character_class) & starts)
+        return np.diff(np.searchsorted(places, text.offsets))
+
+    return np.minimum(count(f"(?i:[{alphabet}])") / np.maximum(count(r"\p{L}"), 1), 1)
+
+
 def _presence_batches(texts: pa.Array, longest: int, known: np.ndarray) -> Iterator[Presence]:
     for start in range(0, len(texts), _BATCH_TEXTS):
         batch = texts[start : start + _BATCH_TEXTS].to_pylist()

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +100,7 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-@cache
+@lru_cache(maxsize=16)
 def class_table(character_class: str) -> np.ndarray:
     """For every code point, whether it is in a regular expression's class."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)

@@ -50,7 +50,9 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(model):
     votes = np.maximum(presence_kernel(mixed, texts) @ dual, 0)
     found = model.classify(pa.array(mixed))
     assert found.field("lang_pred").to_pylist() == [[*SYLLABLES][at] for at in votes.argmax(1)]
-    np.testing.assert_allclose(found.field("score"), votes.max(1) / votes.sum(1), atol=1e-5)
+    # No training text has an "r", which is half the letters of the last text.
+    expected = votes.max(1) / votes.sum(1) * [1, 1, 1 / 2]
+    np.testing.assert_allclose(found.field("score"), expected, atol=1e-5)
 
 
 def test_odd_rows(spark, model):
@@ -65,6 +67,15 @@ def test_odd_rows(spark, model):
     assert identify_languages(frame.limit(0), model).count() == 0
 
 
+def test_the_score_falls_with_the_letters_that_the_model_never_saw(model):
+    texts = ["KALO MIKA", "kalo mika λόγος", "kalo λόγος και πράξη", "λόγος και πράξη", "日本語の本"]
+    found = model.classify(pa.array(texts))
+    whole, most, some, *none = found.field("score").to_pylist()
+    assert whole > most > 0.5 > some > 0
+    assert none == [0, 0]
+    assert set(found.field("lang_pred").to_pylist()) <= set(SYLLABLES)
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(documents(spark, ["kalo"]), model).first()[2:] == ("und", 0)

@@ -51,6 +51,13 @@ def test_without_language_labels_texts_with_letters_stay(spark):
     assert_rows(corpus_pipeline.keep_known_languages(spark, docs, ""), [("kalo", None)])
 
 
+def test_texts_in_a_script_that_no_learned_language_uses_go(spark):
+    known = [(made_up_text(seed, 20), "aa") for seed in range(5)]
+    unknown = [("λόγος και πράξη", None), ("日本語の本", None)]
+    docs = spark.createDataFrame(known + unknown, "text string, lang string")
+    assert_rows(corpus_pipeline.keep_known_languages(spark, docs, ""), known)
+
+
 def test_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
