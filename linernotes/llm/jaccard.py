@@ -42,6 +42,29 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     return sum(posterior < tolerance for posterior in accumulate(masses))
 
 
+def set_distances(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For pairs ordered by ``first``, the number of elements that only one of the two sets has.
+
+    Toggling an element in every set changes no such number. Those that most sets have are toggled,
+    which leaves of near copies only their few edits to compare.
+    """
+    coded = pa.array(np.concatenate(sets)).dictionary_encode()
+    elements, width = coded.indices.to_numpy(), len(coded.dictionary)
+    sets = np.split(elements, offsets_of([*map(len, sets)])[1:-1])
+    common = np.flatnonzero(2 * np.bincount(elements) > len(sets))
+    if len(common):
+        sets = [np.setxor1d(one, common, assume_unique=True) for one in sets]
+    elements, sizes = np.concatenate(sets), np.array([*map(len, sets)])
+    starts, present, shared = offsets_of(sizes), np.zeros(width, bool), np.zeros(len(first), int)
+    for row, at, count in zip(*np.unique(first, return_index=True, return_counts=True)):
+        others = second[at : at + count]
+        present[sets[row]] = True
+        found = np.flatnonzero(present[elements[expand(starts[others], sizes[others])]])
+        shared[at : at + count] = np.diff(np.searchsorted(found, offsets_of(sizes[others])))
+        present[sets[row]] = False
+    return sizes[first] + sizes[second] - 2 * shared
+
+
 class ShingleJaccard:
     """The ``Similarity`` of texts as sets of lower-case word n-grams, known by 64-bit hashes."""
 
@@ -87,17 +110,8 @@ class ShingleJaccard:
     def verify(self, payloads: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         sets = self.shingle_sets(payloads)
         sizes = np.array([len(one) for one in sets])
-        starts = offsets_of(sizes)
-        coded = pa.array(np.concatenate(sets)).dictionary_encode()
-        shingles, present = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), bool)
-        shared = np.zeros(len(first), np.int64)
-        for row, at, count in zip(*np.unique(first, return_index=True, return_counts=True)):
-            own, others = shingles[starts[row] : starts[row + 1]], second[at : at + count]
-            present[own] = True
-            found = present[shingles[expand(starts[others], sizes[others])]]
-            shared[at : at + count] = np.add.reduceat(found, offsets_of(sizes[others])[:-1])
-            present[own] = False
-        return shared / (sizes[first] + sizes[second] - shared) >= self._threshold
+        both, apart = sizes[first] + sizes[second], set_distances(sets, first, second)
+        return (both - apart) / (both + apart) >= self._threshold
 
     def _sketch_texts(self, texts: pa.Array) -> pa.Array:
         sets = self.shingle_sets(texts)

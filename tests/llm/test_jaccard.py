@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linernotes.llm.jaccard import (
@@ -12,6 +14,7 @@ from linernotes.llm.jaccard import (
     drop_near_duplicates,
     jaccard_join,
     least_matches,
+    set_distances,
 )
 from linernotes.llm.links import Tiling
 from linernotes.llm.queries import near_duplicate_texts
@@ -47,6 +50,14 @@ def edited(words, seed, edits):
     return " ".join(changed)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 7)), min_size=2))
+def test_set_distances_equal_the_symmetric_differences(sets):
+    first, second = np.triu_indices(len(sets), 1)
+    found = set_distances([np.array(sorted(one), np.uint64) for one in sets], first, second)
+    assert found.tolist() == [len(sets[i] ^ sets[j]) for i, j in zip(first, second)]
+
+
 def test_groups_that_span_many_tiles(spark, no_broadcast):
     words, story = made_up_words(0, 150), made_up_words(1, 400)
     texts = [
