@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from linernotes.llm.columns import text_digest
 from linernotes.llm.links import SKETCH, Tiling, link_rows
 from linernotes.llm.sampling import sample_per_label
 from linernotes.llm.tasks import ship_library
-from linernotes.llm.vectors import expand, offsets_of, runs
+from linernotes.llm.vectors import distinct, offsets_of, runs
 
 MAX_COMPONENTS = 128
 MIN_KEY_BITS = 10
@@ -31,6 +32,7 @@ BUCKET_VECTORS = 64
 HEAD_BITS = 256
 
 _VALUES_PER_STEP = 1 << 20
+_PRODUCT_ROWS = 64
 
 
 class Vectors:
@@ -58,15 +60,21 @@ class Vectors:
         return cells.reshape(-1, dimension) / self._norms[:, None]
 
     def cosines(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The cosine of each pair of valid vectors; NaN where their lengths differ."""
-        sizes = np.minimum(self.sizes[first], self.sizes[second])
-        dots = np.zeros(len(first))
-        for step in runs(sizes, _VALUES_PER_STEP):
-            left, right = (expand(self.starts[end[step]], sizes[step]) for end in (first, second))
-            products = self.values[left] * self.values[right]
-            dots[step] = np.add.reduceat(products, offsets_of(sizes[step])[:-1])
-        comparable = self.sizes[first] == self.sizes[second]
-        return np.where(comparable, dots / (self._norms[first] * self._norms[second]), np.nan)
+        """The cosine of each pair of valid vectors; NaN where their lengths differ.
+
+        A few first vectors at a time are multiplied with all their partners as one matrix product,
+        so the pairs should be ordered by ``first``.
+        """
+        dots = np.full(len(first), np.nan)
+        sizes = np.where(self.sizes[first] == self.sizes[second], self.sizes[first], 0)
+        for size in distinct(sizes[sizes > 0]):
+            pairs = np.flatnonzero(sizes == size)
+            rows = sliding_window_view(self.values, size)
+            for step in np.split(pairs, np.flatnonzero(np.diff(first[pairs] // _PRODUCT_ROWS)) + 1):
+                left, right = (pa.array(end[step]).dictionary_encode() for end in (first, second))
+                own, partners = (rows[self.starts[end.dictionary]] for end in (left, right))
+                dots[step] = (own @ partners.T)[left.indices, right.indices]
+        return dots / (self._norms[first] * self._norms[second])
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.llm.embeddings import deduplicate_embeddings, fit_quantiser, learn_rotation
+from linernotes.llm.embeddings import Vectors, deduplicate_embeddings, fit_quantiser, learn_rotation
 from linernotes.llm.links import Tiling, link_rows
 from linernotes.llm.queries import near_duplicate_vectors
 from tests.llm.support import by_id, link_classes
@@ -31,6 +32,18 @@ def deduplicate(spark, vectors, **options):
     return by_id(deduplicate_embeddings(frame, **options))
 
 
+@pytest.mark.parametrize("density", [0, 0.001, 1])
+def test_cosines_of_vectors_of_mixed_lengths_equal_those_taken_pair_by_pair(density):
+    random = np.random.default_rng(1)
+    vectors = [random.normal(size=size) for size in random.choice([1, 3, 40], 200)]
+    first, second = np.nonzero(np.triu(random.random((200, 200)) < density, 1))
+    expected = [
+        one @ other / math.hypot(*one) / math.hypot(*other) if len(one) == len(other) else np.nan
+        for one, other in ((vectors[i], vectors[j]) for i, j in zip(first, second))
+    ]
+    np.testing.assert_allclose(Vectors(pa.array(vectors)).cosines(first, second), expected)
+
+
 @pytest.mark.parametrize("dimension, offset", [(64, 0), (200, 1.0)])
 def test_recall_just_above_the_threshold_and_no_link_below(spark, dimension, offset):
     random = np.random.default_rng(5)
