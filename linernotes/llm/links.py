@@ -25,13 +25,14 @@ from linernotes.llm.vectors import expand, hash_rows, runs
 from linernotes.llm.words import Utf8
 from linernotes.operators.graphs import connected_components
 from linernotes.operators.joins import balanced_join, never_broadcast
-from linernotes.operators.rows import spread
 from linernotes.session import shuffle_partitions
 from linernotes.sources.scratch import release
 
 SKETCH = "identity binary, weight long, code binary"
 
 _WORK_PER_STEP = 1 << 20
+# The low bits of a part's id number it within its crowd, and the others name the crowd.
+_PART_BITS = 26
 
 
 class Similarity(Protocol):
@@ -109,6 +110,19 @@ def link_rows(rows: DataFrame, similarity: Similarity, tiling: Tiling = Tiling()
     )
 
 
+def tile_task(scope: list[str], low: Column, high: Column, tasks: int) -> Column:
+    """The task for the tile between two parts.
+
+    The tiles of one crowd go to the tasks in turn, where a hash would give some several and others
+    none. Tiles between two crowds go by their hash.
+    """
+    crowd, other_crowd = (F.shiftright(part, _PART_BITS) for part in (low, high))
+    column, row = (F.pmod(part, 1 << _PART_BITS) for part in (low, high))
+    turn = F.hash(*scope, crowd) + F.shiftright(row * (row + 1), 1) + column
+    place = F.when(crowd == other_crowd, turn).otherwise(F.xxhash64(*scope, low, high))
+    return F.pmod(place, tasks).cast("int")
+
+
 def _code_head(similarity: Similarity) -> Column:
     return F.substring("code", 1, similarity.head_tables * similarity.key_bytes)
 
@@ -134,10 +148,11 @@ def _screen_buckets(nodes: DataFrame, similarity: Similarity, tiling: Tiling) ->
     crowded = store(members.groupBy("anchor").agg(blocks.alias("blocks")).where("blocks > 1"))
 
     share = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
+    block = F.shiftleft("anchor", _PART_BITS).bitwiseXOR(share)
     parts = F.ceil(F.col("count") / tiling.screened_nodes)
     entries = (
         balanced_join(members, crowded, ["anchor"], "left")
-        .select("node", "code", F.xxhash64("anchor", share).alias("block"), F.inline("buckets"))
+        .select("node", "code", block.alias("block"), F.inline("buckets"))
         .withColumn("own", F.pmod(F.xxhash64("node", "bucket"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumn("weight", F.lit(similarity.tables))
@@ -206,12 +221,19 @@ def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
 
 def _into_tiles(entries: DataFrame, scope: list[str], carried: list[str]) -> DataFrame:
     """Bring together the entries of each two parts, ``own`` and ``other``, one side first."""
-    tile = F.xxhash64(*scope, F.least("own", "other"), F.greatest("own", "other"))
+    tasks = shuffle_partitions(entries.sparkSession)
+    low, high = F.least("own", "other"), F.greatest("own", "other")
     side = (F.col("own") > F.col("other")).cast("int") - (F.col("own") < F.col("other")).cast("int")
-    tiles = entries.select(
-        tile.alias("tile"), side.alias("side"), "node", "weight", "code", *carried
+    tiles = entries.withColumns(
+        {
+            "task": tile_task(scope, low, high, tasks),
+            "tile": F.xxhash64(*scope, low, high),
+            "side": side,
+        }
     )
-    return spread(tiles, "tile").sortWithinPartitions("tile", "side", "node")
+    dealt = tiles.repartitionById(tasks, F.col("task"))
+    kept = dealt.select("tile", "side", "node", "weight", "code", *carried)
+    return kept.sortWithinPartitions("tile", "side", "node")
 
 
 def _pairs_within_tiles(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import running_totals
 from linernotes.llm.columns import whole_text
+from linernotes.llm.links import tile_task
 from linernotes.llm.packing import pack, unpack
 from linernotes.llm.sampling import sample_per_label
 from linernotes.llm.vectors import offsets_of, runs
@@ -59,6 +60,13 @@ def test_copies_do_not_thin_out_a_sample(spark):
     assert dict(sample_per_label(rows, 40).groupBy("label").count().collect()) == {0: 20, 1: 1}
 
 
+def test_the_tiles_of_a_crowd_are_dealt_evenly(spark):
+    pairs = [(7, low, high) for high in range(20) for low in range(high + 1)]
+    tiles = spark.createDataFrame(pairs, "bucket long, low long, high long")
+    loads = tiles.groupBy(tile_task(["bucket"], F.col("low"), F.col("high"), 70)).count()
+    assert [load for _, load in loads.collect()] == [3] * 70
+
+
 def test_running_totals_cross_chunks(spark):
     lists = [[], [7], list(range(128)), list(range(700))]
     frame = spark.createDataFrame([(one,) for one in lists], "numbers array<int>")
