@@ -18,9 +18,12 @@ from linernotes.llm.jaccard import jaccard_join
 from linernotes.llm.katz import fit_and_score
 from linernotes.llm.language import fit_languages, identify_languages
 from linernotes.llm.pieces import encode_pieces
+from linernotes.llm.repair import repair_conversations, repaired_turns
 from linernotes.llm.secret_scan import ENTROPY, SHAPES, scan_secrets
+from linernotes.llm.sharding import assign_shards, write_shards
 from linernotes.llm.token_counts import count_tokens
 from linernotes.llm.toxicity import fit_toxicity, score_toxicity
+from linernotes.llm.variants import group_spellings, letter_runs
 from linernotes.sources.scratch import new_folder
 
 
@@ -131,3 +134,37 @@ def formatted_chats(
     """Each conversation as training text, with the spans of the assistant's words."""
     turns = read_corpus_table(spark, data_dir, "conversations")
     return format_chats(turns, turns_per_row=turns_per_row)
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = 16, seed: int = 0
+) -> DataFrame:
+    """Write the documents as shards of equal rows and mixture, and list what the files hold.
+
+    ``size`` is a text's bytes and one for its separator. The shards are cut by rows, so one more
+    shard would move rows between all of them, and ``grown_shard`` is null.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    sharded = assign_shards(documents, shards, seed)
+    text = F.coalesce("text", F.lit(""))
+    return write_shards(sharded, output or new_folder(spark, "shards")).select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 7) -> DataFrame:
+    """Each repeated word of the documents with the far commoner spelling that it may stand for."""
+    runs = letter_runs(read_corpus_table(spark, data_dir, "documents"), min_length)
+    return group_spellings(runs, min_length)
