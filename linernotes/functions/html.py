@@ -6,6 +6,7 @@ possessive, which Java matches without recursion, so a page may be of any length
 """
 
 import json
+from collections.abc import Callable
 from html import unescape
 from html.entities import html5
 
@@ -22,7 +23,7 @@ _NOT_CONTENT = (
     r"<(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script\s*+>|\z)|style\b.*?(?:</style\s*+>|\z))"
 )
 _TABLE_END = r"</(?i:table)\s*+>"
-# ``first_table`` adds the depth to the tags of a nested table, as in <td:2>.
+# ``first_table`` and ``with_depths`` add the depth to the tags of a nested table, as in <td:2>.
 _DEPTH = r"(?<depth>(?::[0-9]++)?+)"
 _SAME_DEPTH = r"\k<depth>"
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z][A-Za-z0-9]*+;?)"
@@ -49,6 +50,9 @@ def _up_to_value(tag: str, attribute: str, depth: str = "") -> str:
     return rf"{_name(tag, depth)}(?:[\s/]++|{other})*+{wanted}"
 
 
+_OPENING, _CLOSING = f"<{_name('table')}", f"</{_name('table')}{_REST_OF_TAG}"
+
+
 def markup(page: Column) -> Column:
     """The page without comments, scripts and style sheets, whose tags are not elements."""
     return F.regexp_replace(page, _NOT_CONTENT, "")
@@ -69,32 +73,50 @@ def first_table(page: Column, css_class: str) -> Column:
     value = rf"""(?:"\s*+{classes}\s*+"|'\s*+{classes}\s*+')"""
     before = rf"\A(?:[^<]++|{_NOT_CONTENT}|<(?!{_up_to_value('table', 'class')}{value}))*+"
     rest = F.regexp_extract(page, f"{before}<{_REST_OF_TAG}((?s:.*+))", 1)
-    # A stretch lies at one depth: only its first tag can open a table, and only its last close one.
-    opening, closing = f"<{_name('table')}", f"</{_name('table')}{_REST_OF_TAG}"
-    stretch = f"(?:{opening})?+(?:[^<]++|{_NOT_CONTENT}|<(?!/?{_name('table')}))*+(?:{closing})?+"
-
-    def add(read: Column, part: Column) -> Column:
-        depth = read["depth"] + part.rlike(rf"\A{opening}").cast("int")
-        tags = F.lit(f"</?{_name('table|tr|td|th')}")
-        marked = F.regexp_replace(part, tags, F.concat(F.lit("$0:"), depth))
-        return struct_of(
-            depth=depth - part.rlike(rf"{closing}\z").cast("int"),
-            html=F.concat(read["html"], F.when(depth > 0, marked).otherwise(part)),
-        )
 
     def add_while_open(read: Column, part: Column) -> Column:
-        longer = let(markup(part), lambda bound: add(read, bound))
+        longer = let(markup(part), lambda bound: _add_stretch(read["html"], read["depth"], bound))
         return F.when(read["depth"] < 0, read).otherwise(longer)
 
-    table = F.aggregate(
-        F.regexp_extract_all(rest, F.lit(stretch), 0),
-        struct_of(depth=F.lit(0), html=F.lit("")),
-        add_while_open,
-        lambda read: F.when(read["depth"] < 0, read["html"]),
-    )
+    table = _fold_stretches(rest, add_while_open, lambda read: F.when(read.depth < 0, read.html))
     return F.when(page.contains(css_class.split()[-1]), table)
 
 
+def with_depths(html: Column) -> Column:
+    """``markup`` for ``rows`` and ``cells``: if a row holds a table, all have their depth added."""
+
+    def add(read: Column, part: Column) -> Column:
+        return _add_stretch(read["html"], F.greatest(read["depth"], F.lit(0)), part)
+
+    nested = html.rlike(f"<{_name('tr')}{_until('tr|table')}{_OPENING}")
+    return F.when(nested, _fold_stretches(html, add, lambda read: read["html"])).otherwise(html)
+
+
+def _fold_stretches(
+    html: Column, add: Callable[[Column, Column], Column], finish: Callable[[Column], Column]
+) -> Column:
+    """A stretch has one depth: only its first tag can open a table, and only its last close one."""
+    inside = f"(?:[^<]++|{_NOT_CONTENT}|<(?!/?{_name('table')}))*+"
+    stretches = F.regexp_extract_all(html, F.lit(f"(?:{_OPENING})?+{inside}(?:{_CLOSING})?+"), 0)
+    return F.aggregate(stretches, struct_of(depth=F.lit(0), html=F.lit("")), add, finish)
+
+
+def _add_stretch(html: Column, depth: Column, part: Column) -> Column:
+    depth = depth + part.rlike(rf"\A{_OPENING}").cast("int")
+    tags = F.lit(f"</?{_name('table|tr|td|th')}")
+    marked = F.regexp_replace(part, tags, F.concat(F.lit("$0:"), depth))
+    return struct_of(
+        depth=depth - part.rlike(rf"{_CLOSING}\z").cast("int"),
+        html=F.concat(html, F.when(depth > 0, marked).otherwise(part)),
+    )
+
+
+def row_depths(html: Column) -> Column:
+    """For each of the ``rows``, the depth that was added to it, or 0."""
+    marks = F.regexp_extract_all(html, F.lit(f"<{_name('tr', _DEPTH)}{_REST_OF_TAG}"), 1)
+    return F.transform(marks, lambda mark: F.zeroifnull(F.substr(mark, F.lit(2)).try_cast("int")))
+
+
 def rows(html: Column, any_class: tuple[str, ...] = ()) -> Column:
     """The inside of every ``tr``, or only of those that have one of the given classes."""
     start = f"<{_name('tr', _DEPTH)}"
@@ -108,8 +130,10 @@ def rows(html: Column, any_class: tuple[str, ...] = ()) -> Column:
 
 def cells(row: Column) -> Column:
     """The inside of each of a row's own ``td``, with any table that it holds."""
+    table = f"<{_name('table', '(?<inner>:[0-9]++)')}" + _until("table", r"\k<inner>")
+    outside = rf"\G(?:[^<]++|{table}|<(?!{_name('td', '(?::[0-9]++)?+')}))*+"
     cell = f"<{_name('td', _DEPTH)}{_REST_OF_TAG}({_until('td|th', _SAME_DEPTH)})"
-    return F.regexp_extract_all(row, F.lit(cell), 2)
+    return F.regexp_extract_all(row, F.lit(outside + cell), 3)
 
 
 def has_link(html: Column) -> Column:

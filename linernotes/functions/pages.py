@@ -81,18 +81,34 @@ def discography_entries(body: Column) -> Column:
 
     The list starts below the header row and ends before the first row that does not begin with a
     link. A page on which no table ends was cut short, and is unreadable.
+
+    A cell may hold tables, whose text is part of the cell's. Their rows are rows of the page too.
+    If one of them ends the list, the releases after it are set aside as ``cut_off``.
     """
 
-    def linked_rows(rows: Column) -> Column:
-        linked = F.transform(rows, lambda cells: html.has_link(F.get(cells, 0)))
-        return F.slice(rows, 1, F.array_position(F.array_append(linked, False), False) - 1)
+    def linked(cells: Column) -> Column:
+        return html.has_link(F.get(cells, 0))
+
+    def releases(page: Column, rows: Column, end: Column) -> Column:
+        def is_nested(depths: Column) -> Column:
+            return F.get(depths, end + 1) > F.array_min(F.slice(depths, 1, end + 1))
+
+        by_accident = (end < F.size(rows)) & let(html.row_depths(page), is_nested)
+        listed = F.when(by_accident, F.filter(rows, linked)).otherwise(F.slice(rows, 1, end))
+        return F.transform(listed, lambda cells, position: _release(cells, position < end))
+
+    def up_to_the_end(page: Column, rows: Column) -> Column:
+        first_unlinked = F.array_position(F.array_append(F.transform(rows, linked), False), False)
+        return let((first_unlinked - 1).cast("int"), lambda end: releases(page, rows, end))
 
     def entries(page: Column) -> Column:
         below_header = F.filter(html.rows(page), lambda _, position: position > 0)
-        listed = let(F.transform(below_header, html.cells), linked_rows)
-        return F.when(html.has_table_end(page), F.transform(listed, _release))
+        return let(F.transform(below_header, html.cells), lambda rows: up_to_the_end(page, rows))
+
+    def if_complete(page: Column) -> Column:
+        return F.when(html.has_table_end(page), let(html.with_depths(page), entries))
 
-    return let(html.markup(body), entries)
+    return let(html.markup(body), if_complete)
 
 
 def track_table(body: Column) -> Column:
@@ -105,7 +121,7 @@ def track_entries(table: Column) -> Column:
     return F.transform(html.rows(table, TRACK_ROW_CLASSES), _track)
 
 
-def _release(cells: Column) -> Column:
+def _release(cells: Column, in_list: Column) -> Column:
     def release(url: Column, texts: Column) -> Column:
         album_id = id_from_url(url)
         return struct_of(
@@ -115,7 +131,9 @@ def _release(cells: Column) -> Column:
             year=F.get(texts, 2),
             review=strip(F.get(texts, 3)),
             album_url=url,
-            verdict=_first_failure(short_row=F.size(cells) >= 4, bad_id=album_id.isNotNull()),
+            verdict=_first_failure(
+                cut_off=in_list, short_row=F.size(cells) >= 4, bad_id=album_id.isNotNull()
+            ),
         )
 
     shown = F.array_prepend(F.slice(cells, 2, 3), html.link_content(cells[0]))

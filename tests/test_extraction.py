@@ -1,6 +1,7 @@
 """The extraction jobs, against a parser from the standard library and across restarts."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -13,6 +14,7 @@ from linernotes.sources.tables import read_table
 from tests.support import brute_force, pages
 from tests.support.catalogue import write_file, write_tables
 from tests.support.frames import assert_rows, column
+from tests.support.replay import without_empty_text
 
 # A made-up crawl with one flaw at every stage.
 CRAWL = [
@@ -34,10 +36,6 @@ def landed(spark, rows):
     return spark.createDataFrame(rows, schemas.RESPONSES)
 
 
-def without_empty_text(rows):
-    return [tuple(None if value == "" else value for value in row) for row in rows]
-
-
 def test_albums_match_a_parsed_tree(spark, catalogue):
     expected = brute_force.albums_of(catalogue.rows("band_rows"), catalogue.rows("responses"))
     assert_rows(extraction.ingest_albums(spark, catalogue.folder), expected)
@@ -182,3 +180,39 @@ def test_a_crawl_cycle_keeps_everything_and_lists_what_is_left(spark, catalogue,
         assert_rows(extraction.crawl_round(spark, catalogue.folder, str(tmp_path)), expected)
         for name, rows in zip(names, [bands, albums, tracks, failures]):
             assert_rows(read_table(spark, str(tmp_path), name), rows)
+
+
+def nested_discographies():
+    """Pages with a table in each cell of a row, with and without a release of its own."""
+    link = f'<a href="{pages.album_url(2)}">Outer</a>'
+    bodies = []
+    for depth, cell in product((1, 2, 9), range(5)):
+        release = f"<TABLE>{pages.release_row(3, 'Inner')}</TABLE>"
+        for table in (pages.nested("note", depth), "<table></table>" * depth, release * depth):
+            cells = [link, "EP", "2001", " 1 (50%) ", "more"]
+            cells[cell] = f"{table}{cells[cell]}" if depth == 2 else f"{cells[cell]}{table}"
+            for end in ("</td>", ""):
+                row = "<tr>" + "".join(f"<td>{content}{end}" for content in cells) + "</tr>"
+                bodies.append(pages.discography(pages.release_row(1), row, pages.release_row(4)))
+    heading = pages.release_row(5).replace("<td>", f"<th>{pages.nested('x', 1)}</th><td>", 1)
+    within = [pages.nested(bodies[10], 1), f"</table>{bodies[10]}{bodies[4]}"]
+    return [*bodies, *within, pages.discography(heading), bodies[10].removesuffix("</table>")]
+
+
+def test_a_table_in_any_cell_loses_no_album(spark, tmp_path):
+    bodies = nested_discographies()
+    bands = [(n, "Band", None, None, None, pages.band_url(n)) for n in range(len(bodies))]
+    responses = [pages.response(pages.discography_url(n), body) for n, body in enumerate(bodies)]
+    data = write_tables(tmp_path, {"band_rows": bands, "responses": responses})
+    expected = brute_force.albums_of(bands, responses)
+    assert {row[0] for row in expected if "2001" in row[5]} >= set(range(len(bodies) - 4))
+    assert_rows(extraction.ingest_albums(spark, data.folder), expected)
+
+
+def test_releases_below_a_nested_row_without_a_link_are_reported(spark):
+    rows = [pages.release_row(1, kind=pages.nested("EP", 1)), pages.release_row(2)]
+    ended = [pages.release_row(3), "<tr><td>Nothing more</td></tr>", pages.release_row(4)]
+    bodies = [pages.discography(*rows), pages.discography(*ended)]
+    responses = [pages.response(pages.discography_url(n), body) for n, body in enumerate(bodies)]
+    report = extract.parse_report(landed(spark, responses))
+    assert_rows(report, [("discography", "ok", 2), ("discography", "cut_off", 1)])
