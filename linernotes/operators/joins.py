@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,16 @@ MIN_SALTS = 64
 _SKETCH_COUNTERS = 1_000_000
 # One task merges the partial sketches, so all rows are counted into no more than this many.
 _SKETCHES = 1000
+# What one 64-bit word of a Bloom filter takes up in a broadcast table.
+_BYTES_PER_WORD = 32
 _SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _broadcast_threshold(frame)
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:
@@ -98,6 +101,35 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
         prepared.unpersist()
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``keys``, for when most do not. The others are not shuffled."""
+    wanted = keys.select(*on)
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(on), "left_semi").select(*rows.columns)
+    likely = sieve(rows, wanted, on)
+    found = balanced_join(likely, wanted.distinct(), on, "left_semi", keys_like=rows)
+    return found.select(*rows.columns)
+
+
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``keys``, and few others, without a shuffle of ``rows``.
+
+    The keys set bits in a Bloom filter, a table that is sized to the broadcast threshold. At 10 MB,
+    two million keys let one in fifty of the other rows through. More keys only raise that share.
+    """
+    words = _broadcast_threshold(rows) // _BYTES_PER_WORD
+    if words < 1:
+        return rows
+    key = _JoinKey(rows, on).hash
+    word = F.pmod(F.shiftright(key, 24), F.lit(words))
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    table = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    admitted = (word == table["_word"]) & (table["_bits"].bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(table), admitted, "left_semi")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether each row's key occurs in ``table``."""
     present = table.select(*on).distinct().withColumn(flag, F.lit(True))
@@ -105,6 +137,10 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def _broadcast_threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 class _JoinKey:
     """The key columns of a join. Hot values are known by their hash, whatever their type."""
 
@@ -113,7 +149,7 @@ class _JoinKey:
         self._tasks = shuffle_partitions(frame.sparkSession)
         # Equal keys must hash alike on both sides, even if one side has a wider type.
         types = dict(frame.dtypes)
-        self._hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+        self.hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
 
     def hot_counts(self, frame: DataFrame) -> tuple[dict[int, int], int]:
         """The rows of each key that has a quarter of an average task's or more, and of all keys.
@@ -125,7 +161,7 @@ class _JoinKey:
             return {}, 0
         limit = min(4 * self._tasks, _SKETCH_COUNTERS // 8)
         sketch = F.call_function("approx_top_k", F.col("key"), F.lit(limit), F.lit(8 * limit))
-        keys = frame.select(self._hash.alias("key")).coalesce(min(self._tasks, _SKETCHES))
+        keys = frame.select(self.hash.alias("key")).coalesce(min(self._tasks, _SKETCHES))
         commonest, total = keys.agg(sketch, F.count("*")).first()
         return {key: count for key, count in commonest if count * limit >= total}, total
 
@@ -175,5 +211,5 @@ class _JoinKey:
         for key, share in shares.items():
             wanted = 2 ** math.ceil(math.log2(8 * self._tasks * share))
             keys_by_salts[max(min(wanted, self._tasks), MIN_SALTS)].append(key)
-        tiers = (F.when(self._hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
+        tiers = (F.when(self.hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
         return F.coalesce(*tiers, F.lit(1))

@@ -79,22 +79,27 @@ def plan_listing_requests(responses: DataFrame) -> DataFrame:
     """
     listings = responses.where(site.LISTING.matches(F.col("url")))
     first_pages = _listing_sizes(listings.where(site.listing_offset(F.col("url")) == 0))
-    letters = _letter_totals(listings, first_pages)
+    requests = listing_requests(listings, first_pages)
+    return flag_matches(requests, listings.where(succeeded()), ["url"], "landed")
+
+
+def listing_requests(tried: DataFrame, totals: DataFrame) -> DataFrame:
+    """The listing pages of every host that was ``tried``, given ``(url, attempt, total)`` rows."""
+    letters = _letter_totals(tried, _by_place(totals))
     offset = F.col("page") * site.PAGE_SIZE
-    requests = expand_range(letters, F.lit(0), F.col("pages_planned") - 1, "page").select(
+    return expand_range(letters, F.lit(0), F.col("pages_planned") - 1, "page").select(
         "host",
         "letter",
         offset.alias("page_offset"),
         "total",
         site.listing_url(F.col("host"), F.col("letter"), offset).alias("url"),
     )
-    return flag_matches(requests, listings.where(succeeded()), ["url"], "landed")
 
 
 def listing_completeness(responses: DataFrame) -> DataFrame:
     """Per host and letter, the announced total against the entries on its readable pages."""
     listings = responses.where(site.LISTING.matches(F.col("url")))
-    pages = materialize(_listing_sizes(listings))
+    pages = materialize(_by_place(_listing_sizes(listings)))
     letters = _letter_totals(listings, pages)
     read = (
         balanced_join(pages.drop("total"), letters, ["host", "letter"])
@@ -170,24 +175,22 @@ def ingest_progress(albums: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def _listing_sizes(listings: DataFrame) -> DataFrame:
-    """``(host, letter, page, total, entries)`` of the landed pages that a plan could contain."""
+    """``(url, attempt, total, entries)`` of the successful attempts."""
+    landed = listings.where(succeeded()).withColumn("envelope", listing_envelope(F.col("body")))
+    entries = F.array_size("envelope.entries").alias("entries")
+    return landed.select("url", "attempt", "envelope.total", entries)
+
+
+def _by_place(sizes: DataFrame) -> DataFrame:
+    """The last sizes of each ``(host, letter, page)`` that a plan could contain."""
     url = F.col("url")
     host, letter = site.listing_host(url), site.listing_letter(url)
     offset = site.listing_offset(url)
     regular = (url == site.listing_url(host, letter, offset)) & (offset % site.PAGE_SIZE == 0)
-    sizes = (
-        listings.where(succeeded() & regular)
-        .withColumn("envelope", listing_envelope(F.col("body")))
-        .select(
-            host.alias("host"),
-            letter.alias("letter"),
-            F.call_function("div", offset, F.lit(site.PAGE_SIZE)).alias("page"),
-            "attempt",
-            "envelope.total",
-            F.array_size("envelope.entries").alias("entries"),
-        )
-    )
-    return first_per_group(sizes, ["host", "letter", "page"], [F.desc("attempt")]).drop("attempt")
+    page = F.call_function("div", offset, F.lit(site.PAGE_SIZE))
+    place = {"host": host, "letter": letter, "page": page}
+    placed = sizes.where(regular).withColumns(place).drop("url")
+    return first_per_group(placed, list(place), [F.desc("attempt")]).drop("attempt")
 
 
 def _letter_totals(listings: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -1,16 +1,57 @@
-"""One cycle of the crawl: take in the pages that have landed, then say what to fetch next."""
+"""Crawl rounds: take in the pages that have landed, then say what to fetch next.
 
-from collections.abc import Mapping
+A round parses the pages that changed since the round before, and earlier pages that a new band or
+album asks for. It appends the rows that the extracts lack and rewrites none. Saved bands and albums
+are scanned for the rows of those pages, but not shuffled; the saved tracks are not read at all.
 
-from pyspark.sql import DataFrame
+The first round has no record to go by. It takes every saved row and every page as new, which also
+removes repeated bands and albums. So does a round after another job has changed the extracts.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes import site
-from linernotes.operators.joins import flag_matches
+from linernotes import schemas, site
+from linernotes.functions import pages
+from linernotes.functions.expressions import struct_of
+from linernotes.operators.joins import flag_matches, narrow_to
 from linernotes.operators.rows import empty_text_to_null, union_all
 from linernotes.plans import crawl, extract
-from linernotes.sources.scratch import scratch_scope
-from linernotes.sources.store import Snapshot, TableStore
+from linernotes.plans.intake import Intake, unseen_attempts
+from linernotes.session import run_together
+from linernotes.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_scope,
+)
+from linernotes.sources.store import Draft, Snapshot, TableStore
+
+EXTRACT_OF = {site.LISTING: "bands", site.DISCOGRAPHY: "albums", site.ALBUM: "tracks"}
+COMPACT_AFTER = 32
+
+
+@dataclass
+class CrawlState:
+    """Where the last round stopped: the store ``version`` it published, and the rows it left.
+
+    ``until`` is its own cut-off, if it had one, and ``last_cut_off`` the latest of any round.
+    """
+
+    rounds: int = 0
+    version: int | None = None
+    address: str | None = None
+    until: str | None = None
+    last_cut_off: str = ""
+    saved_rows: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, extracts: Snapshot) -> "CrawlState":
+        return cls(**extracts.notes.get("crawl", {}))
 
 
 def advance_crawl(
@@ -18,45 +59,247 @@ def advance_crawl(
     store: TableStore,
     seeds: Mapping[str, DataFrame],
     address: str = site.DEFAULT_SITE,
+    until: datetime | None = None,
 ) -> Snapshot:
-    """Add what the responses hold to the saved extracts, and publish them with a ``work_list``.
+    """Run one round over the responses fetched before ``until``, and publish all it changed.
+
+    The store gets the four extracts, their quarantines, a ``work_list`` and three more rows of
+    ``rounds``. Repeating the last round publishes nothing. ``seeds`` has the ``bands``, ``albums``,
+    ``tracks`` and ``failed_albums`` to start from while the store has none.
 
-    Nothing saved is lost and no row is doubled, so the same responses may be given again. ``seeds``
-    has the ``bands``, ``albums``, ``tracks`` and ``failed_albums`` to start from while the store
-    has none. All tables are published at once.
+    ``responses`` may lack what earlier rounds took in. A page that is then needed again goes back
+    on the work list.
     """
-    seeds = {name: empty_text_to_null(seed) for name, seed in seeds.items()}
-
-    def extend(name: str, found: dict[str, DataFrame]) -> None:
-        rows = draft.read(name, seeds[name]).unionByName(empty_text_to_null(found[name]))
-        draft.replace_all(**found | {name: rows.distinct()})
-
-    with scratch_scope(), store.publish() as draft:
-        extend("bands", extract.band_tables(responses))
-        named = draft.read("bands").select("source_band_id", "name").distinct()
-        extend("albums", extract.album_tables(named, responses, address))
-        progress = extract.TrackProgress(seeds["tracks"], seeds["failed_albums"])
-        extract.add_tracks(draft.read("albums"), responses, draft, progress)
-        draft.replace("work_list", work_list(draft, responses, address))
+    base, cut_off = store.current(), until and _in_utc(until)
+    last = CrawlState.of(base)
+    afresh = (last.version, last.address) != (base.version, address)
+    if cut_off:
+        responses = responses.where(F.col("fetched_at") < F.lit(cut_off).cast("timestamp"))
+    with scratch_scope():
+        unseen, count = materialize_counted(unseen_attempts(responses, base.read("attempts")))
+        if not (count or afresh or cut_off != last.until):
+            return base
+        number, latest = last.rounds + 1, max(last.last_cut_off, cut_off or "")
+        with store.publish(base) as draft:
+            this = _Round(draft, Intake(responses, unseen, draft, number, afresh), address)
+            saved = this.start_afresh(seeds) if afresh else last.saved_rows
+            this.run()
+            saved = {name: saved.get(name, 0) + added for name, added in this.added.items()}
+            draft.append("rounds", this.figures(number, saved))
+            for name in schemas.CRAWL_RECORD:
+                if len(draft.paths(name)) > COMPACT_AFTER:
+                    draft.compact(name)
+            state = CrawlState(number, draft.version, address, cut_off, latest, saved)
+            draft.notes["crawl"] = asdict(state)
     return draft
 
 
-def work_list(extracts: Snapshot, responses: DataFrame, address: str) -> DataFrame:
-    """``(kind, url, attempts, failed_before)`` for every page that the extracts still need.
+def run_rounds(
+    responses: DataFrame,
+    store: TableStore,
+    seeds: Mapping[str, DataFrame],
+    cut_offs: Iterable[datetime],
+    address: str = site.DEFAULT_SITE,
+    rest: bool = True,
+) -> Snapshot:
+    """A round up to each cut-off that the store has not passed yet, then one for the ``rest``.
 
-    Listings and discographies are needed until they land, and albums until they have tracks.
+    A cut-off without a time zone is in UTC.
     """
-    discographies = crawl.plan_discography_requests(extracts.read("bands"), responses, address)
-    needed = {
-        site.LISTING: crawl.plan_listing_requests(responses).where(~F.col("landed")),
-        site.DISCOGRAPHY: discographies.where(~F.col("landed")),
-        site.ALBUM: crawl.without_saved_tracks(extracts.read("albums"), extracts.read("tracks")),
-    }
-    pages = union_all(
-        rows.withColumnRenamed("album_url", "url").select(F.lit(kind.name).alias("kind"), "url")
-        for kind, rows in needed.items()
-    )
-    attempts = responses.groupBy("url").agg(F.count_distinct("attempt").alias("attempts"))
-    tried = pages.dropna().distinct().join(attempts, "url", "left").fillna(0)
-    failures = extracts.read("failed_albums").withColumnRenamed("album_url", "url")
-    return flag_matches(tried, failures, ["url"], "failed_before")
+    for until in sorted(cut_offs, key=_in_utc):
+        last = CrawlState.of(store.current())
+        if _in_utc(until) > last.last_cut_off or _in_utc(until) == last.until:
+            advance_crawl(responses, store, seeds, address, until)
+    return advance_crawl(responses, store, seeds, address) if rest else store.current()
+
+
+class _Round:
+    """The stages of one round. Each hands the next the bands or albums that it was first to see."""
+
+    def __init__(self, draft: Draft, intake: Intake, address: str):
+        self._draft, self._intake, self._address = draft, intake, address
+        self._spark = draft.store.spark
+        self._inherited: dict[str, DataFrame] = {}
+        self.added = dict.fromkeys(EXTRACT_OF.values(), 0)
+
+    def start_afresh(self, seeds: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Treat the saved bands and albums as newly found, and return the rows that stay saved."""
+        draft = self._draft
+        saved = {name: draft.read(name, empty_text_to_null(seed)) for name, seed in seeds.items()}
+        self._inherited = {name: saved[name] for name in ("bands", "albums", "failed_albums")}
+        draft.clear("bands", "bands_raw", "albums")
+        draft.clear("work_list", "listing_totals", "finished_albums")
+        (_, count), _ = run_together(
+            self._spark,
+            lambda: self._note_finished(saved["tracks"]),
+            lambda: draft.has("tracks") or draft.replace("tracks", saved["tracks"]),
+        )
+        return {"tracks": count}
+
+    def run(self) -> None:
+        earlier_bands, earlier_albums = self._draft.read("bands"), self._draft.read("albums")
+        new_bands = self._take_listings()
+        requests, new_albums = self._take_discographies(earlier_bands, new_bands)
+        open_albums, finished = self._take_album_pages(earlier_albums, new_albums)
+        self._draft.replace("work_list", self._work_list(requests, open_albums, finished))
+
+    def figures(self, number: int, saved: Mapping[str, int]) -> DataFrame:
+        """This round's row of ``rounds`` for each kind of page."""
+
+        def of_kind(kind: site.PageKind, name: str) -> Column:
+            own = F.col("kind") == kind.name
+            return struct_of(
+                round_number=F.lit(number),
+                kind=F.lit(kind.name),
+                new_attempts=F.zeroifnull(F.sum(F.when(own, F.col("new_attempts")))),
+                changed_pages=F.count_if(own & F.col("changed")),
+                saved_rows=F.lit(saved[name]),
+                parsed_pages=F.lit(self._intake.parsed[kind]),
+                added_rows=F.lit(self.added[name]),
+            )
+
+        tried = self._intake.pages.where(F.col("new_attempts") > 0)
+        kinds = F.array(*(of_kind(*pair) for pair in EXTRACT_OF.items())).alias("kinds")
+        totals = tried.withColumn("kind", site.page_kind(F.col("url"))).agg(kinds)
+        return totals.select(F.inline("kinds"))
+
+    def _take_listings(self) -> DataFrame:
+        """Add the bands of the changed listings. Returns the new ``(source_band_id, name)``."""
+        url, body = F.col("url"), F.col("body")
+        listings = self._intake.parse(
+            site.LISTING,
+            self._intake.due.where(site.LISTING.matches(url)),
+            entries=pages.listing_entries(body),
+            total=F.when(site.listing_offset(url) == 0, pages.listing_envelope(body)["total"]),
+        )
+        tables = extract.listed_band_tables(listings)
+
+        def keep_the_rest() -> None:
+            if self._intake.parsed[site.LISTING]:
+                totals = listings.where(site.listing_offset(url) == 0)
+                self._draft.append_all(bands_raw=tables["bands_raw"], listing_totals=totals)
+                self._quarantine("bands_quarantine", listings)
+
+        def add_bands() -> DataFrame:
+            listed = materialize(tables["bands"])
+            return self._add("bands", listed, listed, ["source_band_id", "name"])
+
+        return run_together(self._spark, add_bands, keep_the_rest)[0]
+
+    def _take_discographies(
+        self, earlier_bands: DataFrame, new_bands: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the albums of new bands and changed pages. Returns the requests and new albums."""
+        earlier, new = (
+            crawl.discography_requests(bands, self._address) for bands in (earlier_bands, new_bands)
+        )
+        requests = materialize(narrow_to(earlier, self._intake.due, ["url"]).union(new).distinct())
+        discographies = self._intake.parse(
+            site.DISCOGRAPHY,
+            narrow_to(self._intake.pages, requests, ["url"]),
+            entries=pages.discography_entries(F.col("body")),
+        )
+        albums = extract.listed_albums(requests, discographies)
+        new_albums, _ = run_together(
+            self._spark,
+            lambda: self._add("albums", albums, requests, crawl.ALBUM_COLUMNS),
+            lambda: self._quarantine("albums_quarantine", discographies),
+        )
+        return requests, new_albums
+
+    def _take_album_pages(
+        self, earlier_albums: DataFrame, new_albums: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add tracks and update the ledger. Returns the albums looked at and the URLs finished."""
+        draft, due = self._draft, self._intake.due.withColumnRenamed("url", "album_url")
+        touched = narrow_to(earlier_albums.select(*crawl.ALBUM_COLUMNS), due, ["album_url"])
+        ledger = draft.read("failed_albums", self._inherited.get("failed_albums"))
+        progress = extract.TrackProgress(draft.read("finished_albums"), ledger)
+        albums = materialize(extract.open_albums(touched.union(new_albums), progress))
+
+        by_url = albums.groupBy(F.col("album_url").alias("url"))
+        urls = by_url.agg(F.bool_or("listed").alias("asked"))
+        wanted = materialize(self._intake.pages.join(urls, "url").where("asked OR due"))
+        entries = pages.track_entries(pages.track_table(F.col("body")))
+        parsed = self._intake.parse(site.ALBUM, wanted, entries=entries)
+        outcomes = union_all([parsed, wanted.where(F.isnull("attempt"))]).select(
+            F.col("url").alias("album_url"), F.isnotnull("entries").alias("readable"), "entries"
+        )
+
+        def add_tracks() -> DataFrame:
+            tracks = extract.listed_tracks(albums, outcomes)
+            finished, self.added["tracks"] = self._note_finished(tracks)
+            if self.added["tracks"]:
+                draft.append("tracks", tracks)
+            return finished
+
+        finished, *_ = run_together(
+            self._spark,
+            add_tracks,
+            lambda: extract.replace_ledger(draft, albums, outcomes),
+            lambda: self._quarantine("tracks_quarantine", parsed.dropna(subset="entries")),
+        )
+        return albums.where("listed"), finished
+
+    def _work_list(self, requests: DataFrame, albums: DataFrame, finished: DataFrame) -> DataFrame:
+        """``(kind, url, attempts, failed_before)``: the last list, brought up to date.
+
+        Listings and discographies are needed until they land, and albums until they have tracks.
+        """
+        draft, kind = self._draft, F.col("kind")
+        listings = crawl.listing_requests(self._intake.pages, draft.read("listing_totals"))
+        asked = union_all(
+            rows.withColumnRenamed("album_url", "url").select(F.lit(of.name).alias("kind"), "url")
+            for of, rows in zip(EXTRACT_OF, [listings, requests, albums])
+        )
+        done = finished.select(F.col("album_url").alias("url"), F.lit(True).alias("finished"))
+        settled = F.when(kind == site.ALBUM.name, F.col("finished")).otherwise(F.col("landed"))
+        earlier = draft.read("work_list").where(kind != site.LISTING.name)
+        outstanding = (
+            asked.union(earlier.select("kind", "url"))
+            .dropna()
+            .distinct()
+            .join(self._intake.progress(), "url", "left")
+            .join(done, "url", "left")
+            .where(~settled.eqNullSafe(True))
+            .select("kind", "url", F.zeroifnull("attempts").alias("attempts"))
+        )
+        failures = draft.read("failed_albums").withColumnRenamed("album_url", "url")
+        return flag_matches(materialize(outstanding), failures, ["url"], "failed_before")
+
+    def _add(self, name: str, found: DataFrame, bands: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Append the distinct rows that an extract lacks, and return the ``key`` values it lacked.
+
+        All of ``found`` belongs to ``bands``, so only their saved rows need to be compared.
+        """
+        related = narrow_to(self._draft.read(name), bands, ["source_band_id"])
+        found = empty_text_to_null(found).unionByName(self._inherited.get(name, related.limit(0)))
+        marked = found.withColumn("saved", F.lit(False)).unionByName(
+            related.withColumn("saved", F.lit(True))
+        )
+        any_saved, lacking = F.bool_or("saved").alias("saved"), ~F.col("saved")
+        compared, self.added[name] = materialize_measured(
+            marked.groupBy(*found.columns).agg(any_saved), F.count_if(lacking)
+        )
+        if self.added[name]:
+            self._draft.append(name, compared.where(lacking))
+        return compared.groupBy(*key).agg(any_saved).where(lacking).select(*key)
+
+    def _note_finished(self, tracks: DataFrame) -> tuple[DataFrame, int]:
+        """Record the URLs of these tracks as finished, and return them with the track count."""
+        urls, count = materialize_measured(tracks.groupBy("album_url").count(), F.sum("count"))
+        if count:
+            self._draft.append("finished_albums", urls)
+        return urls, count or 0
+
+    def _quarantine(self, name: str, parsed: DataFrame) -> None:
+        """Add the rejects of some pages, but for those from an earlier reading of the same page."""
+        rejects = extract.page_rejects(parsed)
+        if not rejects.isEmpty():
+            self._draft.append(name, rejects.subtract(self._draft.read(name)))
+
+
+def _in_utc(time: datetime) -> str:
+    """A time as text that sorts as times do."""
+    aware = time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+    return aware.astimezone(timezone.utc).isoformat(timespec="microseconds")

@@ -134,7 +134,11 @@ def ingest_bands(responses: DataFrame, store: TableStore) -> DataFrame:
 
 def band_tables(responses: DataFrame) -> dict[str, DataFrame]:
     """What the listing pages give, by the name of its extract."""
-    listings = materialize(listing_pages(responses))
+    return listed_band_tables(materialize(listing_pages(responses)))
+
+
+def listed_band_tables(listings: DataFrame) -> dict[str, DataFrame]:
+    """``band_tables`` for pages that are already parsed into ``(url, entries)``."""
     entries = listing_entries(listings)
     bands = entries.where(F.col("verdict") == pages.OK).select(*band_columns())
     return {"bands_raw": entries, "bands": bands, "bands_quarantine": page_rejects(listings)}
@@ -158,12 +162,22 @@ def album_tables(bands: DataFrame, responses: DataFrame, address: str) -> dict[s
         .join(requests.select("url").distinct(), "url", "left_semi")
         .select("url", pages.discography_entries(F.col("body")).alias("entries"))
     )
-    albums = accepted_entries(balanced_join(requests, discographies, ["url"])).select(
-        *schemas.ALBUM_ROWS.names
-    )
+    albums = listed_albums(requests, discographies)
     return {"albums": albums, "albums_quarantine": page_rejects(discographies)}
 
 
+def listed_albums(requests: DataFrame, discographies: DataFrame) -> DataFrame:
+    """The rows of the albums extract for each request whose page is among the parsed ones."""
+    matched = balanced_join(requests, discographies, ["url"])
+    return accepted_entries(matched).select(*schemas.ALBUM_ROWS.names)
+
+
+def listed_tracks(albums: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rows of the tracks extract for the ``listed`` albums whose page is ``readable``."""
+    matched = balanced_join(albums.where("listed"), outcomes.where("readable"), ["album_url"])
+    return accepted_entries(matched).select(*schemas.TRACK_ROWS.names)
+
+
 def accepted_entries(parents: DataFrame) -> DataFrame:
     """One row per accepted element of ``entries``, beside the other columns of its parent."""
     children = parents.select(*parents.drop("entries").columns, F.inline_outer("entries"))
@@ -195,20 +209,16 @@ def add_tracks(
 ) -> TrackProgress:
     """``ingest_tracks`` as part of a larger publication."""
     saved = _saved_progress(draft, seed)
-    open_albums = materialize(_open_albums(albums, saved))
+    waiting = materialize(open_albums(albums, saved))
     entries = pages.track_entries(F.col("table")).alias("entries")
-    outcomes = materialize(
-        album_pages(open_albums, responses).select("album_url", "readable", entries)
-    )
-    parsed = outcomes.where("readable")
-    matched = balanced_join(open_albums.where("listed"), parsed, ["album_url"])
-    new_tracks = accepted_entries(matched).select(*schemas.TRACK_ROWS.names)
+    outcomes = materialize(album_pages(waiting, responses).select("album_url", "readable", entries))
+    new_tracks = listed_tracks(waiting, outcomes)
     all_tracks = saved.tracks.unionByName(new_tracks)
-    short_rows = page_rejects(parsed.withColumnRenamed("album_url", "url"))
+    short_rows = page_rejects(outcomes.where("readable").withColumnRenamed("album_url", "url"))
     rejects = draft.read("tracks_quarantine").union(short_rows).distinct()
     failures, *_ = run_together(
         draft.store.spark,
-        lambda: _replace_ledger(draft, open_albums, outcomes),
+        lambda: replace_ledger(draft, waiting, outcomes),
         lambda: draft.append("tracks", new_tracks if draft.has("tracks") else all_tracks),
         lambda: draft.replace("tracks_quarantine", rejects),
     )
@@ -220,8 +230,8 @@ def update_failure_ledger(
 ) -> DataFrame:
     """Replace only the failure ledger, without parsing any track, and return it."""
     with store.publish() as draft:
-        open_albums = materialize(_open_albums(albums, _saved_progress(draft, seed)))
-        return _replace_ledger(draft, open_albums, album_pages(open_albums, responses))
+        waiting = materialize(open_albums(albums, _saved_progress(draft, seed)))
+        return replace_ledger(draft, waiting, album_pages(waiting, responses))
 
 
 def _saved_progress(stored: Snapshot, seed: TrackProgress | None) -> TrackProgress:
@@ -229,7 +239,7 @@ def _saved_progress(stored: Snapshot, seed: TrackProgress | None) -> TrackProgre
     return TrackProgress(stored.read("tracks", tracks), stored.read("failed_albums", failures))
 
 
-def _open_albums(albums: DataFrame, saved: TrackProgress) -> DataFrame:
+def open_albums(albums: DataFrame, saved: TrackProgress) -> DataFrame:
     """The distinct albums without tracks that are ``listed`` in the extract or have ``failed``."""
     candidates = union_all(
         [
@@ -260,10 +270,10 @@ def album_pages(albums: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _replace_ledger(draft: Draft, open_albums: DataFrame, outcomes: DataFrame) -> DataFrame:
+def replace_ledger(draft: Draft, waiting: DataFrame, outcomes: DataFrame) -> DataFrame:
     """An open album is a failure if its page is unreadable, or it failed and has no response."""
     ledger, failures = materialize_counted(
-        balanced_join(open_albums, outcomes.select("album_url", "readable"), ["album_url"], "left")
+        balanced_join(waiting, outcomes.select("album_url", "readable"), ["album_url"], "left")
         .where(F.coalesce(~F.col("readable"), "failed"))
         .select(*crawl.ALBUM_COLUMNS)
         .toDF(*schemas.FAILED_ALBUMS.names)

@@ -1,5 +1,7 @@
 """From landed pages and delivered files to the band, album and track extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +72,31 @@ def crawl_round(
     spark: SparkSession, data_dir: str, output: str | None = None, site: str = DEFAULT_SITE
 ) -> DataFrame:
     """Add the landed pages to the saved extracts, and list the pages that are still to fetch."""
-    saved = {own: read_optional_table(spark, data_dir, name) for name, own in EXTRACT_NAMES.items()}
-    responses = read_table(spark, data_dir, "responses")
+    responses, saved = read_table(spark, data_dir, "responses"), _saved_extracts(spark, data_dir)
     return cycle.advance_crawl(responses, _store(spark, output), saved, site).read("work_list")
 
 
+def incremental_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    site: str = DEFAULT_SITE,
+    cut_offs: str = "2024-03-08,2024-03-14",
+    rest: bool = True,
+    costs: bool = False,
+) -> DataFrame:
+    """Run a crawl round up to each cut-off and one for the rest, and tell what each took in.
+
+    Rounds that ``output`` has behind it are not repeated. With ``costs``, the result also has the
+    pages that each round parsed and the rows that it appended.
+    """
+    responses, saved = read_table(spark, data_dir, "responses"), _saved_extracts(spark, data_dir)
+    times = [datetime.fromisoformat(text.strip()) for text in cut_offs.split(",") if text.strip()]
+    extracts = cycle.run_rounds(responses, _store(spark, output), saved, times, site, rest)
+    rounds = extracts.read("rounds")
+    return rounds if costs else rounds.drop("parsed_pages", "added_rows")
+
+
 def shared_release_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks to add so that a shared release has them under each of its bands."""
     return backfill_tracks(*read_tables(spark, data_dir, "album_rows", "track_rows"))
@@ -107,6 +129,10 @@ def _store(spark: SparkSession, output: str | None) -> TableStore:
     return csv.extract_store(spark, output or new_folder(spark, "extracts"))
 
 
+def _saved_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {own: read_optional_table(spark, data_dir, name) for name, own in EXTRACT_NAMES.items()}
+
+
 def _saved_progress(spark: SparkSession, data_dir: str) -> extract.TrackProgress:
     return extract.TrackProgress(
         read_optional_table(spark, data_dir, "track_rows"),

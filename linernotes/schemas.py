@@ -117,6 +117,8 @@ ALBUMS = table(
     review=TEXT,
     album_url=TEXT,
 )
+TRACKS = table(album_id=LONG, track_number=INT, track_name=TEXT, track_length=TEXT)
+FORMER_BANDS = table(band_id=LONG, source_band_id=LONG, band_name=TEXT, survivor_id=LONG)
 BAND_VERSIONS = table(
     band_id=LONG,
     source_band_id=LONG,
@@ -155,6 +157,22 @@ EXTRACT_TABLES = {
     "albums_quarantine": QUARANTINE,
     "tracks_quarantine": QUARANTINE,
 }
+# What crawl rounds keep beside the extracts, so that the next one need not repeat their work.
+CRAWL_RECORD = {
+    "attempts": table(url=TEXT, attempt=INT, status=INT, fetched_at=TIME, round_number=INT),
+    "listing_totals": table(url=TEXT, attempt=INT, total=LONG),
+    "finished_albums": table(album_url=TEXT),
+    "missing_pages": table(url=TEXT),
+    "rounds": table(
+        round_number=INT,
+        kind=TEXT,
+        new_attempts=LONG,
+        changed_pages=LONG,
+        saved_rows=LONG,
+        parsed_pages=LONG,
+        added_rows=LONG,
+    ),
+}
 STAGING_TABLES = {
     "stg_bands": STG_BANDS,
     "stg_albums": STG_ALBUMS,
@@ -181,7 +199,16 @@ WAREHOUSE_REPORTS = {
     "bands_quarantine": QUARANTINE,
     "band_actions": table(band_id=LONG, action=TEXT),
 }
+# What refers to album ids, and so lasts only until a load numbers the albums anew.
+WAREHOUSE_RELEASES = {
+    "tracks": TRACKS,
+    "album_actions": table(album_id=LONG, action=TEXT),
+    "albums_quarantine": QUARANTINE,
+    "tracks_quarantine": QUARANTINE,
+}
+# What refers to band ids, and so lasts until the next full load.
 WAREHOUSE_HISTORY = {
+    "former_bands": FORMER_BANDS,
     "band_versions": BAND_VERSIONS,
     "quarantine_history": StructType([*QUARANTINE, *table(load=INT)]),
 }

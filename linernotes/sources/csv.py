@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from linernotes import schemas
 from linernotes.operators.rows import Screened, empty_table, quarantine_columns
 from linernotes.sources.scratch import materialize
-from linernotes.sources.store import FileFormat, TableStore
+from linernotes.sources.store import PARQUET, FileFormat, TableStore
 
 DIALECT = {
     "escape": '"',
@@ -55,11 +55,12 @@ LAYOUTS = (BANDS_CSV, ALBUMS_CSV, TRACKS_CSV)
 
 
 def extract_store(spark: SparkSession, root: str) -> TableStore:
-    """The CSV outputs of the extraction under ``root``.
+    """The CSV outputs of the extraction under ``root``, and the crawl's own record as Parquet.
 
     The failure ledger is merged with itself on every run, so it must read back as it was written.
     """
-    return TableStore(spark, root, schemas.EXTRACT_TABLES, CSV, {"failed_albums": EXACT_CSV})
+    formats = dict.fromkeys(schemas.CRAWL_RECORD, PARQUET) | {"failed_albums": EXACT_CSV}
+    return TableStore(spark, root, schemas.EXTRACT_TABLES | schemas.CRAWL_RECORD, CSV, formats)
 
 
 def read_extract(

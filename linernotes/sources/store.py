@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,9 +78,9 @@ class TableStore:
         A writer that already holds the current version may pass it as ``base``.
         """
         base = base or self.current()
-        draft = Draft(self, base.version + 1, dict(base.folders), base.last_batch)
+        draft = Draft(self, base.version + 1, dict(base.folders), base.last_batch, dict(base.notes))
         yield draft
-        manifest = {"folders": draft.folders, "last_batch": draft.last_batch}
+        manifest = {"folders": draft.folders, "last_batch": draft.last_batch, "notes": draft.notes}
         self._manifest(draft.version).create_text(json.dumps(manifest, indent=2))
         _log.info("published version %d of %s", draft.version, self.root)
 
@@ -103,13 +104,15 @@ class TableStore:
 class Snapshot:
     """One version of all tables of a store. Later writes do not affect it.
 
-    ``last_batch`` is the newest micro-batch it contains, where a stream feeds the store.
+    ``last_batch`` is the newest micro-batch it contains, where a stream feeds the store. ``notes``
+    are small JSON values that a job keeps for its next run, and publishes with its tables.
     """
 
     store: TableStore
     version: int
     folders: dict[str, list[str]]
     last_batch: int = -1
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold the table's files."""
