@@ -56,15 +56,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/linernotes-{application}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, bucket_by: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, bucket_by: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``frame`` now, store it in the shared folder, and return the stored copy.
 
     A copy in buckets needs no shuffle to be joined or grouped on the column ``bucket_by``. Each
     task writes a file for every bucket that it has rows for, so it should have few values of it.
+    A filter on the column ``partition_by`` reads only the folders of the values that it admits.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     writer = frame.write.format("parquet").options(**_WRITE_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if bucket_by:
         # Only a catalog entry can describe buckets. The frame keeps that description without it.
         name = f"linernotes_scratch_{uuid4().hex}"

@@ -1,9 +1,5 @@
 """Streams that keep the catalogue itself current: bands, tracks and genre counts."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from functools import cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -11,10 +7,11 @@ from pyspark.sql.types import ArrayType, StructType
 from linernotes import schemas, site
 from linernotes.functions import pages
 from linernotes.functions.genres import DEFAULT_RULES, GenreRules, genre_tags
-from linernotes.operators.joins import balanced_join, repeated_join
+from linernotes.operators.joins import balanced_join
 from linernotes.operators.rows import first_per_group
 from linernotes.plans import crawl, extract
 from linernotes.schemas import INT, LONG, TEXT, TIME, table
+from linernotes.sources.keyed import KeyedTable
 from linernotes.sources.scratch import materialize
 from linernotes.sources.store import Draft, TableStore
 from linernotes.streaming.job import StreamJob, first_arrivals
@@ -70,19 +67,13 @@ def track_ingest(
 
     An album is stored with its whole track list, so a later attempt replaces the list at once.
     ``failed_albums`` reads the job's ledger of failures from the same rows. The unfinished albums
-    are partitioned once per run, so that a micro-batch shuffles only its own rows.
+    are stored once per run by the hash of their URL, and a micro-batch reads only the partitions
+    that its own URLs fall in.
     """
-    unfinished = materialize(crawl.unfinished_albums(albums, tracks))
-    resources = ExitStack()
-
-    @cache
-    def join_to_unfinished() -> Callable[[DataFrame], DataFrame]:
-        resources.callback(join_to_unfinished.cache_clear)
-        return resources.enter_context(repeated_join(unfinished, ["album_url"]))
+    unfinished = KeyedTable.store(crawl.unfinished_albums(albums, tracks), "album_url")
 
     def add_batch(batch: DataFrame, draft: Draft) -> None:
-        landed = batch.select(F.col("url").alias("album_url")).distinct()
-        waiting = materialize(join_to_unfinished()(landed))
+        waiting = materialize(unfinished.matching(batch.withColumnRenamed("url", "album_url")))
         entries = pages.track_entries(F.col("table")).alias("entries")
         parsed = extract.album_pages(waiting, batch).select(
             "album_url", "status", "attempt", entries
@@ -96,7 +87,7 @@ def track_ingest(
         return extract.accepted_entries(current).select(*schemas.TRACK_ROWS.names)
 
     store = TableStore(responses.sparkSession, root, {"albums": _ALBUMS})
-    return StreamJob(responses, store, add_batch, "albums", merge, present, resources=resources)
+    return StreamJob(responses, store, add_batch, "albums", merge, present)
 
 
 def failed_albums(job: StreamJob) -> DataFrame:

@@ -20,6 +20,7 @@ NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "Ba
 ROWS_WITHOUT_INPUT = {
     "database_round_trip": 8,
     "extract_profile": 22,
+    "incremental_extract": 9,
     "ingest_progress": 1,
     "publish_reports": 8,
     "refresh_reports": 6,
@@ -135,8 +136,18 @@ def test_skewed_input_is_salted_and_not_broadcast(shuffling_spark, awkward_catal
     assert any("_salt" in plan for plan in checked.plans)
 
 
-def test_a_micro_batch_meets_albums_that_are_already_partitioned(shuffling_spark, sample):
-    with checked_plans() as checked:
-        QUERIES["stream_track_ingest"](shuffling_spark, sample.folder)
-    [join] = [plan for plan in checked.plans if "InMemoryTableScan" in plan]
-    assert not re.search(r"Exchange\nInput \[\d+\]: .*band_name.*\n.*ENSURE_REQUIREMENTS", join)
+def test_a_micro_batch_prunes_and_sieves_the_albums_before_any_shuffle(spark, sample):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    create_writer = DataFrameWriter.__init__
+
+    def noting(writer, frame):
+        plans.append(plan_of(frame))
+        create_writer(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", noting)
+        QUERIES["stream_track_ingest"](session, sample.folder)
+    [join] = [plan for plan in plans if re.search(r"PartitionFilters: \[key_partition", plan)]
+    shuffled = re.search(r"\) Exchange\nInput \[\d+\]: .*band_name", join)
+    assert join.index(") BroadcastHashJoin") < shuffled.start()
