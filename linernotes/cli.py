@@ -27,6 +27,8 @@ _HELP = {
     "schema": "the catalog database that holds the views; made if it is missing",
     "output": "folder under which the job publishes its tables",
     "id_prefix": "what the tracks header has in place of 'source' in the names of the two ids",
+    "cut_offs": "the times, in UTC and separated by commas, before which each round stops",
+    "split_by": "integer columns of the answer, separated by commas, whose ranges divide it",
     "interval": "keep running, with a micro-batch this often, such as '1 minute'",
 }
 

@@ -5,9 +5,11 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from linernotes.session import is_local
+from linernotes.sources.key_ranges import Selection
 from linernotes.sources.scratch import new_folder
 
 URL_SETTING = "spark.linernotes.jdbc.url"
@@ -39,21 +41,28 @@ class Database:
         """Add the rows of ``frame``. Each task is one transaction."""
         self._write(table, frame, "append")
 
-    def read(self, table: str, id_column: str) -> DataFrame:
-        """A whole table, with each connection reading one range of its integer ``id_column``."""
-        key = self.quote(id_column)
-        low, high = self.query(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first()
-        return self._reader().load(
-            dbtable=table,
-            partitionColumn=id_column,
-            lowerBound=low or 0,
-            upperBound=high or 0,
-            numPartitions=self.connections,
-        )
-
-    def query(self, sql: str) -> DataFrame:
-        """What the database answers to ``sql``, over one connection: meant for small results."""
-        return self._reader().load(query=sql)
+    def read(self, table: str, *id_columns: str) -> DataFrame:
+        """A whole table or view, with each connection reading about equally many of its rows.
+
+        They are divided by ranges of the first of the integer ``id_columns``, and the rows of a hot
+        id by the next. Each connection has its own transaction.
+        """
+        options = self._read_options()
+        schema = self.spark.read.jdbc(self.url, table, properties=options).schema
+        keys = [self.quote(_integer_column(schema, name)) for name in id_columns]
+        selection = Selection(lambda sql: self.query(sql).collect(), table)
+        slices = selection.slices(keys, self.connections)
+        return self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
+
+    def query(self, sql: str, *id_columns: str) -> DataFrame:
+        """What the database answers to ``sql``.
+
+        Name integer columns of a large result to have it divided as by ``read``, in no particular
+        order. Each connection then runs the query for its own range of them.
+        """
+        if id_columns:
+            return self.read(f"({sql.strip().rstrip(';')}\n) answer", *id_columns)
+        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self._read_options())
 
     def count(self, table: str) -> int:
         """The number of rows in a table, as counted by the database."""
@@ -86,9 +95,8 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _reader(self) -> DataFrameReader:
-        options = {"url": self.url, "fetchsize": _ROWS_PER_REQUEST, **self.options}
-        return self.spark.read.format("jdbc").options(**options)
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": _ROWS_PER_REQUEST, **self.options}
 
     def _write(self, table: str, frame: DataFrame, mode: str) -> None:
         options = {"batchsize": _ROWS_PER_REQUEST, "numPartitions": str(self.connections)}
@@ -110,3 +118,13 @@ def configured_database(spark: SparkSession) -> Database:
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # Derby stores Spark's text as CLOB, which it cannot compare.
     return Database(spark, f"jdbc:derby:{folder};create=true", {"pushDownPredicate": "false"})
+
+
+def _integer_column(schema: StructType, name: str) -> str:
+    """A column's name as the database spells it, which may be in another case."""
+    for column in sorted(schema, key=lambda one: one.name != name):
+        kind = column.dataType
+        whole = isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and not kind.scale)
+        if whole and column.name.lower() == name.lower():
+            return column.name
+    raise ValueError(f"{name} is not an integer column of {schema.simpleString()}")

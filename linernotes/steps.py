@@ -41,6 +41,11 @@ def load_from_database(spark: SparkSession, output: str) -> DataFrame:
     return database.tagged_bands(target)
 
 
+def query_database(spark: SparkSession, sql: str, split_by: str = "") -> DataFrame:
+    """Run SQL in the configured database, and read its answer over several connections."""
+    return configured_database(spark).query(sql, *split_by.replace(",", " ").split())
+
+
 def query_warehouse(spark: SparkSession, loaded: str, sql: str) -> DataFrame:
     """Run Spark SQL over a published warehouse's four tables and two views."""
     tables = _published(warehouse.warehouse_store(spark, loaded))
