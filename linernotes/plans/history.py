@@ -1,7 +1,7 @@
 """Every version of each warehouse band, so that a load overwrites nothing for good.
 
 The history is only ever appended to. A version records the load that began it, and ends where the
-band's next one begins. Loads are numbered like the versions of their store, after a load 0.
+band's next one begins. Load 0 is the warehouse as the first recorded load found it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,14 +14,25 @@ from linernotes.sources.store import Draft, Snapshot
 _STATE = schemas.BAND_VERSIONS.names[:-1]
 
 
-def record_load(draft: Draft, old_bands: DataFrame, old_countries: DataFrame) -> None:
+def recorded_loads(warehouse: Snapshot) -> list[str | None]:
+    """The label of each load in the history, from load 1 on."""
+    # A history that was stored without labels has a load for each version of its store.
+    unlabelled = warehouse.store.current().version if warehouse.paths("band_versions") else 0
+    return warehouse.notes.get("loads", [None] * unlabelled)
+
+
+def record_load(
+    draft: Draft, old_bands: DataFrame, old_countries: DataFrame, label: str | None = None
+) -> None:
     """Append the versions that the load in ``draft`` begins, and the bands that it quarantined."""
+    draft.notes["loads"] = [*recorded_loads(draft), label]
+    load = len(recorded_loads(draft))
     before = with_country_name(old_bands, old_countries).select(*_STATE)
     after = with_country_name(draft.read("bands"), draft.read("countries")).select(*_STATE)
-    begun = after.subtract(before).withColumn("from_load", F.lit(draft.version))
-    if not draft.paths("band_versions"):
-        begun = begun.union(before.withColumn("from_load", F.lit(draft.version - 1)))
-    quarantined = draft.read("bands_quarantine").withColumn("load", F.lit(draft.version))
+    begun = after.subtract(before).withColumn("from_load", F.lit(load))
+    if load == 1:
+        begun = begun.union(before.withColumn("from_load", F.lit(0)))
+    quarantined = draft.read("bands_quarantine").withColumn("load", F.lit(load))
     draft.append_all(band_versions=begun, quarantine_history=quarantined)
 
 

@@ -11,6 +11,8 @@ from linernotes.plans import (
     extract,
     genre_pairs,
     history,
+    releases,
+    renames,
     reports,
     staging,
     tracks,
@@ -23,6 +25,7 @@ from linernotes.sources.jdbc import configured_database
 from linernotes.sources.scratch import materialize, new_folder
 from linernotes.sources.store import Draft, TableStore
 from linernotes.sources.tables import (
+    published_table,
     read_optional_table,
     read_table,
     read_table_in_pieces,
@@ -129,6 +132,19 @@ def database_warehouse_load(
     return database.tagged_bands(target)
 
 
+def database_genre_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, distinct_genres: bool = False
+) -> DataFrame:
+    """Stage the tags into the configured database, pair them from its view, and count the pairs."""
+    target = configured_database(spark)
+    with _staging(spark, output).publish() as draft:
+        draft.replace("stg_bands", staging.stage_bands(read_table(spark, data_dir, "band_rows")))
+        staging.derive_from_bands(draft, pairs=False)
+    database.export_tables(target, draft, database.TAG_TABLES)
+    database.derive_genre_pairs(target, distinct_genres)
+    return database.genre_pair_counts(target)
+
+
 def countries_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the warehouse's countries with the unseen ones added and the vanished ones flagged."""
     bands, countries = read_tables(spark, data_dir, "band_rows", "wh_countries")
@@ -170,18 +186,40 @@ def warehouse_incremental_load(
 def band_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the saved bands and then the listed ones, and give every version of each band.
 
-    Loads that ``output`` already has are not repeated. Any later incremental load adds to it.
+    A load that the history in ``output`` already lists is not repeated, and a warehouse without a
+    history is taken as load 0. Any later incremental load adds to the history.
     """
     existing = warehouse.Dimensions(*read_tables(spark, data_dir, "wh_countries", "wh_bands"))
     saved, responses = read_tables(spark, data_dir, "band_rows", "responses")
     albums = read_optional_table(spark, data_dir, "album_rows")
     store = _warehouse(spark, output)
-    for bands in [saved, extract.band_tables(responses)["bands"]][store.current().version :]:
-        staged = warehouse.Staged.from_extracts(bands, albums)
-        warehouse.load_incremental(staged, store, existing, keep_history=True)
+    extracts = {"saved": lambda: saved, "listed": lambda: extract.band_tables(responses)["bands"]}
+    for label, bands in extracts.items():
+        if label not in history.recorded_loads(store.current()):
+            staged = warehouse.Staged.from_extracts(bands(), albums)
+            warehouse.load_incremental(staged, store, existing, keep_history=True, label=label)
     return history.band_versions(store.current())
 
 
+def warehouse_release_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the albums into the warehouse under their old ids, and load the tracks under those."""
+    albums, rows, old = read_tables(spark, data_dir, "album_rows", "track_rows", "wh_albums")
+    staged = staging.stage_albums(albums), staging.screen_tracks(rows)
+    return releases.last_release_load(
+        releases.load_releases(*staged, _warehouse(spark, output), old)
+    )
+
+
+def merge_renamed_bands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fold each renamed band's rows into its newest one, and list the bands with former names."""
+    names = ("bands", "band_genres", "albums")
+    seeds = {name: read_table(spark, data_dir, f"wh_{name}") for name in names}
+    seeds["former_bands"] = published_table(spark, data_dir, "wh_former_bands")
+    return renames.merged_overview(renames.merge_renamed_bands(_warehouse(spark, output), seeds))
+
+
 def refresh_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the extracts into the warehouse, publish all its reports, and give their figures."""
     root = output or new_folder(spark, "catalog")

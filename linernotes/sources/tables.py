@@ -1,7 +1,8 @@
 """Reading the input tables of a data folder.
 
-A table is ``NAME.parquet``, unless a job has published a newer one: the folder may itself be the
-output of an extraction or a load, or hold such outputs as ``extracts`` and ``warehouse``.
+A table is ``NAME.parquet``, unless a job has published it: the folder may itself be the output of
+an extraction or a load, or hold such outputs as ``extracts`` and ``warehouse``. A published table
+wins whatever the age of the files, because it continues the Parquet table that it started from.
 """
 
 from urllib.parse import unquote
@@ -9,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.operators.rows import empty_table
-from linernotes.schemas import INPUT_TABLES, WAREHOUSE_TABLES
+from linernotes.schemas import INPUT_TABLES, WAREHOUSE_HISTORY, WAREHOUSE_TABLES
 from linernotes.sources.csv import extract_store
 from linernotes.sources.filesystem import SharedPath
 from linernotes.sources.store import TableStore
@@ -20,6 +21,8 @@ EXTRACT_NAMES = {
     "track_rows": "tracks",
     "failed_albums": "failed_albums",
 }
+# Both kinds of output have bands, albums and tracks.
+_ONLY_IN_WAREHOUSES = ("countries", "band_genres", "album_actions")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, under its declared schema."""
-    if (published := _published(spark, data_dir, name)) is not None:
+    if (published := published_table(spark, data_dir, name)) is not None:
         return published
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
@@ -43,7 +46,7 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     """The output of an earlier run, which counts as empty if that run never happened."""
     if SharedPath(spark, table_path(data_dir, name)).exists():
         return read_table(spark, data_dir, name)
-    published = _published(spark, data_dir, name)
+    published = published_table(spark, data_dir, name)
     return empty_table(spark, INPUT_TABLES[name]) if published is None else published
 
 
@@ -53,7 +56,7 @@ def read_table_in_pieces(
     """A whole input table as one or more groups of files, to be loaded one after another."""
     whole = read_table(spark, data_dir, name)
     files = sorted(map(unquote, whole.inputFiles()))
-    if len(files) <= files_per_piece or _published(spark, data_dir, name) is not None:
+    if len(files) <= files_per_piece or published_table(spark, data_dir, name) is not None:
         return [whole]
     return [
         spark.read.schema(whole.schema).parquet(*files[start : start + files_per_piece])
@@ -61,16 +64,15 @@ def read_table_in_pieces(
     ]
 
 
-def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def published_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The table as an extraction or a load last published it, if any has."""
     in_warehouse = name.startswith("wh_")
     own_name = name.removeprefix("wh_") if in_warehouse else EXTRACT_NAMES.get(name)
     if own_name is None:
         return None
     for root in (data_dir, f"{data_dir}/{'warehouse' if in_warehouse else 'extracts'}"):
-        warehouse, extracts = TableStore(spark, root, WAREHOUSE_TABLES), extract_store(spark, root)
-        snapshot = (warehouse if in_warehouse else extracts).current()
-        # Both kinds of output have bands and albums, but only a warehouse has countries.
-        if snapshot.has(own_name) and snapshot.has("countries") == in_warehouse:
+        warehouse = TableStore(spark, root, WAREHOUSE_TABLES | WAREHOUSE_HISTORY)
+        snapshot = (warehouse if in_warehouse else extract_store(spark, root)).current()
+        if snapshot.has(own_name) and any(map(snapshot.has, _ONLY_IN_WAREHOUSES)) == in_warehouse:
             return snapshot.read(own_name)
     return None

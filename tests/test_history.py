@@ -70,3 +70,14 @@ def test_refreshed_reports_describe_the_stored_warehouse(spark, sample, tmp_path
         + [(per_genre, None, *row) for row in stored.expected(per_genre).fetchall()]
         + [(per_country, *row) for row in stored.expected(per_country).fetchall()],
     )
+
+
+def test_history_begins_on_a_warehouse_that_was_loaded_without_one(spark, tmp_path):
+    saved = [(1, "One", "Doom", "Norway", "Active", pages.band_url(1))]
+    listed = pages.response(pages.listing_url("O"), pages.listing(pages.entry(1, "One")))
+    data = write_tables(tmp_path / "data", {"band_rows": saved, "responses": [listed]}).folder
+    output = str(tmp_path / "output")
+    for job in (loading.warehouse_incremental_load, loading.merge_renamed_bands):
+        job(spark, data, output)
+    versions = loading.band_history(spark, data, output).select("genre", "from_load", "to_load")
+    assert_rows(versions, [("Doom", 0, 2), ("Death Metal", 2, None)])
