@@ -45,7 +45,7 @@ def homonyms(bands: DataFrame) -> DataFrame:
     )
 
 
-def similar_bands(tags: DataFrame, count: int = 5) -> DataFrame:
+def similar_bands(tags: DataFrame, count: int = 5, exact: bool = False) -> DataFrame:
     """For each band, the other bands whose sets of genres overlap most with its own."""
-    nearest = nearest_owners(genres_by_band(tags).toDF("owner", "elements"), count)
+    nearest = nearest_owners(genres_by_band(tags).toDF("owner", "elements"), count, exact)
     return nearest.toDF("band_id", "rank", "similar_band_id", "jaccard")

@@ -1,10 +1,14 @@
-"""Each set's most similar sets by Jaccard similarity, exactly and without comparing all pairs.
+"""Each set's most similar sets by Jaccard similarity.
 
 Among all sets that share a given part of one set, the smallest are the most similar to it. So it
 is enough to keep a few smallest holders of every subset. That is exact among sets of up to
-``LARGEST_SUBSET`` elements. Larger ones have too many subsets and are matched on a consistent
-sample of them. That gives each set a similarity to beat, and a join on its rarest elements then
-finds every set that does. So the two constants decide only how the work is divided.
+``LARGEST_SUBSET`` elements. Larger ones have too many subsets and are matched on MinHash samples
+of them. That gives each set a similarity to beat, and a join on its rarest elements finds every set
+that does.
+
+Among many large sets of few different elements, that join meets most pairs. Its size is therefore
+counted first. If it is large, it runs only for a bounded jury of owners, and the samples are
+doubled until nearly all of the jury come close to their exact answers.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,17 +16,27 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.expressions import jaccard, let, struct_of
 from linernotes.operators.joins import balanced_join, many_to_many_join, never_broadcast
-from linernotes.operators.rows import spread, top_per_group
-from linernotes.sources.scratch import materialize, release
+from linernotes.operators.rows import spread, top_per_group, union_all
+from linernotes.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+)
 
 LARGEST_SUBSET = 8
 SAMPLED_ORDERS = 32
+# An owner falls short if its similarities add up to less than this share of the best possible.
+# Were one owner in twenty to do so, a jury would be that content once in a hundred times.
+CLOSE_ENOUGH = 0.9
+JURY_SIZE, JURY_DISSENT = 256, 5
 
 
-def nearest_owners(owned: DataFrame, count: int) -> DataFrame:
+def nearest_owners(owned: DataFrame, count: int, exact: bool = False) -> DataFrame:
     """``(owner, rank, other, jaccard)``: the ``count`` owners whose sets are most like each one's.
 
-    ``owned`` has one ``(owner, elements)`` row per owner, without repeated elements.
+    ``owned`` has one ``(owner, elements)`` row per owner, without repeated elements. Every
+    similarity shown is true. With ``exact``, they are the highest ones whatever that costs.
     """
     keep = count + 1
     hashes = F.sort_array(F.transform("elements", lambda element: F.xxhash64(element)))
@@ -32,34 +46,49 @@ def nearest_owners(owned: DataFrame, count: int) -> DataFrame:
         .groupBy("elements")
         .agg(F.min("owner").alias("set"), F.collect_list("owner").alias("owners"))
     )
+    jury = None if exact else owned.orderBy(F.xxhash64("owner"), "owner").limit(JURY_SIZE)
     others = F.filter("shortlist", lambda entry: entry["other"] != F.col("owner"))
     return (
-        balanced_join(owned, _shortlists(sets, keep), ["elements"])
+        balanced_join(owned, _shortlists(sets, keep, jury), ["elements"])
         .select("owner", F.posexplode(F.slice(others, 1, count)).alias("index", "entry"))
         .select("owner", (F.col("index") + 1).alias("rank"), "entry.other", "entry.jaccard")
     )
 
 
-def _shortlists(sets: DataFrame, keep: int) -> DataFrame:
+def _shortlists(sets: DataFrame, keep: int, jury: DataFrame | None) -> DataFrame:
     """``(elements, shortlist)``: the nearest owners of each distinct set, its own included."""
 
-    def nearest(pairs: DataFrame) -> DataFrame:
+    def nearest(*candidates: DataFrame) -> DataFrame:
         others = sets.toDF("other_elements", "other_set", "others")
         neighbours = (
-            pairs.join(others, "other_set")
+            union_all(pairs.select("set", "other_set") for pairs in candidates)
+            .distinct()
+            .join(others, "other_set")
             .join(sets, "set")
             .withColumn("jaccard", jaccard("elements", "other_elements"))
             .select("set", "other_set", "jaccard", F.explode("others").alias("other"))
         )
-        return top_per_group(neighbours, ["set"], [F.desc("jaccard"), "other"], keep)
-
-    subsets = materialize(_subsets(sets))
-    so_far = materialize(nearest(_promising_sets(subsets, keep)))
-    release(subsets)
-    last_place = F.when(F.count("*") == keep, F.min("jaccard")).otherwise(0).alias("to_beat")
-    better = _better_sets(sets, so_far.groupBy("set").agg(last_place))
+        return materialize(top_per_group(neighbours, ["set"], [F.desc("jaccard"), "other"], keep))
+
+    earlier, orders, best = [], range(SAMPLED_ORDERS), None
+    while True:
+        subsets, sampled = materialize_counted(_subsets(sets, orders))
+        found = nearest(*earlier, _promising_sets(subsets, keep))
+        probes, joined = materialize_measured(_probes(sets, found, keep), F.sum("holders"))
+        release(subsets, *earlier)
+        if jury is None or (joined or 0) <= sampled * keep:
+            best = _better_sets(sets, probes)
+            break
+        if best is None:
+            jury = materialize(jury.join(sets, "elements").groupBy("set").count())
+            judged, asking = (rows.join(jury, "set", "left_semi") for rows in (found, probes))
+            best = nearest(judged, _better_sets(sets, materialize(asking)))
+        if _falling_short(jury, found, best) <= JURY_DISSENT:
+            break
+        release(probes)
+        earlier, orders = [found], range(orders.stop, 2 * orders.stop)
     return (
-        nearest(so_far.select("set", "other_set").union(better).distinct())
+        nearest(found, best)
         .groupBy("set")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "other", "jaccard"))).alias("shortlist"))
         .join(sets, "set")
@@ -67,30 +96,58 @@ def _shortlists(sets: DataFrame, keep: int) -> DataFrame:
     )
 
 
-def _better_sets(sets: DataFrame, bounds: DataFrame) -> DataFrame:
-    """``(set, other_set)``, one of them large, for all that may be more alike than ``to_beat``.
+def _falling_short(jury: DataFrame, found: DataFrame, best: DataFrame) -> int:
+    """How many of the jury's owners are not close enough. Each is its own nearest, at 1."""
+    for name, lists in {"found": found, "best": best}.items():
+        jury = jury.join(lists.groupBy("set").agg((F.sum("jaccard") - 1).alias(name)), "set")
+    short = jury.where(F.col("found") < CLOSE_ENOUGH * F.col("best"))
+    return short.agg(F.sum("count")).first()[0] or 0
+
+
+def _holders(sets: DataFrame) -> DataFrame:
+    """``(other_set, other_size, one, large)``: who holds an element, by the asker's size.
+
+    Small sets have already met each other, so a small asker is shown only the large holders.
+    """
+    size = F.size("elements")
+    askers = F.when(size > LARGEST_SUBSET, F.lit([True, False])).otherwise(F.lit([True]))
+    shown = sets.withColumn("large", F.explode(askers))
+    return shown.select("set", size, F.explode("elements"), "large").toDF(
+        "other_set", "other_size", "one", "large"
+    )
+
+
+def _probes(sets: DataFrame, found: DataFrame, keep: int) -> DataFrame:
+    """The elements on which each set must look for better partners, with their ``holders``.
 
-    Such a partner shares at least ``needed`` elements. Leaving out the commonest of a set's own,
-    it must still share ``required`` of the rest.
+    A partner that is more alike than ``to_beat`` shares at least ``needed`` elements. Leaving out
+    the commonest of a set's own, it must still share ``required`` of the rest.
     """
-    size, other_size, to_beat = F.col("size"), F.col("other_size"), F.col("to_beat")
+    size, to_beat = F.col("size"), F.col("to_beat")
+    last_place = F.when(F.count("*") == keep, F.min("jaccard")).otherwise(0).alias("to_beat")
     held = sets.select("set", F.size("elements").alias("size"), F.explode("elements").alias("one"))
+    held = held.withColumn("large", size > LARGEST_SUBSET)
+    counts = _holders(sets).groupBy("one", "large").agg(F.count("*").alias("holders"))
     needed = F.floor(size * to_beat - 1e-9) + 1
     required = F.greatest(F.ceil(needed / 3), F.lit(1))
-    unsettled = never_broadcast(held).join(bounds, "set")
+    unsettled = never_broadcast(held).join(found.groupBy("set").agg(last_place), "set")
     unsettled = unsettled.where((to_beat < 1) & (size > to_beat * (LARGEST_SUBSET + 1)))
-    rarity = F.row_number().over(Window.partitionBy("set").orderBy("count", "one"))
-    probes = materialize(
-        balanced_join(unsettled, held.groupBy("one").count(), ["one"], keys_like=held)
+    rarity = F.row_number().over(Window.partitionBy("set").orderBy("holders", "one"))
+    return (
+        balanced_join(unsettled, counts, ["one", "large"], "left", keys_like=held)
         .withColumns({"rarity": rarity, "required": required})
         .where(F.col("rarity") <= size - needed + required)
-        .select("set", "size", "to_beat", "required", "one")
+        .select("set", "size", "to_beat", "required", "one", "large", "holders")
     )
-    holders = never_broadcast(held.toDF("other_set", "other_size", "one"))
-    larger, smaller = F.greatest(size, other_size), F.least(size, other_size)
+
+
+def _better_sets(sets: DataFrame, probes: DataFrame) -> DataFrame:
+    """``(set, other_set)`` for all that may be more alike than what the probing set has found."""
+    holders = spread(never_broadcast(_holders(sets)), "other_set")
+    sizes = F.col("size"), F.col("other_size")
     return (
-        many_to_many_join(spread(holders, "other_set"), probes, ["one"])
-        .where((larger > LARGEST_SUBSET) & (smaller > to_beat * larger))
+        many_to_many_join(holders, probes.drop("holders"), ["one", "large"])
+        .where(F.least(*sizes) > F.col("to_beat") * F.greatest(*sizes))
         .groupBy("set", "other_set", "required")
         .count()
         .where(F.col("count") >= F.col("required"))
@@ -131,11 +188,11 @@ def _promising_sets(subsets: DataFrame, keep: int) -> DataFrame:
     )
 
 
-def _subsets(sets: DataFrame) -> DataFrame:
+def _subsets(sets: DataFrame, orders: range) -> DataFrame:
     """``(set, size, subset, shared)``: the hash and size of the subsets on which sets meet."""
     elements, size = F.col("elements"), F.size("elements")
     small = size <= LARGEST_SUBSET
-    parts = F.when(small, _all_subsets(elements)).otherwise(_some_subsets(elements))
+    parts = F.when(small, _all_subsets(elements)).otherwise(_some_subsets(elements, orders))
     return (
         spread(sets, "set")
         .select("set", size.alias("size"), F.explode(parts).alias("part"))
@@ -150,7 +207,7 @@ def _all_subsets(elements: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.pow(2, F.size(elements)).cast("int") - 1), by_mask)
 
 
-def _some_subsets(elements: Column) -> Column:
+def _some_subsets(elements: Column, orders: range) -> Column:
     """The set itself, its single elements, and its first few elements in many hashed orders.
 
     All sets use the same orders, so similar ones are likely to pick the same subsets.
@@ -164,6 +221,6 @@ def _some_subsets(elements: Column) -> Column:
         keyed = F.transform(elements, lambda one: struct_of(key=F.xxhash64(seed, one), one=one))
         return let(F.sort_array(keyed)["one"], beginnings)
 
-    sampled = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(SAMPLED_ORDERS)), in_order))
+    sampled = F.flatten(F.transform(F.sequence(F.lit(orders[0]), F.lit(orders[-1])), in_order))
     singles = F.transform(elements, lambda one: F.array(one))
     return F.concat(F.array(elements), singles, F.array_distinct(sampled))

@@ -62,9 +62,11 @@ def genre_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.families(_tags(spark, data_dir))
 
 
-def approx_similar_bands(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def approx_similar_bands(
+    spark: SparkSession, data_dir: str, count: int = 5, exact: bool = False
+) -> DataFrame:
     """For each band, the others with the most similar genres."""
-    return bands.similar_bands(_tags(spark, data_dir), count)
+    return bands.similar_bands(_tags(spark, data_dir), count, exact)
 
 
 def _tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 from linernotes import schemas
 from linernotes.analytics import genres as analytics
 from linernotes.analytics.bands import similar_bands
+from linernotes.operators import nearest_sets
 from linernotes.operators.spelling import join_near_spellings
 from linernotes.queries import genres, quality
 from tests.support import brute_force
@@ -91,13 +92,38 @@ def test_similar_bands_are_the_nearest(spark, catalogue):
         assert [row.jaccard for row in rows] == best
 
 
-def test_bands_with_many_tags_get_their_very_nearest(spark):
+def heavily_tagged(spark, count):
+    """The tags of bands that mostly hold 15 to 25 of 300 genres, and each band's best five."""
     random = np.random.default_rng(1)
-    sizes = np.append(random.integers(15, 26, 5000), random.integers(1, 9, 100))
+    sizes = np.append(random.integers(15, 26, count), random.integers(1, 9, 100))
     held = np.array([random.permutation(300) < size for size in sizes], dtype=float)
     tags = spark.createDataFrame(np.argwhere(held).tolist(), "band_id long, genre_name string")
     shared = held @ held.T
     np.fill_diagonal(shared, 0)
-    best = -np.sort(-shared / (sizes + sizes[:, None] - shared))[:, :5]
-    found = [row.jaccard for row in sorted(similar_bands(tags).collect())]
+    return tags, -np.sort(-shared / (sizes + sizes[:, None] - shared))[:, :5]
+
+
+def test_bands_with_many_tags_get_their_very_nearest(spark):
+    tags, best = heavily_tagged(spark, 5000)
+    found = [row.jaccard for row in sorted(similar_bands(tags, exact=True).collect())]
     assert found == best.ravel().tolist()
+
+
+def test_bands_with_many_tags_come_close_without_meeting_all_others(spark, monkeypatch):
+    joined = []
+
+    def counting(join):
+        def counted(*sides, **options):
+            joined[-1] += (rows := join(*sides, **options)).count()
+            return rows
+
+        return counted
+
+    for name in ("balanced_join", "many_to_many_join"):
+        monkeypatch.setattr(nearest_sets, name, counting(getattr(nearest_sets, name)))
+    for count in (2500, 5000):
+        joined.append(0)
+        tags, best = heavily_tagged(spark, count)
+        found = np.reshape([row.jaccard for row in sorted(similar_bands(tags).collect())], (-1, 5))
+        assert np.mean(found.sum(axis=1) >= 0.9 * best.sum(axis=1)) >= 0.95
+    assert joined[1] < 3 * joined[0]
