@@ -1,13 +1,13 @@
 """Whether a band is still active, learnt from its releases, genres and country."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import genres_by_band
 from linernotes.models import UNTIL_CONVERGED
+from linernotes.models.features import fit_coding
 from linernotes.models.holdout import is_held_out
 from linernotes.operators.joins import balanced_join
 from linernotes.sources.scratch import materialize_measured
@@ -23,8 +23,8 @@ def predict_band_activity(
     """``(band_id, label, held_out, p_active)`` for every band, by logistic regression.
 
     ``label`` is 1 for an active band, 0 for one that split up, and null for any other status.
-    The fit runs until it converges. It has a weight for each of the ``max_traits`` commonest
-    genres, countries and other traits, which bounds the model.
+    The fit runs until it converges. It has a weight for every genre, country and other trait, and
+    refuses to run if there are more than ``max_traits``.
     """
     status = F.col("band_status")
     careers = albums.groupBy("source_band_id").agg(
@@ -47,8 +47,8 @@ def predict_band_activity(
     if not training_rows:
         return described.select("band_id", "label", "held_out", F.lit(0.5).alias("p_active"))
 
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max_traits)
-    examples = vectorizer.fit(described.where(trains)).transform(described)
+    coding = fit_coding(described.where(trains), "traits", "features", max_traits)
+    examples = coding.transform(described)
     model = LogisticRegression(
         regParam=PENALTY / training_rows, standardization=False, maxIter=UNTIL_CONVERGED, tol=1e-4
     ).fit(examples.where(trains))

@@ -1,12 +1,13 @@
 """Models of which genres go together: broad styles, and tags that a band may be missing."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.analytics.genres import GenreSets, genres_by_band
 from linernotes.models import UNTIL_CONVERGED
+from linernotes.models.features import fit_coding
 from linernotes.models.holdout import is_held_out
 from linernotes.operators.joins import balanced_join, never_broadcast
 from linernotes.operators.numbering import distinct_with_id, number_in_order
@@ -21,7 +22,7 @@ def cluster_bands(tags: DataFrame, styles: int = 8, max_genres: int = 2**18) ->
     """``(band_id, tag_count, cluster)``, by k-means on unit vectors of each band's genres.
 
     The model is fitted on the distinct sets of genres, weighted by their bands, until no centre
-    moves. The centres have a coordinate for each of the ``max_genres`` commonest genres.
+    moves. The centres have a coordinate for every genre; more than ``max_genres`` is an error.
     """
     bands = materialize(genres_by_band(tags))
     catalogue = GenreSets(bands)
@@ -29,8 +30,7 @@ def cluster_bands(tags: DataFrame, styles: int = 8, max_genres: int = 2**18) ->
     if not catalogue.band_total:
         return bands.select("band_id", tag_count, F.lit(0).alias("cluster"))
 
-    counter = CountVectorizer(inputCol="genres", outputCol="held", vocabSize=max_genres)
-    coding = counter.fit(catalogue.sets)
+    coding = fit_coding(catalogue.sets, "genres", "held", max_genres)
 
     def vectors(frame: DataFrame) -> DataFrame:
         return Normalizer(inputCol="held", outputCol="features").transform(coding.transform(frame))

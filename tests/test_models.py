@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linernotes import schemas
 from linernotes.models import album_type, band_activity, genre_styles, review_score
+from linernotes.models.features import fit_coding
 from linernotes.operators.rows import empty_table
 from linernotes.queries import predictions
 from linernotes.sources.tables import read_table
@@ -136,3 +137,10 @@ def test_a_band_with_very_many_genres_gets_suggestions(spark):
     frame = spark.createDataFrame(bands, "band_id long, genres array<string>")
     expected = [(1, 1, "polka"), (2, 1, "genre 0000"), (2, 2, "genre 0001")]
     assert_rows(genre_styles.suggest_genres(frame, count=2), expected)
+
+
+def test_too_many_features_are_refused_and_not_dropped(spark):
+    rows = spark.createDataFrame([(["a", "b"],), (["c"],)], "genres array<string>")
+    assert sorted(fit_coding(rows, "genres", "held", 3).vocabulary) == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="max_genres"):
+        fit_coding(rows, "genres", "held", 2)
