@@ -8,21 +8,16 @@ greedy order is the best such list, for every prefix of a word, so Viterbi finds
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-PLACE_BITS = 6
-LATTICE_CHARS = 1 << PLACE_BITS
-
-_RANK_BITS = 19
-_MOVE_BITS = _RANK_BITS + PLACE_BITS
-# What a merge's key grows by when its piece moves one character to the right.
-KEY_SHIFT = 1 << (_MOVE_BITS + 2 * PLACE_BITS) | 1 << PLACE_BITS | 1
+PLACE_BITS = 31
 
 # A serialised normaliser without a character map, a dummy prefix or the removal of white space.
 # Appended to a model it overrides those fields, as protocol buffers merge when concatenated.
@@ -40,10 +35,7 @@ class PieceModel:
     def read(cls, path: str) -> "PieceModel":
         content = Path(path).read_bytes()
         variants = (content, content + _NO_NORMALISATION)
-        model = cls(*(SentencePieceProcessor(model_proto=one) for one in variants))
-        if model.processor.piece_size() > 1 << _RANK_BITS:
-            raise ValueError(f"a model may have at most {1 << _RANK_BITS} pieces")
-        return model
+        return cls(*(SentencePieceProcessor(model_proto=one) for one in variants))
 
     def is_unigram(self) -> bool:
         """Only unigram models can list alternative segmentations."""
@@ -60,25 +52,28 @@ class PieceModel:
         ordinary = (n for n in range(model.piece_size()) if not any(kind(n) for kind in special))
         return {model.id_to_piece(number): number for number in ordinary}
 
-    def edge_weights(self) -> pa.Table:
-        """``(piece, weight)`` for the pieces of several characters. Single ones weigh nothing."""
+    def edge_weights(self) -> tuple[pa.Table, int]:
+        """``(piece, weight)`` for the pieces of several characters, and a shift in bits.
+
+        A weight is a score or a list of merge keys, followed by the piece's *mark*, whose bits
+        below the shift are its length. Adding a place at that shift moves a key or a mark there.
+        """
         ids = self.ids()
         scores = {piece: self.processor.get_score(number) for piece, number in ids.items()}
-        pieces = [piece for piece in scores if 1 < len(piece) < LATTICE_CHARS]
+        pieces = [piece for piece in scores if len(piece) > 1]
         if self.is_unigram():
-            unknown = min(scores.values()) - 10
-            weights = {piece: _score_gain(piece, scores, unknown) for piece in pieces}
+            unknown, shift = min(scores.values()) - 10, PLACE_BITS
+            weights = {piece: [_score_gain(piece, scores, unknown), len(piece)] for piece in pieces}
         else:
             ranks = np.unique(-np.array([*scores.values()]), return_inverse=True)[1].tolist()
             ranks = dict(zip(scores, ranks))
-            weights = {piece: keys for piece in pieces if (keys := _merge_keys(piece, ranks))}
-            unbuilt = (piece for piece in pieces if piece not in weights)
+            merges = {piece: own for piece in pieces if (own := _merges(piece, ranks))}
+            unbuilt = (piece for piece in pieces if piece not in merges)
             if any(self.verbatim.encode(piece) == [ids[piece]] for piece in unbuilt):
                 raise ValueError("BPE models with user-defined symbols are not supported")
-        return pa.table(
-            [list(weights), list(weights.values())],
-            schema=pa.schema({"piece": pa.string(), "weight": pa.list_(pa.int64())}),
-        )
+            weights, shift = _merge_keys(merges, max(ranks.values()) + 1)
+        schema = pa.schema({"piece": pa.string(), "weight": pa.list_(pa.int64())})
+        return pa.table([list(weights), list(weights.values())], schema=schema), shift
 
     def surfaces(self, opening: bool = False) -> pa.Array:
         """The bytes that each id decodes to. One that is ``opening`` a text has no dummy prefix."""
@@ -96,24 +91,31 @@ class PieceModel:
         return pa.array(map(surface, range(model.piece_size())), pa.binary())
 
 
-def _score_gain(piece: str, scores: dict[str, float], unknown: float) -> list[int]:
-    """What a piece scores above its characters, in fixed point, and the places that it joins."""
-    gain = scores[piece] - sum(scores.get(character, unknown) for character in piece)
-    return [round(gain * 2**32), (1 << len(piece)) - 2]
+class _Merge(NamedTuple):
+    """Merges sort in the order in which BPE applies them, even among those of other pieces.
 
+    A *move* is a merge's rank and the place where it starts. One that outranks an earlier move was
+    made possible by it and follows it at once. So ``rank`` and ``place`` are the worst move so far,
+    and ``sequel`` has the steps since then and the move itself, placed relative to that one.
+    """
 
-def _merge_keys(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """A key for each merge that builds ``piece``; None if merging its characters ends elsewhere.
+    rank: int
+    place: int
+    sequel: tuple[int, int, int]
 
-    Keys sort in the order in which BPE applies merges, even among those of other pieces. A *move*
-    is a merge's rank and the place where it starts. One that outranks an earlier move was made
-    possible by it and follows it at once, so a key holds: the worst move so far, the steps since
-    then, the move itself, and the place that it joins.
-    """
-    bounds, keys, worst, steps = list(range(len(piece) + 1)), [], -1, 0
+
+def _score_gain(piece: str, scores: dict[str, float], unknown: float) -> int:
+    """What a piece scores above its characters, in fixed point."""
+    gain = scores[piece] - sum(scores.get(character, unknown) for character in piece)
+    return round(gain * 2**32)
+
+
+def _merges(piece: str, ranks: dict[str, int]) -> list[_Merge] | None:
+    """The merges that build ``piece``; None if merging its characters ends elsewhere."""
+    bounds, merges, worst, steps = list(range(len(piece) + 1)), [], (-1, 0), 0
     while len(bounds) > 2:
         moves = [
-            (ranks[piece[start:end]] << PLACE_BITS | start, joint)
+            ((ranks[piece[start:end]], start), joint)
             for (start, joint), end in zip(pairwise(bounds), bounds[2:])
             if piece[start:end] in ranks
         ]
@@ -121,6 +123,25 @@ def _merge_keys(piece: str, ranks: dict[str, int]) -> list[int] | None:
             return None
         move, joint = min(moves)
         worst, steps = (move, 0) if move > worst else (worst, steps + 1)
-        keys.append(((worst << PLACE_BITS | steps) << _MOVE_BITS | move) << PLACE_BITS | joint)
+        merges.append(_Merge(*worst, (steps, move[0], move[1] - worst[1])))
         bounds.remove(joint)
-    return keys
+    return merges
+
+
+def _merge_keys(merges: dict[str, list[_Merge]], ranks: int) -> tuple[dict[str, list[int]], int]:
+    """Numbers that sort as the merges do, then a mark that sorts last; and the shift of places."""
+    sequels = sorted({(merge.rank, merge.sequel) for own in merges.values() for merge in own})
+    by_rank = groupby(sequels, lambda sequel: sequel[0])
+    numbers = {sequel: number for _, own in by_rank for number, sequel in enumerate(own)}
+    shift = max([1, *numbers.values(), *map(len, merges)]).bit_length()
+    if ranks.bit_length() + PLACE_BITS + shift > 63:
+        raise ValueError("the merges of this model are too many to be ordered by 64-bit keys")
+
+    def key(rank: int, place: int, low: int) -> int:
+        return (rank << PLACE_BITS | place) << shift | low
+
+    def keys(piece: str) -> list[int]:
+        own = (key(rank, place, numbers[rank, sequel]) for rank, place, sequel in merges[piece])
+        return [*own, key(ranks, 0, len(piece))]
+
+    return {piece: keys(piece) for piece in merges}, shift

@@ -1,12 +1,9 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
-Each distinct word of the corpus is segmented once: its substrings are joined to the piece table,
-the resulting edges are grouped by word, and a higher-order ``aggregate`` folds Viterbi over them.
-The segmentations are then joined back to the documents. The ids equal the library's.
+Each distinct word of the corpus is segmented once, by the joins and the fold in ``lattice``. The
+segmentations are then joined back to the documents. The ids equal the library's.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from linernotes.llm.piece_model import KEY_SHIFT, LATTICE_CHARS, PieceModel
+from linernotes.llm.lattice import PART_CHARS, segment_words, word_key
+from linernotes.llm.piece_model import PieceModel
 from linernotes.llm.tasks import ship_library, store
-from linernotes.llm.vectors import offsets_of, runs
-from linernotes.llm.word_blocks import apply_word_table, block_words, code_blocks, read_codes
+from linernotes.llm.vectors import expand, offsets_of, runs
+from linernotes.llm.word_blocks import apply_word_rows, block_words, code_blocks, read_codes
 from linernotes.llm.words import Utf8, Words, code_points
-from linernotes.operators.rows import spread
 from linernotes.sources.scratch import release
 
 _PAIR_SLOTS = 1 << 22
@@ -31,10 +28,9 @@ def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False)
 
     A null or empty text has no ids, and a long one is encoded whole. No begin or end symbols are
     added. A column that is already named ``ids`` is replaced, and no rows give no rows. The other
-    columns travel with the blocks, so leave out wide ones. A lattice grows with the square of its
-    word, so the rare words of over 64 characters are segmented by the library, with equal results.
-    Where two segmentations of a unigram model tie, the library's choice depends on rounding; here
-    the one with the longer last piece wins.
+    columns travel with the blocks, so leave out wide ones. Words of any length go through the
+    lattice. Where two segmentations of a unigram model tie, the library's choice depends on
+    rounding; here the one wins whose last piece of several characters starts first.
 
     With ``decoded``, a last column ``text`` holds what the ids decode to, for checking them.
     """
@@ -43,8 +39,8 @@ def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False)
     blocks = code_blocks(documents.drop("ids"), lambda texts: speller.value.words(texts))
     joints = store(segment_words(block_words(blocks), model))
 
-    def assemble(block: pa.Table, joined: np.ndarray) -> pa.Table:
-        word_ids = speller.value.word_ids(block["dictionary"][0].values, joined)
+    def assemble(block: pa.Table, owners: np.ndarray, joined: np.ndarray) -> pa.Table:
+        word_ids = speller.value.word_ids(block["dictionary"][0].values, owners, joined)
         codes, offsets = read_codes(block["packed"][0])
         parts = []
         for run in runs(np.diff(offsets), _IDS_PER_STEP):
@@ -57,38 +53,13 @@ def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False)
 
     schema = StructType().add("row", blocks.schema["rows"].dataType.elementType)
     schema.add("ids", ArrayType(IntegerType())).add("text", BinaryType())
-    encoded = apply_word_table(blocks, joints, assemble, schema, spelled=True)
+    encoded = apply_word_rows(blocks, joints, assemble, schema, spelled=True, key=word_key)
     release(joints)
     text = [F.make_valid_utf8(F.col("text").cast("string")).alias("text")] if decoded else []
     carried = encoded.select("row.*").drop("text").columns
     return encoded.select(*(F.col("row")[name].alias(name) for name in carried), "ids", *text)
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``(word, value)`` for the distinct normalised words in which any piece joins characters.
-
-    Bit ``i`` of the value is set if character ``i`` is in the same piece as the one before it.
-    """
-    weights = model.edge_weights()
-    longest = pc.max(pc.utf8_length(weights["piece"])).as_py() or 2
-    pieces = words.sparkSession.createDataFrame(weights)
-    start, end = F.col("start"), F.col("end")
-    # Words are dealt out once. Their edges are made, joined and grouped where they then lie.
-    fitting = words.select("word").where(F.length("word").between(2, LATTICE_CHARS))
-    lattices = (
-        spread(fitting, "word")
-        .distinct()
-        .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 2)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
-        .join(F.broadcast(pieces), "piece")
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "start", "weight"))).alias("edges"))
-    )
-    best = _likeliest_joints if model.is_unigram() else _merged_joints
-    return lattices.select("word", best(F.col("edges")).alias("value"))
-
-
 def decode_pieces(ids: Column, model_path: str) -> Column:
     """The text that an array of ids stands for. Null is empty; ids outside the model are skipped.
 
@@ -106,45 +77,6 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     return F.make_valid_utf8(spell(ids).cast("string"))
 
 
-def _viterbi(edges: Column, empty: Column, extend: Callable[[Column, Column], Column]) -> Column:
-    """The greatest path through edges sorted by their end. The state has one for every prefix."""
-
-    def relax(best: Column, edge: Column) -> Column:
-        latest = F.element_at(best, -1)
-        candidate = extend(F.coalesce(F.get(best, edge["start"]), latest), edge)
-        shorter = F.when(F.size(best) > edge["end"], F.slice(best, 1, edge["end"])).otherwise(
-            F.concat(best, F.array_repeat(latest, edge["end"] - F.size(best)))
-        )
-        return F.concat(shorter, F.array(F.greatest(latest, candidate)))
-
-    return F.element_at(F.aggregate(edges, F.array(empty), relax), -1)
-
-
-def _likeliest_joints(edges: Column) -> Column:
-    """A path is its score followed by its joined places."""
-
-    def extend(path: Column, edge: Column) -> Column:
-        joints = F.call_function("shiftleft", edge["weight"][1], edge["start"])
-        return F.array(path[0] + edge["weight"][0], path[1].bitwiseOR(joints))
-
-    return _viterbi(edges, F.lit([0, 0]).cast("array<long>"), extend)[1]
-
-
-def _merged_joints(edges: Column) -> Column:
-    """A path is its negated merge keys in falling order, so earlier and further merges win."""
-
-    def extend(path: Column, edge: Column) -> Column:
-        placed = F.transform(edge["weight"], lambda key: edge["start"] * -KEY_SHIFT - key)
-        return F.sort_array(F.concat(path, placed), asc=False)
-
-    def join(joints: Column, key: Column) -> Column:
-        place = (-key % LATTICE_CHARS).cast("int")
-        return joints.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
-    merges = _viterbi(edges, F.array().cast("array<long>"), extend)
-    return F.aggregate(merges, F.lit(0).cast("long"), join)
-
-
 class _Speller:
     """What tasks do before and after the lattice: texts to words, words to ids, and back."""
 
@@ -166,13 +98,18 @@ class _Speller:
         starts[starts] = ~self._joinable[_pair_slots(code_points("".join(normalised)))]
         return text.cut(starts)
 
-    def word_ids(self, words: pa.Array, joints: np.ndarray) -> pa.Array:
-        """The ids of each word. The library supplies those of whatever is not a piece."""
+    def word_ids(self, words: pa.Array, owners: np.ndarray, joints: np.ndarray) -> pa.Array:
+        """The ids of each word, given the ``joints`` of their parts and the owner of each.
+
+        The library supplies the ids of a character that is not a piece.
+        """
         text, lengths = Utf8(words), pc.utf8_length(words).to_numpy()
-        places = np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
-        joints = np.repeat(np.where(lengths > LATTICE_CHARS, -1, joints), lengths)
+        first_parts = offsets_of(-(-lengths // PART_CHARS))
+        parts = np.zeros(first_parts[-1], "<i8")
+        parts[first_parts[owners] + np.arange(len(owners)) - owners.searchsorted(owners)] = joints
+        bits = np.unpackbits(parts.view(np.uint8), bitorder="little")
         starts = text.character_starts()
-        starts[starts] = (joints >> np.minimum(places, LATTICE_CHARS - 1)) & 1 == 0
+        starts[starts] = bits[expand(first_parts[:-1] * PART_CHARS, lengths)] == 0
         pieces = text.cut(starts)
         ids = [
             [self._ids[piece]] if piece in self._ids else self._model.verbatim.encode(piece)

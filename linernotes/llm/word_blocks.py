@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -67,30 +67,52 @@ def apply_word_table(
     table: DataFrame,
     function: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
-    spelled: bool = False,
 ) -> DataFrame:
     """Call ``function`` with each block and its words' values in a ``(word, value)`` table.
 
-    Values are integers, listed by code, and 0 for a word that the table lacks. The block keeps its
-    dictionary only if ``spelled`` is set. The blocks stay in their buckets, and the words are
-    joined in a few passes, so that only a part of them is in shuffle files at any time.
+    Values are integers, listed by code, and 0 for a word that the table lacks.
     """
 
-    def apply(block: pa.Table, found: pa.Table) -> pa.Table:
+    def by_code(block: pa.Table, codes: np.ndarray, known: np.ndarray) -> pa.Table:
         values = np.zeros(block["words"][0].as_py(), np.int64)
-        for packed in found["packed"]:
-            gaps, known = unpack(packed.as_py())
-            values[np.cumsum(gaps)] = known
+        values[codes] = known
         return function(block, values)
 
+    return apply_word_rows(blocks, table, by_code, schema)
+
+
+def apply_word_rows(
+    blocks: DataFrame,
+    table: DataFrame,
+    function: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    schema: StructType,
+    spelled: bool = False,
+    key: Callable[[Column], Column] = lambda word: word,
+) -> DataFrame:
+    """Call ``function`` with each block, and the code and ``value`` of each row for its words.
+
+    The table has a word's ``key`` as ``word``. Its rows come in the order of their codes, and then
+    of any further columns. The block keeps its dictionary only if ``spelled`` is set. The blocks
+    stay in their buckets, and the words are joined in a few passes, so that only a part of them is
+    in shuffle files at any time.
+    """
+    order = [(name, "ascending") for name in ["code", *table.drop("word", "value").columns]]
+    words = block_words(blocks).withColumn("word", key(F.col("word")))
+
+    def apply(block: pa.Table, found: pa.Table) -> pa.Table:
+        passes = (unpack(packed.as_py()) for packed in found["packed"])
+        rows = [np.array([np.cumsum(gaps), values]) for gaps, values in passes]
+        rows = np.hstack([np.empty((2, 0), np.int64), *rows])
+        return function(block, *rows[:, rows[0].argsort(kind="stable")])
+
     def pack_values(found: pa.Table) -> pa.Table:
-        found = found.sort_by("code")
+        found = found.sort_by(order)
         packed = pack([np.diff(found["code"], prepend=0), found["value"]])
         return pa.table({"home": found["block"][:1], "packed": [packed]})
 
     def join_pass(number: int) -> DataFrame:
         share = F.pmod(F.xxhash64("word"), F.lit(JOIN_PASSES)) == number
-        found = never_broadcast(block_words(blocks)).join(table.where(share), "word").drop("word")
+        found = never_broadcast(words).join(table.where(share), "word").drop("word")
         by_block = spread(found, "block").groupBy("block")
         return store(map_groups(by_block, pack_values, "home long, packed binary"))
 

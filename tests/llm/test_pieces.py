@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from linernotes.llm.corpus import PIECE_VOCABULARY, vocabulary_path
+from linernotes.llm.lattice import segment_words
 from linernotes.llm.piece_model import PieceModel
-from linernotes.llm.pieces import decode_pieces, encode_pieces, segment_words
+from linernotes.llm.pieces import decode_pieces, encode_pieces
 from linernotes.llm.queries import piece_encoding
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_text
-from tests.support.frames import plan_of
+from tests.support.frames import assert_rows, plan_of
 
 UNIGRAM, BPE = 1, 2
 
@@ -63,11 +64,31 @@ def test_models_with_arbitrary_scores_and_unknown_characters(spark, tmp_path, ki
     # Few different scores make many ties, and merges that outrank those they depend on.
     scores = {one: -choose.randint(1, 9) if kind == BPE else -9 * choose.random() for one in pieces}
     texts = ["".join(choose.choices("abc z", [9, 9, 9, 1, 1], k=40)) for _ in range(400)]
+    texts += ["".join(choose.choices("abc", k=length)) for length in (62, 63, 64, 65, 128, 700)]
     path = write_model(tmp_path / "own.model", kind, scores)
     # Under a unigram model, the same pieces in another order are an exact tie.
     assert_like_the_library(spark, path, texts, form=sorted if kind == UNIGRAM else list)
 
 
+def test_pieces_as_long_as_a_part_and_longer(spark, tmp_path):
+    scores = {"▁": -99} | {"a" * length: -length for length in (1, 2, 4, 8, 16, 32, 64, 96)}
+    texts = ["a" * length for length in (63, 64, 65, 96, 97, 129, 1000)]
+    assert_like_the_library(spark, write_model(tmp_path / "long.model", BPE, scores), texts)
+
+
+def test_a_unigram_tie_goes_to_the_last_piece_that_starts_first(spark, tmp_path):
+    scores = {"▁": -1, "a": -2, "b": -2, "c": -2, "ab": -1, "bc": -1}
+    path = write_model(tmp_path / "tied.model", UNIGRAM, scores)
+    assert encode_pieces(documents(spark, ["abc"]), path).first().ids == [1, 5, 4]
+
+
+def test_sections_change_no_joint(spark, model_path):
+    genes = "".join(random.Random(1).choices("ACGT", k=300))
+    words = [genes, "▁" * 257, "🎸" * 200, "🎸" * 200 + "the", "short"]
+    frame, model = spark.createDataFrame(zip(words), "word string"), PieceModel.read(model_path)
+    assert_rows(segment_words(frame, model, 128), segment_words(frame, model).collect())
+
+
 def test_other_columns_and_repeated_rows_stay(spark, model_path):
     schema = "doc_id long, text string, ids string, row int, block int, `a.b` int"
     frame = spark.createDataFrame([(None, "the", "old", 1, None, 3)] * 2, schema)
