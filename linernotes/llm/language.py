@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.llm.columns import whole_text
@@ -87,7 +87,8 @@ class LanguageModel:
     """``weights`` is the landmarks' presence matrix times their dual coefficients.
 
     Multiplying those two once gives the same scores as taking each text's kernel with all the
-    landmarks, at a cost that does not depend on their number. ``alphabet`` has their letters.
+    landmarks, at a cost that does not depend on their number. ``alphabet`` has the letters of all
+    the texts that were learned from.
     """
 
     languages: list[str]
@@ -99,8 +100,10 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of ``lang_pred`` and ``score``.
 
-        The score is the winner's share of all positive outputs, times the share of the text's
-        letters that are in the alphabet: in an unknown script, any winner is one by chance.
+        The score is the winner's share of the two highest outputs, which further languages do not
+        dilute, times the share of the text's letters that are in the alphabet: in an unknown
+        script, any winner is one by chance.
+
         Whole texts are read. One that is null or has no letter is ``und`` with a score of 0, as is
         every text if nothing was learned. A tie goes to the language that sorts first.
         """
@@ -119,7 +122,8 @@ class LanguageModel:
                 outputs += batch.dense(block) @ self.weights[block]
             votes = np.maximum(outputs.round(12), 0)
             winners.append(np.where(batch.sizes > 0, votes.argmax(axis=1), -1))
-            scores.append(votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-12))
+            leading = np.sort(votes, axis=1)[:, -2:]
+            scores.append(leading[:, -1] / np.maximum(leading.sum(axis=1), 1e-12))
         scores = np.concatenate(scores) * _share_in_alphabet(texts, self.alphabet)
         columns = [pa.array(names[np.concatenate(winners)]), scores.round(6)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
@@ -129,29 +133,30 @@ def fit_languages(
     labelled: DataFrame,
     max_rows: int = 12_000,
     landmarks: int = 384,
-    landmark_chars: int = 4000,
     longest: int = 4,
     ridge: float = 0.01,
+    max_labels: int = 1000,
 ) -> LanguageModel:
     """Learn from ``(text, lang)`` rows. Those without a language or a letter teach nothing.
 
     The fit uses a sample of at most ``max_rows`` distinct whole texts, equally many per language.
-    Landmarks are sampled texts of up to ``landmark_chars`` characters, or passages of that length
-    for a language that has too few such texts. That bounds the model, which is broadcast.
+    The ``landmarks`` are whole texts of that sample, drawn from the languages in turn. The model is
+    broadcast, and has a weight for each of their n-grams in each language. So a ``lang`` column
+    with more than ``max_labels`` values, which is more likely a mistake than meant, is refused.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("label"), whole_text().alias("text"))
-    sample = store(sample_per_label(rows.where(F.col("text").rlike(r"\p{L}")), max_rows))
+    lettered = rows.where(F.col("text").rlike(r"\p{L}"))
+    sample = store(sample_per_label(lettered, max_rows, max_labels))
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
     if not languages:
         release(sample)
         return LanguageModel([], "", longest, np.empty(0, np.uint32), np.empty((0, 0)))
 
-    texts = _landmark_texts(sample, max(landmarks, len(languages)), landmark_chars)
-    alphabet = "".join(sorted(filter(str.isalpha, set().union(*texts))))
-    spectra = [spectrum(text, longest) for text in texts]
+    chosen = sample.orderBy("rank", "label").take(max(landmarks, len(languages)))
+    spectra = [spectrum(row.text, longest) for row in chosen]
     grams = distinct(np.concatenate(spectra))
     basis = Presence(spectra, grams)
-    gram_matrix, moments = _normal_equations(sample, languages, longest, grams, basis)
+    gram_matrix, moments, alphabet = _normal_equations(sample, languages, longest, grams, basis)
     release(sample)
 
     # In the whitened Nyström features, kernel ridge regression is plain ridge regression.
@@ -166,42 +171,37 @@ def fit_languages(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row, repeated ones too, with ``lang_pred`` and ``score``, replacing such columns."""
+    """Every row, repeated ones too, with ``lang_pred`` and ``score``, replacing such columns.
+
+    No rows give no rows.
+    """
     prediction = model.predict(F.col("text"))
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
-def _landmark_texts(sample: DataFrame, count: int, chars: int) -> list[str]:
-    """``count`` texts, taken from the languages in turn."""
-    fitting_first = Window.partitionBy("label").orderBy(F.length("text") > chars, "rank")
-    passage = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{chars - 1}}}", 0)
-    chosen = sample.select(
-        F.row_number().over(fitting_first).alias("turn"), "label", passage.alias("text")
-    )
-    return [row.text for row in chosen.orderBy("turn", "label").take(count)]
-
-
 def _normal_equations(
     sample: DataFrame, languages: list[str], longest: int, grams: np.ndarray, basis: Presence
-) -> list[np.ndarray]:
-    """``K'K`` and ``K'Y`` for the sample's kernel values ``K`` and its one-hot languages ``Y``."""
+) -> tuple[np.ndarray, np.ndarray, str]:
+    """``K'K`` and ``K'Y`` for kernel values ``K`` and one-hot languages ``Y``, and all letters."""
     shared = sample.sparkSession.sparkContext.broadcast((grams, basis))
     count = len(basis.sizes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, landmarks = shared.value
-        sums = np.zeros((count, count + len(languages)))
+        sums, characters = np.zeros((count, count + len(languages))), set()
         for batch in batches:
+            characters.update(*batch["text"].to_pylist())
             texts = _presence_batches(batch["text"], longest, known)
             kernel = np.vstack([part.kernel(landmarks) for part in texts])
             targets = np.eye(len(languages))[[*map(languages.index, batch["label"].to_pylist())]]
             sums += kernel.T @ np.hstack([kernel, targets])
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"sums": [sums.tobytes()], "seen": ["".join(characters)]})
 
     tasks = min(_FITTING_TASKS, sample.sparkSession.sparkContext.defaultParallelism)
-    partial = map_batches(sample.repartition(tasks), add_up, "sums binary").collect()
+    partial = map_batches(sample.repartition(tasks), add_up, "sums binary, seen string").collect()
     total = sum(np.frombuffer(row.sums) for row in partial)
-    return np.hsplit(total.reshape(count, -1), [count])
+    letters = sorted({one for row in partial for one in row.seen if one.isalpha()})
+    return *np.hsplit(total.reshape(count, -1), [count]), "".join(letters)
 
 
 def _share_in_alphabet(texts: pa.Array, alphabet: str) -> np.ndarray:

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 1000
-
 _DRAWS = 1 << 40
 _SURPLUS = 2
 
 
-def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
+def sample_per_label(rows: DataFrame, max_rows: int, max_labels: int = 1000) -> DataFrame:
     """At most ``max_rows`` distinct rows, in equal shares for the values of ``label``.
 
     Every label gets one row at least, and null labels none. ``rank`` numbers the rows of a label
@@ -19,9 +17,9 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     """
     labelled = rows.where(F.col("label").isNotNull())
     row_hash = F.xxhash64(*rows.columns)
-    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(row_hash)).take(MAX_LABELS + 1)
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(row_hash)).take(max_labels + 1)
+    if len(sizes) > max_labels:
+        raise ValueError(f"at most {max_labels} labels are told apart; raise max_labels")
     share = max(1, max_rows // max(len(sizes), 1))
     rates = (F.when(F.col("label") == label, (_SURPLUS * share + 10) / n) for label, n in sizes)
     draw = F.pmod(row_hash, F.lit(_DRAWS)) / _DRAWS

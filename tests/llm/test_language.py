@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.language import Presence, fit_languages, identify_languages, spectrum
 from linernotes.llm.queries import document_languages
+from linernotes.llm.sampling import sample_per_label
 from tests.llm.support import by_id, documents, made_up_text
 
 SYLLABLES = {"aa": ("ka", "lo", "mi"), "bb": ("sch", "ung", "ei"), "cc": ("да", "ру", "ко")}
@@ -29,6 +30,10 @@ def presence_kernel(texts, others):
     )
 
 
+def winners_share(votes):
+    return votes.max(1) / np.sort(votes)[:, -2:].sum(1)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     useless = [(None, "aa"), ("123", "dd"), ("kalo mimi", None)]
@@ -51,10 +56,32 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(model):
     found = model.classify(pa.array(mixed))
     assert found.field("lang_pred").to_pylist() == [[*SYLLABLES][at] for at in votes.argmax(1)]
     # No training text has an "r", which is half the letters of the last text.
-    expected = votes.max(1) / votes.sum(1) * [1, 1, 1 / 2]
+    expected = winners_share(votes) * [1, 1, 1 / 2]
     np.testing.assert_allclose(found.field("score"), expected, atol=1e-5)
 
 
+def test_with_few_landmarks_it_is_plain_nystrom_over_whole_texts(spark):
+    rows = [(f"{'ka ' * 1500}{text}", language) for text, language in TRAINING]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    sample = sample_per_label(frame.select(F.col("lang").alias("label"), "text"), 12_000)
+    landmarks = [row.text for row in sample.where("rank <= 3").collect()]
+    kernel = presence_kernel([text for text, _ in rows], landmarks)
+    targets = np.array([[language == one for one in SYLLABLES] for _, language in rows])
+    system = kernel.T @ kernel + 0.01 * presence_kernel(landmarks, landmarks)
+    mixed = ["kalo schung eiei", "mika даруко lolo mi"]
+    outputs = presence_kernel(mixed, landmarks) @ np.linalg.solve(system, kernel.T @ targets)
+    found = fit_languages(frame, landmarks=9).classify(pa.array(mixed))
+    np.testing.assert_allclose(found.field("score"), winners_share(outputs.clip(0)), atol=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_and_labels_are_bounded(spark):
+    frame = spark.createDataFrame([("kalo", "bb"), ("kalo", "aa")], "text string, lang string")
+    found = fit_languages(frame).classify(pa.array(["kalo"]))
+    assert found.to_pylist() == [{"lang_pred": "aa", "score": 0.5}]
+    with pytest.raises(ValueError, match="max_labels"):
+        fit_languages(frame, max_labels=1)
+
+
 def test_odd_rows(spark, model):
     late_start = "1 " * 600_000 + "schung eiung"
     frame = documents(spark, [None, "", "42 !", "KALO MIKA", late_start, "дару " * 300_000])
