@@ -6,8 +6,9 @@ An n-gram that is too rare, or too evenly spread, to tell the classes apart take
 in both. Without that, chance differences in ordinary words would drown the few that matter.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -150,8 +151,11 @@ class ToxicityModel:
         evidence = self.slope * F.asinh(self.models.log_ratio(text) / self.scale) + self.intercept
         return F.coalesce(1 / (1 + F.exp(-evidence)), F.lit(0.0))
 
-    def calibrated(self, ratios: np.ndarray, toxic: np.ndarray) -> "ToxicityModel":
-        """Fit the curve to held-out ratios. With few of them it stays near the present one."""
+    def calibrated(self, ratios: np.ndarray, toxic: np.ndarray, shift: float) -> "ToxicityModel":
+        """Fit the curve to held-out ratios. With few of them it stays near the present one.
+
+        ``shift`` is by how much the log odds of a toxic text are higher outside the sample.
+        """
         if toxic.all() or not toxic.any():
             return self
         scale = max(float(np.median(np.abs(ratios[~toxic]))), _LEAST_SCALE)
@@ -165,24 +169,23 @@ class ToxicityModel:
             weights = weights + change
             if np.abs(change).max() < 1e-5:
                 slope, intercept = weights.tolist()
-                return replace(self, scale=scale, slope=max(slope, 0.01), intercept=intercept)
+                return ToxicityModel(self.models, scale, max(slope, 0.01), intercept + shift)
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 16_000,
-    max_ngrams: int = 400_000,
     smoothing: Smoothing = Smoothing(),
 ) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` documents and their ``(doc_id, toxic)`` labels.
 
     Null labels and ids teach nothing, and a document labelled both ways is toxic. Without examples
     of both classes, every text scores below one half. The fit samples ``max_rows`` labelled
-    documents at most, half from each class, and keeps the ``max_ngrams`` that most of them have,
-    which bounds the broadcast model. Scores are calibrated by cross-validation.
+    documents at most, half from each class, and the model has every n-gram of that sample. Scores
+    are calibrated by cross-validation, for the share of toxic documents among all labelled ones.
     """
-    marks = (
+    marks = store(
         labels.join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
@@ -194,7 +197,7 @@ def fit_toxicity(
         .withColumn("fold", F.col("rank") % FOLDS)
         .distinct()
     )
-    grams, tallies = _commonest_ngrams(sample, smoothing.order, max_ngrams)
+    grams, tallies = _count_ngrams(sample, smoothing.order)
 
     def held_out_ratios(fold: int) -> DataFrame:
         others = KneserNeyPair(grams, np.delete(tallies, fold, axis=1).sum(axis=1), smoothing)
@@ -205,18 +208,27 @@ def fit_toxicity(
     held_out = union_all(map(held_out_ratios, range(FOLDS)))
     held_out = held_out.groupBy("doc_id", "label").agg(F.max("ratio").alias("ratio"))
     held_out = held_out.toArrow().drop_null().sort_by("doc_id")
-    release(sample)
+    shift = _log_odds(marks) - _log_odds(sample.select("doc_id", "label").distinct())
+    release(marks, sample)
     model = ToxicityModel(KneserNeyPair(grams, tallies.sum(axis=1), smoothing))
     return_memory()
-    return model.calibrated(held_out["ratio"].to_numpy(), held_out["label"].to_numpy())
+    return model.calibrated(held_out["ratio"].to_numpy(), held_out["label"].to_numpy(), shift)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row, repeated ones too, with its toxicity as ``score``, replacing any such column."""
+    """Every row, repeated ones too, with its toxicity as ``score``, replacing any such column.
+
+    No rows give no rows.
+    """
     return documents.withColumn("score", model.score(F.col("text")))
 
 
-def _commonest_ngrams(sample: DataFrame, order: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _log_odds(marks: DataFrame) -> float:
+    toxic, ordinary = marks.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+    return math.log(max(toxic, 1) / max(ordinary, 1))
+
+
+def _count_ngrams(sample: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams as rows of code points, and their tallies by fold, class and kind."""
     letters = [f"letter_{at}" for at in range(order)]
     cells = [f"tally_{at}" for at in range(FOLDS * 2 * 2)]
@@ -234,8 +246,6 @@ def _commonest_ngrams(sample: DataFrame, order: int, limit: int) -> tuple[np.nda
         map_batches(grouped, tally, ", ".join(f"{name} long" for name in [*letters, *cells]))
         .groupBy(*letters)
         .agg(*(F.sum(name).alias(name) for name in cells))
-        .orderBy(F.desc(sum(map(F.col, cells[1::2]))), *letters)
-        .limit(limit)
         .select(F.array(*letters, *cells).cast("array<float>").alias("row"))
         .toArrow()
     )

@@ -3,8 +3,9 @@
 The "toxic" words here are made up for the test.
 """
 
+import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +56,56 @@ def test_without_distinctive_ngrams_both_models_are_plain_kneser_ney():
     np.testing.assert_allclose(found, [[probability(gram)] * 2 for gram in grams])
 
 
+def test_ratios_equal_those_of_two_plain_class_models():
+    def trigrams(text):
+        return [f"\0\0{word} "[at : at + 3] for word in text.split() for at in range(len(word) + 1)]
+
+    classes = [[*map(trigrams, np.array(TEXTS)[TOXIC == toxic])] for toxic in (False, True)]
+    uses = [Counter(gram for text in texts for gram in text) for texts in classes]
+    holders = [Counter(gram for text in texts for gram in set(text)) for texts in classes]
+    shared = uses[0] + uses[1]
+
+    def favours(gram, own, other):
+        bound = 1.5 * own.total() / (1.5 * own.total() + other.total())
+        total = own[gram] + other[gram]
+        sides = [(own[gram], bound), (other[gram], 1 - bound)]
+        evidence = sum(n * math.log(n / total / share) for n, share in sides if n)
+        return own[gram] / total > bound and evidence > 4
+
+    def class_model(own):
+        top = {gram: own[gram] * shared.total() / own.total() for gram in distinctive}
+        pairs = Counter(gram[1:] for gram in shared)
+        following = defaultdict(dict)
+        for gram, n in {**shared, **top, **pairs, **Counter(gram[1:] for gram in pairs)}.items():
+            following[gram[:-1]][gram] = n
+
+        def probability(gram):
+            seen = following[gram[:-1]]
+            kept = {one: max(n - 0.75, 0) / max(sum(seen.values()), 1) for one, n in seen.items()}
+            lower = probability(gram[1:]) if gram[1:] else 2**-16
+            return kept.get(gram, 0) + (1 - sum(kept.values())) * lower
+
+        return probability
+
+    def ratio(text):
+        known = (gram for gram in trigrams(text) if gram in shared)
+        return sum(math.log(toxic(gram) / ordinary(gram)) for gram in known) / len(trigrams(text))
+
+    distinctive = [one for one in shared if favours(one, *holders) or favours(one, *holders[::-1])]
+    ordinary, toxic = map(class_model, uses)
+    texts = [*TEXTS[:17], "grawlixes", "blorf kalo qqq"]
+    found = pair_for(Smoothing(order=3)).log_ratios(pa.array(texts))
+    assert distinctive and ratio(texts[0]) > 0 > ratio(texts[1])
+    np.testing.assert_allclose(found, [*map(ratio, texts)])
+
+
+def test_sampling_the_classes_equally_does_not_inflate_the_scores(spark):
+    frame = documents(spark, [made_up_text(at, 20) for at in range(2000)])
+    labels = frame.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    scored = score_toxicity(frame, fit_toxicity(frame, labels, max_rows=400))
+    assert scored.agg(F.avg("score")).first()[0] == pytest.approx(0.1, abs=0.02)
+
+
 @pytest.mark.parametrize("context", ["\0\0\0\0\0", "\0\0gra", "qqqqq"])
 def test_each_class_has_a_distribution(context):
     characters = np.arange(2**16)
