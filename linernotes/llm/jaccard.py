@@ -20,7 +20,7 @@ from linernotes.llm.columns import text_digest, unused_name, whole_text
 from linernotes.llm.links import SKETCH, Tiling, link_rows
 from linernotes.llm.tasks import map_texts, store
 from linernotes.llm.vectors import distinct, expand, offsets_of
-from linernotes.llm.words import ngram_hashes, spaced_words
+from linernotes.llm.words import ngram_hashes, written_words
 
 HASHES = 160
 HASHES_PER_LOOK = 16
@@ -66,7 +66,10 @@ def set_distances(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray)
 
 
 class ShingleJaccard:
-    """The ``Similarity`` of texts as sets of lower-case word n-grams, known by 64-bit hashes."""
+    """The ``Similarity`` of texts as sets of lower-case word n-grams, known by 64-bit hashes.
+
+    Words end at white space. In scripts that do without it, each character is a word.
+    """
 
     cheap_screen = False
 
@@ -86,7 +89,7 @@ class ShingleJaccard:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's sorted n-grams. One with fewer than n words has them as its only n-gram."""
-        words = spaced_words(pc.utf8_lower(texts))
+        words = written_words(pc.utf8_lower(texts))
         by_length = list(ngram_hashes(words.hashes(), self._words))
         lengths = np.clip(np.diff(words.offsets), 1, self._words)
         return [

@@ -49,6 +49,10 @@ class Utf8:
         """For every byte, whether a character begins there."""
         return self.data & 0xC0 != 0x80
 
+    def white_space(self) -> np.ndarray:
+        """For every byte, whether it is ASCII white space."""
+        return (self.data == 0x20) | ((self.data >= 0x09) & (self.data <= 0x0D))
+
     def within(self, character_class: str) -> np.ndarray:
         """For every byte, whether its character is in a regular expression's class."""
         table = class_table(character_class)
@@ -77,10 +81,20 @@ class Utf8:
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     text = Utf8(texts)
-    space = (text.data == 0x20) | ((text.data >= 0x09) & (text.data <= 0x0D))
+    space = text.white_space()
     return text.cut(np.roll(space, 1), ~space)
 
 
+def written_words(texts: pa.Array) -> Words:
+    """``spaced_words``, but in scripts without spaces each character is a word."""
+    text = Utf8(texts)
+    # Those scripts take three bytes or more for a character.
+    if text.data.max(initial=0) < 0xE0:
+        return spaced_words(texts)
+    space, single = text.white_space(), text.within(_UNSPACED_SCRIPT)
+    return text.cut((single | np.roll(single | space, 1)) & text.character_starts(), ~space)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Lower-case runs of letters and digits. In scripts without spaces, each character is one."""
     text = Utf8(pc.utf8_lower(texts))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ from tests.support.frames import assert_rows
 
 def all_pairs(texts):
     def shingles(text):
-        words = (text or "").lower().encode().split()
+        spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", text or "")
+        words = spaced.lower().encode().split()
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
     def linked(i, j):
@@ -116,3 +118,12 @@ def test_nothing_to_link(spark, texts):
 def test_sample_corpus(spark, corpus_dir, corpus_texts):
     rows = by_id(near_duplicate_texts(spark, corpus_dir))
     assert [(row.n_links, row.class_id) for row in rows] == all_pairs(corpus_texts)
+
+
+def test_near_copies_in_scripts_without_spaces(spark):
+    choose, texts = random.Random(5), []
+    for first, last in [(0x4E00, 0x5000), (0x0E01, 0x0E2E)]:
+        text = "".join(chr(choose.randrange(first, last)) for _ in range(3000))
+        texts += [text, f"{text[:1500]}x1{text[1501:]}", text[:1500]]
+    found = [(row.n_links, row.class_id) for row in by_id(jaccard_join(documents(spark, texts)))]
+    assert found == all_pairs(texts) == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (0, 5)]
