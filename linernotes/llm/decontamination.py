@@ -5,13 +5,16 @@ contain one unchanged. Pieces are looked up exactly, and only the text around a
 the item, by the bit-parallel algorithm of Myers ("A fast bit-vector algorithm for approximate
 string matching based on dynamic programming"). The symbols are words without case or punctuation,
 so reformatting costs nothing, and a changed, added or dropped word costs one edit.
+
+Any cuts keep that guarantee. Where even ones give a piece that many items share, as the opening of
+a question template, they are moved to where the pieces are rarest.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ from linernotes.llm.words import ngram_hashes, plain_words
 from linernotes.operators.joins import balanced_join
 from linernotes.sources.scratch import release
 
+_CROWDED_PIECE = 4
+_LONGEST_MOVED_PIECE = 16
 _FIELDS = ("item_id", "distance", "budget", "end_word")
 _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _FIELDS)}>>"
 _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS]))
@@ -36,6 +41,7 @@ def find_contamination(
     error_rate: float = 0.2,
     block_bytes: int = 8 << 20,
     output: str = "matches",
+    min_words: int = 1,
 ) -> DataFrame:
     """Every row, with an array of ``(item_id, distance, budget, end_word)`` as column ``output``.
 
@@ -44,8 +50,9 @@ def find_contamination(
     end of the first such passage. No occurrence within the budget is missed, however long the text.
 
     ``benchmark`` has ``(item_id, text)``. Its repeated rows count once and its ids may be null. An
-    item or a text that is null or has no words matches nothing, nor does an empty benchmark.
-    Repeated documents all stay, and a column that is already named ``output`` is replaced.
+    item or a text that is null or has no words matches nothing, nor does an item of fewer than
+    ``min_words`` or an empty benchmark. Repeated documents all stay, and a column that is already
+    named ``output`` is replaced.
 
     A benchmark of up to ``block_bytes`` is broadcast and nothing is shuffled. A larger one is
     searched block by block, and the hits of all blocks are joined to the documents.
@@ -58,7 +65,8 @@ def find_contamination(
 
     def search(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = documents.sparkSession.sparkContext.broadcast(PieceIndex(own.toArrow(), error_rate))
+        index = PieceIndex(own.toArrow(), error_rate, min_words)
+        index = documents.sparkSession.sparkContext.broadcast(index)
         return map_texts(F.col("text"), lambda texts: index.value.search(texts), _MATCHES)
 
     if blocks == 1:
@@ -69,27 +77,38 @@ def find_contamination(
     return found
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, unchanged."""
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, min_words: int = 5, **options: float
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds no item of ``min_words`` or more, unchanged.
+
+    A shorter item, such as the answer "Yes.", occurs in many texts that never saw the benchmark.
+    """
     matches = unused_name(documents, "matches")
-    found = find_contamination(documents, benchmark, output=matches, **options)
+    found = find_contamination(documents, benchmark, output=matches, min_words=min_words, **options)
     return found.where(F.size(matches) == 0).drop(matches)
 
 
+def hits_per_item(found: DataFrame, matches: str = "matches") -> DataFrame:
+    """``(item_id, documents, verbatim)``: the rows of ``find_contamination`` with each item."""
+    counts = F.count("*").alias("documents"), F.count_if(F.col("distance") == 0).alias("verbatim")
+    return found.select(F.inline(matches)).groupBy("item_id").agg(*counts)
+
+
 class PieceIndex:
     """The pieces of a block of benchmark items, by length and hash."""
 
-    def __init__(self, items: pa.Table, error_rate: float):
+    def __init__(self, items: pa.Table, error_rate: float, min_words: int = 1):
         words = plain_words(items["text"].combine_chunks())
         self._vocabulary = words.dictionary
         self._ids = items["item_id"].to_pylist()
         self._patterns = [words.codes[start:end] for start, end in pairwise(words.offsets)]
         self._budgets = [math.floor(round(error_rate * len(one), 9)) for one in self._patterns]
-        by_length = defaultdict(list)
-        for item, (pattern, budget) in enumerate(zip(self._patterns, self._budgets)):
-            cuts = [len(pattern) * piece // (budget + 1) for piece in range(budget + 2)]
-            for start, end in pairwise(cuts):
-                by_length[end - start].append((item, start))
+        by_length, expected = defaultdict(list), _expected_hits(words.codes)
+        for item, (first, last) in enumerate(pairwise(words.offsets)):
+            if last - first >= max(min_words, 1):
+                for start, end in pairwise(_cuts(expected[:, first:last], self._budgets[item] + 1)):
+                    by_length[end - start].append((item, start))
 
         self._pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for length, hashes in enumerate(ngram_hashes(words.codes, max(by_length, default=0)), 1):
@@ -155,6 +174,35 @@ def closest_passage(
     return best
 
 
+def _expected_hits(symbols: np.ndarray) -> np.ndarray:
+    """For each length from 1 and each start, how often that piece is to be expected elsewhere.
+
+    That is its other occurrences in the benchmark, and a fraction for how common its words are.
+    """
+    expected = np.full((_LONGEST_MOVED_PIECE, len(symbols)), np.inf, np.float32)
+    shares, chance = np.bincount(symbols)[symbols] / max(len(symbols), 1), np.ones(len(symbols) + 1)
+    for skipped, hashes in enumerate(ngram_hashes(symbols, _LONGEST_MOVED_PIECE)):
+        codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+        chance = chance[:-1] * shares[skipped:]
+        expected[skipped, : len(codes)] = np.bincount(codes)[codes] - 1 + chance * len(symbols)
+    return expected
+
+
+def _cuts(expected: np.ndarray, pieces: int) -> list[int]:
+    """Where to cut an item, given its columns of ``_expected_hits``."""
+    longest, size = expected.shape
+    even = np.arange(pieces + 1) * size // pieces
+    if size > longest * pieces or expected[np.diff(even) - 1, even[:-1]].max() < _CROWDED_PIECE:
+        return even.tolist()
+    ends = np.minimum(np.arange(size) + np.arange(1, longest + 1)[:, None], size + 1)
+    least, lengths = np.append(np.full(size, np.inf), [0, np.inf]), []
+    for _ in range(pieces):
+        options = expected + least[ends]
+        least = np.append(options.min(axis=0), [np.inf, np.inf])
+        lengths.append(options.argmin(axis=0).astype(np.uint8) + 1)
+    return list(accumulate(reversed(lengths), lambda at, best: at + int(best[at]), initial=0))
+
+
 def _merged_windows(starts: set[int], before: int, after: int) -> Iterator[tuple[int, int]]:
     """The stretches around ``starts``, joined where they overlap so that no word is read twice."""
     first, *others = sorted(starts)

@@ -3,11 +3,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from linernotes.llm import decontamination
 from linernotes.llm.decontamination import closest_passage, decontaminate, find_contamination
 from linernotes.llm.queries import contamination_report
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_text
@@ -55,6 +57,31 @@ def test_no_occurrence_within_the_budget_is_missed(spark, block_bytes):
         ]
 
 
+def test_a_shared_opening_is_no_reason_to_compare(monkeypatch):
+    choose, opening = random.Random(6), "which of the following is".split()
+    items = [opening + [f"w{choose.randrange(3000)}" for _ in range(15)] for _ in range(4000)]
+    table = pa.table({"item_id": range(4000), "text": [*map(" ".join, items)]})
+    index, compared = decontamination.PieceIndex(table, 0.2), []
+    monkeypatch.setattr(
+        decontamination, "closest_passage", lambda *of: compared.append(1) or closest_passage(*of)
+    )
+    assert index.search(pa.array([f"so {' '.join(opening)} true"])).to_pylist() == [[]]
+    assert not compared
+    for number, words in enumerate(items[:300]):
+        for at in choose.sample(range(20), 4):
+            words[at] = "edited"
+        [found] = index.search(pa.array([" ".join(words)])).to_pylist()
+        assert [(one["item_id"], one["distance"]) for one in found] == [(number, 4)]
+
+
+def test_a_very_short_item_is_reported_but_drops_nothing(spark):
+    frame = documents(spark, ["Yes, it is.", "yes", "No."])
+    benchmark = spark.createDataFrame([(1, "Yes.")], ITEMS)
+    assert_rows(decontamination.hits_per_item(find_contamination(frame, benchmark)), [(1, 2, 2)])
+    assert decontaminate(frame, benchmark).count() == 3
+    assert decontaminate(frame, benchmark, min_words=1).count() == 1
+
+
 def test_odd_rows(spark):
     item = made_up_text(1, 30)
     items = [(None, item), (None, item), (1, None), (2, "?!"), (3, "東京は日本の首都です")]
