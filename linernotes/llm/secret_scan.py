@@ -21,6 +21,8 @@ from linernotes.llm.columns import whole_text
 ENTROPY = "entropy"
 PLACEHOLDER = "[SECRET]"
 
+_STRETCH = 512
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -100,7 +102,10 @@ def find_secrets(
 
 
 def scan_secrets(documents: DataFrame, **rules: Sequence) -> DataFrame:
-    """Every row, repeated ones too, with its findings as ``secrets``, replacing any such column."""
+    """Every row, repeated ones too, with its findings as ``secrets``, replacing any such column.
+
+    No rows give no rows.
+    """
     return documents.withColumn("secrets", find_secrets(F.col("text"), **rules))
 
 
@@ -128,6 +133,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     A window's entropy is ``log2(window) - mass / window``, where the mass is the sum of
     ``c * log2(c)`` over its character counts. Each step changes two counts and their two terms.
+    A long candidate is read in overlapping stretches, until a window has a mass of 0. None of the
+    later windows could have less.
     """
     terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 2)])
 
@@ -157,8 +164,13 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         )
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["lowest"]
 
-    symbols = F.transform(F.split(candidate, ""), lambda one: F.position(one, F.lit(alphabet)) - 1)
-    return F.round(math.log2(window) - let(symbols, slide) / window, 6)
+    def add_stretch(lowest: Column, text: Column) -> Column:
+        symbols = F.transform(F.split(text, ""), lambda one: F.position(one, F.lit(alphabet)) - 1)
+        return F.when(lowest < 1e-9, lowest).otherwise(F.least(lowest, let(symbols, slide)))
+
+    stretch = F.lit(f"(?s)(?=(.{{{window},{_STRETCH + window - 1}}})).{{1,{_STRETCH}}}")
+    lowest = F.aggregate(F.regexp_extract_all(candidate, stretch), terms[window], add_stretch)
+    return F.round(math.log2(window) - lowest / window, 6)
 
 
 def _shaped(text: Column, shape: Shape, rule: int) -> Column:

@@ -116,3 +116,13 @@ def test_sample_corpus_is_scanned_natively(spark, corpus_dir, corpus_texts):
         assert row[1:4] == tuple(sum(one[0] == kind for one in spans) for kind in KNOWN)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_long_candidates_have_the_peak_of_all_their_windows(spark):
+    alphabet, places = CHARACTER_CLASSES[-1].alphabet, range(480, 520)
+    texts = [f"{'q' * at}{RANDOM_KEY[:24]}{'q' * after}" for at in places for after in (0, 600)]
+    texts.append("".join(random.Random(3).choices(alphabet, k=1_000_000)))
+    found = findings(spark, texts, shapes=(), classes=CHARACTER_CLASSES[-1:], allowed=())
+    assert [[(one.end, one.entropy) for one in row] for row in found] == [
+        [(len(text), pytest.approx(math.log2(24), abs=1e-6))] for text in texts
+    ]
