@@ -1,7 +1,8 @@
 """From raw documents to token ids: five stages, each stored as Parquet and read by the next.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns that they were given, and no rows give no rows.
+but the last return the columns that they were given, whatever their names. Every stage reads whole
+texts of any length, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,41 +15,60 @@ from linernotes.llm.language import UNDETERMINED, fit_languages
 from linernotes.llm.pieces import encode_pieces
 from linernotes.llm.secret_scan import find_secrets, redact
 from linernotes.sources.scratch import new_folder, scratch_scope
+from linernotes.sources.store import TableStore
 
-MIN_LANGUAGE_SCORE = 0.5
+# A tie between two languages scores one half.
+MIN_LANGUAGE_SCORE = 0.52
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = MIN_LANGUAGE_SCORE
+) -> DataFrame:
     """Drop the texts that are null or have no letter, and those in which no language prevails.
 
     The languages are learned from the documents' own ``lang``. If none has one, every text with a
-    letter stays.
+    letter stays. Repeated rows stay or go together.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = model.predict(F.col("text"))
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id."""
+    """Of each group of exact or near copies, keep the document with the smallest id.
+
+    A repeated row stays once, null ids rank last, and a null or empty text is nobody's copy.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, exactly or with a few edits."""
+    """Drop the documents that contain a benchmark item, exactly or with a few edits.
+
+    Items of under five words drop nothing. Null and empty texts stay, and repeated rows stay or go
+    together.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and recount ``n_chars``. All documents stay."""
+    """Replace every secret by a placeholder and recount ``n_chars`` if there is such a column.
+
+    All rows stay, repeated ones too, and a null text stays null.
+    """
     redacted = docs.withColumn("text", redact(F.col("text"), find_secrets(F.col("text"))))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, and add their number as ``n_tokens``."""
+    """Replace each text by its SentencePiece ``ids``, and add their number as ``n_tokens``.
+
+    Columns of those two names are replaced. All rows stay, and a null or empty text has no ids.
+    """
     encoded = encode_pieces(docs, vocabulary_path(PIECE_VOCABULARY))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -65,12 +85,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
-    Each result is written to a new folder under ``output``, by default in the shared folder.
+    Each result is published under ``output``, by default in the shared folder. Run again with the
+    same input and output, the pipeline goes on after the last stage that was complete.
     """
     output = output or new_folder(spark, "corpus")
+    stored = TableStore(spark, output, {}).current()
+    complete = stored.notes["stages"] if stored.notes.get("input") == sf_dir else 0
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if number > complete:
+            with scratch_scope():
+                result = stage(spark, docs, sf_dir)
+                with TableStore(spark, output, {name: result.schema}).publish() as stored:
+                    stored.replace(name, result)
+                    stored.notes |= {"input": sf_dir, "stages": number}
+        docs = spark.read.parquet(*stored.paths(name))
     return docs
