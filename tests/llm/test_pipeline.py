@@ -1,5 +1,10 @@
 """Each stage of the corpus pipeline takes effect, and clean documents come through unchanged."""
 
+import random
+import string
+
+import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -17,7 +22,11 @@ def write_corpus(spark, folder, rows, leaked):
     items.write.parquet(f"{folder}/benchmark.parquet")
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def failing_stage(spark, docs, sf_dir):
+    return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+
+def test_every_stage_takes_effect_across_a_restart(spark, tmp_path, monkeypatch):
     story, leaked, other, last = (made_up_text(seed, 80) for seed in range(4))
     foreign, endless = made_up_text(5, 80, syllables=("да", "ру", "ко")), made_up_text(6, 50_000)
     rows = [
@@ -32,10 +41,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (None, endless, "aa"),
     ]
     write_corpus(spark, tmp_path, rows, [leaked])
+    stages = corpus_pipeline.STAGES
+    broken = [(name, failing_stage) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
     result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
     source = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}/*") for name, _ in stages]
     assert [stage.count() for stage in stages] == [7, 5, 4, 4, 4]
     assert all(stage.dtypes == source.dtypes for stage in stages[:-1])
     library = SentencePieceProcessor(model_file=vocabulary_path(PIECE_VOCABULARY))
@@ -58,6 +73,22 @@ def test_texts_in_a_script_that_no_learned_language_uses_go(spark):
     assert_rows(corpus_pipeline.keep_known_languages(spark, docs, ""), known)
 
 
+def test_many_languages_lose_no_more_texts_than_few(spark):
+    choose, rows = random.Random(1), [("λόγος και πράξη", None)]
+    for language in range(40):
+        syllables = ["".join(choose.choices(string.ascii_lowercase, k=2)) for _ in range(30)]
+        rows += [(made_up_text(n, 12, syllables=syllables), f"l{language}") for n in range(25)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert len(kept) >= 990 and all(row.lang for row in kept)
+
+
+def test_redaction_adds_no_column_and_encoding_replaces_its_own(spark):
+    docs = spark.createDataFrame([("the", "a", "b")], "text string, ids string, n_tokens string")
+    assert corpus_pipeline.redact_secrets(spark, docs, "").columns == docs.columns
+    assert corpus_pipeline.encode(spark, docs, "").first().asDict() == {"ids": [272], "n_tokens": 1}
+
+
 def test_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
