@@ -6,12 +6,13 @@ one, so the fold keeps whole paths only for that many prefixes, and of the earli
 their last piece starts. Its cost is therefore linear in the length of the word.
 """
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.expressions import let, struct_of
-from linernotes.llm.arrays import chunks
+from linernotes.llm.arrays import CHUNK, chunks
 from linernotes.llm.piece_model import PLACE_BITS, PieceModel
 from linernotes.llm.tasks import store
 from linernotes.operators.rows import spread
@@ -21,11 +22,13 @@ from linernotes.sources.scratch import materialize_measured, release
 PART_CHARS = 64
 # The most characters whose edges meet in one row. A longer word takes one job for each section.
 SECTION_CHARS = 256 * PART_CHARS
+# Substrings of this length or more are tried only if some piece ends as they do.
+_ENDING_CHARS = 4
 
 
 def word_key(word: Column) -> Column:
     """A short word itself, and for a longer one a digest that is too long to be such a word."""
-    return F.when(F.length(word) <= PART_CHARS, word).otherwise(F.sha2(word, 384))
+    return F.when(F.octet_length(word) <= PART_CHARS, word).otherwise(F.sha2(word, 384))
 
 
 def segment_words(
@@ -34,7 +37,7 @@ def segment_words(
     """``(word, part, value)`` for the distinct normalised words, each known by its ``word_key``.
 
     Bit ``i`` of a value is set if character ``i`` of that part is in the same piece as the one
-    before it. Parts after a word's last joined character may be left out.
+    after it. Parts after a word's last joined character may be left out.
     """
     lattice, length = _Lattice(words.sparkSession, model), F.length("word")
     ordinary = lattice.edges(lattice.parts(words.where(length.between(2, section_chars))))
@@ -68,7 +71,11 @@ class _Lattice:
     def __init__(self, spark: SparkSession, model: PieceModel):
         weights, self._shift = model.edge_weights()
         self._longest = pc.max(pc.utf8_length(weights["piece"])).as_py() or 2
-        self._pieces = spark.createDataFrame(weights)
+        lengths = sorted((len(one), one[-_ENDING_CHARS:]) for one in weights["piece"].to_pylist())
+        reach = {ending: length for length, ending in lengths if length >= _ENDING_CHARS}
+        layout = pa.schema({"ending": pa.string(), "reach": pa.int32()})
+        tables = weights, model.rivals(), pa.table([[*reach], [*reach.values()]], schema=layout)
+        self._pieces, self._rivals, self._endings = map(spark.createDataFrame, tables)
         self._unigram = model.is_unigram()
         empty = F.lit([0, 0] if self._unigram else []).cast("array<long>")
         nothing = F.array().cast("array<array<long>>")
@@ -77,47 +84,60 @@ class _Lattice:
     def parts(self, words: DataFrame) -> DataFrame:
         """``(key, first, origin, text)``: each part, with the text from ``origin`` that it needs.
 
-        Words are dealt out once. Their edges are made, joined and grouped where they then lie.
+        Words are dealt out and sorted once. Their edges are made, joined and grouped in that order.
         """
         word, first, origin = F.col("word"), F.col("first"), F.col("origin")
-        spelled_out = F.when(F.length(word) > PART_CHARS, word).alias("word")
+        spelled_out = F.when(F.octet_length(word) > PART_CHARS, word).alias("word")
         firsts = F.sequence(F.lit(0), F.length(word) - 1, F.lit(PART_CHARS))
-        text = F.substring(word, origin + 1, first + PART_CHARS - origin)
+        text = F.substring(word, origin + 1, first + PART_CHARS + 2 - origin)
         return (
             spread(words.select(word_key(word).alias("key"), spelled_out), "key")
             .distinct()
+            .sortWithinPartitions("key")
             .withColumn("word", F.coalesce(word, "key"))
             .withColumn("first", F.explode(firsts))
-            .withColumn("origin", F.greatest(first - self._longest, F.lit(0)))
+            .withColumn("origin", F.greatest(first - self._longest - 2, F.lit(0)))
             .select("key", first, origin, text.alias("text"))
         )
 
     def edges(self, parts: DataFrame) -> DataFrame:
         """``(key, edges)``: the pieces that end in these parts, sorted by their end."""
         start, end, origin = F.col("start"), F.col("end"), F.col("origin")
-        ends = F.sequence(F.greatest(F.col("first") + 1, F.lit(2)), origin + F.length("text"))
-        starts = F.sequence(F.greatest(end - self._longest, F.lit(0)), end - 2)
-        return (
-            parts.withColumn("end", F.explode(ends))
+        last = F.least(F.col("first") + PART_CHARS, origin + F.length("text"))
+        ends = F.sequence(F.greatest(F.col("first") + 1, F.lit(2)), last)
+        reach = F.coalesce("reach", F.lit(_ENDING_CHARS - 1))
+        starts = F.sequence(F.greatest(end - reach, F.lit(0)), end - 2)
+        ending = F.substring("text", end - origin - _ENDING_CHARS + 1, _ENDING_CHARS)
+        matched = (
+            self._divisible_at(end, parts.withColumn("end", F.explode(ends)))
+            .withColumn("ending", ending)
+            .join(F.broadcast(self._endings), "ending", "left")
             .withColumn("start", F.explode(starts))
             .withColumn("piece", F.substring("text", start - origin + 1, end - start))
             .join(F.broadcast(self._pieces), "piece")
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("end", "start", "weight"))).alias("edges"))
         )
+        moved = start * F.lit(-(2**self._shift)).cast("long")
+        edge = struct_of(end=end, start=start, moved=moved, weight=F.col("weight"))
+        by_word = self._divisible_at(start, matched).groupBy("key")
+        return by_word.agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
     def fold(self, state: Column, edges: Column) -> Column:
         """The state after Viterbi has relaxed more edges."""
 
         def relax_all(before: Column, chunk: Column) -> Column:
-            base, best = before["base"], before["best"]
-            best = F.aggregate(chunk, best, lambda paths, edge: self._relax(paths, edge, base))
+            def from_base(edge: Column) -> Column:
+                return edge.withField("end", edge.end - base).withField("start", edge.start - base)
+
+            base = before["base"]
+            counted = F.when(base == 0, chunk).otherwise(F.transform(chunk, from_base))
+            best = F.aggregate(counted, before["best"], self._relax)
             return struct_of(base=base, best=best, marks=before["marks"])
 
         def add_chunk(before: Column, chunk: Column) -> Column:
             return let(self._trimmed(before), lambda trimmed: relax_all(trimmed, chunk))
 
-        return F.aggregate(chunks(edges), state, add_chunk)
+        divided = F.when(F.size(edges) > CHUNK, chunks(edges)).otherwise(F.array(edges))
+        return F.aggregate(divided, state, add_chunk)
 
     def joints(self, state: Column) -> Column:
         """Follow the last pieces back from the end, and give a number of bits for each part."""
@@ -125,13 +145,16 @@ class _Lattice:
 
         def walk(marks: Column) -> Column:
             def add_place(at: Column, place: Column) -> Column:
+                piece = F.when(at["start"] <= place, at["start"]).otherwise(start_of(place))
+                # The character after this one is joined to it if its piece starts here or earlier.
+                joined = (at["start"] <= place).cast("long")
+                return struct_of(start=piece, bits=F.shiftleft(at["bits"], 1).bitwiseOR(joined))
+
+            def start_of(place: Column) -> Column:
                 mark = -marks[place + 1]
                 start = F.shiftright(mark, self._shift).bitwiseAND(2**PLACE_BITS - 1).cast("int")
                 ends_here = start + mark.bitwiseAND(2**self._shift - 1) == place + 1
-                piece = F.when(at["start"] <= place, at["start"]).when(ends_here, start)
-                piece = piece.otherwise(place)
-                bits = F.shiftleft(at["bits"], 1).bitwiseOR((piece < place).cast("long"))
-                return struct_of(start=piece, bits=bits)
+                return F.when(ends_here, start).otherwise(place)
 
             def add_part(later: Column, first: Column) -> Column:
                 places = F.sequence(F.least(first + PART_CHARS, length) - 1, first)
@@ -147,17 +170,29 @@ class _Lattice:
         every_mark = F.concat(F.flatten(state["marks"]), _last_marks(state["best"]))
         return F.when(length > 0, let(every_mark, walk))
 
-    def _relax(self, best: Column, edge: Column, base: Column) -> Column:
-        latest, end = F.element_at(best, -1), edge["end"] - base
-        candidate = self._extend(F.coalesce(F.get(best, edge["start"] - base), latest), edge)
-        shorter = F.when(F.size(best) > end, F.slice(best, 1, end)).otherwise(
-            F.concat(best, F.array_repeat(latest, end - F.size(best)))
+    def _divisible_at(self, place: Column, rows: DataFrame) -> DataFrame:
+        """Leave out the rows whose place lies inside a pair that is sure to merge."""
+        at = place - F.col("origin")
+        pair = F.when(place > 0, F.substring("text", at, 2))
+        before = F.when(place > 1, F.substring("text", at - 1, 1))
+        after = F.nullif(F.substring("text", at + 2, 1), F.lit(""))
+        paired = rows.withColumn("pair", pair).join(F.broadcast(self._rivals), "pair", "left")
+        contested = F.col("before").contains(before) | F.col("after").contains(after)
+        return paired.where(F.isnull("before") | contested).select(*rows.columns)
+
+    def _relax(self, best: Column, edge: Column) -> Column:
+        latest, end = F.element_at(best, -1), edge["end"]
+        candidate = self._extend(F.coalesce(F.get(best, edge["start"]), latest), edge)
+        shorter = (
+            F.when(F.size(best) == end, best)
+            .when(F.size(best) > end, F.slice(best, 1, end))
+            .otherwise(F.concat(best, F.array_repeat(latest, end - F.size(best))))
         )
         return F.concat(shorter, F.array(F.greatest(latest, candidate)))
 
     def _extend(self, path: Column, edge: Column) -> Column:
         def placed(key: Column) -> Column:
-            return edge["start"] * F.lit(-(2**self._shift)).cast("long") - key
+            return edge["moved"] - key
 
         if self._unigram:
             return F.array(path[0] + edge["weight"][0], placed(edge["weight"][1]))

@@ -7,6 +7,7 @@ that build them, and paths compare as the lists of their merges in the order of
 greedy order is the best such list, for every prefix of a word, so Viterbi finds exactly it.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from pathlib import Path
@@ -75,6 +76,27 @@ class PieceModel:
         schema = pa.schema({"piece": pa.string(), "weight": pa.list_(pa.int64())})
         return pa.table([list(weights), list(weights.values())], schema=schema), shift
 
+    def rivals(self) -> pa.Table:
+        """``(pair, before, after)``: the neighbours that may take a character from a BPE pair.
+
+        Beside any others the pair is sure to merge, so no piece starts or ends inside it. A unigram
+        model has no such pairs.
+        """
+        ids = {} if self.is_unigram() else self.ids()
+        scores = {piece: self.processor.get_score(number) for piece, number in ids.items()}
+        leftward, rightward = defaultdict(dict), defaultdict(dict)
+        for piece in sorted((one for one in scores if len(one) > 1), key=scores.get):
+            leftward[piece[-1]][piece[-2]] = rightward[piece[0]][piece[1]] = scores[piece]
+
+        def of(pair: str, takers: dict[str, float]) -> str:
+            return "".join(taker for taker, score in takers.items() if score >= scores[pair])
+
+        pairs = [piece for piece in scores if len(piece) == 2]
+        before = [of(pair, leftward[pair[0]]) for pair in pairs]
+        after = [of(pair, rightward[pair[1]]) for pair in pairs]
+        schema = pa.schema(dict.fromkeys(["pair", "before", "after"], pa.string()))
+        return pa.table([pairs, before, after], schema=schema)
+
     def surfaces(self, opening: bool = False) -> pa.Array:
         """The bytes that each id decodes to. One that is ``opening`` a text has no dummy prefix."""
         model = self.processor

@@ -109,7 +109,7 @@ class _Speller:
         parts[first_parts[owners] + np.arange(len(owners)) - owners.searchsorted(owners)] = joints
         bits = np.unpackbits(parts.view(np.uint8), bitorder="little")
         starts = text.character_starts()
-        starts[starts] = bits[expand(first_parts[:-1] * PART_CHARS, lengths)] == 0
+        starts[starts] = np.roll(bits[expand(first_parts[:-1] * PART_CHARS, lengths)], 1) == 0
         pieces = text.cut(starts)
         ids = [
             [self._ids[piece]] if piece in self._ids else self._model.verbatim.encode(piece)
