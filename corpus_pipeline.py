@@ -17,8 +17,8 @@ from linernotes.llm.secret_scan import find_secrets, redact
 from linernotes.sources.scratch import new_folder, scratch_scope
 from linernotes.sources.store import TableStore
 
-# A tie between two languages scores one half.
-MIN_LANGUAGE_SCORE = 0.52
+# A tie between two languages scores one half. Sound texts that mix two lie little above that.
+MIN_LANGUAGE_SCORE = 0.505
 
 
 def keep_known_languages(
