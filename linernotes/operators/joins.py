@@ -112,14 +112,19 @@ def narrow_to(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``keys``, and few others, without a shuffle of ``rows``.
+    """All rows whose key occurs in ``keys``, and few others, without a shuffle of ``rows``."""
+    return sift(rows, keys, on)[0]
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, unshuffled, into those whose key may occur in ``keys`` and the rest.
 
     The keys set bits in a Bloom filter, a table that is sized to the broadcast threshold. At 10 MB,
     two million keys let one in fifty of the other rows through. More keys only raise that share.
     """
     words = _broadcast_threshold(rows) // _BYTES_PER_WORD
     if words < 1:
-        return rows
+        return rows, rows.limit(0)
     key = _JoinKey(rows, on).hash
     word = F.pmod(F.shiftright(key, 24), F.lit(words))
     places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
@@ -127,7 +132,8 @@ def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     table = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     admitted = (word == table["_word"]) & (table["_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(table), admitted, "left_semi")
+    bloom = F.broadcast(table)
+    return rows.join(bloom, admitted, "left_semi"), rows.join(bloom, admitted, "left_anti")
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
