@@ -4,6 +4,7 @@ Rotations are learned so that the signs of the rotated vectors are balanced and
 possible (Gong and Lazebnik, "Iterative quantization"). The bits are cut into substrings that each
 key a table (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing").
 Vectors that share a key and lie within a Hamming radius are reranked by their exact cosine.
+A recall of 1 does without the codes, and takes the cosines of all tiles.
 """
 
 import math
@@ -22,19 +23,27 @@ from linernotes.llm.sampling import sample_per_label
 from linernotes.llm.tasks import ship_library
 from linernotes.llm.vectors import distinct, offsets_of, runs
 
-MAX_COMPONENTS = 128
-MIN_KEY_BITS = 10
-MAX_TABLES = 512
-# How many vectors may share a key by chance. Fuller buckets need fewer tables for the same recall,
-# and a Hamming distance costs far less than shuffling one more entry.
-BUCKET_VECTORS = 64
-# About how many leading bits the Hamming distance is taken over.
-HEAD_BITS = 256
-
 _VALUES_PER_STEP = 1 << 20
 _PRODUCT_ROWS = 64
 
 
+@dataclass(frozen=True)
+class IndexShape:
+    """The size of an index. The keys and the radius are fitted to the recall within these bounds.
+
+    Codes are learned on the leading ``components`` and cut into at most ``tables`` keys, which
+    start from ``key_bits`` or more. About ``bucket_vectors`` may share a key by chance: fuller
+    buckets need fewer tables, and a Hamming distance costs far less than shuffling one more entry.
+    That distance is taken over about ``head_bits`` leading bits, and at least one key.
+    """
+
+    components: int = 128
+    tables: int = 512
+    key_bits: int = 10
+    bucket_vectors: int = 64
+    head_bits: int = 256
+
+
 class Vectors:
     """Vectors of any lengths, end to end, in double precision."""
 
@@ -85,6 +94,7 @@ class QuantisedCosine:
     centre: np.ndarray
     projection: np.ndarray
     key_bits: int
+    head_bits: int
     radius: int
 
     cheap_screen = True
@@ -95,7 +105,7 @@ class QuantisedCosine:
 
     @property
     def head_tables(self) -> int:
-        return min(self.tables, HEAD_BITS // self.key_bits)
+        return min(self.tables, self.head_bits // self.key_bits)
 
     @property
     def key_bytes(self) -> int:
@@ -144,25 +154,34 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 
 
 def fit_quantiser(
-    sample: np.ndarray, rows: int, threshold: float = 0.9, recall: float = 0.98
+    sample: np.ndarray,
+    rows: int,
+    threshold: float = 0.9,
+    recall: float = 0.98,
+    shape: IndexShape = IndexShape(),
 ) -> QuantisedCosine:
     """Learn codes from a sample of unit vectors, for an index of ``rows`` vectors.
 
     Keys grow with ``log2(rows)``, so that buckets keep their size, and there are as many rotations
     as the tables for that length need. The keys are then shortened until a share ``recall`` of
-    trial pairs that lie right at the threshold do meet. Closer pairs meet more surely.
+    trial pairs that lie right at the threshold do meet. Closer pairs meet more surely. No learned
+    code can promise a recall of 1, so for that all vectors get the same one.
     """
+    if recall == 1:
+        return QuantisedCosine(
+            threshold, np.zeros(1), np.zeros((1, 1)), key_bits=1, head_bits=1, radius=0
+        )
     random = np.random.default_rng(0)
-    key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(rows / BUCKET_VECTORS + 1)))
+    key_bits = max(shape.key_bits, math.ceil(math.log2(rows / shape.bucket_vectors + 1)))
     meeting = (1 - math.acos(threshold) / math.pi) ** key_bits
-    code_bits = key_bits * min(MAX_TABLES, math.ceil(-math.log(1 - recall) / meeting))
+    code_bits = key_bits * min(shape.tables, math.ceil(-math.log(1 - recall) / meeting))
 
     # A centre close to the sphere could come to lie between two vectors that are alike.
     centre = sample.mean(axis=0)
     centre /= max(1.0, np.linalg.norm(centre) / 0.75)
     held_back = max(1, len(sample) // 4)
     centred = sample[held_back:] - centre
-    components = np.linalg.eigh(centred.T @ centred)[1][:, -MAX_COMPONENTS:]
+    components = np.linalg.eigh(centred.T @ centred)[1][:, -shape.components :]
     rotations = [
         learn_rotation(centred @ components, random)
         for _ in range(math.ceil(code_bits / components.shape[1]))
@@ -173,9 +192,10 @@ def fit_quantiser(
     flipped = ((first - centre) @ projection > 0) != ((second - centre) @ projection > 0)
     while key_bits > 1 and _substrings(flipped, key_bits).any(2).all(1).mean() > 1 - recall:
         key_bits -= 1
-    code_bits = key_bits * min(MAX_TABLES, projection.shape[1] // key_bits)
-    radius = math.ceil(1.1 * flipped[:, : min(code_bits, HEAD_BITS)].sum(axis=1).max())
-    return QuantisedCosine(threshold, centre, projection[:, :code_bits], key_bits, radius)
+    code_bits = key_bits * min(shape.tables, projection.shape[1] // key_bits)
+    head = min(code_bits, max(shape.head_bits, key_bits))
+    radius = math.ceil(1.1 * flipped[:, :head].sum(axis=1).max())
+    return QuantisedCosine(threshold, centre, projection[:, :code_bits], key_bits, head, radius)
 
 
 def deduplicate_embeddings(
@@ -184,6 +204,7 @@ def deduplicate_embeddings(
     recall: float = 0.98,
     max_sample: int = 4096,
     tiling: Tiling = Tiling(),
+    shape: IndexShape = IndexShape(),
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding)``.
 
@@ -193,14 +214,18 @@ def deduplicate_embeddings(
     that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do
     vectors of different lengths. Repeated rows are copies of each other, null ids rank last, other
     columns are ignored, and no rows give no rows.
+
+    A pair right at the threshold links, and is found with a probability of about ``recall``. With a
+    recall of 1 no link is missed. Tasks stay bounded then, but the work grows with the square of
+    the different vectors, so use it to audit an index or where a miss costs more than the time.
     """
-    if not 0 < threshold < 1 or not 0 < recall < 1:
-        raise ValueError("the threshold and the recall must lie between 0 and 1")
+    if not 0 < threshold < 1 or not 0 < recall <= 1:
+        raise ValueError("the threshold must lie in (0, 1), and the recall in (0, 1]")
     digest = text_digest(F.coalesce(F.col("embedding").cast("string"), F.lit("")))
     rows = embeddings.select(
         F.col("vec_id").alias("id"), digest.alias("digest"), F.col("embedding").alias("payload")
     )
-    similarity = fit_quantiser(_sample(rows, max_sample), rows.count(), threshold, recall)
+    similarity = fit_quantiser(_sample(rows, max_sample), rows.count(), threshold, recall, shape)
     return link_rows(rows, similarity, tiling).select(
         F.col("id").alias("vec_id"),
         "n_links",

@@ -123,9 +123,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select("doc_id", held_out, "score", predicted)
 
 
-def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's component and links under a cosine of 0.9."""
-    return deduplicate_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+def near_duplicate_vectors(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Each vector's component and links under a cosine of 0.9. An exact search misses no link."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return deduplicate_embeddings(embeddings, recall=1 if exact else 0.98)
 
 
 def formatted_chats(

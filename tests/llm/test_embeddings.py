@@ -7,7 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.llm.embeddings import Vectors, deduplicate_embeddings, fit_quantiser, learn_rotation
+from linernotes.llm.embeddings import (
+    IndexShape,
+    Vectors,
+    deduplicate_embeddings,
+    fit_quantiser,
+    learn_rotation,
+)
 from linernotes.llm.links import Tiling, link_rows
 from linernotes.llm.queries import near_duplicate_vectors
 from tests.llm.support import by_id, link_classes
@@ -81,6 +87,31 @@ def test_a_group_that_spans_many_tiles(spark, no_broadcast):
     assert [row[1:3] for row in rows] == link_classes(len(vectors), lambda i, j: linked[i, j])
 
 
+def test_a_recall_of_one_misses_no_link(spark):
+    random = np.random.default_rng(9)
+    base = unit(random.normal(size=(300, 48)))
+    vectors = np.vstack([base, neighbours(base, random.uniform(0.899, 0.901, (300, 1)), random)])
+    rows = deduplicate(spark, vectors, recall=1, tiling=Tiling(screened_nodes=100, block_nodes=64))
+    linked = vectors @ vectors.T >= 0.9
+    assert [row[1:3] for row in rows] == link_classes(len(vectors), lambda i, j: linked[i, j])
+
+
+def test_a_pair_right_at_the_threshold_links(spark):
+    # The second vector has a length of 10, so its cosine with the first is 9 / 10.
+    vectors = np.array([[1, 0, 0, 0], [9, 3, 3, 1], [9, -3, -3, -1.000001]])
+    rows = deduplicate(spark, vectors, recall=1)
+    assert [row[1:3] for row in rows] == [(1, 0), (1, 0), (0, 2)]
+
+
+def test_a_smaller_index_keeps_the_recall(spark):
+    random = np.random.default_rng(10)
+    base = unit(random.normal(size=(400, 64)))
+    vectors = np.vstack([base, neighbours(base, 0.901, random)])
+    shape = IndexShape(components=32, tables=4, head_bits=8)
+    assert fit_quantiser(vectors, len(vectors), shape=shape).tables == 4
+    assert sum(row.n_links for row in deduplicate(spark, vectors, shape=shape)) >= 0.95 * 800
+
+
 def test_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     random = np.random.default_rng(7)
     points = random.normal(size=(2000, 16)) * np.geomspace(1, 0.05, 16)
