@@ -13,18 +13,18 @@ a question template, they are moved to where the pieces are rarest.
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
-from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.columns import text_digest, unused_name, whole_text
-from linernotes.llm.tasks import map_texts, store
-from linernotes.llm.words import ngram_hashes, plain_words
+from linernotes.llm.phrase_routes import anchor_table, search_blocks
+from linernotes.llm.tasks import map_texts, store, text_runs
+from linernotes.llm.words import Words, ngram_hashes, plain_words
 from linernotes.operators.joins import balanced_join
 from linernotes.sources.scratch import release
 
@@ -54,25 +54,24 @@ def find_contamination(
     ``min_words`` or an empty benchmark. Repeated documents all stay, and a column that is already
     named ``output`` is replaced.
 
-    A benchmark of up to ``block_bytes`` is broadcast and nothing is shuffled. A larger one is
-    searched block by block, and the hits of all blocks are joined to the documents.
+    A benchmark of up to ``block_bytes`` is broadcast and nothing is shuffled. A larger one stays on
+    the executors in blocks of about that size, and a text goes only to the blocks of which it holds
+    a piece. The corpus is then read equally often however many blocks there are.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     items = store(items.distinct())
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
-
-    def search(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = PieceIndex(own.toArrow(), error_rate, min_words)
-        index = documents.sparkSession.sparkContext.broadcast(index)
-        return map_texts(F.col("text"), lambda texts: index.value.search(texts), _MATCHES)
-
     if blocks == 1:
-        found = documents.withColumn(output, F.sort_array(search(0)))
+        index = PieceIndex(items.toArrow(), error_rate, min_words)
+        index = documents.sparkSession.sparkContext.broadcast(index)
+        matches = map_texts(F.col("text"), lambda texts: index.value.search(texts), _MATCHES)
+        found = documents.withColumn(output, F.sort_array(matches))
     else:
-        found = _with_hits_of_all(documents, map(search, range(blocks)), output)
+        divided = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+        hits = _hits_in_blocks(documents, divided, error_rate, min_words, 4 * block_bytes)
+        found = _with_hits(documents, hits, output)
     release(items)
     return found
 
@@ -103,12 +102,10 @@ class PieceIndex:
         self._vocabulary = words.dictionary
         self._ids = items["item_id"].to_pylist()
         self._patterns = [words.codes[start:end] for start, end in pairwise(words.offsets)]
-        self._budgets = [math.floor(round(error_rate * len(one), 9)) for one in self._patterns]
-        by_length, expected = defaultdict(list), _expected_hits(words.codes)
-        for item, (first, last) in enumerate(pairwise(words.offsets)):
-            if last - first >= max(min_words, 1):
-                for start, end in pairwise(_cuts(expected[:, first:last], self._budgets[item] + 1)):
-                    by_length[end - start].append((item, start))
+        self._budgets = [_budget(len(one), error_rate) for one in self._patterns]
+        by_length = defaultdict(list)
+        for item, start, length in _pieces_of(words, error_rate, min_words):
+            by_length[length].append((item, start))
 
         self._pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for length, hashes in enumerate(ngram_hashes(words.codes, max(by_length, default=0)), 1):
@@ -174,6 +171,19 @@ def closest_passage(
     return best
 
 
+def _budget(words: int, error_rate: float) -> int:
+    return math.floor(round(error_rate * words, 9))
+
+
+def _pieces_of(words: Words, error_rate: float, min_words: int) -> Iterator[tuple[int, int, int]]:
+    """``(item, start, length)`` for the pieces of every item that has enough words."""
+    expected = _expected_hits(words.codes)
+    for item, (first, last) in enumerate(pairwise(words.offsets.tolist())):
+        if last - first >= max(min_words, 1):
+            cuts = _cuts(expected[:, first:last], _budget(last - first, error_rate) + 1)
+            yield from ((item, start, end - start) for start, end in pairwise(cuts))
+
+
 def _expected_hits(symbols: np.ndarray) -> np.ndarray:
     """For each length from 1 and each start, how often that piece is to be expected elsewhere.
 
@@ -215,12 +225,31 @@ def _merged_windows(starts: set[int], before: int, after: int) -> Iterator[tuple
     yield max(first - before, 0), last + after
 
 
-def _with_hits_of_all(documents: DataFrame, searches: Iterable[Column], output: str) -> DataFrame:
-    key = unused_name(documents, "digest")
-    keyed = documents.drop(output).withColumn(key, text_digest(whole_text()))
-    passes = [store(keyed.select(key, F.explode(search).alias("match"))) for search in searches]
-    hits = reduce(DataFrame.union, passes).distinct().groupBy(key)
-    hits = store(hits.agg(F.sort_array(F.collect_list("match")).alias(output)))
-    release(*passes)
-    joined = balanced_join(keyed, hits, [key], "left").drop(key)
+def _hits_in_blocks(
+    documents: DataFrame, items: DataFrame, error_rate: float, min_words: int, lane_bytes: int
+) -> DataFrame:
+    """Store the digest and the sorted matches of each distinct text that has any."""
+
+    def anchors_of(block: pa.Table) -> pa.Table:
+        words = plain_words(block["text"].combine_chunks())
+        pieces = np.array([*_pieces_of(words, error_rate, min_words)], np.int64)
+        item, start, length = pieces.reshape(-1, 3).T
+        return anchor_table(words, words.offsets[item] + start, length)
+
+    def search(block: pa.Table, texts: pa.Array) -> pa.Array:
+        index = PieceIndex(block, error_rate, min_words)
+        return pa.concat_arrays([index.search(texts[run]) for run in text_runs(texts)])
+
+    texts = documents.select(text_digest(whole_text()).alias("digest"), whole_text().alias("text"))
+    results = search_blocks(texts, items, anchors_of, search, _MATCHES, lane_bytes)
+    by_text = results.where(F.size("found") > 0).groupBy("digest")
+    hits = store(by_text.agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found")))
+    release(results)
+    return hits
+
+
+def _with_hits(documents: DataFrame, hits: DataFrame, output: str) -> DataFrame:
+    key = unused_name(documents.withColumn(output, F.lit(None)), "digest")
+    keyed = documents.withColumn(key, text_digest(whole_text())).drop(output)
+    joined = balanced_join(keyed, hits.toDF(key, output), [key], "left").drop(key)
     return joined.withColumn(output, F.coalesce(output, F.array()))

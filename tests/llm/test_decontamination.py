@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linernotes.llm import decontamination
+from linernotes.llm import decontamination, phrase_routes
 from linernotes.llm.decontamination import closest_passage, decontaminate, find_contamination
 from linernotes.llm.queries import contamination_report
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_text
@@ -74,6 +74,43 @@ def test_a_shared_opening_is_no_reason_to_compare(monkeypatch):
         assert [(one["item_id"], one["distance"]) for one in found] == [(number, 4)]
 
 
+def test_more_blocks_do_not_read_the_corpus_more_often(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [made_up_text(seed, 30) for seed in range(100)]
+    benchmark = spark.createDataFrame([*enumerate(items)], ITEMS)
+    plain = documents(spark, [*items[:5], *(made_up_text(seed, 50) for seed in range(100, 140))])
+    found = find_contamination(plain.mapInArrow(counted, plain.schema), benchmark, block_bytes=500)
+    assert [[one.item_id for one in row.matches] for row in by_id(found)] == [
+        [at] * (at < 5) for at in range(45)
+    ]
+    assert reads.value == 3 * 45
+
+
+def test_blocks_with_a_full_filter_long_pieces_and_odd_rows(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(phrase_routes, "FILTER_CELLS", 1)
+    items = [made_up_text(seed, 40) for seed in range(60)]
+    benchmark = spark.createDataFrame([*enumerate(items), (None, items[0]), (70, None)], ITEMS)
+    leaks = [items[0], items[0], f"so {items[1]}", items[2].rsplit(" ", 1)[0]]
+    found = find_contamination(documents(spark, [*leaks, *ODD_TEXTS]), benchmark, 0, 100)
+    assert [[one.item_id for one in row.matches] for row in by_id(found)] == [
+        [None, 0],
+        [None, 0],
+        [1],
+        *[[]] * (1 + len(ODD_TEXTS)),
+    ]
+
+
+def test_blocks_without_pieces_match_nothing(spark):
+    benchmark = spark.createDataFrame([(1, None), (2, "?!")], ITEMS)
+    assert decontaminate(documents(spark, ["a", None]), benchmark, block_bytes=4).count() == 2
+
+
 def test_a_very_short_item_is_reported_but_drops_nothing(spark):
     frame = documents(spark, ["Yes, it is.", "yes", "No."])
     benchmark = spark.createDataFrame([(1, "Yes.")], ITEMS)
