@@ -5,7 +5,8 @@
 2. Tasks screen the pairs of each bucket by the heads of their codes alone, so an entry stays small
    however many tables there are. A large bucket is cut into tiles.
 3. Nodes are dealt into bounded *blocks*, similar ones together. Screening reports only in which
-   blocks a node has partners left, and the node's payload travels once to each of those.
+   blocks a node has partners left, and the node's payload travels once to each of those. A Bloom
+   filter holds the payloads without partners back from the shuffle.
 4. Tasks verify the pairs between two blocks exactly. They report how many links each node has, and
    a spanning forest, from which the classes follow as connected components.
 """
@@ -24,7 +25,7 @@ from linernotes.llm.tasks import map_batches, store
 from linernotes.llm.vectors import expand, hash_rows, runs
 from linernotes.llm.words import Utf8
 from linernotes.operators.graphs import connected_components
-from linernotes.operators.joins import balanced_join, never_broadcast
+from linernotes.operators.joins import balanced_join, never_broadcast, sieve
 from linernotes.session import shuffle_partitions
 from linernotes.sources.scratch import release
 
@@ -91,13 +92,14 @@ def link_rows(rows: DataFrame, similarity: Similarity, tiling: Tiling = Tiling()
         .withColumn("node", F.monotonically_increasing_id())
     )
     partners = _screen_buckets(nodes, similarity, tiling)
-    payloads = rows.select("digest", "payload").dropDuplicates(["digest"])
-    wanted = partners.join(nodes, "node").withColumns(
-        {"digest": F.col("leader.digest"), "code": _code_head(similarity)}
+    wanted = store(
+        partners.join(nodes, "node")
+        .withColumns({"digest": F.col("leader.digest"), "code": _code_head(similarity)})
+        .drop("identity", "leader")
     )
-    verified = store(_verify_blocks(payloads.join(wanted, "digest"), similarity))
+    verified = store(_verify_blocks(_with_payloads(wanted, rows), similarity))
     classes = store(_classes(nodes, verified))
-    release(nodes, partners, verified)
+    release(nodes, partners, wanted, verified)
 
     leader = F.coalesce("leader", row_key)
     members = sketched.select("id", "digest", F.coalesce("identity", F.lit(b"")).alias("identity"))
@@ -183,6 +185,12 @@ def _screen_buckets(nodes: DataFrame, similarity: Similarity, tiling: Tiling) ->
     return partners
 
 
+def _with_payloads(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """The wanted nodes, each with the payload of its ``digest``."""
+    likely = sieve(rows.select("digest", "payload"), wanted, ["digest"])
+    return likely.dropDuplicates(["digest"]).join(wanted, "digest")
+
+
 def _verify_blocks(partners: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, neighbour, links)``: per tile, a node's links and the root of its tree there."""
 
