@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.expressions import struct_of
 from linernotes.operators.joins import balanced_join, repeated_join
 from linernotes.operators.membership import NeighbourGraph
+from linernotes.operators.revisions import RevisedTable
 from linernotes.sources.scratch import materialize, release
 
 DAMPING = 0.85
@@ -119,38 +120,29 @@ def core_numbers(graph: NeighbourGraph) -> DataFrame:
     have an estimate of at least k, until none moves (Montresor, De Pellegrini and Miorandi,
     "Distributed k-core decomposition"). Each node keeps a tally of its neighbours' estimates, of
     which m edges allow fewer than sqrt(4 m) different ones. Only a node that moves tells its
-    neighbours, and only they are computed again.
+    neighbours, and only they are computed and stored again.
     """
     no_tally = F.create_map().cast("map<long,long>")
-    estimates = materialize(
-        graph.degrees().withColumns(
-            {"core": F.col("degree"), "told": F.lit(0).cast("long"), "tally": no_tally}
-        )
-    )
+    start = {"core": F.col("degree"), "told": F.lit(0).cast("long"), "tally": no_tally}
+    estimates = RevisedTable(graph.degrees().withColumns(start), "node")
     corrections = F.array(
         struct_of(estimate=F.col("core"), votes=F.lit(1)),
         struct_of(estimate=F.col("told"), votes=F.lit(-1)),
     )
-    heard = F.col("news").isNotNull()
     tally = F.map_zip_with(
         "tally", "news", lambda _, votes, change: F.zeroifnull(votes) + F.zeroifnull(change)
     )
-    tally = F.when(heard, F.map_filter(tally, lambda _, votes: votes > 0)).otherwise(F.col("tally"))
-    core = F.when(heard, _h_index(F.col("tally"))).otherwise(F.col("core"))
+    heard = {"told": F.col("core"), "tally": F.map_filter(tally, lambda _, votes: votes > 0)}
+    core = _h_index(F.col("tally"))
     with graph.neighbour_sums(by=["estimate"]) as neighbour_sums:
-        while not (moved := estimates.where("core <> told")).isEmpty():
+        while not (moved := estimates.last_revision().where("core <> told")).isEmpty():
             sent = moved.select("node", F.inline(corrections)).where("estimate > 0")
             news = neighbour_sums(sent).groupBy("node")
             news = news.agg(F.map_from_entries(F.collect_list(F.struct("estimate", "votes"))))
             news = materialize(news.toDF("node", "news"))
-            lowered = (
-                estimates.join(news, "node", "left")
-                .withColumns({"told": F.col("core"), "tally": tally})
-                .withColumn("core", core)
-            )
-            spent, estimates = estimates, materialize(lowered.drop("news"))
-            release(spent, news)
-    return estimates.select("node", "degree", "core")
+            estimates.revise(news, lambda rows: rows.withColumns(heard).withColumn("core", core))
+            release(news)
+    return estimates.current().select("node", "degree", "core")
 
 
 def _h_index(tally: Column) -> Column:

@@ -68,6 +68,14 @@ def test_overlapping_crowds_count_each_neighbour_once(spark):
     assert_rows(graphs.core_numbers(crowded), expected_cores(graph))
 
 
+def test_cores_whose_state_is_too_large_to_rewrite(spark, no_broadcast):
+    credits = [(0, band) for band in range(5)] + [(1, 4), (1, 5), (1, 6)]
+    credits += [(link, link + end) for link in range(6, 10) for end in (0, 1)]
+    members = spark.createDataFrame(credits, "group long, member long")
+    cores = graphs.core_numbers(NeighbourGraph(Membership(members)))
+    assert_rows(cores, expected_cores(partner_graph(credits)))
+
+
 def test_a_huge_group_is_not_turned_into_pairs(spark):
     members = spark.range(200_000).select(F.lit(1).alias("group"), F.col("id").alias("member"))
     degrees = NeighbourGraph(Membership(members)).degrees()
