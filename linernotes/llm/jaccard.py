@@ -21,6 +21,7 @@ from linernotes.llm.links import SKETCH, Tiling, link_rows
 from linernotes.llm.tasks import map_texts, store
 from linernotes.llm.vectors import distinct, expand, offsets_of
 from linernotes.llm.words import ngram_hashes, written_words
+from linernotes.operators.joins import sift
 
 HASHES = 160
 HASHES_PER_LOOK = 16
@@ -153,9 +154,19 @@ def jaccard_join(
 def drop_near_duplicates(
     documents: DataFrame, similarity: ShingleJaccard = ShingleJaccard()
 ) -> DataFrame:
-    """One unchanged row for each class of ``jaccard_join``, even if the kept row is repeated."""
+    """One unchanged row for each class of ``jaccard_join``, even if the kept row is repeated.
+
+    Only the rows that a Bloom filter takes for dropped or repeated ones are shuffled.
+    """
     key = unused_name(documents, "key")
-    classes = jaccard_join(documents, similarity)
-    kept = store(classes.where("kept").select(F.struct("doc_id", "digest").alias(key)))
+    surplus = store(
+        jaccard_join(documents, similarity)
+        .groupBy(F.struct("doc_id", "digest").alias(key), "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+    )
     keyed = documents.withColumn(key, F.struct("doc_id", text_digest(whole_text()).alias("digest")))
-    return keyed.dropDuplicates([key]).join(kept.distinct(), key, "left_semi").drop(key)
+    suspects, others = sift(keyed, surplus, [key])
+    dropped = surplus.where(~F.col("kept")).select(key)
+    cleared = suspects.dropDuplicates([key]).join(dropped, key, "left_anti")
+    return others.drop(key).union(cleared.drop(key))
