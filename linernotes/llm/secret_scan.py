@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,43 +134,55 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     A window's entropy is ``log2(window) - mass / window``, where the mass is the sum of
     ``c * log2(c)`` over its character counts. Each step changes two counts and their two terms.
+    The counts are bit fields of a few longs, and the window starts out full of a filler symbol.
     A long candidate is read in overlapping stretches, until a window has a mass of 0. None of the
     later windows could have less.
     """
-    terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 2)])
-
-    def recount(state: Column, symbol: Column, change: int) -> Column:
-        count = state["counts"][symbol]
-        return struct_of(
+    terms = [count * math.log2(max(count, 1)) for count in range(window + 1)]
+    gains = F.lit([more - less for less, more in pairwise(terms)])
+    heaviest = F.lit(terms[window])
+    # A symbol's field is known by its first bit, counted through all longs. The filler's is bit 0.
+    width = window.bit_length()
+    homes = [divmod(symbol, 63 // width) for symbol in range(len(alphabet) + 1)]
+    fields = F.lit([64 * long + width * slot for long, slot in homes])
+    fillers = F.lit([window] + [0] * homes[-1][0]).cast("array<long>")
+
+    # Shifting a long takes the distance modulo 64.
+    def count_in(counts: Column, field: Column) -> Column:
+        from_field = F.call_function("shiftright", counts[F.shiftright(field, 6)], field)
+        return from_field.bitwiseAND((1 << width) - 1)
+
+    def one_in(long: Column, field: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), field)
+        return F.when(F.shiftright(field, 6) == long, one).otherwise(0)
+
+    def move(state: Column, entering: Column, leaving: Column, whole: Column) -> Column:
+        counts, mass = state["counts"], state["mass"]
+        moved = struct_of(
             counts=F.transform(
-                state["counts"], lambda old, at: F.when(at == symbol, old + change).otherwise(old)
+                counts, lambda old, long: old - one_in(long, leaving) + one_in(long, entering)
             ),
-            mass=state["mass"] + terms[count + change] - terms[count],
-            lowest=state["lowest"],
+            mass=mass + gains[count_in(counts, entering)] - gains[count_in(counts, leaving) - 1],
+            lowest=F.when(whole & (mass < state["lowest"]), mass).otherwise(state["lowest"]),
         )
+        return F.when(entering == leaving, state).otherwise(moved)
 
     def slide(symbols: Column) -> Column:
-        def step(state: Column, at: Column) -> Column:
-            def close_window(full: Column) -> Column:
-                noted = full.withField("lowest", F.least(full["lowest"], full["mass"]))
-                return recount(noted, symbols[at - window + 1], -1)
-
-            return let(
-                recount(state, symbols[at], 1),
-                lambda grown: F.when(at < window - 1, grown).otherwise(close_window(grown)),
-            )
-
-        empty = struct_of(
-            counts=F.array_repeat(F.lit(0), len(alphabet)), mass=F.lit(0.0), lowest=terms[window]
+        behind = F.slice(F.concat(F.array_repeat(F.lit(0), window), symbols), 1, F.size(symbols))
+        return F.aggregate(
+            F.zip_with(symbols, behind, lambda new, old: struct_of(new=new, old=old)),
+            struct_of(counts=fillers, mass=heaviest, lowest=heaviest),
+            lambda state, step: move(state, step["new"], step["old"], whole=step["old"] > 0),
+            lambda state: F.least(state["lowest"], state["mass"]),
         )
-        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["lowest"]
 
     def add_stretch(lowest: Column, text: Column) -> Column:
-        symbols = F.transform(F.split(text, ""), lambda one: F.position(one, F.lit(alphabet)) - 1)
+        characters = F.split(text, "")
+        symbols = F.transform(characters, lambda one: fields[F.position(one, F.lit(alphabet))])
         return F.when(lowest < 1e-9, lowest).otherwise(F.least(lowest, let(symbols, slide)))
 
     stretch = F.lit(f"(?s)(?=(.{{{window},{_STRETCH + window - 1}}})).{{1,{_STRETCH}}}")
-    lowest = F.aggregate(F.regexp_extract_all(candidate, stretch), terms[window], add_stretch)
+    lowest = F.aggregate(F.regexp_extract_all(candidate, stretch), heaviest, add_stretch)
     return F.round(math.log2(window) - lowest / window, 6)
 
 

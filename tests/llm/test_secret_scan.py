@@ -13,7 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.llm.queries import secret_report
-from linernotes.llm.secret_scan import CHARACTER_CLASSES, find_secrets, redact, scan_secrets
+from linernotes.llm.secret_scan import (
+    CHARACTER_CLASSES,
+    find_secrets,
+    peak_entropy,
+    redact,
+    scan_secrets,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_text
 from tests.support.frames import plan_of
 
@@ -69,6 +75,18 @@ def test_sliding_entropy_equals_that_of_each_window(spark, characters):
     assert 0 < sum(map(len, found)) < len(texts)
 
 
+@pytest.mark.parametrize("symbols, width", [(1, 1), (2, 7), (30, 31), (94, 32), (200, 127)])
+def test_full_counts_do_not_spill_into_their_neighbours(spark, symbols, width):
+    choose, alphabet = random.Random(5), "".join(map(chr, range(0x100, 0x100 + symbols)))
+    texts = [one * 2 * width for one in alphabet]
+    for _ in range(20):
+        runs = (choose.choice(alphabet) * choose.randint(1, 2 * width) for _ in range(20))
+        texts.append("".join(runs) + alphabet[-1] * width)
+    peaks = [max(entropy(t[at : at + width]) for at in range(len(t) - width + 1)) for t in texts]
+    found = documents(spark, texts).select("doc_id", peak_entropy(F.col("text"), alphabet, width))
+    assert [row[1] for row in by_id(found)] == pytest.approx(peaks, abs=1e-6)
+
+
 def test_a_window_finds_a_key_inside_padding(spark):
     [[found]] = findings(spark, [f"é {'x' * 500}{RANDOM_KEY}{'x' * 500}"])
     assert (found.kind, found.character_class, found.start) == ("entropy", "base64", 2)
