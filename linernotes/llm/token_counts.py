@@ -1,8 +1,8 @@
 """Token counts behind a cache that is keyed by content and tokenizer version.
 
-Only digests are joined to the cache. Texts are read a second time for the misses alone, each
-distinct miss is encoded once, and its count is appended, so a corpus that has mostly been counted
-before costs little more than hashing it.
+Only digests are joined to the cache, which is read once and narrowed to them before any shuffle.
+Texts are read a second time for the misses alone, each distinct miss is encoded once, and its count
+is appended, so a corpus that has mostly been counted before costs little more than hashing it.
 """
 
 import hashlib
@@ -24,10 +24,10 @@ from linernotes.llm.columns import text_digest, whole_text
 from linernotes.llm.tasks import map_texts, store
 from linernotes.llm.vectors import offsets_of, runs
 from linernotes.llm.words import Utf8
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, sieve
 from linernotes.operators.rows import empty_table
 from linernotes.sources.filesystem import SharedPath
-from linernotes.sources.scratch import release
+from linernotes.sources.scratch import release, scan_together
 
 _ENTRY = "digest binary, n_tokens long"
 _REMEMBERED_WORDS = 600_000
@@ -95,18 +95,20 @@ def count_tokens(
         texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
     )
 
-    misses = store(hashed.select("digest").distinct().join(cache.entries(), "digest", "left_anti"))
+    entries = sieve(cache.entries(), hashed, ["digest"])
+    known = store(entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
+    misses = store(hashed.select("digest").distinct().join(known, "digest", "left_anti"))
     if not misses.isEmpty():
         shared = spark.sparkContext.broadcast(tokenizer)
         n_tokens = map_texts(F.col("text"), lambda run: _counter(shared.value)(run), "long")
-        # Copies collapse before the shuffle. If the misses are few, Spark filters by them first.
-        different = texts.drop("doc_id").dropDuplicates(["digest"])
+        # Hits are held back, and copies collapse, before the texts are shuffled.
+        different = sieve(texts.drop("doc_id"), misses, ["digest"]).dropDuplicates(["digest"])
         missing = different.join(misses, "digest", "left_semi")
-        cache.append(missing.select("digest", n_tokens.alias("n_tokens")))
+        encoded = store(missing.select("digest", n_tokens.alias("n_tokens")))
+        cache.append(encoded)
+        known = scan_together([known, encoded])
     release(misses)
-
-    counted = balanced_join(hashed, cache.entries().dropDuplicates(["digest"]), ["digest"])
-    return counted.select("doc_id", "n_bytes", "n_tokens")
+    return balanced_join(hashed, known, ["digest"]).select("doc_id", "n_bytes", "n_tokens")
 
 
 @lru_cache(maxsize=1)
