@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from linernotes.functions.expressions import let, struct_of
 from linernotes.llm.arrays import CHUNK, chunks, running_totals, span, substrings
 from linernotes.llm.columns import whole_text
+from linernotes.operators.joins import balanced_join, narrow_to
+from linernotes.operators.numbering import repeat_numbered
+from linernotes.sources.scratch import materialize, materialize_counted
+
+CROWD = 4 * CHUNK
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,9 @@ def format_chats(
 
     A long conversation is rendered by many tasks, ``CHUNK`` turn numbers each, and only their
     finished parts meet. If it should not end up in one row at all, set ``turns_per_row``: each such
-    range of turn numbers then is a transcript of its own, numbered by a ``segment`` column.
+    range of turn numbers then is a transcript of its own, numbered by a ``segment`` column. Where
+    ties or nulls put over ``CROWD`` rows on ``CHUNK`` turn numbers, the numbers cannot divide the
+    conversation, so its turns are first numbered anew from 0, in the same order.
     """
     role, body = whole_text("role"), template.escape(whole_text())
     trained = F.when(role == trained_role, F.array(span(F.lit(0), F.length(body))))
@@ -79,20 +86,21 @@ def format_chats(
         turn.alias("turn"),
         _part(role, role, body, trained.otherwise(F.array())).alias("part"),
     )
-    keys = ["conv_id"]
+    parts, keys = _renumber_crowded(parts), ["conv_id"]
     if turns_per_row:
         parts = parts.withColumn("segment", F.floor(turn / turns_per_row))
         keys.append("segment")
 
     ordered = F.sort_array(F.collect_list(F.struct(turn.isNull(), "turn", "part")))["part"]
     rendered = _join(_merge_same_role(ordered, template), template).alias("part")
-    late = (
-        parts.where(turn >= CHUNK)
+    direct = turn.isNull() | turn.between(0, CHUNK - 1)
+    chunked = (
+        parts.where(~direct)
         .groupBy(*keys, F.floor(turn / CHUNK))
         .agg(F.min("turn").alias("turn"), rendered)
         .select(*parts.columns)
     )
-    whole = parts.where(turn.isNull() | (turn < CHUNK)).union(late).groupBy(*keys).agg(rendered)
+    whole = parts.where(direct).union(chunked).groupBy(*keys).agg(rendered)
     header = template.header(F.col("part.first_role"))
     return whole.select(
         *keys,
@@ -143,6 +151,28 @@ def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
     )
 
 
+def _renumber_crowded(parts: DataFrame) -> DataFrame:
+    """Give each turn of a crowded conversation its place, from a sort that many tasks share.
+
+    Equal rows are counted before the sort and repeated after it. The id is joined as a struct, in
+    which a null equals a null.
+    """
+    chat, turn = F.struct("conv_id").alias("chat"), F.col("turn")
+    keyed = parts.select(chat, *parts.columns)
+    crowds = parts.groupBy("conv_id", F.floor(turn / CHUNK)).count().where(F.col("count") > CROWD)
+    crowded, found = materialize_counted(crowds.select(chat).distinct())
+    if not found:
+        return parts
+    copies = materialize(narrow_to(keyed, crowded, ["chat"]).groupBy(*keyed.columns).count())
+    in_order = copies.orderBy("conv_id", turn.asc_nulls_last(), "part")
+    numbered = materialize(repeat_numbered(in_order, "count", "number"))
+    starts = materialize(numbered.groupBy("chat").agg(F.min("number").alias("start")))
+    place = F.col("number") - F.col("start")
+    placed = balanced_join(numbered, starts, ["chat"]).withColumn("turn", place)
+    others = balanced_join(keyed, crowded, ["chat"], "left_anti")
+    return others.select(*parts.columns).union(placed.select(*parts.columns))
+
+
 def _merge_same_role(parts: Column, template: Template) -> Column:
     """Fold adjacent parts of one role into one. ``_join`` closes the seams between chunks."""
 

@@ -68,6 +68,32 @@ def test_a_conversation_can_be_kept_in_bounded_rows(spark):
     assert [text for _, texts in rows for text in texts] == [*map(str, range(500))]
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_crowds_of_null_tied_and_repeated_turns_stay_in_order_and_in_bounded_rows(request, session):
+    def said(count):
+        return [(["user", "assistant"][at % 2], f"line {at % 700}") for at in range(count)]
+
+    crowded = {
+        None: [(None, *turn) for turn in said(900)] + [(-4, "user", "first")],
+        1: [(at % 3, *turn) for at, turn in enumerate(said(1500))] + [(None, "user", "last")],
+        2: [(5, "assistant", "again")] * 650,
+    }
+    plain = {3: [(-at, *turn) for at, turn in enumerate(said(600))], 4: [(0, "user", "alone")] * 2}
+    rows = [(chat, *turn) for chat, turns in (crowded | plain).items() for turn in turns]
+    random.Random(5).shuffle(rows)
+    frame = request.getfixturevalue(session).createDataFrame(rows, TURNS)
+    segments = format_chats(frame, turns_per_row=200)
+    assert not re.search("EvalPython|InArrow|InPandas", plan_of(segments))
+    read = segments.select("segment", "conv_id", read_turns(F.col("formatted"))).collect()
+    for chat, turns in (crowded | plain).items():
+        own = sorted((row for row in read if row[1] == chat), key=lambda row: row[0])
+        expected = sorted(turns, key=lambda turn: (turn[0] is None, turn[0] or 0, *turn[1:]))
+        assert [tuple(turn) for row in own for turn in row[2]] == [turn[1:] for turn in expected]
+        assert max(len(row[2]) for row in own) <= 200
+        if chat in crowded:
+            assert [row[0] for row in own] == [*range(len(own))]
+
+
 def test_sample_corpus_is_formatted_natively(spark, corpus_dir, corpus_database):
     chats = formatted_chats(spark, corpus_dir)
     assert not re.search("Python|Arrow", plan_of(chats))
