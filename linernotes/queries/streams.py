@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.schemas import INPUT_TABLES
 from linernotes.sources.scratch import new_folder
-from linernotes.sources.tables import read_optional_table, read_table, table_path
+from linernotes.sources.tables import files_version, read_optional_table, read_table, table_path
 from linernotes.streaming import catalog, crawl
 from linernotes.streaming.job import read_stream
 
@@ -16,12 +16,11 @@ def stream_track_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The tracks of unfinished albums, extracted as their pages land."""
-    return catalog.track_ingest(
-        _landing(spark, data_dir, "responses"),
-        read_table(spark, data_dir, "album_rows"),
-        read_optional_table(spark, data_dir, "track_rows"),
-        _root(spark, output),
-    ).run(interval)
+    responses = _landing(spark, data_dir, "responses")
+    albums = read_table(spark, data_dir, "album_rows")
+    tracks = read_optional_table(spark, data_dir, "track_rows")
+    root, version = _root(spark, output), files_version(albums, tracks) if output else None
+    return catalog.track_ingest(responses, albums, tracks, root, version).run(interval)
 
 
 def stream_band_upsert(

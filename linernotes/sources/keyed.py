@@ -1,12 +1,16 @@
-"""A scratch table from which the rows of a few keys can be fetched without reading the rest."""
+"""A table from which the rows of a few keys can be fetched without reading the rest."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linernotes.operators.joins import narrow_to
 from linernotes.sources.scratch import materialize, materialize_counted, release
+from linernotes.sources.store import TableStore
 
 ROWS_PER_PARTITION = 50_000
 # The driver lists every folder once, so beyond this many the partitions grow instead.
@@ -18,7 +22,7 @@ _PARTITION = "key_partition"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows in the shared folder, in one sub-folder for each remainder of their key's hash."""
+    """Stored rows, in one sub-folder for each remainder of their key's hash."""
 
     rows: DataFrame
     key: str
@@ -29,12 +33,31 @@ class KeyedTable:
         cls, frame: DataFrame, key: str, rows_per_partition: int = ROWS_PER_PARTITION
     ) -> "KeyedTable":
         """Compute and divide ``frame``. The partition of a hot key is written by several tasks."""
-        counted, count = materialize_counted(frame)
-        partitions = min(max(count // rows_per_partition, MIN_PARTITIONS), MAX_PARTITIONS)
-        divided = counted.withColumn(_PARTITION, _partition_of(key, partitions))
-        stored = materialize(divided.hint("rebalance", _PARTITION), partition_by=_PARTITION)
-        release(counted)
-        return cls(stored, key, partitions)
+        with _divided(frame, key, rows_per_partition) as (rows, partitions):
+            return cls(materialize(rows, partition_by=_PARTITION), key, partitions)
+
+    @classmethod
+    def keep(
+        cls,
+        spark: SparkSession,
+        root: str,
+        version: str,
+        compute: Callable[[], DataFrame],
+        key: str,
+        rows_per_partition: int = ROWS_PER_PARTITION,
+    ) -> "KeyedTable":
+        """The table published under ``root``, computed anew unless it has this ``version``."""
+        kept, wanted = TableStore(spark, root, {}).current(), {"version": version, "key": key}
+        if kept.notes.get("made_for") != wanted:
+            with (
+                _divided(compute(), key, rows_per_partition) as (rows, partitions),
+                TableStore(spark, root, {"rows": rows.schema}).publish() as kept,
+            ):
+                kept.replace("rows", rows, partition_by=_PARTITION)
+                layout = {"partitions": partitions, "schema": rows.schema.jsonValue()}
+                kept.notes = {"made_for": wanted, **layout}
+        reader = spark.read.schema(StructType.fromJson(kept.notes["schema"]))
+        return cls(reader.parquet(*kept.paths("rows")), key, kept.notes["partitions"])
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``keys``. Only the partitions of those keys are read."""
@@ -45,5 +68,15 @@ class KeyedTable:
         return narrow_to(self.rows.where(listed).drop(_PARTITION), wanted, [self.key])
 
 
+@contextmanager
+def _divided(frame: DataFrame, key: str, rows_each: int) -> Iterator[tuple[DataFrame, int]]:
+    """Yield the rows with their partition, to be written in the block, and the number of those."""
+    counted, count = materialize_counted(frame)
+    partitions = min(max(count // rows_each, MIN_PARTITIONS), MAX_PARTITIONS)
+    rows = counted.withColumn(_PARTITION, _partition_of(key, partitions))
+    yield rows.hint("rebalance", _PARTITION), partitions
+    release(counted)
+
+
 def _partition_of(key: str, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")

@@ -8,6 +8,7 @@ wins whatever the age of the files, because it continues the Parquet table that
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linernotes.operators.rows import empty_table
 from linernotes.schemas import INPUT_TABLES, WAREHOUSE_HISTORY, WAREHOUSE_TABLES
@@ -64,6 +65,15 @@ def read_table_in_pieces(
     ]
 
 
+def files_version(*tables: DataFrame) -> str:
+    """A digest of the names, sizes and times of the tables' files. No file is opened."""
+    files = sorted({unquote(file) for table in tables for file in table.inputFiles()})
+    if not files:
+        return "no files"
+    listing = tables[0].sparkSession.read.format("binaryFile").load(files)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def published_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The table as an extraction or a load last published it, if any has."""
     in_warehouse = name.startswith("wh_")

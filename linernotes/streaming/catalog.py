@@ -1,5 +1,7 @@
 """Streams that keep the catalogue itself current: bands, tracks and genre counts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -61,16 +63,29 @@ def band_upsert(responses: DataFrame, root: str) -> StreamJob:
 
 
 def track_ingest(
-    responses: DataFrame, albums: DataFrame, tracks: DataFrame, root: str
+    responses: DataFrame,
+    albums: DataFrame,
+    tracks: DataFrame,
+    root: str,
+    version: str | None = None,
 ) -> StreamJob:
     """Extract the tracks of the ``albums`` that have no saved ``tracks``, as their pages land.
 
     An album is stored with its whole track list, so a later attempt replaces the list at once.
     ``failed_albums`` reads the job's ledger of failures from the same rows. The unfinished albums
-    are stored once per run by the hash of their URL, and a micro-batch reads only the partitions
-    that its own URLs fall in.
+    are stored by the hash of their URL, and a micro-batch reads only the partitions that its own
+    URLs fall in.
+
+    ``version`` is any text that changes whenever ``albums`` or ``tracks`` do. Given one, the
+    unfinished albums are kept under ``root``, and a restart with the same text reads neither table.
     """
-    unfinished = KeyedTable.store(crawl.unfinished_albums(albums, tracks), "album_url")
+    spark = responses.sparkSession
+    find_unfinished = partial(crawl.unfinished_albums, albums, tracks)
+    if version is None:
+        unfinished = KeyedTable.store(find_unfinished(), "album_url")
+    else:
+        folder = f"{root}/unfinished_albums"
+        unfinished = KeyedTable.keep(spark, folder, version, find_unfinished, "album_url")
 
     def add_batch(batch: DataFrame, draft: Draft) -> None:
         waiting = materialize(unfinished.matching(batch.withColumnRenamed("url", "album_url")))
@@ -86,7 +101,7 @@ def track_ingest(
     def present(current: DataFrame) -> DataFrame:
         return extract.accepted_entries(current).select(*schemas.TRACK_ROWS.names)
 
-    store = TableStore(responses.sparkSession, root, {"albums": _ALBUMS})
+    store = TableStore(spark, root, {"albums": _ALBUMS})
     return StreamJob(responses, store, add_batch, "albums", merge, present)
 
 

@@ -1,5 +1,6 @@
 """Reads that touch only a part of a table, or share a large one evenly among connections."""
 
+import os
 import random
 import sqlite3
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from linernotes import schemas, steps
 from linernotes.operators.joins import narrow_to, sieve
 from linernotes.operators.rows import empty_table
+from linernotes.queries import streams
 from linernotes.sources.jdbc import URL_SETTING, configured_database
 from linernotes.sources.key_ranges import Selection
 from linernotes.sources.keyed import KeyedTable
@@ -52,6 +54,47 @@ def test_a_small_micro_batch_reads_only_its_own_partitions(spark, tmp_path, monk
     assert column(job.run(), "source_album_id") == [7, 8]
 
 
+def test_a_restart_reads_the_saved_extracts_only_if_their_files_changed(spark, tmp_path):
+    data, page = tmp_path / "data", pages.album_page(pages.track_row(1))
+    albums = data / "album_rows.parquet"
+
+    def list_albums(count):
+        rows = [(1, "B", n, "A", None, None, None, pages.album_url(n)) for n in range(count)]
+        write_file(albums, "album_rows", rows)
+
+    def land(album):
+        landed = [pages.response(pages.album_url(album), page)]
+        write_file(data / "responses.parquet" / f"{album}.parquet", "responses", landed)
+        tracks = streams.stream_track_ingest(spark, str(data), str(tmp_path / "output"))
+        return column(tracks, "source_album_id")
+
+    list_albums(10)
+    assert land(7) == [7]
+    before = albums.stat()
+    albums.write_bytes(bytes(before.st_size))
+    os.utime(albums, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert land(8) == [7, 8]
+    list_albums(20)
+    assert land(15) == [7, 8, 15]
+
+
+def test_a_kept_table_is_pruned_may_be_empty_and_outlives_a_stopped_rebuild(spark, tmp_path):
+    def stop():
+        raise InterruptedError
+
+    def keep(version, compute):
+        return KeyedTable.keep(spark, str(tmp_path), version, compute, "id")
+
+    assert keep("empty", lambda: spark.range(0)).matching(spark.range(5)).isEmpty()
+    rows = keep("full", lambda: spark.range(400)).rows
+    with pytest.raises(InterruptedError):
+        keep("next", stop)
+    own = rows.where("id = 7").select(F.input_file_name()).first()[0]
+    for file in set(rows.inputFiles()) - {own}:
+        Path(file.removeprefix("file://")).write_text("reading this would fail the look-up")
+    assert column(keep("full", stop).matching(spark.range(7, 8)), "id") == [7]
+
+
 def test_keyed_rows_with_a_hot_key_nulls_and_another_key_type(spark, no_broadcast):
     key = F.when(F.col("id") % 3 == 0, 5).when(F.col("id") > 20, F.col("id") % 700)
     rows = spark.range(6000).withColumn("key", key)
