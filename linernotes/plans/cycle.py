@@ -21,14 +21,9 @@ from linernotes.functions.expressions import struct_of
 from linernotes.operators.joins import flag_matches, narrow_to
 from linernotes.operators.rows import empty_text_to_null, union_all
 from linernotes.plans import crawl, extract
-from linernotes.plans.intake import Intake, unseen_attempts
+from linernotes.plans.intake import Arrivals, Intake
 from linernotes.session import run_together
-from linernotes.sources.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    scratch_scope,
-)
+from linernotes.sources.scratch import materialize, materialize_measured, scratch_scope
 from linernotes.sources.store import Draft, Snapshot, TableStore
 
 EXTRACT_OF = {site.LISTING: "bands", site.DISCOGRAPHY: "albums", site.ALBUM: "tracks"}
@@ -76,12 +71,12 @@ def advance_crawl(
     if cut_off:
         responses = responses.where(F.col("fetched_at") < F.lit(cut_off).cast("timestamp"))
     with scratch_scope():
-        unseen, count = materialize_counted(unseen_attempts(responses, base.read("attempts")))
-        if not (count or afresh or cut_off != last.until):
+        arrivals = Arrivals.since(base, responses)
+        if not (arrivals.count or afresh or cut_off != last.until):
             return base
         number, latest = last.rounds + 1, max(last.last_cut_off, cut_off or "")
         with store.publish(base) as draft:
-            this = _Round(draft, Intake(responses, unseen, draft, number, afresh), address)
+            this = _Round(draft, Intake(responses, arrivals, draft, number, afresh), address)
             saved = this.start_afresh(seeds) if afresh else last.saved_rows
             this.run()
             saved = {name: saved.get(name, 0) + added for name, added in this.added.items()}
@@ -158,7 +153,7 @@ class _Round:
                 added_rows=F.lit(self.added[name]),
             )
 
-        tried = self._intake.pages.where(F.col("new_attempts") > 0)
+        tried = self._intake.touched.where(F.col("new_attempts") > 0)
         kinds = F.array(*(of_kind(*pair) for pair in EXTRACT_OF.items())).alias("kinds")
         totals = tried.withColumn("kind", site.page_kind(F.col("url"))).agg(kinds)
         return totals.select(F.inline("kinds"))
@@ -196,7 +191,7 @@ class _Round:
         requests = materialize(narrow_to(earlier, self._intake.due, ["url"]).union(new).distinct())
         discographies = self._intake.parse(
             site.DISCOGRAPHY,
-            narrow_to(self._intake.pages, requests, ["url"]),
+            self._intake.pages(requests),
             entries=pages.discography_entries(F.col("body")),
         )
         albums = extract.listed_albums(requests, discographies)
@@ -217,9 +212,10 @@ class _Round:
         progress = extract.TrackProgress(draft.read("finished_albums"), ledger)
         albums = materialize(extract.open_albums(touched.union(new_albums), progress))
 
-        by_url = albums.groupBy(F.col("album_url").alias("url"))
-        urls = by_url.agg(F.bool_or("listed").alias("asked"))
-        wanted = materialize(self._intake.pages.join(urls, "url").where("asked OR due"))
+        requests = albums.select(F.col("album_url").alias("url"), "listed")
+        urls = requests.groupBy("url").agg(F.bool_or("listed").alias("asked"))
+        tried = self._intake.pages_including(requests)
+        wanted = materialize(tried.join(urls, "url").where("asked OR due"))
         entries = pages.track_entries(pages.track_table(F.col("body")))
         parsed = self._intake.parse(site.ALBUM, wanted, entries=entries)
         outcomes = union_all([parsed, wanted.where(F.isnull("attempt"))]).select(
@@ -247,7 +243,7 @@ class _Round:
         Listings and discographies are needed until they land, and albums until they have tracks.
         """
         draft, kind = self._draft, F.col("kind")
-        listings = crawl.listing_requests(self._intake.pages, draft.read("listing_totals"))
+        listings = crawl.listing_requests(self._intake.record, draft.read("listing_totals"))
         asked = union_all(
             rows.withColumnRenamed("album_url", "url").select(F.lit(of.name).alias("kind"), "url")
             for of, rows in zip(EXTRACT_OF, [listings, requests, albums])
@@ -255,11 +251,9 @@ class _Round:
         done = finished.select(F.col("album_url").alias("url"), F.lit(True).alias("finished"))
         settled = F.when(kind == site.ALBUM.name, F.col("finished")).otherwise(F.col("landed"))
         earlier = draft.read("work_list").where(kind != site.LISTING.name)
+        needed = materialize(asked.union(earlier.select("kind", "url")).dropna().distinct())
         outstanding = (
-            asked.union(earlier.select("kind", "url"))
-            .dropna()
-            .distinct()
-            .join(self._intake.progress(), "url", "left")
+            needed.join(self._intake.progress(needed), "url", "left")
             .join(done, "url", "left")
             .where(~settled.eqNullSafe(True))
             .select("kind", "url", F.zeroifnull("attempts").alias("attempts"))

@@ -1,10 +1,15 @@
 """The record of the attempts that have been taken in, and what it spares a crawl round.
 
-The log of responses is compared with the record on its narrow columns alone. Page bodies are then
-read only for the attempts that a round asks for, and only from the span of time in which those
-were fetched, so a log that is stored in order of arrival is mostly skipped.
+The record has a digest of each minute of the log. A round scans the log's narrow columns, and
+compares attempts one by one only in the minutes whose digest has changed. So a row that lands late
+is found however old it is, and the rest of the log and of the record is never shuffled.
+
+Page bodies are read only for the attempts that a round asks for, and only from the span of time in
+which those were fetched, so a log that is stored in order of arrival is mostly skipped.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,58 +17,99 @@ from linernotes import site
 from linernotes.operators.joins import narrow_to
 from linernotes.operators.rows import first_per_group
 from linernotes.plans.crawl import succeeded
+from linernotes.session import run_together
 from linernotes.sources.scratch import materialize, materialize_counted, materialize_measured
-from linernotes.sources.store import Draft
+from linernotes.sources.store import Draft, Snapshot
+
+ATTEMPT_KEY = ["url", "attempt"]
+
+
+def minute_digests(responses: DataFrame) -> DataFrame:
+    """``(minute, digest)``, whatever the order of the log's rows and the files that hold them.
+
+    The hashes are added up, because two copies of a row would cancel under an exclusive or.
+    """
+    digest = F.sum(F.xxhash64(*ATTEMPT_KEY).cast("decimal(20, 0)")).cast("string")
+    return responses.groupBy(_minute()).agg(digest.alias("digest"))
 
 
-def unseen_attempts(responses: DataFrame, record: DataFrame) -> DataFrame:
-    """``(url, attempt, status, fetched_at)``, once for each attempt that the record lacks."""
-    landed = responses.groupBy("url", "attempt").agg(
+def attempts_in(responses: DataFrame, minutes: DataFrame | None = None) -> DataFrame:
+    """``(url, attempt, status, fetched_at)``, once for each attempt of these minutes, or of all."""
+    rows = responses.select(*ATTEMPT_KEY, "status", "fetched_at", _minute())
+    if minutes is not None:
+        rows = narrow_to(rows, minutes, ["minute"])
+    return rows.groupBy(*ATTEMPT_KEY).agg(
         F.max("status").alias("status"), F.max("fetched_at").alias("fetched_at")
     )
-    return landed.join(record, ["url", "attempt"], "left_anti")
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The ``count`` attempts that are ``unseen``, out of the ``compared`` ones, and new digests."""
+
+    unseen: DataFrame
+    count: int
+    compared: int
+    digests: DataFrame
+
+    @classmethod
+    def since(cls, extracts: Snapshot, responses: DataFrame) -> "Arrivals":
+        """What the log holds beyond the record. A minute without a digest counts as changed."""
+        digests = materialize(minute_digests(responses))
+        if not extracts.paths("attempts"):
+            landed, count = materialize_counted(attempts_in(responses))
+            return cls(landed, count, count, digests)
+        changed = materialize(digests.subtract(extracts.read("minute_digests")))
+        landed, compared = materialize_counted(attempts_in(responses, changed))
+        if not compared:
+            return cls(landed, 0, 0, digests)
+        known = narrow_to(extracts.read("attempts"), landed, ATTEMPT_KEY)
+        unseen, count = materialize_counted(landed.join(known, ATTEMPT_KEY, "left_anti"))
+        return cls(unseen, count, compared, digests)
 
 
 class Intake:
-    """One round's view of the log. Making it adds the ``unseen`` attempts to the draft's record.
+    """One round's view of the log. Making it adds the ``arrivals`` to the draft's ``record``.
 
-    ``pages`` has a row for every URL ever tried: its ``attempts`` and ``new_attempts``, and the
-    ``attempt`` and ``fetched_at`` of its last success, which has ``changed`` if it is new. A page
-    is ``due`` if it changed, was tried for the first time or went missing before, and every page
-    is if the round starts ``afresh``.
+    A *page* is a row for one URL: its ``attempts`` and ``new_attempts``, and the ``attempt`` and
+    ``fetched_at`` of its last success, which has ``changed`` if it is new. It is ``touched`` if it
+    has a new attempt or went missing before. It is ``due`` if it changed, was tried for the first
+    time or went missing before. Every page is both if the round starts ``afresh``.
     """
 
     def __init__(
-        self, responses: DataFrame, unseen: DataFrame, draft: Draft, number: int, afresh: bool
+        self, responses: DataFrame, arrivals: Arrivals, draft: Draft, number: int, afresh: bool
     ):
         self._successes, self._draft = responses.where(succeeded()), draft
+        self._number, self._afresh = number, afresh
         self.parsed = dict.fromkeys(site.PAGE_KINDS, 0)
-        draft.append("attempts", unseen.withColumn("round_number", F.lit(number)))
-        missed = draft.read("missing_pages").distinct().withColumn("missed", F.lit(True))
+        unseen = arrivals.unseen.withColumn("round_number", F.lit(number))
+        run_together(
+            draft.store.spark,
+            lambda: draft.append("attempts", unseen),
+            lambda: draft.replace("minute_digests", arrivals.digests),
+        )
+        self.record, self._missed = draft.read("attempts"), draft.read("missing_pages")
         draft.clear("missing_pages")
 
-        new, success = F.col("round_number") == number, F.when(succeeded(), F.col("attempt"))
-        first_tried = F.col("attempts") == F.col("new_attempts")
-        self.pages = materialize(
-            draft.read("attempts")
-            .groupBy("url")
-            .agg(
-                F.count("*").alias("attempts"),
-                F.count_if(new).alias("new_attempts"),
-                F.max(success).alias("attempt"),
-                F.max_by("fetched_at", success).alias("fetched_at"),
-                F.max_by(new, success).eqNullSafe(True).alias("changed"),
-            )
-            .join(missed, "url", "left")
-            .withColumn("due", F.col("changed") | first_tried | F.isnotnull("missed") | afresh)
-            .drop("missed")
-        )
-        self.due = self.pages if afresh else materialize(self.pages.where("due"))
+        urls = unseen.select("url").union(self._missed)
+        self.touched = materialize(self._by_page(self.record) if afresh else self.pages(urls))
+        self.due = self.touched.where("due")
+
+    def pages(self, urls: DataFrame) -> DataFrame:
+        """The page of each ``url`` that was ever tried. Other URLs' attempts are not shuffled."""
+        if self._afresh:
+            return narrow_to(self.touched, urls, ["url"])
+        return self._by_page(narrow_to(self.record, urls, ["url"]))
+
+    def pages_including(self, urls: DataFrame) -> DataFrame:
+        """``pages``, or all pages if they are at hand. For a join that leaves out the others."""
+        return self.touched if self._afresh else self.pages(urls)
 
     def parse(self, kind: site.PageKind, wanted: DataFrame, **columns: Column) -> DataFrame:
         """``(url, attempt, *columns)``, computed once from the ``body`` of each wanted page.
 
-        ``wanted`` has rows of ``pages``. One whose success is no longer in the log is noted as
+        ``wanted`` has pages. One whose success is no longer in the log is noted as
         missing: it counts as not landed, and is due again in the next round.
         """
         time = F.unix_micros("fetched_at")
@@ -73,7 +119,7 @@ class Intake:
         )
         span = (F.timestamp_micros(F.lit(end or 0)) for end in (first, last))
         recent = self._successes.where(F.col("fetched_at").between(*span) | F.isnull("fetched_at"))
-        copies = narrow_to(recent, landed, ["url", "attempt"])
+        copies = narrow_to(recent, landed, ATTEMPT_KEY)
         bodies = first_per_group(copies, ["url"], ["attempt"])
         parsed, found = materialize_counted(
             bodies.withColumns(columns).select("url", "attempt", *columns)
@@ -83,9 +129,31 @@ class Intake:
         self.parsed[kind] += found
         return parsed
 
-    def progress(self) -> DataFrame:
-        """``(url, attempts, landed)`` for every URL ever tried. Ask after all parsing is done."""
+    def progress(self, urls: DataFrame) -> DataFrame:
+        """``(url, attempts, landed)``, at least for the tried ``urls``. Ask after all parsing."""
         missing = self._draft.read("missing_pages").distinct().withColumn("missing", F.lit(True))
         landed = F.isnotnull("attempt") & F.isnull("missing")
-        tried = self.pages.join(missing, "url", "left")
+        tried = self.pages_including(urls).join(missing, "url", "left")
         return tried.select("url", "attempts", landed.alias("landed"))
+
+    def _by_page(self, attempts: DataFrame) -> DataFrame:
+        new, success = F.col("round_number") == self._number, F.when(succeeded(), F.col("attempt"))
+        first_tried = F.col("attempts") == F.col("new_attempts")
+        due = F.col("changed") | first_tried | F.isnotnull("missed") | self._afresh
+        return (
+            attempts.groupBy("url")
+            .agg(
+                F.count("*").alias("attempts"),
+                F.count_if(new).alias("new_attempts"),
+                F.max(success).alias("attempt"),
+                F.max_by("fetched_at", success).alias("fetched_at"),
+                F.max_by(new, success).eqNullSafe(True).alias("changed"),
+            )
+            .join(self._missed.distinct().withColumn("missed", F.lit(True)), "url", "left")
+            .withColumn("due", due)
+            .drop("missed")
+        )
+
+
+def _minute() -> Column:
+    return F.zeroifnull(F.floor(F.unix_seconds("fetched_at") / 60)).alias("minute")

@@ -160,6 +160,7 @@ EXTRACT_TABLES = {
 # What crawl rounds keep beside the extracts, so that the next one need not repeat their work.
 CRAWL_RECORD = {
     "attempts": table(url=TEXT, attempt=INT, status=INT, fetched_at=TIME, round_number=INT),
+    "minute_digests": table(minute=LONG, digest=TEXT),
     "listing_totals": table(url=TEXT, attempt=INT, total=LONG),
     "finished_albums": table(album_url=TEXT),
     "missing_pages": table(url=TEXT),

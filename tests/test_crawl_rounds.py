@@ -9,6 +9,7 @@ import pytest
 from linernotes import schemas
 from linernotes.operators.rows import empty_table
 from linernotes.plans import cycle, extract
+from linernotes.plans.intake import Arrivals, Intake
 from linernotes.queries import extraction
 from linernotes.sources.csv import extract_store
 from linernotes.sources.store import Draft
@@ -126,6 +127,29 @@ def test_one_new_page_in_a_hundred_is_all_that_is_parsed_or_written(spark, advan
     assert saved == {name: files_under(second.paths(name)[0]) for name in saved}
 
 
+def test_only_the_minutes_that_changed_are_compared_with_the_record(spark, tmp_path):
+    def fetched(album, minute, attempt=1):
+        return pages.response(pages.album_url(album), "page", attempt, seconds=60 * minute)
+
+    def take_in(rows):
+        log = spark.createDataFrame(rows, schemas.RESPONSES).coalesce(2)
+        with extract_store(spark, str(tmp_path)).publish() as draft:
+            arrivals = Arrivals.since(draft, log)
+            return arrivals, Intake(log, arrivals, draft, draft.version, afresh=draft.version == 1)
+
+    old = [fetched(album, minute=album // 2) for album in range(200)]
+    take_in([*old, *[fetched(800, minute=7)] * 2])
+    # In an old minute, two copies land late while two others expire.
+    log = [*old, *[fetched(900, minute=7)] * 2, fetched(3, minute=500, attempt=2)]
+    arrivals, intake = take_in(log)
+    assert (arrivals.count, arrivals.compared) == (2, 4)
+    touched = [(pages.album_url(3), 2, 1), (pages.album_url(900), 1, 1)]
+    assert_rows(intake.touched.select("url", "attempts", "new_attempts"), touched)
+    asked = spark.createDataFrame([(pages.album_url(n),) for n in (4, 4, 999)], "url string")
+    assert_rows(intake.pages(asked).select("url", "due"), [(pages.album_url(4), False)])
+    assert take_in(log[::-1])[0].compared == 0
+
+
 def test_an_earlier_page_is_parsed_only_when_a_new_row_needs_it(advance):
     edited = pages.listing(pages.entry(1, "One", genre="Doom"))
     renamed = pages.listing(pages.entry(1, "Uno"))
