@@ -6,7 +6,8 @@ neighbour once go through ``NeighbourGraph``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ class NeighbourGraph:
         one = F.lit(1).alias("degree")
         parts = [self._edges.select("node", one)]
         if self._crowds:
-            parts += self._crowds.deliver(self._crowds.nodes.select("node", one), by=())
+            legs = [partial(balanced_join, rows, on=on) for rows, on in self._crowds.route()]
+            parts += _deliver(self._crowds.nodes.select("node", one), legs, by=())
         return _sum_by(union_all(parts), "node")
 
     @contextmanager
@@ -117,11 +119,13 @@ class NeighbourGraph:
             if self._crowds:
                 values = materialize(values)
                 sent.append(values)
-                parts = self._crowds.deliver(values, by)
+                parts = _deliver(values, legs, by)
             direct = along_edges(values.withColumnRenamed("node", "neighbour")).drop("neighbour")
             return _sum_by(union_all([direct, *parts]), "node", *by)
 
-        with repeated_join(self._edges, ["neighbour"]) as along_edges:
+        joins = [(self._edges, ["neighbour"]), *(self._crowds.route() if self._crowds else [])]
+        with ExitStack() as cleanup:
+            along_edges, *legs = (cleanup.enter_context(repeated_join(*join)) for join in joins)
             yield add_up
         release(*sent)
 
@@ -143,14 +147,9 @@ class _Crowds:
         )
         self._overlaps = materialize(overlaps.toDF("cohort", "other").distinct())
 
-    def deliver(self, values: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-        """Two terms per node: the sum over all who share a crowd with it, and minus its own."""
-        placed = self._cohorts.join(values, "node")
-        sent = _sum_by(placed.drop("node").withColumnRenamed("cohort", "other"), "other", *by)
-        arrived = balanced_join(self._overlaps, sent, ["other"]).drop("other")
-        shared = balanced_join(self._cohorts, _sum_by(arrived, "cohort", *by), ["cohort"])
-        own = placed.withColumns({name: -F.col(name) for name in values.drop("node", *by).columns})
-        return [shared.drop("cohort"), own.drop("cohort")]
+    def route(self) -> list[tuple[DataFrame, list[str]]]:
+        """The tables and keys that lead to a node's cohort, to those it overlaps, and to nodes."""
+        return [(self._cohorts, ["node"]), (self._overlaps, ["other"]), (self._cohorts, ["cohort"])]
 
     def between_strangers(self, edges: DataFrame) -> DataFrame:
         """The edges whose ends share no crowd."""
@@ -161,6 +160,21 @@ class _Crowds:
         return apart.select("node", "neighbour")
 
 
+def _deliver(
+    values: DataFrame, legs: Sequence[Callable[[DataFrame], DataFrame]], by: Sequence[str]
+) -> list[DataFrame]:
+    """Two terms per node: the sum over all who share a crowd with it, and minus its own.
+
+    ``legs`` has a join for each table of ``_Crowds.route``.
+    """
+    to_cohort, to_overlapping, to_nodes = legs
+    placed = to_cohort(values)
+    sent = _sum_by(placed.drop("node").withColumnRenamed("cohort", "other"), "other", *by)
+    shared = to_nodes(_sum_by(to_overlapping(sent).drop("other"), "cohort", *by))
+    own = placed.withColumns({name: -F.col(name) for name in values.drop("node", *by).columns})
+    return [shared.drop("cohort"), own.drop("cohort")]
+
+
 def _advance(steps: DataFrame) -> DataFrame:
     """Take the steps from the ``new`` vertices, and keep the earliest arrival at each vertex."""
     moves = F.col("length") > 0

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import fits_broadcast, sieve
+from linernotes.operators.joins import fits_broadcast, never_broadcast, sieve
 from linernotes.sources.scratch import materialize, materialize_counted, release, scan_together
 
 MAX_PARTS = 16
@@ -40,14 +40,16 @@ class RevisedTable:
     def revise(self, news: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows that have ``news`` by what ``change`` makes of them, joined to it.
 
-        ``news`` has at most one row per key and is read twice, so it should be stored.
+        ``news`` has at most one row per key and is read twice, so it should be stored. Neither it
+        nor the table is broadcast; at most a Bloom filter of its keys is.
         """
         self._revision += 1
         if self._small:
-            self._rewrite(news, change)
+            self._rewrite(never_broadcast(news), change)
             return
         likely = self._newest(sieve(scan_together(self._parts), news, [self._key]))
-        part, size = materialize_counted(self._stamped(change(likely.join(news, self._key))))
+        revised = change(likely.join(never_broadcast(news), self._key))
+        part, size = materialize_counted(self._stamped(revised))
         base, *earlier = self.part_sizes
         if earlier and sum(earlier) >= base:
             self._merge_from(0)

@@ -12,7 +12,7 @@ from linernotes.queries import network
 from linernotes.session import run_together
 from tests.support import brute_force
 from tests.support.catalogue import write_tables
-from tests.support.frames import assert_rows, plan_of
+from tests.support.frames import assert_rows, plan_of, settings
 
 CREDITS = "SELECT source_album_id, source_band_id FROM album_rows"
 
@@ -68,6 +68,19 @@ def test_overlapping_crowds_count_each_neighbour_once(spark):
     assert_rows(graphs.core_numbers(crowded), expected_cores(graph))
 
 
+def test_sums_over_crowds_stop_broadcasting_and_stay_exact(spark):
+    credits = [(0, band) for band in range(5)] + [(1, band) for band in range(3, 8)]
+    credits += [(2, 0), (2, 7), (3, 7), (3, 8)]
+    members = spark.createDataFrame(credits, "group long, member long").coalesce(1)
+    graph = NeighbourGraph(Membership(members), crowd_size=4)
+    values = spark.range(9, numPartitions=1).selectExpr("id AS node", "id AS total")
+    little = {"spark.sql.autoBroadcastJoinThreshold": "1500"}
+    with settings(spark, little), graph.neighbour_sums() as neighbour_sums:
+        *_, last = (neighbour_sums(values) for _ in range(4))
+        assert_rows(last, [(band, sum(others)) for band, others in partner_graph(credits).items()])
+        assert "BroadcastExchange" not in plan_of(last)
+
+
 def test_cores_whose_state_is_too_large_to_rewrite(spark, no_broadcast):
     credits = [(0, band) for band in range(5)] + [(1, 4), (1, 5), (1, 6)]
     credits += [(link, link + end) for link in range(6, 10) for end in (0, 1)]

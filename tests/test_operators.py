@@ -76,6 +76,18 @@ def test_a_repeated_join_shuffles_only_its_table(spark, no_broadcast, skewed, ro
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_the_broadcasts_of_a_repeated_join_add_up_to_the_threshold(spark):
+    rows, table = spark.range(1000), spark.range(3)
+    room_for_two = {"spark.sql.autoBroadcastJoinThreshold": str(2 * 8 * 1000)}
+    with settings(spark, room_for_two), repeated_join(rows, ["id"]) as join:
+        steps = [join(table) for _ in range(4)]
+        for step in steps:
+            assert_rows(step, [(0,), (1,), (2,)])
+        broadcast = ["BroadcastExchange" in plan_of(step) for step in steps]
+        assert broadcast == [True, True, False, False]
+        assert plan_of(join(table)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(2_000_000)
     assert "BroadcastExchange" in plan_of(balanced_join(rows, spark.range(10), ["id"]))

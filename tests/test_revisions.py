@@ -42,6 +42,16 @@ def test_small_revisions_do_not_rewrite_a_large_table(spark):
     assert_rows(table.last_revision(), [(2, 2), (3, 1)])
 
 
+def test_a_revision_broadcasts_neither_the_table_nor_its_news(spark):
+    def unchanged(rows):
+        assert "BroadcastExchange" not in plan_of(rows)
+        return rows
+
+    table = counters(spark, 12)
+    table.revise(spark.range(2), unchanged)
+    assert_rows(table.last_revision(), [(0, 0), (1, 0)])
+
+
 @pytest.mark.parametrize("keys", [0, 500])
 def test_sift_divides_all_rows_without_sorting_them(spark, keys):
     likely, rest = sift(spark.range(20_000), spark.range(keys), ["id"])
