@@ -210,7 +210,9 @@ class _Round:
         touched = narrow_to(earlier_albums.select(*crawl.ALBUM_COLUMNS), due, ["album_url"])
         ledger = draft.read("failed_albums", self._inherited.get("failed_albums"))
         progress = extract.TrackProgress(draft.read("finished_albums"), ledger)
-        albums = materialize(extract.open_albums(touched.union(new_albums), progress))
+        # Stored first, or the search for hot keys would repeat their joins, several to a task.
+        candidates = materialize(touched.union(new_albums))
+        albums = materialize(extract.open_albums(candidates, progress))
 
         requests = albums.select(F.col("album_url").alias("url"), "listed")
         urls = requests.groupBy("url").agg(F.bool_or("listed").alias("asked"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linernotes import schemas, site
 from linernotes.functions import pages
 from linernotes.functions.fields import id_from_url
-from linernotes.operators.joins import balanced_join
+from linernotes.operators.joins import balanced_join, flag_matches
 from linernotes.operators.rows import quarantine_columns, union_all
 from linernotes.plans import crawl
 from linernotes.session import run_together
@@ -247,8 +247,10 @@ def open_albums(albums: DataFrame, saved: TrackProgress) -> DataFrame:
             saved.failures.toDF(*crawl.ALBUM_COLUMNS).withColumn("listed", F.lit(False)),
         ]
     )
+    # Spark would repeat an anti-join for each part of the union, and run them all in one task.
     return (
-        crawl.without_saved_tracks(candidates, saved.tracks)
+        flag_matches(candidates, saved.tracks, ["album_url"], "finished")
+        .where(~F.col("finished"))
         .groupBy(*crawl.ALBUM_COLUMNS)
         .agg(F.bool_or("listed").alias("listed"), F.bool_or(~F.col("listed")).alias("failed"))
     )

@@ -8,20 +8,23 @@ Page bodies are read only for the attempts that a round asks for, and only from
 which those were fetched, so a log that is stored in order of arrival is mostly skipped.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import site
-from linernotes.operators.joins import narrow_to
-from linernotes.operators.rows import first_per_group
+from linernotes.operators.joins import narrow_to, one_row_for_each
 from linernotes.plans.crawl import succeeded
 from linernotes.session import run_together
 from linernotes.sources.scratch import materialize, materialize_counted, materialize_measured
 from linernotes.sources.store import Draft, Snapshot
 
 ATTEMPT_KEY = ["url", "attempt"]
+# Spark sizes tasks by compressed bytes, which say little about the memory that markup takes.
+# A listing page holds hundreds of bands, so a task gets fewer of those.
+PAGES_PER_TASK = {site.LISTING: 500, site.DISCOGRAPHY: 10_000, site.ALBUM: 10_000}
 
 
 def minute_digests(responses: DataFrame) -> DataFrame:
@@ -119,8 +122,9 @@ class Intake:
         )
         span = (F.timestamp_micros(F.lit(end or 0)) for end in (first, last))
         recent = self._successes.where(F.col("fetched_at").between(*span) | F.isnull("fetched_at"))
-        copies = narrow_to(recent, landed, ATTEMPT_KEY)
-        bodies = first_per_group(copies, ["url"], ["attempt"])
+        cores = wanted.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(count / PAGES_PER_TASK[kind]), min(count, cores), 1)
+        bodies = one_row_for_each(recent, landed, ATTEMPT_KEY, tasks)
         parsed, found = materialize_counted(
             bodies.withColumns(columns).select("url", "attempt", *columns)
         )

@@ -5,8 +5,9 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from linernotes import schemas
+from linernotes import schemas, site
 from linernotes.operators.rows import empty_table
 from linernotes.plans import cycle, extract
 from linernotes.plans.intake import Arrivals, Intake
@@ -16,7 +17,7 @@ from linernotes.sources.store import Draft
 from linernotes.sources.tables import EXTRACT_NAMES, read_table
 from tests.support import pages
 from tests.support.catalogue import write_file
-from tests.support.frames import assert_rows, column, settings
+from tests.support.frames import assert_rows, column, plan_of, settings
 from tests.support.replay import Replay, kind_of
 
 # A made-up crawl of two bands that share release 11.
@@ -150,6 +151,36 @@ def test_only_the_minutes_that_changed_are_compared_with_the_record(spark, tmp_p
     assert take_in(log[::-1])[0].compared == 0
 
 
+def test_more_pages_are_parsed_by_more_tasks(spark, tmp_path):
+    # Made-up listings, all in one file, of which the first landed many times.
+    log = [pages.response(pages.listing_url("A", 500 * n), str(n)) for n in range(12_000)]
+    write_file(tmp_path / "responses.parquet", "responses", log + log[:1] * 3000)
+    responses = read_table(spark, str(tmp_path), "responses")
+    with extract_store(spark, str(tmp_path / "extracts")).publish() as draft:
+        intake = Intake(responses, Arrivals.since(draft, responses), draft, 1, afresh=True)
+        for threshold in ("10m", "-1"):
+            with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+                columns = {"text": F.col("body"), "task": F.spark_partition_id()}
+                parsed = intake.parse(site.LISTING, intake.due, **columns)
+            assert_rows(parsed.select("url", "text"), [(row[0], row[3]) for row in log])
+            assert max(column(parsed.groupBy("task").count(), "count")) < 600
+
+
+def test_open_albums_are_joined_once_to_the_finished_ones(spark, no_broadcast):
+    def album(number):
+        return (1, "One", number, "Album", pages.album_url(number) if number else None)
+
+    def albums(*numbers):
+        schema = "source_band_id long, band_name string, source_album_id long, album_name string"
+        return spark.createDataFrame(map(album, numbers), f"{schema}, album_url string").coalesce(1)
+
+    saved = extract.TrackProgress(tracks=albums(1, 1, 4), failures=albums(3, 4, 5))
+    found = extract.open_albums(albums(0, 1, 2).union(albums(2, 3)), saved)
+    assert plan_of(found).count("Join type") == 1
+    flags = {0: (True, False), 2: (True, False), 3: (True, True), 5: (False, True)}
+    assert_rows(found, [(*album(number), *both) for number, both in flags.items()])
+
+
 def test_an_earlier_page_is_parsed_only_when_a_new_row_needs_it(advance):
     edited = pages.listing(pages.entry(1, "One", genre="Doom"))
     renamed = pages.listing(pages.entry(1, "Uno"))
