@@ -98,6 +98,18 @@ def test_a_cluster_never_falls_back_to_local_storage():
         configured_database(cluster)
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://", "file://localhost"])
+def test_the_embedded_database_takes_any_spelling_of_a_local_folder(
+    spark, tmp_path, monkeypatch, scheme
+):
+    folder = tmp_path / "with space"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{scheme}{folder}")
+    target = configured_database(spark)
+    target.replace("one", spark.range(3))
+    assert column(target.read("one", "id"), "id") == [0, 1, 2]
+    assert len(list(folder.glob("*/derby-*"))) == 1
+
+
 def test_staged_tables_come_back_from_the_database_unchanged(spark, awkward_catalogue):
     sizes = {row[0]: row[1] for row in awkward_catalogue.expected("stage_catalog").fetchall()}
     expected = [(name, sizes[name], 0, 0) for name in schemas.STAGING_TABLES]
